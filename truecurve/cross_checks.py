@@ -1,31 +1,22 @@
-"""DuckDB SQL that states what a job returns, for checking the job against.
+"""DuckDB SQL that states what a job returns, for the tests to hold the job against.
 
-Each ``sql/<name>.sql`` beside a package's code defines the relation ``<name>`` over the input
-tables and the relations that its first line lists after ``-- uses:``. The SQL is written to be
-plainly right on small data, not to be fast, and no job runs it.
+Each package keeps its statements in ``sql/<name>.sql``. In one of them, ``{{other}}`` stands for
+the statement ``other`` as a subquery. They are written to be plainly right on small data, and no
+job runs them.
 """
 
+import re
 from functools import cache
 from pathlib import Path
 
-_USES = "-- uses:"
-
 
 @cache
 def definitions() -> dict[str, str]:
-    """The text of every relation, by name."""
+    """The text of every statement, by name."""
     files = sorted(Path(__file__).parent.glob("*/sql/*.sql"))
     return {file.stem: file.read_text(encoding="utf-8") for file in files}
 
 
-def _with_dependencies(name: str) -> list[str]:
-    first_line = definitions()[name].partition("\n")[0]
-    used = first_line.removeprefix(_USES).replace(",", " ").split() if _USES in first_line else []
-    return [*(found for other in used for found in _with_dependencies(other)), name]
-
-
 def statement(name: str) -> str:
-    """One self-contained query for the relation ``name``."""
-    names = dict.fromkeys(_with_dependencies(name))
-    relations = ",\n".join(f"{other} AS (\n{definitions()[other]})" for other in names)
-    return f"WITH {relations}\nSELECT * FROM {name}"
+    """The statement ``name`` as one self-contained query over the input tables."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda used: f"({statement(used[1])})", definitions()[name])

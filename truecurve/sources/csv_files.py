@@ -38,6 +38,13 @@ def replace_csv_folders(rows: DataFrame, folder: str, by: str) -> None:
 
 def read_csv_folders(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read all files below ``folder``, failing on any row that does not fit ``schema``."""
-    # Spark reads "" as null as long as the empty text is its word for null, so it is given another.
-    options = {"nullValue": uuid.uuid4().hex, "multiLine": True, "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(recursiveFileLookup=True, **options, **_DIALECT).csv(folder)
+    options = {
+        # Spark reads "" as null while the empty text is its word for null, so it is given another.
+        "nullValue": uuid.uuid4().hex,
+        # This defaults to the NUL character, which the parser would then swallow.
+        "charToEscapeQuoteEscaping": '"',
+        "multiLine": True,
+        "mode": "FAILFAST",
+        "recursiveFileLookup": True,
+    }
+    return spark.read.schema(schema).options(**_DIALECT, **options).csv(folder)

@@ -6,7 +6,7 @@ moderate size. File names are unique across feeds, because loads remember a file
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from truecurve.operators.frames import empty_frame
@@ -67,9 +67,11 @@ def read_landing_area(
     return numbered.select("file_name", line_no, "feed", "landed_at", "line_text")
 
 
-def _file_columns() -> list:
-    feed = F.regexp_extract("_metadata.file_path", r"([^/=]+)/[^/]+$", 1)
-    return [F.col("_metadata.file_name").alias("file_name"), feed.alias("feed")]
+def _file_columns() -> list[Column]:
+    # The path is a URI, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    feed = F.regexp_extract(path, r"([^/=]+)/[^/]+$", 1)
+    return [F.substring_index(path, "/", -1).alias("file_name"), feed.alias("feed")]
 
 
 def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
