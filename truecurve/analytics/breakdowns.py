@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from truecurve.functions import totals
-from truecurve.functions.conversions import month_of
+from truecurve.functions.times import month_of
 from truecurve.functions.scoring import exact_error
 from truecurve.models.marts import read_details
 from truecurve.operators.joins import lookup
@@ -87,7 +87,7 @@ def rank_series(details: DataFrame, min_markets: int = MIN_SERIES_MARKETS) -> Da
     however many series a category has.
     """
     series = materialize(details.groupBy("category", "series_ticker").agg(*totals.score_totals()))
-    score = totals.rounded_mean(F.col("brier_total"), F.col("markets"))
+    score = totals.rounded_mean("brier_total")
     categories = (
         series.groupBy("category")
         .agg(*totals.merged_totals())

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from truecurve.functions.categories import rule_category
-from truecurve.functions.scoring import is_scorable, outcome, probability, squared
+from truecurve.functions.scoring import SCORE_INPUTS, implied_brier, implied_prob, is_scorable
 from truecurve.models.staging import read_staged
 from truecurve.operators.joins import lookup
 from truecurve.schemas import EVENTS, MARKETS
@@ -27,7 +27,6 @@ def score_exclusive_events(markets: DataFrame, events: DataFrame) -> DataFrame:
 
     Markets are summed per event before they meet the events, so a huge event is one row by then.
     """
-    implied = probability("last_price")
     contender = F.struct(
         (-F.col("last_price")).alias("discount"),
         F.isnull("market_ticker").alias("is_unnamed"),
@@ -38,8 +37,8 @@ def score_exclusive_events(markets: DataFrame, events: DataFrame) -> DataFrame:
         F.count("*").alias("markets"),
         F.bool_and(is_scorable()).alias("all_scored"),
         F.count_if(F.col("result") == "yes").alias("winners"),
-        F.sum(implied).cast("double").alias("prob_sum"),
-        F.sum(squared(implied - outcome())).cast("double").alias("event_brier_score"),
+        F.sum(implied_prob()).cast("double").alias("prob_sum"),
+        F.sum(implied_brier()).cast("double").alias("event_brier_score"),
         F.min(contender).alias("favourite"),
     )
     return _exclusive(summaries.where("all_scored"), events).select(
@@ -91,7 +90,7 @@ def remove_overround(markets: DataFrame, events: DataFrame) -> DataFrame:
     markets.
     """
     price = F.col("last_price")
-    usable = F.when(is_scorable() & (price > 0) & (price < 100), probability(price).cast("double"))
+    usable = F.when(is_scorable() & (price > 0) & (price < 100), implied_prob().cast("double"))
     priced = materialize(markets.select("market_ticker", "event_ticker", usable.alias("predicted_prob")))
     level = F.struct(F.log("predicted_prob").alias("log_prob"), F.col("count").alias("markets"))
     summaries = (
@@ -112,7 +111,7 @@ def remove_overround(markets: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def _read_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    markets = read_staged(spark, data_dir, MARKETS, ["event_ticker", "status", "result", "last_price"])
+    markets = read_staged(spark, data_dir, MARKETS, ["event_ticker", *SCORE_INPUTS])
     return markets, read_staged(spark, data_dir, EVENTS, ["category", "mutually_exclusive"])
 
 

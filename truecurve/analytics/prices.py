@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from truecurve.functions.scoring import exact_price, exact_prob, is_uncertain, squared
+from truecurve.functions.scoring import exact_price, exact_prob, has_book, is_uncertain, squared
 from truecurve.models.marts import read_details, read_scores, score_markets, with_category
 from truecurve.models.staging import VERSION_ORDER, read_staged, typed_versions
 from truecurve.operators.joins import lookup
@@ -72,9 +72,8 @@ def compare_price_sources(details: DataFrame) -> DataFrame:
     books, which show a bid of 0 and an ask of 100, have no meaningful midpoint.
     """
     bid, ask = F.col("yes_bid"), F.col("yes_ask")
-    has_book = (bid >= 0) & (bid <= ask) & (ask <= 100) & (ask - bid < 100)
     return (
-        details.where(has_book & F.isnotnull("previous_price"))
+        details.where(has_book() & F.isnotnull("previous_price"))
         .groupBy("category")
         .agg(
             F.count("*").alias("markets"),

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from truecurve.functions.conversions import month_of
+from truecurve.functions.times import month_of
 from truecurve.models.staging import typed_versions
 from truecurve.operators.frames import as_rows
 from truecurve.schemas import MARKETS

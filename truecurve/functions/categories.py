@@ -20,9 +20,9 @@ def rule_category(ticker: str = "event_ticker") -> Column:
 
     Matching is case-sensitive and blind to word limits, so INFLATION counts as Sports.
     """
-    matches = (
-        F.when(F.contains(ticker, F.lit(pattern)), category)
+    cases = " ".join(
+        f"WHEN contains({ticker}, '{pattern}') THEN '{category}'"
         for category, patterns in TICKER_PATTERNS.items()
         for pattern in patterns
     )
-    return F.coalesce(*matches, F.lit(OTHER))
+    return F.expr(f"CASE {cases} ELSE '{OTHER}' END")

@@ -1,14 +1,10 @@
 """Conversion of JSON values to column types. A value that does not convert becomes null.
 
 Spark's own casts take more than they should here, such as ``"2024"`` for a timestamp or digits of
-other scripts for a number, so every text is held against its format first.
+other scripts for a number, so every text is held against its format first. The functions take and
+return SQL expressions, so that a whole model is converted in one ``selectExpr``.
 """
 
-from datetime import datetime
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from truecurve.schemas import FLAG, TEXT, TIME
 
 _NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?"
@@ -33,7 +29,7 @@ def parsed_type(column_type: str) -> str:
     return "string" if column_type in (TEXT, TIME) else "variant"
 
 
-def convert(value: Column, column_type: str) -> Column:
+def convert(value: str, column_type: str) -> str:
     """Convert a field that was parsed as :func:`parsed_type` to ``column_type``."""
     if column_type == TEXT:
         return value
@@ -44,46 +40,29 @@ def convert(value: Column, column_type: str) -> Column:
     return to_decimal(value, column_type)
 
 
-def to_wall_clock(text: Column) -> Column:
+def to_wall_clock(text: str) -> str:
     """An ISO date or date-time as written: the zone is dropped and the rest cut to microseconds."""
-    return F.regexp_extract(text, _WALL_CLOCK, 0).try_cast(TIME)
+    return _cast_match(text, _WALL_CLOCK, TIME)
 
 
-def to_decimal(value: Column, decimal_type: str) -> Column:
+def to_decimal(value: str, decimal_type: str) -> str:
     """A JSON number, or a string that holds just one, rounded half away from zero.
 
     Exponents go by way of a double, because a decimal cast would write out ``1e-999999999``.
     """
-    text = value.cast("string")
-    plain = F.regexp_extract(text, _PLAIN_NUMBER, 0)
-    scientific = F.regexp_extract(text, _SCIENTIFIC_NUMBER, 0).try_cast("double")
-    return F.coalesce(plain.try_cast(decimal_type), scientific.try_cast(decimal_type))
+    plain = _cast_match(f"string({value})", _PLAIN_NUMBER, decimal_type)
+    scientific = _cast_match(f"string({value})", _SCIENTIFIC_NUMBER, "double")
+    return f"coalesce({plain}, try_cast({scientific} AS {decimal_type}))"
 
 
-def to_boolean(value: Column) -> Column:
+def to_boolean(value: str) -> str:
     """A JSON boolean, a number (only zero is false) or one of the usual words."""
-    text = value.cast("string")
-    return (
-        F.when(text.rlike(_TRUE_WORDS), True)
-        .when(text.rlike(_FALSE_WORDS), False)
-        .when(F.to_json(value).rlike(r"\A-?\d"), text.try_cast("double") != 0)
-    )
-
-
-def time_literal(moment: datetime) -> Column:
-    """``moment`` as a zone-less literal, whatever the time zones of Python and the session."""
-    return F.lit(moment.isoformat()).cast(TIME)
-
-
-def iso_text(moment: Column) -> Column:
-    """A zone-less time as ISO text with six fraction digits.
-
-    ``date_format`` goes through the session's time zone and would move times in a skipped hour.
-    """
-    text = F.translate(moment.cast("string"), " ", "T")
-    return F.rpad(F.when(text.contains("."), text).otherwise(F.concat(text, F.lit("."))), 26, "0")
+    return rf"""CASE
+        WHEN string({value}) RLIKE r'{_TRUE_WORDS}' THEN true
+        WHEN string({value}) RLIKE r'{_FALSE_WORDS}' THEN false
+        WHEN to_json({value}) RLIKE r'\A-?\d' THEN try_cast(string({value}) AS double) != 0
+    END"""
 
 
-def month_of(moment: Column | str) -> Column:
-    """The first day of the month of a date or zone-less time."""
-    return F.trunc(F.to_date(moment), "month")
+def _cast_match(text: str, pattern: str, column_type: str) -> str:
+    return f"try_cast(regexp_extract({text}, r'{pattern}', 0) AS {column_type})"

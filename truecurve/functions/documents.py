@@ -12,25 +12,25 @@ from truecurve.session import set_defaults
 
 DOCUMENT = "document"
 
-_STANDARD_SYNTAX = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "error",
-}
+_STANDARD_SYNTAX = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'error'
+)"""
 
 # A repeated key is valid JSON, and its last value counts.
 _REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 
-def _parse_wrapped(text: Column, value_type: str) -> Column:
-    wrapped = F.concat(F.lit('{"wrapped":['), text, F.lit(',null],"closed":true}'))
+def _parse_wrapped(text: str, value_type: str) -> str:
+    wrapped = f"""concat('{{"wrapped":[', {text}, ',null],"closed":true}}')"""
     schema = f"wrapped array<{value_type}>, closed boolean, error string"
-    return F.from_json(wrapped, schema, _STANDARD_SYNTAX)
+    return f"from_json({wrapped}, '{schema}', {_STANDARD_SYNTAX})"
 
 
-def _only_value(parsed: Column) -> Column:
-    intact = parsed["error"].isNull() & parsed["closed"] & (F.size(parsed["wrapped"]) == 2)
-    return F.when(intact, parsed["wrapped"][0])
+def _only_value(parsed: str) -> str:
+    intact = f"{parsed}.error IS NULL AND {parsed}.closed AND size({parsed}.wrapped) = 2"
+    return f"CASE WHEN {intact} THEN {parsed}.wrapped[0] END"
 
 
 def with_document(rows: DataFrame, text: str, value_type: str) -> DataFrame:
@@ -42,16 +42,15 @@ def with_document(rows: DataFrame, text: str, value_type: str) -> DataFrame:
     """
     set_defaults(rows.sparkSession, _REPEATED_KEYS)
     return (
-        rows.withColumn("_parsed", _parse_wrapped(F.col(text), value_type))
-        .withColumn(DOCUMENT, F.explode(F.array(_only_value(F.col("_parsed")))))
-        .drop("_parsed")
+        rows.selectExpr("*", f"{_parse_wrapped(text, value_type)} AS _parsed")
+        .selectExpr("* EXCEPT (_parsed)", f"explode(array({_only_value('_parsed')})) AS {DOCUMENT}")
     )
 
 
 def with_json_check(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the column ``name``, which tells whether ``text`` is exactly one standard JSON value."""
-    other_value = _parse_wrapped(F.col(text), "variant")
-    is_json = F.col(DOCUMENT).isNotNull() | _only_value(other_value).isNotNull()
+    other_value = _only_value(_parse_wrapped(text, "variant"))
+    is_json = F.expr(f"{DOCUMENT} IS NOT NULL OR {other_value} IS NOT NULL")
     return with_document(rows, text, "struct<_: string>").withColumn(name, is_json).drop(DOCUMENT)
 
 

@@ -11,79 +11,80 @@ from truecurve.schemas import CENTS, RESULTS, SETTLED_STATUSES
 
 BUCKET_LABELS = tuple(f"{low:02d}-{low + 10}%" for low in range(0, 100, 10))
 
-_PROBABILITY = "decimal(10,6)"
-_OUTCOME = "decimal(1,0)"
+# The staged market columns that decide whether a market is scored, and how.
+SCORE_INPUTS = ("status", "result", "last_price")
 
-
-def _is_one_of(column: str, values: tuple[str, ...]) -> Column:
-    return F.coalesce(F.col(column).isin(*values), F.lit(False))
+_IS_SETTLED = f"coalesce(status IN {SETTLED_STATUSES}, false)"
+_HAS_OUTCOME = f"coalesce(result IN {RESULTS}, false)"
+_IMPLIED_PROB = "CAST(last_price * 0.01 AS decimal(10,6))"
+_OUTCOME = "CAST(CASE result WHEN 'yes' THEN 1 WHEN 'no' THEN 0 END AS decimal(1,0))"
+_DECILE = "int(greatest(0, least(last_price * 0.1, 9)))"
+_EXACT_PROB = "CAST(predicted_prob AS decimal(10,6))"
 
 
 def is_settled() -> Column:
     """Whether ``status`` says that the market is decided. Never null."""
-    return _is_one_of("status", SETTLED_STATUSES)
+    return F.expr(_IS_SETTLED)
 
 
 def has_outcome() -> Column:
     """Whether ``result`` is yes or no. Never null."""
-    return _is_one_of("result", RESULTS)
+    return F.expr(_HAS_OUTCOME)
 
 
 def is_scorable() -> Column:
     """Whether a market is settled, with an outcome and a price. Never null."""
-    return is_settled() & has_outcome() & F.col("last_price").isNotNull()
-
-
-def probability(cents: Column | str) -> Column:
-    """The probability that a price in cents implies, exact and not clamped."""
-    return F.try_divide(cents, F.lit(100)).cast(_PROBABILITY)
+    return F.expr(f"{_IS_SETTLED} AND {_HAS_OUTCOME} AND last_price IS NOT NULL")
 
 
-def outcome() -> Column:
-    """1 if ``result`` is yes, 0 if it is no, else null."""
-    return F.when(has_outcome(), (F.col("result") == "yes").cast(_OUTCOME))
+def has_book() -> Column:
+    """Whether the yes quotes are in range, not crossed and not an empty book's 0 and 100."""
+    return F.expr("0 <= yes_bid AND yes_ask BETWEEN yes_bid AND 100 AND yes_ask - yes_bid < 100")
 
 
-def squared(value: Column) -> Column:
-    """The square of ``value`` in its own type; ``pow`` would make a decimal a double."""
-    return value * value
+def implied_prob() -> Column:
+    """The probability that ``last_price`` implies, exact and not clamped."""
+    return F.expr(_IMPLIED_PROB)
 
 
-def bucket(cents: Column) -> Column:
-    """The decile label of a price. Prices out of range go to the nearer end."""
-    decile = F.greatest(F.lit(0), F.least(F.floor(cents / 10), F.lit(9))).cast("int")
-    return F.when(cents.isNotNull(), F.get(F.lit(list(BUCKET_LABELS)), decile))
+def implied_brier() -> Column:
+    """The exact Brier score of ``last_price``, null unless ``result`` is yes or no."""
+    return squared(F.expr(f"{_IMPLIED_PROB} - {_OUTCOME}"))
 
 
 def score_columns() -> dict[str, Column]:
-    """The published scores of a market with ``last_price`` and ``result``."""
-    implied = probability("last_price")
+    """The published scores of a scorable market. A price out of range joins the nearer decile."""
     return {
-        "probability_bucket": bucket(F.col("last_price")),
-        "predicted_prob": implied.cast("double"),
-        "actual_outcome": outcome().cast("double"),
-        "brier_score": squared(implied - outcome()).cast("double"),
+        "probability_bucket": F.expr(f"array{BUCKET_LABELS}[{_DECILE}]"),
+        "predicted_prob": F.expr(f"double({_IMPLIED_PROB})"),
+        "actual_outcome": F.expr(f"double({_OUTCOME})"),
+        "brier_score": implied_brier().cast("double"),
     }
 
 
 def exact_prob() -> Column:
     """``predicted_prob`` as the decimal it stands for."""
-    return F.col("predicted_prob").cast(_PROBABILITY)
+    return F.expr(_EXACT_PROB)
 
 
 def exact_price() -> Column:
     """``predicted_prob`` as the price in cents it came from."""
-    return (exact_prob() * 100).cast(CENTS)
+    return F.expr(f"CAST({_EXACT_PROB} * 100 AS {CENTS})")
 
 
 def exact_error() -> Column:
     """``actual_outcome`` minus ``predicted_prob`` as a decimal."""
-    return F.col("actual_outcome").cast(_OUTCOME) - exact_prob()
+    return F.expr(f"CAST(actual_outcome AS decimal(1,0)) - {_EXACT_PROB}")
 
 
 def is_uncertain() -> Column:
     """Whether ``predicted_prob`` lies strictly between 0 and 1."""
-    return (F.col("predicted_prob") > 0) & (F.col("predicted_prob") < 1)
+    return F.expr("predicted_prob > 0 AND predicted_prob < 1")
+
+
+def squared(value: Column) -> Column:
+    """The square of ``value`` in its own type; ``pow`` would make a decimal a double."""
+    return value * value
 
 
 def clamp(value: Column, low: float = 0.0, high: float = 1.0) -> Column:

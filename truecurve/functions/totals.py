@@ -2,7 +2,7 @@
 
 Prices are mostly whole cents, so a mean often falls exactly on a rounding tie such as 0.74125.
 Summed as doubles it would round up or down with the order of the rows. Decimal totals do not, and
-they can be added to and taken from, which is what incremental upkeep needs.
+those of small groups add up to those of larger ones.
 """
 
 from decimal import Decimal
@@ -20,12 +20,14 @@ TOTAL_TYPES = {
     "brier_total": "decimal(35,12)",
 }
 
+_UNIT = Decimal(1).scaleb(-PLACES)
+
 
 def score_totals() -> list[Column]:
     """Aggregates that turn scored markets into the columns of ``TOTAL_TYPES``."""
     totals = {
         "markets": F.count("*"),
-        "yes_markets": F.count_if(F.col("actual_outcome") == 1),
+        "yes_markets": F.expr("count_if(actual_outcome = 1)"),
         "prob_total": F.sum(exact_prob()),
         "brier_total": F.sum(squared(exact_error())),
     }
@@ -34,35 +36,32 @@ def score_totals() -> list[Column]:
 
 def merged_totals() -> list[Column]:
     """Aggregates that add up rows of totals."""
-    return [F.sum(name).cast(kind).alias(name) for name, kind in TOTAL_TYPES.items()]
+    return [F.expr(f"CAST(sum({name}) AS {kind}) AS {name}") for name, kind in TOTAL_TYPES.items()]
 
 
 def mean_of(total: str) -> Column:
-    """The unrounded mean per market of a column of totals."""
-    return F.col(total).cast("double") / F.col("markets")
+    """The unrounded mean per market of ``total``, an SQL expression over a row of totals."""
+    return F.expr(f"double({total}) / markets")
 
 
-def rounded_mean(total: Column, count: Column) -> Column:
-    """``total / count`` rounded once from its exact value, half away from zero."""
-    step = count * F.lit(Decimal(1).scaleb(-PLACES))
-    steps = F.call_function("div", F.abs(total) + step * F.lit(Decimal("0.5")), step)
-    return F.when(total < 0, -steps).otherwise(steps) / 10**PLACES
+def rounded_mean(total: str) -> Column:
+    """Like :func:`mean_of`, but rounded once from the exact value, half away from zero."""
+    units = f"(abs({total}) + markets * {_UNIT / 2}) DIV (markets * {_UNIT})"
+    return F.expr(f"if({total} < 0, -1, 1) * ({units}) / {10**PLACES}")
 
 
 def rounded_means() -> list[Column]:
     """The three rounded means that every calibration table shows, from a row of totals."""
-    means = {
-        "avg_predicted_prob": "prob_total",
-        "avg_actual_outcome": "yes_markets",
-        "avg_brier_score": "brier_total",
-    }
-    markets = F.col("markets")
-    return [rounded_mean(F.col(total), markets).alias(name) for name, total in means.items()]
+    return [
+        rounded_mean("prob_total").alias("avg_predicted_prob"),
+        rounded_mean("yes_markets").alias("avg_actual_outcome"),
+        rounded_mean("brier_total").alias("avg_brier_score"),
+    ]
 
 
 def rounded_calibration_error() -> Column:
     """Mean outcome minus mean probability, from a row of totals. Positive: yes was underpriced."""
-    return rounded_mean(F.col("yes_markets") - F.col("prob_total"), F.col("markets"))
+    return rounded_mean("yes_markets - prob_total")
 
 
 def rounded_root(value: Column) -> Column:

@@ -5,12 +5,12 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from truecurve.functions.conversions import iso_text
+from truecurve.functions.times import iso_text
 from truecurve.functions.documents import is_blank, with_json_check
 from truecurve.operators.frames import union_all
 from truecurve.operators.joins import lookup
 from truecurve.schemas import FEED_NAMES, FEEDS
-from truecurve.session import materialize
+from truecurve.session import materialize, materialize_table
 from truecurve.sources.inputs import read_input
 from truecurve.sources.warehouse import Warehouse
 
@@ -101,8 +101,9 @@ def load_files(warehouse: Warehouse, lines: DataFrame) -> dict[str, int]:
     Returns the number of rows loaded per feed. All files go in as one commit, so a run that is
     stopped has loaded none of them and can simply be repeated.
     """
-    waiting = materialize(classify_lines(not_yet_loaded(lines, warehouse.load_history()).distinct()))
-    verdicts = materialize(file_verdicts(waiting))
+    new_lines = not_yet_loaded(lines, warehouse.load_history()).distinct()
+    waiting = materialize(classify_lines(new_lines))
+    verdicts = materialize_table(file_verdicts(waiting))
     summary = verdicts.agg(
         F.count_if(F.col("verdict") == "rejected").alias("rejected"),
         *(_loadable_documents(feed).alias(feed) for feed in FEED_NAMES),

@@ -9,7 +9,7 @@ from truecurve.operators.chains import SHORT_CHAIN_LINKS, reachable
 from truecurve.operators.joins import lookup
 from truecurve.operators.versions import last_per_key
 from truecurve.schemas import EVENTS, FEED_NAMES, MARKETS
-from truecurve.session import materialize
+from truecurve.session import materialize, materialize_table
 from truecurve.sources.folders import Commit
 from truecurve.sources.inputs import read_input
 from truecurve.sources.landing import write_in_order
@@ -43,10 +43,10 @@ def closed_documents(pages: DataFrame, state: DataFrame) -> DataFrame:
     """The closed events and markets that closed at or after their feed's mark in ``state``.
 
     A feed without a mark is taken in full. A fetch with a bad page yields nothing, because its mark
-    would otherwise move past the documents of that page. The result is materialized.
+    would otherwise move past the documents of that page.
     """
     marks = state.select("feed", F.col("last_processed_ts").alias("mark"))
-    close_time = to_wall_clock(_text("close_time"))
+    close_time = F.expr(to_wall_clock("try_variant_get(element, '$.close_time', 'string')"))
     is_wanted = (
         F.col("feed").isin(FEED_NAMES)
         & (_text("status") == "closed")
@@ -69,13 +69,13 @@ def closed_documents(pages: DataFrame, state: DataFrame) -> DataFrame:
             F.to_json("element").alias("document"),
         )
     )
-    failed = found.where("is_bad").select("fetch_id").distinct()
-    return materialize(lookup(found, failed, ["fetch_id"], "left_anti").drop("fetch_id", "is_bad"))
+    failed = materialize_table(found.where("is_bad").select("fetch_id").distinct())
+    return lookup(found, failed, ["fetch_id"], "left_anti").drop("fetch_id", "is_bad")
 
 
 def land_documents(warehouse: Warehouse, documents: DataFrame, label: str = "") -> Commit:
     """Write extracted documents as gzip JSON lines, in fetch order, in a folder per feed."""
-    with warehouse.folders("extracts").commit("extract", label) as commit:
+    with warehouse.extracts.commit("extract", label) as commit:
         write_in_order(documents, commit.path, ["page_id", "doc_no"])
     return commit
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from truecurve.operators.frames import union_all
 from truecurve.operators.joins import lookup
 from truecurve.operators.versions import last_with_summary
 from truecurve.schemas import INPUT_SCHEMAS
@@ -18,6 +19,7 @@ _APPLIED_SCHEMA = "update_id bigint, feed string"
 
 
 def state_table(warehouse: Warehouse) -> Table:
+    """The stored state. Until its first write the inherited one counts."""
     return warehouse.table(_STATE, INPUT_SCHEMAS[_STATE])
 
 
@@ -34,24 +36,17 @@ def apply_updates(state: DataFrame, updates: DataFrame) -> DataFrame:
     update and the sum of its counts matter. An unknown count makes the total unknown for good.
     A new feed starts at 0.
     """
+    succeeded_at = F.when(F.col("status") == SUCCESS, F.col("called_at"))
+    # A stored row has no call time, which puts it before all updates of its feed.
+    entries = union_all([state, updates.withColumn("last_successful_run", succeeded_at)])
     count = F.col("records_processed")
-    net = last_with_summary(
-        updates,
+    return last_with_summary(
+        entries,
         ["feed"],
         ["called_at", "update_id"],
-        ["called_at", "last_processed_ts", "status"],
-        added=F.when(F.bool_and(count.isNotNull()), F.sum(count)),
-    )
-    stored = state.select("feed", F.struct("records_processed").alias("stored"))
-    before = F.when(F.col("stored").isNull(), 0).otherwise(F.col("stored.records_processed"))
-    updated = lookup(net, stored, ["feed"]).select(
-        "feed",
-        "last_processed_ts",
-        F.when(F.col("status") == SUCCESS, F.col("called_at")).alias("last_successful_run"),
-        (before + F.col("added")).alias("records_processed"),
-        "status",
-    )
-    return updated.unionByName(lookup(state, net, ["feed"], "left_anti"))
+        ["last_processed_ts", "last_successful_run", "status"],
+        records_processed=F.when(F.bool_and(count.isNotNull()), F.sum(count)),
+    ).select(*state.columns)
 
 
 def applied_updates(warehouse: Warehouse) -> DataFrame:

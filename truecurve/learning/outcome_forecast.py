@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from truecurve.functions.scoring import clamp, is_uncertain, squared
+from truecurve.functions.scoring import clamp, has_book, is_uncertain, squared
 from truecurve.models.marts import read_details
 from truecurve.operators.frames import as_rows, named, union_all
 from truecurve.operators.joins import lookup
@@ -45,8 +45,7 @@ def _signals() -> dict[str, Column]:
     """Possible corrections of the price, each within 1 of zero. A missing input gives 0."""
     price, room, is_real = _price(), _room(), is_uncertain()
     bid, ask = (F.col(quote).cast("double") / 100 for quote in ("yes_bid", "yes_ask"))
-    has_book = (bid >= 0) & (bid <= ask) & (ask <= 1) & (ask - bid < 1)
-    to_midpoint = F.when(has_book, (bid + ask) / 2 - price)
+    to_midpoint = F.when(has_book(), (bid + ask) / 2 - price)
     previous = F.col("previous_price").cast("double") / 100
     tilt = room * (2 * price - 1)
     thinness = F.when(F.col("volume") >= 0, 1 / F.sqrt(F.col("volume") + 1))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from truecurve.analytics.accuracy import price_levels
-from truecurve.functions.conversions import month_of
+from truecurve.functions.times import month_of
 from truecurve.functions.scoring import clamp, exact_price, is_uncertain, squared
 from truecurve.models.marts import read_details
 from truecurve.operators.frames import union_all

@@ -10,21 +10,21 @@ from pyspark.sql import functions as F
 
 from truecurve.functions import totals
 from truecurve.functions.categories import rule_category
-from truecurve.functions.conversions import month_of
+from truecurve.functions.times import month_of
 from truecurve.functions.documents import digest
-from truecurve.functions.scoring import has_outcome, is_scorable, is_settled
+from truecurve.functions.scoring import SCORE_INPUTS, has_outcome, is_scorable, is_settled
 from truecurve.models.marts import score_markets
-from truecurve.models.staging import VERSION_ORDER, snapshots, stage, typed_versions
+from truecurve.models.staging import LOAD_STAMPS, VERSION_ORDER, snapshots, stage, typed_versions
 from truecurve.operators.frames import union_all
 from truecurve.operators.joins import lookup
-from truecurve.operators.ordered import POSITION, OrderedGroups, following, previous
+from truecurve.operators.ordered import OrderedGroups, following, previous
 from truecurve.operators.versions import last_per_key, last_with_summary
 from truecurve.schemas import EVENTS, MARKETS, Feed
 from truecurve.session import materialize
 from truecurve.sources.inputs import read_raw
 from truecurve.sources.warehouse import Warehouse
 
-_SCORING = ("event_ticker", "status", "result", "last_price")
+_SCORING = ("event_ticker", *SCORE_INPUTS)
 
 
 def _timelines(raw_markets: DataFrame) -> OrderedGroups:
@@ -70,17 +70,17 @@ def find_revisions(raw_markets: DataFrame) -> DataFrame:
 
 def compact_history(raw: DataFrame, feed: Feed) -> DataFrame:
     """Fold each run of identical consecutive documents of a ticker into one row."""
-    distinct = typed_versions(raw, feed, []).groupBy(feed.key, *VERSION_ORDER).count()
-    fingerprinted = distinct.withColumn("digest", digest(F.col("raw_json")))
-    versions = OrderedGroups.of(fingerprinted, [feed.key], VERSION_ORDER)
+    versions = typed_versions(raw, feed, []).withColumn("digest", digest(F.col("raw_json")))
+    ordered = OrderedGroups.of(versions, [feed.key], VERSION_ORDER)
+    last_load = F.max(F.struct(*LOAD_STAMPS))
     return (
-        versions.numbering_runs(F.col("digest"), "run_no")
+        ordered.numbering_runs(F.col("digest"), "run_no")
         .rows.groupBy(feed.key, "run_no")
         .agg(
             F.min("ingested_at").alias("first_ingested_at"),
-            F.max("ingested_at").alias("last_ingested_at"),
-            F.max_by("batch_id", POSITION).alias("last_batch_id"),
-            F.sum("count").alias("copies"),
+            last_load["ingested_at"].alias("last_ingested_at"),
+            last_load["batch_id"].alias("last_batch_id"),
+            F.count("*").alias("copies"),
             F.any_value("raw_json").alias("raw_json"),
         )
     )

@@ -11,6 +11,7 @@ from truecurve.functions.scoring import is_scorable, score_columns
 from truecurve.models.staging import read_staged
 from truecurve.operators.joins import lookup
 from truecurve.schemas import EVENTS, MARKETS
+from truecurve.session import concurrently
 from truecurve.sources.tables import KeyedTable
 from truecurve.sources.warehouse import Warehouse
 
@@ -39,6 +40,18 @@ DETAIL_TYPES = {
 }
 DETAILS_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in DETAIL_TYPES.items())
 
+_MEANS = "avg_predicted_prob double, avg_actual_outcome double, avg_brier_score double"
+SUMMARY_SCHEMAS = {
+    CALIBRATION: (
+        f"category string, total_markets bigint, {_MEANS}, stddev_brier_score double, "
+        "earliest_market timestamp_ntz, latest_market timestamp_ntz, total_volume decimal(30,0)"
+    ),
+    BUCKETS: (
+        f"category string, probability_bucket string, num_markets bigint, {_MEANS}, "
+        "calibration_error double"
+    ),
+}
+
 
 def with_category(markets: DataFrame, events: DataFrame) -> DataFrame:
     """Add each market's ``category``, ``category_source`` and ``has_event``.
@@ -119,8 +132,11 @@ def details_table(warehouse: Warehouse) -> KeyedTable:
 
 def replace_summaries(warehouse: Warehouse, details: DataFrame) -> None:
     """Replace the two summary marts."""
-    warehouse.table(CALIBRATION).replace(category_calibration(details))
-    warehouse.table(BUCKETS).replace(calibration_curve(details))
+    concurrently(
+        details.sparkSession,
+        lambda: warehouse.table(CALIBRATION).replace(category_calibration(details)),
+        lambda: warehouse.table(BUCKETS).replace(calibration_curve(details)),
+    )
 
 
 def replace_marts(warehouse: Warehouse, markets: DataFrame, events: DataFrame) -> None:
@@ -134,7 +150,7 @@ def read_mart(warehouse: Warehouse, name: str) -> DataFrame:
     if name == DETAILS:
         return details_table(warehouse).read()
     order = {CALIBRATION: [F.desc("total_markets")], BUCKETS: ["category", "probability_bucket"]}
-    return warehouse.table(name).read().orderBy(*order[name])
+    return warehouse.table(name, SUMMARY_SCHEMAS[name]).read().orderBy(*order[name])
 
 
 def read_scores(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Staging: raw JSON documents become typed columns, and each ticker keeps its last version.
 
 Parsing is the main cost of every job here, so callers name the columns they need and each document
-is parsed once, for those fields only.
+is parsed once, for those fields only. Superseded versions are dropped before values are converted.
 """
 
 from collections.abc import Iterable
@@ -34,53 +34,56 @@ def _chosen(feed: Feed, columns: Columns) -> list[str]:
     return [column for column in feed.columns if column in wanted]
 
 
-def with_fields(raw: DataFrame, feed: Feed, columns: Iterable[str]) -> DataFrame:
-    """Add ``document``, a struct of the still unconverted fields behind ``columns``."""
-    fields = ", ".join(f"`{feed.field_of(c)}`: {parsed_type(feed.columns[c])}" for c in columns)
-    return with_document(raw, "raw_json", f"struct<{fields}>")
-
-
-def _field(feed: Feed, column: str) -> Column:
-    return F.col(f"{DOCUMENT}.{feed.field_of(column)}")
-
-
 def unconvertible_values(feed: Feed, columns: Iterable[str]) -> Column:
-    """The (``field_name``, ``bad_value``) pairs of ``document`` that do not fit their columns."""
-    failures = []
-    for column in columns:
-        value, column_type = _field(feed, column), feed.columns[column]
-        text = value.cast("string")
-        failure = F.struct(F.lit(column).alias("field_name"), text.alias("bad_value"))
-        failures.append(F.when(convert(value, column_type).isNull() & text.isNotNull(), failure))
-    return F.array_compact(F.array(*failures))
+    """The (``field_name``, ``bad_value``) pairs of a parsed version that misfit their columns."""
+    failures = (
+        f"""CASE WHEN {convert(name, feed.columns[name])} IS NULL AND string({name}) IS NOT NULL
+            THEN struct('{name}' AS field_name, string({name}) AS bad_value)
+        END"""
+        for name in columns
+    )
+    return F.array_compact(F.array(*map(F.expr, failures)))
 
 
-def typed_versions(
+def parsed_versions(
     raw: DataFrame, feed: Feed, columns: Columns = None, strict: bool = False
 ) -> DataFrame:
-    """Every raw row, of a table or a stream, as its typed ``columns`` and ``VERSION_ORDER``.
+    """Every raw row, of a table or a stream, as its unconverted ``columns`` and ``VERSION_ORDER``.
 
-    A value that does not convert becomes null, or with ``strict`` fails the query.
+    With ``strict``, a value that would not convert fails the query.
     """
     columns = _chosen(feed, columns)
     if "fetch_order" not in raw.columns:
-        raw = raw.withColumn("fetch_order", F.lit(None).cast("bigint"))
-    parsed = with_fields(raw, feed, columns)
-    if strict and (converted := [c for c in columns if feed.columns[c] != TEXT]):
-        failures = unconvertible_values(feed, converted)
-        problem = F.format_string(
-            f"unconvertible value in {feed.raw_table}, batch %s: %s", "batch_id", F.to_json(failures)
-        )
+        raw = raw.selectExpr("*", "bigint(null) AS fetch_order")
+    fields = ", ".join(f"{feed.field_of(c)}: {parsed_type(feed.columns[c])}" for c in columns)
+    parsed = with_document(raw, "raw_json", f"struct<{fields}>").selectExpr(
+        *(f"{DOCUMENT}.{feed.field_of(c)} AS {c}" for c in columns), *VERSION_ORDER
+    )
+    if strict and (checked := [c for c in columns if feed.columns[c] != TEXT]):
+        failures = unconvertible_values(feed, checked)
+        message = f"unconvertible value in {feed.raw_table}, batch %s: %s"
+        problem = F.format_string(message, "batch_id", F.to_json(failures))
         parsed = parsed.where(F.assert_true(F.size(failures) == 0, problem).isNull())
-    typed = [convert(_field(feed, c), feed.columns[c]).alias(c) for c in columns]
-    return parsed.select(*typed, *VERSION_ORDER)
+    return parsed
+
+
+def converted(parsed: DataFrame, feed: Feed) -> DataFrame:
+    """Give the columns of parsed versions their types. What does not convert becomes null."""
+    types = {name: feed.columns.get(name, TEXT) for name in parsed.columns}
+    return parsed.selectExpr(*(f"{convert(name, kind)} AS {name}" for name, kind in types.items()))
+
+
+def typed_versions(raw: DataFrame, feed: Feed, columns: Columns = None) -> DataFrame:
+    """Every raw row, of a table or a stream, as its typed ``columns`` and ``VERSION_ORDER``."""
+    return converted(parsed_versions(raw, feed, columns), feed)
 
 
 def latest_versions(
     raw: DataFrame, feed: Feed, columns: Columns = None, strict: bool = False
 ) -> DataFrame:
     """The last typed version of each ticker, with its ``VERSION_ORDER`` columns."""
-    return last_per_key(typed_versions(raw, feed, columns, strict), [feed.key], VERSION_ORDER)
+    parsed = parsed_versions(raw, feed, columns, strict)
+    return converted(last_per_key(parsed, [feed.key], VERSION_ORDER), feed)
 
 
 def stage(raw: DataFrame, feed: Feed, columns: Columns = None, strict: bool = False) -> DataFrame:

@@ -16,7 +16,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins with it cost nothing."""
     fields = StructType.fromDDL(schema).fields
-    return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields)).limit(0)
+    nulls = (f"CAST(null AS {field.dataType.simpleString()}) AS {field.name}" for field in fields)
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
 
 def named(columns: Mapping[str, object]) -> list[Column]:

@@ -1,8 +1,9 @@
 """Ordered windows over groups of any size.
 
-``Window.partitionBy(key)`` sends all rows of a key to one task. :class:`OrderedGroups` cuts the
-sorted rows into slices of even size instead, runs the window inside each slice, and corrects the
-groups that cross a cut from a summary with one row per group and slice.
+``Window.partitionBy(key)`` sends all rows of a key to one task, which is the cheapest way for an
+ordinary group and stalls the job for a hot one. :class:`OrderedGroups` therefore counts first. It
+cuts the sorted rows of hot groups into slices of even size, runs the window inside each slice, and
+corrects the result from a summary with one row per group and slice.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,22 +13,33 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from truecurve.operators.joins import lookup
-from truecurve.session import materialize
+from truecurve.operators.joins import lookup, with_keys_in, without_keys_in
+from truecurve.session import materialize_table
 
-POSITION = "_position"
-_SLICE = "_slice"
+# The session setting for the number of rows above which a group is hot, and its default.
+HOT_GROUP_SETTING = "spark.truecurve.hotGroupRows"
+HOT_GROUP_ROWS = 100_000
+
+_POSITION, _SLICE = "_position", "_slice"
 
 
 @dataclass(frozen=True)
 class Look:
-    """A window function in a form that can be evaluated slice by slice."""
+    """A window function in a form that can be evaluated slice by slice.
+
+    ``summarize`` reduces a slice to one value. ``over`` is the window function, which runs both on
+    the rows of a slice and on the summaries of a group, and ``combine`` joins the two results.
+    """
 
     value: Column
     summarize: Callable[[Column], Column]
     over: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
 
+    def within(self, window: WindowSpec, across: Column) -> Column:
+        """The result in one slice, given what comes ``across`` from the group's other slices."""
+        return self.combine(self.over(self.value, window), across)
+
 
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
@@ -41,7 +53,7 @@ def previous(value: Column) -> Look:
     """The last ``value`` that is not null among the group's earlier rows."""
     return Look(
         value,
-        summarize=lambda v: F.max_by(v, F.when(v.isNotNull(), F.col(POSITION))),
+        summarize=lambda v: F.max_by(v, F.when(v.isNotNull(), F.col(_POSITION))),
         over=lambda v, window: F.last(v, ignorenulls=True).over(_earlier(window)),
         combine=F.coalesce,
     )
@@ -51,7 +63,7 @@ def following(value: Column) -> Look:
     """``value``, which must not be null, of the group's next row."""
     return Look(
         value,
-        summarize=lambda v: F.min_by(v, POSITION),
+        summarize=lambda v: F.min_by(v, _POSITION),
         over=lambda v, window: F.lead(v).over(window),
         combine=F.coalesce,
     )
@@ -67,6 +79,14 @@ def total_before(value: Column) -> Look:
     )
 
 
+def running_total(value: Column) -> Look:
+    """The sum of ``value`` over the group's rows up to and including this one."""
+    so_far = Window.unboundedPreceding, Window.currentRow
+    return replace(
+        total_before(value), over=lambda v, window: F.sum(v).over(window.rowsBetween(*so_far))
+    )
+
+
 def group_total(value: Column) -> Look:
     """The sum of ``value`` over the whole group."""
     return Look(
@@ -79,36 +99,46 @@ def group_total(value: Column) -> Look:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows sorted within groups. ``rows[POSITION]`` grows with that order."""
+    """Rows sorted within groups: the ``ordinary`` groups whole, the ``hot`` ones in slices."""
 
-    rows: DataFrame
     keys: tuple[str, ...]
+    order: tuple[str, ...]
+    ordinary: DataFrame
+    hot: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Sort ``rows``, in which ``keys`` and ``order`` together must be unique.
-
-        The cuts come from a sample, so the result is materialized for all readers to agree on them.
-        """
-        numbered = (
-            rows.repartitionByRange(*keys, *order)
+        """Sort ``rows``. Ties get an arbitrary but fixed order, so that copies can be cut apart."""
+        limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
+        position, order = F.monotonically_increasing_id(), (*order, _POSITION)
+        rows = materialize_table(rows.withColumn(_POSITION, position))
+        hot_keys = rows.groupBy(*keys).count().where(F.col("count") > limit)
+        if hot_keys.isEmpty():
+            return cls(tuple(keys), order, rows)
+
+        hot_keys = materialize_table(hot_keys)
+        # The cuts come from a sample, so the slices are stored for all readers to agree on them.
+        slices = materialize_table(
+            with_keys_in(rows, hot_keys, keys)
+            .repartitionByRange(*keys, *order)
             .sortWithinPartitions(*keys, *order)
-            .withColumns({_SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()})
+            .withColumns({_SLICE: F.spark_partition_id(), _POSITION: position})
         )
-        return cls(materialize(numbered), tuple(keys))
+        return cls(tuple(keys), order, without_keys_in(rows, hot_keys, keys), slices)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows of all groups."""
+        if self.hot is None:
+            return self.ordinary.drop(_POSITION)
+        return self.ordinary.unionByName(self.hot.drop(_SLICE)).drop(_POSITION)
 
     def looking(self, **looks: Look) -> Self:
         """Add one column per look."""
-        group_slice = [*self.keys, _SLICE]
-        inside = Window.partitionBy(*group_slice).orderBy(POSITION)
-        columns = {
-            name: look.combine(look.over(look.value, inside), F.col(_across(name)))
-            for name, look in looks.items()
-        }
-        # Each cut divides at most one group, so the broadcast has at most two rows per slice.
-        carried = F.broadcast(self._divided_groups(looks))
-        rows = lookup(self.rows, carried, group_slice, nulls_match=True).withColumns(columns)
-        return replace(self, rows=rows.drop(*map(_across, looks)))
+        group = Window.partitionBy(*self.keys).orderBy(*self.order)
+        columns = {name: look.within(group, F.lit(None)) for name, look in looks.items()}
+        hot = None if self.hot is None else _look_across_slices(self.hot, self.keys, looks)
+        return replace(self, ordinary=self.ordinary.withColumns(columns), hot=hot)
 
     def numbering_runs(self, value: Column, name: str, **looks: Look) -> Self:
         """Number from 1 each group's runs of consecutive rows with equal ``value``.
@@ -116,26 +146,24 @@ class OrderedGroups:
         Null equals null. Further ``looks`` share the first of the two passes.
         """
         state = F.struct(value.alias("value"))
-        starts_run = (~state.eqNullSafe(F.col("_previous"))).cast("bigint")
-        counted = self.looking(_previous=previous(state), **looks).looking(
-            **{name: total_before(starts_run)}
-        )
-        rows = counted.rows.withColumn(name, F.col(name) + starts_run).drop("_previous")
-        return replace(self, rows=rows)
-
-    def _divided_groups(self, looks: dict[str, Look]) -> DataFrame:
-        """What each slice of a divided group needs to know about the group's other slices."""
-        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        summaries = [look.summarize(look.value).alias(name) for name, look in looks.items()]
-        carried = [look.over(F.col(n), slices).alias(_across(n)) for n, look in looks.items()]
-        return (
-            self.rows.groupBy(*self.keys, _SLICE)
-            .agg(*summaries)
-            .select(*self.keys, _SLICE, *carried, F.count("*").over(_whole(slices)).alias("_parts"))
-            .where(F.col("_parts") > 1)
-            .drop("_parts")
-        )
-
-
-def _across(name: str) -> str:
-    return f"_across_{name}"
+        # The column holds the previous row's state until the second pass puts the number there.
+        starts_run = (~state.eqNullSafe(F.col(name))).cast("bigint")
+        compared = self.looking(**{name: previous(state)}, **looks)
+        return compared.looking(**{name: running_total(starts_run)})
+
+
+def _look_across_slices(hot: DataFrame, keys: Sequence[str], looks: dict[str, Look]) -> DataFrame:
+    group_slice = [*keys, _SLICE]
+    across = {name: f"_across_{name}" for name in looks}
+    slices = Window.partitionBy(*keys).orderBy(_SLICE)
+    summaries = hot.groupBy(*group_slice).agg(
+        *(look.summarize(look.value).alias(name) for name, look in looks.items())
+    )
+    carried = summaries.select(
+        *group_slice,
+        *(look.over(F.col(name), slices).alias(across[name]) for name, look in looks.items()),
+    )
+    inside = Window.partitionBy(*group_slice).orderBy(_POSITION)
+    columns = {name: look.within(inside, F.col(across[name])) for name, look in looks.items()}
+    joined = lookup(hot, materialize_table(carried), group_slice, nulls_match=True)
+    return joined.withColumns(columns).drop(*across.values())

@@ -10,6 +10,7 @@ from truecurve.models.incremental import refresh_models
 from truecurve.plans.build import rebuild_models, register_views
 from truecurve.plans.ingest import ingest_pages
 from truecurve.schemas import SNAPSHOT_CLOCK
+from truecurve.session import concurrently
 from truecurve.sources.inputs import read_input
 from truecurve.sources.warehouse import Warehouse
 
@@ -27,7 +28,11 @@ def run_day(
     clock finishes the work without loading anything twice. ``incremental`` gives the same marts
     from the new loads alone, and is the way to run once the history is large.
     """
-    load_files(warehouse, landed_lines)
+    concurrently(
+        warehouse.spark,
+        lambda: load_files(warehouse, landed_lines),
+        lambda: extract_pages(warehouse, pages, clock),
+    )
     ingest_pages(warehouse, pages, clock)
     if incremental:
         refresh_models(warehouse)

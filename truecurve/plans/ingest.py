@@ -10,13 +10,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from truecurve.functions.conversions import time_literal
+from truecurve.functions.times import time_literal
 from truecurve.ingest.files import raw_table_of_feed
 from truecurve.ingest.pages import closed_documents, land_documents
 from truecurve.ingest.state import SUCCESS, apply_updates, read_state, state_table
 from truecurve.operators.frames import as_rows, named
 from truecurve.operators.joins import lookup
-from truecurve.schemas import FEEDS, SNAPSHOT_CLOCK
+from truecurve.schemas import FEED_NAMES, FEEDS, SNAPSHOT_CLOCK
+from truecurve.session import concurrently
 from truecurve.sources.folders import Commit
 from truecurve.sources.inputs import read_input
 from truecurve.sources.landing import describe_files, landed_files, read_in_order
@@ -25,25 +26,36 @@ from truecurve.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
+def extract_pages(warehouse: Warehouse, pages: DataFrame, clock: datetime) -> Commit:
+    """Land what closed since the marks, unless a run with this ``clock`` has done so already."""
+    label = f"run-{clock:%Y%m%dT%H%M%S.%f}"
+    if landed := warehouse.extracts.find(label):
+        return landed
+    return land_documents(warehouse, closed_documents(pages, read_state(warehouse)), label)
+
+
 def ingest_pages(warehouse: Warehouse, pages: DataFrame, clock: datetime) -> dict[str, int]:
     """Ingest what closed since the marks and return the number of rows loaded per feed.
 
     Take ``clock`` before the pages are fetched. It becomes the new mark of every feed that loaded
     anything, and a later time would skip the markets that closed during the fetch.
     """
-    label = f"run-{clock:%Y%m%dT%H%M%S.%f}"
-    extract = warehouse.folders("extracts").find(label)
-    if extract is None:
-        extract = land_documents(warehouse, closed_documents(pages, read_state(warehouse)), label)
-    load = warehouse.loads.find(label) or _load_extract(warehouse, extract, clock)
-    this_load = range(load.number, load.number + 1) if load else range(0)
-    loaded = {feed.name: warehouse.loaded(feed.raw_table, this_load).count() for feed in FEEDS}
-    if load and not state_table(warehouse).find(label):
-        _advance_marks(warehouse, loaded, clock, label)
+    extract = extract_pages(warehouse, pages, clock)
+    load = warehouse.loads.find(extract.label) or _load_extract(warehouse, extract, clock)
+    loaded = _count_rows(warehouse, load) if load else dict.fromkeys(FEED_NAMES, 0)
+    if load and not state_table(warehouse).find(load.label):
+        _advance_marks(warehouse, loaded, clock, load.label)
     logger.info("loaded rows from API pages: %s", loaded)
     return loaded
 
 
+def _count_rows(warehouse: Warehouse, load: Commit) -> dict[str, int]:
+    """Counted from the stored files' footers, so that a restarted run gets the same figures."""
+    this_load = range(load.number, load.number + 1)
+    counts = (warehouse.loaded(feed.raw_table, this_load).count for feed in FEEDS)
+    return dict(zip(FEED_NAMES, concurrently(warehouse.spark, *counts)))
+
+
 def _load_extract(warehouse: Warehouse, extract: Commit, clock: datetime) -> Commit | None:
     spark = warehouse.spark
     paths = landed_files(spark, extract.path)

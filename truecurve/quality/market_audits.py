@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from truecurve.functions.categories import rule_category
-from truecurve.functions.scoring import has_outcome, is_scorable, is_settled
+from truecurve.functions.scoring import SCORE_INPUTS, has_outcome, is_scorable, is_settled
 from truecurve.models.marts import read_categorized
 from truecurve.models.staging import VERSION_ORDER, read_staged, typed_versions
 from truecurve.operators.frames import as_rows
@@ -13,12 +13,10 @@ from truecurve.operators.versions import last_with_summary
 from truecurve.schemas import EVENTS, MARKETS, PRICE_COLUMNS
 from truecurve.sources.inputs import read_input, read_raw
 
-_SCORING = ("status", "result", "last_price")
-
 
 def find_orphan_events(raw_markets: DataFrame, events: DataFrame) -> DataFrame:
     """The events that staged markets name but that were never loaded, with what depends on each."""
-    versions = typed_versions(raw_markets, MARKETS, ["event_ticker", "volume", *_SCORING])
+    versions = typed_versions(raw_markets, MARKETS, ["event_ticker", "volume", *SCORE_INPUTS])
     version = F.struct(*VERSION_ORDER, "event_ticker", "volume", is_scorable().alias("is_scored"))
     # Each version counts under its market, to find the last, and under its event, to find when that
     # was first named. Grouping both ways at once parses the history only once.
@@ -107,10 +105,10 @@ def unsettled_refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many markets of each category are lost, and why, before scoring."""
-    return count_fates(read_categorized(spark, data_dir, "volume", *_SCORING))
+    return count_fates(read_categorized(spark, data_dir, "volume", *SCORE_INPUTS))
 
 
 def market_sanity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Markets whose prices, quotes, volume or settlement contradict each other."""
-    columns = [*_SCORING, *PRICE_COLUMNS, "volume", "settlement_value"]
+    columns = [*SCORE_INPUTS, *PRICE_COLUMNS, "volume", "settlement_value"]
     return find_contradictions(read_staged(spark, data_dir, MARKETS, columns))

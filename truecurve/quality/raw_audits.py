@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from truecurve.functions.documents import DOCUMENT, digest, json_type, with_document
-from truecurve.models.staging import ticker_versions, unconvertible_values, with_fields
+from truecurve.models.staging import parsed_versions, ticker_versions, unconvertible_values
 from truecurve.operators.frames import union_all
 from truecurve.operators.joins import lookup
 from truecurve.schemas import FEED_NAMES, FEEDS, SNAPSHOT_CLOCK, TEXT, Feed
@@ -32,10 +32,8 @@ def _read_ticker_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_cast_failures(raw: DataFrame, feed: Feed) -> DataFrame:
     """The values, in any version, that would stop a strict build, with how often and when."""
     typed = [column for column, kind in feed.columns.items() if kind != TEXT]
-    failures = with_fields(raw, feed, [feed.key, *typed]).select(
-        F.col(f"{DOCUMENT}.{feed.key_field}").alias("ticker"),
-        "ingested_at",
-        F.inline(unconvertible_values(feed, typed)),
+    failures = parsed_versions(raw, feed, typed).select(
+        F.col(feed.key).alias("ticker"), "ingested_at", F.inline(unconvertible_values(feed, typed))
     )
     return failures.groupBy("field_name", "bad_value").agg(
         F.count("*").alias("occurrences"), F.count_distinct("ticker").alias("tickers"), *_seen()

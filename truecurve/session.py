@@ -2,15 +2,20 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
+# These settings change the speed of the jobs and never their results.
+TUNING = {
     # JSON text compresses about tenfold and is costly to parse, so scans are cut finer than usual.
     "spark.sql.files.maxPartitionBytes": "64m",
     "spark.sql.files.openCostInBytes": "512k",
+    # A hot join key is split even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
@@ -22,11 +27,13 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
             "spark.ui.enabled": "false",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # One refresh generates more than the 100 classes that Spark would keep for the next.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(conf or {}),
         }
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
-    set_defaults(spark, SQL_DEFAULTS)
+    set_defaults(spark, {"spark.sql.session.timeZone": "UTC", **TUNING})
     return spark
 
 
@@ -37,6 +44,16 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
             spark.conf.set(key, value)
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps side by side, so that a small one does not leave the cluster idle.
+
+    Returns their results once all have ended, or raises the failure of the first that failed.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

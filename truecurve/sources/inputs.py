@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from truecurve.schemas import INPUT_SCHEMAS, Feed
+from truecurve.session import TUNING, set_defaults
 
 
 def input_path(data_dir: str, table: str) -> str:
+    """Where a data folder keeps an input table."""
     return f"{data_dir}/{table}.parquet"
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table, file or folder, with its declared schema."""
+    set_defaults(spark, TUNING)
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(input_path(data_dir, table))
 
 
@@ -23,6 +26,7 @@ def stream_input(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """An input table as a stream of its files, at most ``files_per_batch`` at a time."""
+    set_defaults(spark, TUNING)
     reader = spark.readStream.schema(INPUT_SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from truecurve.operators.frames import empty_frame
 from truecurve.operators.joins import lookup
 from truecurve.schemas import INPUT_SCHEMAS
-from truecurve.session import materialize
+from truecurve.session import materialize, materialize_table
 from truecurve.sources.folders import matching_paths
 
 # monotonically_increasing_id() keeps the row's place in its partition in this many low bits.
@@ -63,7 +63,7 @@ def read_landing_area(
     lines = materialize(_lines(spark, paths))
     starts = lines.groupBy("feed", "file_name").agg(F.min("line_id").alias("first_id"))
     line_no = (F.col("line_id") - F.col("first_id") + 1).alias("line_no")
-    numbered = lookup(lines, starts, ["feed", "file_name"])
+    numbered = lookup(lines, materialize_table(starts), ["feed", "file_name"])
     return numbered.select("file_name", line_no, "feed", "landed_at", "line_text")
 
 

@@ -4,11 +4,10 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from truecurve.operators.frames import empty_frame, union_all
 from truecurve.schemas import INPUT_SCHEMAS, RAW_SCHEMA, Feed
-from truecurve.session import scratch_path
+from truecurve.session import concurrently, scratch_path
 from truecurve.sources.folders import Commit, Folders, matching_paths
 from truecurve.sources.inputs import input_path, read_input
 from truecurve.sources.tables import KeyedTable, Table, read_parts
@@ -52,8 +51,14 @@ class Warehouse:
             return read_input(self.spark, self.history_dir, table)
         return empty_frame(self.spark, INPUT_SCHEMAS[table])
 
+    @property
+    def extracts(self) -> Folders:
+        """The gzip JSON-lines files that each ingest run has landed."""
+        return self.folders("extracts")
+
     @property
     def loads(self) -> Folders:
+        """The rows that each load has appended, with the list of its files."""
         return self.folders("loads")
 
     def append_load(
@@ -65,8 +70,11 @@ class Warehouse:
         """
         complete = union_all([empty_frame(self.spark, _LOADED_ROWS), rows])
         with self.loads.commit(kind, label) as commit:
-            complete.write.partitionBy("destination").parquet(f"{commit.path}/rows")
-            files.write.parquet(f"{commit.path}/files")
+            concurrently(
+                self.spark,
+                lambda: complete.write.partitionBy("destination").parquet(f"{commit.path}/rows"),
+                lambda: files.write.parquet(f"{commit.path}/files"),
+            )
         return commit
 
     def loaded(self, destination: str, numbers: range | None = None) -> DataFrame:
@@ -77,7 +85,7 @@ class Warehouse:
 
     def raw(self, feed: Feed) -> DataFrame:
         """A feed's whole raw table."""
-        inherited = self.inherited(feed.raw_table).withColumn("fetch_order", F.lit(None).cast("long"))
+        inherited = self.inherited(feed.raw_table).selectExpr("*", "bigint(null) AS fetch_order")
         return inherited.unionByName(self.loaded(feed.raw_table).drop("file_name", "line_no"))
 
     def load_history(self, kinds: tuple[str, ...] = (FILE_LOAD, STREAM_LOAD)) -> DataFrame:
