@@ -8,7 +8,7 @@ from truecurve.ingest.files import load_files
 from truecurve.models import marts
 from truecurve.models.incremental import refresh_models
 from truecurve.plans.build import rebuild_models, register_views
-from truecurve.plans.ingest import ingest_pages
+from truecurve.plans.ingest import extract_pages, ingest_pages
 from truecurve.schemas import SNAPSHOT_CLOCK
 from truecurve.session import concurrently
 from truecurve.sources.inputs import read_input
