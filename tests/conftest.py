@@ -4,6 +4,7 @@ import pytest
 
 from tests.messy_data import messy_tables
 from tests.support import write_tables
+from truecurve.operators.ordered import HOT_GROUP_SETTING
 from truecurve.session import build_session
 from truecurve.sources.warehouse import Warehouse
 
@@ -33,6 +34,7 @@ def sliced_spark(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(HOT_GROUP_SETTING, "20")
     return session
 
 

@@ -7,13 +7,71 @@ import json
 import random
 from datetime import datetime, timedelta
 
-_STEMS = ["NBAGAME", "INFLATION", "BTCDAY", "GOLDSOL", "CPI", "SENATE", "OSCAR", "RAIN", "nba", "MAYOR"]
-_CATEGORIES = ["Sports", "Sports", "Politics", "Climate", "Other", "sports", "Sports ", "", "Économie", None]
-_STATUSES = ["open", "closed", "settled", "determined", "finalized", "settled", "Settled", "active", None]
+_STEMS = [
+    "NBAGAME",
+    "INFLATION",
+    "BTCDAY",
+    "GOLDSOL",
+    "CPI",
+    "SENATE",
+    "OSCAR",
+    "RAIN",
+    "nba",
+    "MAYOR",
+]
+_CATEGORIES = [
+    "Sports",
+    "Sports",
+    "Politics",
+    "Climate",
+    "Other",
+    "sports",
+    "Sports ",
+    "",
+    "Économie",
+    None,
+]
+_STATUSES = [
+    "open",
+    "closed",
+    "settled",
+    "determined",
+    "finalized",
+    "settled",
+    "Settled",
+    "active",
+    None,
+]
 _RESULTS = ["yes", "no", "yes", "no", "no", "", "YES", "void", None]
-_ODD_NUMBERS = [None, "n/a", "", "1,204", "56", "12.34565", 0, 100, 120, -5, 9.9999, 12345678, {"v": 1}, True]
+_ODD_NUMBERS = [
+    None,
+    "n/a",
+    "",
+    "1,204",
+    "56",
+    "12.34565",
+    0,
+    100,
+    120,
+    -5,
+    9.9999,
+    12345678,
+    {"v": 1},
+    True,
+]
 _ODD_TIMES = [None, "soon", "2025-02-30T10:00:00Z", "2025-03-09", "2025-03-09 02:30:00", 20250309]
-_TITLES = ["Plain", "", " padded ", 'a "quote", a comma', "back\\slash\\", "two\nlines\r\n", "🏆 é", "\\N", None, 7]
+_TITLES = [
+    "Plain",
+    "",
+    " padded ",
+    'a "quote", a comma',
+    "back\\slash\\",
+    "two\nlines\r\n",
+    "🏆 é",
+    "\\N",
+    None,
+    7,
+]
 _NOT_OBJECTS = ["[]", "{}", '"not found"', "17", "null", '[{"ticker": "M1"}]']
 _NOT_JSON = [
     "{'error': 'retry'}",
@@ -40,7 +98,9 @@ class _Exchange:
         return self.random.choice(odd) if self.random.random() < share else usual
 
     def closing(self):
-        moment = _FIRST_LOAD + timedelta(days=self.random.randint(-40, 200), hours=self.random.randint(0, 5))
+        moment = _FIRST_LOAD + timedelta(
+            days=self.random.randint(-40, 200), hours=self.random.randint(0, 5)
+        )
         zone = self.random.choice(["Z", "Z", "+05:00", ".123456789Z"])
         return self.mostly(moment.isoformat() + zone, _ODD_TIMES)
 
@@ -65,9 +125,15 @@ class _Exchange:
             "no_ask": 100 - bid,
             "volume": self.mostly(10 ** rng.randint(0, 11), [0, -3, None, "7", 2.5, 10**19]),
             "settlement_value": rng.choice([0, 100, None]),
-            "legs": rng.choice([[], [{"of": 1}], None]),
+            "legs": rng.choice([[], [{"of": 1}] * (1 + bid % 12), None]),
+        }
+        sent = {
+            k: value for k, value in document.items() if value is not None or rng.random() < 0.5
         }
-        return {key: value for key, value in document.items() if value is not None or rng.random() < 0.5}
+        floor = [number % 40, number % 7 + 0.5, str(number % 9), "n/a", None][bid % 5]
+        strikes = [*[{"kind": "greater", "floor": floor}] * 4, {"kind": "less"}, "none", None]
+        dollars = [f"{(bid + 1) / 100:.4f}", 0.5, "n/a"][bid % 3]
+        return sent | {"strike": strikes[bid % 7], "last_price_dollars": dollars}
 
     def event(self, ticker):
         return {
@@ -75,7 +141,9 @@ class _Exchange:
             "series_ticker": self.mostly(ticker.split("-")[0], [None]),
             "category": self.random.choice(_CATEGORIES),
             "title": self.random.choice(_TITLES),
-            "mutually_exclusive": self.mostly(True, [False, "TRUE", "n", 2, 0, "2", "unknown", None], 0.4),
+            "mutually_exclusive": self.mostly(
+                True, [False, "TRUE", "n", 2, 0, "2", "unknown", None], 0.4
+            ),
             "available_on_brokers": self.mostly(False, [1, "y", [], ""], 0.4),
             "status": self.random.choice(["open", "closed", "closed"]),
             "close_time": self.closing(),
@@ -103,43 +171,73 @@ class _Exchange:
             for _ in range(rng.choice([1, 1, 2, 3])):
                 rows += self.stored(self.market(number))
         for _ in range(400):
-            rows += self.stored({**self.market(rng.randint(0, 9)), "ticker": rng.choice([None, "M3"])})
+            rows += self.stored(
+                {**self.market(rng.randint(0, 9)), "ticker": rng.choice([None, "M3"])}
+            )
         for number in range(600, 620):
             for at in self.loads[:30]:
-                rows += self.stored({**self.market(number), "status": self.mostly("open", ["closed"])}, at)
+                rows += self.stored(
+                    {**self.market(number), "status": self.mostly("open", ["closed"])}, at
+                )
             rows += self.stored({**self.market(number), "status": "settled"}, self.loads[-6])
         for number in range(700, 790):
-            contest = {"event_ticker": f"XCUP-{number % 30}", "status": "settled", "result": rng.choice(["yes", "no"])}
+            contest = {
+                "event_ticker": f"XCUP-{number % 30}",
+                "status": "settled",
+                "result": rng.choice(["yes", "no"]),
+            }
             rows += self.stored({**self.market(number), **contest})
         rng.shuffle(rows)
         return rows
 
     def raw_events(self):
-        tickers = [*self.events[5:] * 3, *["XNBACOMBO-ALL"] * 100, *(f"XCUP-{n}" for n in range(30))]
+        tickers = [
+            *self.events[5:] * 3,
+            *["XNBACOMBO-ALL"] * 100,
+            *(f"XCUP-{n}" for n in range(30)),
+        ]
         return [row for ticker in tickers for row in self.stored(self.event(ticker))]
 
     def landing_lines(self):
         rows = []
         for number in range(16):
             feed = "trades" if number == 15 else ["events", "markets"][number % 2]
-            landed_at = self.random.choice([*self.loads, _FIRST_LOAD + timedelta(days=330, microseconds=120)])
+            landed_at = self.random.choice(
+                [*self.loads, _FIRST_LOAD + timedelta(days=330, microseconds=120)]
+            )
             for line_no in self.random.sample(range(1, 500), 120 if number == 5 else 12):
-                text = self.mostly(self.text(self.document(feed)), ["", " \t"], 1 if number == 4 else 0.1)
+                text = self.mostly(
+                    self.text(self.document(feed)), ["", " \t"], 1 if number == 4 else 0.1
+                )
                 text = self.mostly(text, _NOT_JSON, 0.3 if number in (2, 3, 7) else 0)
-                rows += [(f"{feed}_{number}.json.gz", line_no, feed, landed_at, text)] * self.mostly(1, [2])
+                line = (f"{feed}_{number}.json.gz", line_no, feed, landed_at, text)
+                rows += [line] * self.mostly(1, [2])
         return rows
 
     def load_history(self):
-        listed = [(f"old_{n}.json.gz", self.random.choice(["events", "markets", "trades"]), at.isoformat(), at)
-                  for n, at in enumerate([*self.loads[2:], *self.loads[:9], datetime(2020, 1, 1)])]
+        times = [*self.loads[2:], *self.loads[:9], datetime(2020, 1, 1)]
+        feeds = ["events", "markets", "trades"]
+        listed = [
+            (f"old_{n}.json.gz", self.random.choice(feeds), at.isoformat(), at)
+            for n, at in enumerate(times)
+        ]
         again = [("events_0.json.gz", "events"), ("markets_3.json.gz", "markets")]
         return [*listed, *((name, feed, "by hand", _MARK) for name, feed in again)]
 
     def page(self, feed, cursor):
         elements = [self.document(feed) for _ in range(self.random.randint(0, 9))]
         elements += self.mostly([], [[None], [[]], [json.dumps(self.document(feed))]], 0.3)
-        body = {feed: self.mostly(elements, [None, "none", {"status": "closed"}], 0.05), "cursor": cursor}
-        broken = [(None, None), (429, '{"error": 1}'), (200, "[]"), (200, None), (200, json.dumps(body)[:-2])]
+        body = {
+            feed: self.mostly(elements, [None, "none", {"status": "closed"}], 0.05),
+            "cursor": cursor,
+        }
+        broken = [
+            (None, None),
+            (429, '{"error": 1}'),
+            (200, "[]"),
+            (200, None),
+            (200, json.dumps(body)[:-2]),
+        ]
         return self.mostly((200, json.dumps(body)), broken, 0.03)
 
     def api_pages(self):
@@ -152,7 +250,9 @@ class _Exchange:
                 for _ in range(self.mostly(1, [0, 2], 0.1 if fetch else 0)):
                     fetched_at = _MARK + timedelta(minutes=rng.randint(0, 2))
                     rows.append((fetch, feed, fetched_at, cursor, *self.page(feed, following)))
-        return [(page_id, *row) for page_id, row in zip(rng.sample(range(-500, 500), len(rows)), rows)]
+        return [
+            (page_id, *row) for page_id, row in zip(rng.sample(range(-500, 500), len(rows)), rows)
+        ]
 
     def metadata_updates(self):
         rng = self.random

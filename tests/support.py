@@ -72,7 +72,13 @@ def market_document(ticker, price=50, result="yes", **fields):
 
 
 def event_document(ticker, category="Politics", **fields):
-    return {"event_ticker": ticker, "category": category, "series_ticker": "S", "title": "T", **fields}
+    return {
+        "event_ticker": ticker,
+        "category": category,
+        "series_ticker": "S",
+        "title": "T",
+        **fields,
+    }
 
 
 def market(ticker, price=50, result="yes", at=START, **fields):
@@ -115,7 +121,8 @@ def sql_result(name, data_dir):
     with duckdb.connect() as database:
         for table in INPUT_SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
-            database.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(table)
+            files = f"{path}/*.parquet" if path.is_dir() else str(path)
+            database.read_parquet(files).create_view(table)
         return database.sql(cross_checks.statement(name)).to_arrow_table().to_pylist()
 
 
@@ -127,7 +134,10 @@ def _sort_key(row):
 def _comparable(row):
     """Extracted documents may differ in spacing and field order, so they are compared as values."""
     if "document" in row:
-        return {**row, "document": json.dumps(json.loads(row["document"], parse_int=float), sort_keys=True)}
+        return {
+            **row,
+            "document": json.dumps(json.loads(row["document"], parse_int=float), sort_keys=True),
+        }
     return row
 
 
@@ -143,7 +153,9 @@ def assert_same_rows(actual, expected):
         exact = [(v is not None, v) for c, v in row.items() if c not in inexact]
         return exact, [round(row[c] or 0, 6) for c in sorted(inexact)]
 
-    for got, wanted in zip(*(sorted(map(_comparable, rows), key=order) for rows in (actual, expected))):
+    for got, wanted in zip(
+        *(sorted(map(_comparable, rows), key=order) for rows in (actual, expected))
+    ):
         for column, value in got.items():
             if column in inexact and None not in (value, wanted[column]):
                 same = math.isclose(value, wanted[column], rel_tol=1e-9, abs_tol=1e-12)

@@ -7,6 +7,7 @@ import pytest
 from tests.support import assert_same_rows, records, sql_result
 from truecurve import cross_checks
 from truecurve.catalog import JOBS
+from truecurve.operators.ordered import HOT_GROUP_SETTING
 
 STATED = [name for name in JOBS if name in cross_checks.definitions()]
 
@@ -16,6 +17,7 @@ SETTINGS = {
     "messy_dir": {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        HOT_GROUP_SETTING: "10",
     },
     "empty_dir": {},
 }
@@ -34,7 +36,9 @@ def results(request, spark):
     selected = [item for item in request.session.items if "results" in item.fixturenames]
     cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in selected]
     with ThreadPoolExecutor(max_workers=6) as pool:
-        yield {(n, data): pool.submit(run, n, data, request.getfixturevalue(data)) for n, data in cases}
+        yield {
+            (n, data): pool.submit(run, n, data, request.getfixturevalue(data)) for n, data in cases
+        }
         pool.shutdown(cancel_futures=True)
 
 

@@ -13,6 +13,7 @@ from tests.support import (
     crash_at_commit,
     day,
     event,
+    input_frame,
     market,
     raw_frame,
     records,
@@ -21,8 +22,15 @@ from tests.support import (
     values,
     write_tables,
 )
+from truecurve.ingest.files import load_files
 from truecurve.models import marts
-from truecurve.models.incremental import apply_new_versions, latest_table, merge_latest, refresh_models
+from truecurve.models.incremental import (
+    apply_new_versions,
+    current_staging,
+    latest_table,
+    merge_latest,
+    refresh_models,
+)
 from truecurve.plans.build import QUARANTINED_ROWS, rebuild_checked, rebuild_models
 from truecurve.plans.daily import run_day
 from truecurve.quality.column_tests import count_failures, flag_events, run_column_tests
@@ -30,8 +38,6 @@ from truecurve.schemas import EVENTS, MARKETS
 from truecurve.sources.inputs import read_input
 from truecurve.sources.warehouse import Warehouse
 
-MARTS = (marts.DETAILS, marts.CALIBRATION, marts.BUCKETS)
-
 
 def warehouse_over(spark, tmp_path, markets, events=()):
     data_dir = write_tables(tmp_path / "data", raw_markets=markets, raw_events=events)
@@ -39,7 +45,7 @@ def warehouse_over(spark, tmp_path, markets, events=()):
 
 
 def assert_marts_match(warehouse, data_dir):
-    for name in MARTS:
+    for name in marts.MARTS:
         assert_same_rows(records(marts.read_mart(warehouse, name)), sql_result(name, data_dir))
 
 
@@ -48,7 +54,8 @@ def test_a_failed_rebuild_leaves_the_former_models_readable(spark, tmp_path):
     rebuild_models(warehouse)
     with pytest.raises(Exception, match="unconvertible value"):
         rebuild_models(warehouse, strict=True)
-    counts = [warehouse.spark.table(name).count() for name in ("stg_markets", "stg_events", *MARTS)]
+    models = ("stg_markets", "stg_events", *marts.MARTS)
+    counts = [warehouse.spark.table(name).count() for name in models]
     assert counts == [2, 0, 2, 1, 1]
     assert marts.read_mart(warehouse, marts.DETAILS).count() == 2
 
@@ -88,12 +95,20 @@ def test_a_checked_build_quarantines_errors_and_lets_warnings_through(spark, tmp
 
 
 def test_a_merge_takes_only_later_versions(spark, warehouse):
-    stored = [market(ticker, 1, at=day(1), title="old") for ticker in ("newer", "stale", "same", None)]
+    stored = [
+        market(ticker, 1, at=day(1), title="old") for ticker in ("newer", "stale", "same", None)
+    ]
     merge_latest(warehouse, MARKETS, raw_frame(spark, stored))
     new = [market("newer", 2, at=day(2)), market("stale", 2), stored[2], market("new", 2)]
     new = raw_frame(spark, [*new, market(None, 2, at=day(1))])
     actions = dict(values(merge_latest(warehouse, MARKETS, new), "market_ticker", "merge_action"))
-    assert actions == {"newer": "updated", "stale": "kept", "same": "kept", "new": "inserted", None: "updated"}
+    assert actions == {
+        "newer": "updated",
+        "stale": "kept",
+        "same": "kept",
+        "new": "inserted",
+        None: "updated",
+    }
     assert set(values(merge_latest(warehouse, MARKETS, new), "merge_action")) == {"kept"}
     table = latest_table(warehouse, MARKETS)
     assert values(table.read(), "last_price", "title") == [(1, "old")] * 2 + [(2, None)] * 3
@@ -106,7 +121,11 @@ def test_a_refresh_publishes_inserts_updates_and_deletes(spark, warehouse):
         return values(changes, "market_ticker", "change_type", "old_category", "new_category")
 
     refresh([], [market("moved", event_ticker="LATE"), market("reopened"), market("resent")])
-    later = [market("reopened", status="open", at=day(1)), market("resent", at=day(1)), market(None)]
+    later = [
+        market("reopened", status="open", at=day(1)),
+        market("resent", at=day(1)),
+        market(None),
+    ]
     assert refresh([event("LATE")], later) == [
         (None, "insert", None, "Other"),
         ("moved", "update", "Other", "Politics"),
@@ -117,7 +136,35 @@ def test_a_refresh_publishes_inserts_updates_and_deletes(spark, warehouse):
     assert values(published, "market_ticker") == [None, "moved", "reopened"]
 
 
-def test_refreshes_in_any_order_and_with_crashes_equal_a_full_build(spark, warehouse, messy_dir, monkeypatch):
+def load_market(warehouse, ticker):
+    line = (f"{ticker}.json.gz", 1, "markets", day(5), market(ticker)[2])
+    load_files(warehouse, input_frame(warehouse.spark, "landing_lines", [line]))
+
+
+def test_a_refresh_after_a_checked_build_gives_the_marts_of_a_plain_one(spark, tmp_path):
+    warehouse = warehouse_over(spark, tmp_path, [market("A"), market("B", close_time=None)])
+    refresh_models(warehouse)
+    rebuild_checked(warehouse)
+    load_market(warehouse, "C")
+    changes = values(refresh_models(warehouse), "market_ticker", "change_type")
+    assert changes == [("B", "insert"), ("C", "insert")]
+    assert values(marts.read_mart(warehouse, marts.CALIBRATION), "total_markets") == [3]
+
+
+def test_staging_reads_the_stored_versions_only_while_they_are_current(spark, tmp_path):
+    warehouse = warehouse_over(spark, tmp_path, [market("A", 10), market("A", 20, at=day(1))])
+    parsed = records(current_staging(warehouse, MARKETS))
+    refresh_models(warehouse)
+    stored = current_staging(warehouse, MARKETS)
+    assert all("/latest_markets/" in file for file in stored.inputFiles())
+    assert_same_rows(records(stored), parsed)
+    load_market(warehouse, "B")
+    assert values(current_staging(warehouse, MARKETS), "market_ticker") == ["A", "B"]
+
+
+def test_refreshes_in_any_order_and_with_crashes_equal_a_full_build(
+    spark, warehouse, messy_dir, monkeypatch
+):
     tables, rng = messy_tables(seed=1), random.Random(0)
     for rows in tables.values():
         rng.shuffle(rows)
@@ -131,9 +178,13 @@ def test_refreshes_in_any_order_and_with_crashes_equal_a_full_build(spark, wareh
 
 
 @pytest.mark.parametrize("incremental", [False, True])
-def test_a_stopped_daily_run_is_finished_by_the_next(spark, messy_dir, tmp_path, monkeypatch, incremental):
+def test_a_stopped_daily_run_is_finished_by_the_next(
+    spark, messy_dir, tmp_path, monkeypatch, incremental
+):
     warehouse = Warehouse(spark.newSession(), str(tmp_path), messy_dir)
-    inputs = [read_input(warehouse.spark, messy_dir, name) for name in ("api_pages", "landing_lines")]
+    inputs = [
+        read_input(warehouse.spark, messy_dir, name) for name in ("api_pages", "landing_lines")
+    ]
     if incremental:
         refresh_models(warehouse)
     for commit in (3, 3):

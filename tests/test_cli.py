@@ -21,7 +21,9 @@ def command(spark, tmp_path, capsys):
 
 def land(folder, feed, name, *documents):
     (folder / feed).mkdir(parents=True, exist_ok=True)
-    (folder / feed / name).write_bytes(gzip.compress("\n".join(map(json.dumps, documents)).encode()))
+    (folder / feed / name).write_bytes(
+        gzip.compress("\n".join(map(json.dumps, documents)).encode())
+    )
 
 
 def test_a_new_warehouse_from_files_to_export(command, tmp_path):
@@ -41,6 +43,21 @@ def test_a_new_warehouse_from_files_to_export(command, tmp_path):
     assert command("export", "--output", tmp_path / "csv")[0] == 0
     assert (tmp_path / "csv" / "month=unknown").is_dir()
     assert "stg_markets" in command("build", "--strict")[1]
+    assert "Politics" in command("report", "--only", "brier_decomposition")[1]
+    assert "0.26" in command("sql", "SELECT round(brier, 2) FROM brier_decomposition")[1]
+    assert "mart_calibration/00000001-full/rows" in command("superseded")[1]
+
+
+def test_queued_updates_reach_the_marks(command, messy_dir):
+    assert "Markets" not in command("marks", "--data", messy_dir)[1]
+    updates = f"{messy_dir}/metadata_updates.parquet"
+    assert "Markets" in command("marks", "--data", messy_dir, "--updates", updates)[1]
+
+
+def test_a_stream_fills_a_table_that_sql_can_read(command, messy_dir):
+    assert command("stream", "event_arrivals", "--data", messy_dir)[0] == 0
+    query = "SELECT arrival FROM event_arrivals WHERE event_ticker = 'XNEVERLOADED-1'"
+    assert "missing" in command("sql", query)[1]
 
 
 def test_any_job_runs_by_name(spark, messy_dir, tmp_path, capsys):

@@ -9,7 +9,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import by_key, day, details_of, event, market, raw_frame, raw_row, records, staged, values
+from tests.support import (
+    by_key,
+    day,
+    details_of,
+    event,
+    market,
+    raw_frame,
+    raw_row,
+    records,
+    staged,
+    values,
+)
 from truecurve.analytics import sketches
 from truecurve.analytics.accuracy import measure_bias
 from truecurve.analytics.distributions import brier_quantiles, equal_count_bins
@@ -24,7 +35,9 @@ def details(spark):
     rng, markets = random.Random(0), []
     for ticker, size in {"NBA": 6000, "BTC": 300, "CPI": 2, "GOLD": 1}.items():
         for number in range(size):
-            price = rng.choice([0, 1, 1, 99, 120, rng.randint(1, 99), round(rng.uniform(0, 100), 3)])
+            price = rng.choice(
+                [0, 1, 1, 99, 120, rng.randint(1, 99), round(rng.uniform(0, 100), 3)]
+            )
             result = "yes" if rng.random() < price / 100 else "no"
             markets.append(market(f"{ticker}{number}", price, result, event_ticker=ticker))
     return materialize(details_of(spark, [*markets, market(None, event_ticker="BTC")]))
@@ -43,7 +56,9 @@ def feed():
     rng = random.Random(0)
     events = ["huge"] * 20_000 + [None] * 3000 + ["at 1%"] * 600 + ["under 0.8%"] * 479 + [""] * 700
     events += [f"E{n}" for n in range(60_000 - len(events))]
-    return [(f"M{rng.randrange(50_000)}", event, day(rng.choice([0, 0, 31, 400]))) for event in events]
+    return [
+        (f"M{rng.randrange(50_000)}", event, day(rng.choice([0, 0, 31, 400]))) for event in events
+    ]
 
 
 def feed_frame(spark, feed):
@@ -66,7 +81,9 @@ def test_distinct_estimates_are_close_and_ignore_repeats(spark, feed):
         sketches.estimate_by_month(monthly), *columns
     )
     [winter] = records(sketches.estimate_range(monthly, date(2025, 1, 1), date(2025, 2, 1)))
-    assert winter["approx_markets"] == pytest.approx(len({r[0] for r in feed if r[2] < day(99)}), rel=0.03)
+    assert winter["approx_markets"] == pytest.approx(
+        len({r[0] for r in feed if r[2] < day(99)}), rel=0.03
+    )
 
 
 def test_dominant_tickers_are_found_within_their_bounds(spark, feed):
@@ -92,14 +109,23 @@ def test_quantiles_are_scores_of_nearly_the_right_rank(details):
 def test_a_crowded_price_leaves_bins_empty(spark):
     markets = [market(f"M{i}", price) for i, price in enumerate([5] * 7 + [40, 60, 80])]
     bins = values(equal_count_bins(details_of(spark, markets)), "bin_no", "upper_prob", "markets")
-    assert bins == [(1, 0.05, 7), *((n, 0.05, 0) for n in range(2, 8)), (8, 0.4, 1), (9, 0.6, 1), (10, 0.8, 1)]
+    assert bins == [
+        (1, 0.05, 7),
+        *((n, 0.05, 0) for n in range(2, 8)),
+        (8, 0.4, 1),
+        (9, 0.6, 1),
+        (10, 0.8, 1),
+    ]
 
 
 def test_bootstrap_agrees_with_the_normal_interval_and_repeats(details):
     intervals = by_key(bootstrap_means(details), "category")
     for category, scores in scores_by_category(details).items():
         row, error = intervals[category], scores.std() / math.sqrt(len(scores))
-        assert (row["markets"], row["avg_brier_score"]) == (len(scores), pytest.approx(scores.mean()))
+        assert (row["markets"], row["avg_brier_score"]) == (
+            len(scores),
+            pytest.approx(scores.mean()),
+        )
         assert scores.min() - 1e-12 <= row["brier_low"] <= row["brier_high"] <= scores.max() + 1e-12
         if len(scores) >= 200:
             assert row["brier_low"] == pytest.approx(scores.mean() - 1.96 * error, abs=error / 2)
@@ -112,7 +138,9 @@ def test_a_sample_covers_every_stratum_and_weighs_back_to_the_mart(details):
     markets = by_key(details, "market_ticker")
     sizes = Counter((row["category"], row["probability_bucket"]) for row in markets.values())
     sample = by_key(sample_strata(details), "category", "probability_bucket", "draw_no")
-    assert set(sample) == {(*key, n + 1) for key, size in sizes.items() for n in range(min(size, 20))}
+    assert set(sample) == {
+        (*key, n + 1) for key, size in sizes.items() for n in range(min(size, 20))
+    }
     assert len({row["market_ticker"] for row in sample.values()}) == len(sample)
     for row in sample.values():
         assert row["predicted_prob"] == markets[row["market_ticker"]]["predicted_prob"]
@@ -120,7 +148,8 @@ def test_a_sample_covers_every_stratum_and_weighs_back_to_the_mart(details):
     assert sum(row["sample_weight"] for row in sample.values()) == pytest.approx(len(markets))
     shuffled = details.repartition(5).sortWithinPartitions(F.desc("market_ticker"))
     assert by_key(sample_strata(shuffled), "category", "probability_bucket", "draw_no") == sample
-    assert by_key(sample_strata(details, seed=8), "category", "probability_bucket", "draw_no") != sample
+    reseeded = sample_strata(details, seed=8)
+    assert by_key(reseeded, "category", "probability_bucket", "draw_no") != sample
 
 
 def test_overround_is_removed_at_extreme_prices(spark):
@@ -132,16 +161,24 @@ def test_overround_is_removed_at_extreme_prices(spark):
         "huge": [1 + n % 99 for n in range(3000)],
         "with a sure thing": [100, 1],
     }
-    markets = [market(f"{e}{n}", p, event_ticker=e) for e, book in books.items() for n, p in enumerate(book)]
+    markets = [
+        market(f"{e}{n}", p, event_ticker=e)
+        for e, book in books.items()
+        for n, p in enumerate(book)
+    ]
     events = [event(ticker, mutually_exclusive=True) for ticker in books]
     adjusted = remove_overround(*staged(spark, markets, events)).groupBy("event_ticker", "exponent")
     sums = by_key(adjusted.agg(F.sum("fair_prob").alias("total")), "event_ticker")
-    assert {e: row["total"] for e, row in sums.items()} == dict.fromkeys(list(books)[:5], pytest.approx(1, abs=1e-9))
+    assert {e: row["total"] for e, row in sums.items()} == dict.fromkeys(
+        list(books)[:5], pytest.approx(1, abs=1e-9)
+    )
     assert sums["fair"]["exponent"] == pytest.approx(1)
     assert sums["near one"]["exponent"] == pytest.approx(math.log(1 / 3) / math.log(0.999999))
 
 
 def test_equal_clusters_have_no_standard_error(spark):
-    markets = [market(f"M{n}", 7, "no", event_ticker=f"E{n // 3}" if n else None) for n in range(10)]
+    markets = [
+        market(f"M{n}", 7, "no", event_ticker=f"E{n // 3}" if n else None) for n in range(10)
+    ]
     [row] = records(measure_bias(details_of(spark, markets)))
     assert (row["clusters"], row["bias_std_error"]) == (5, pytest.approx(0, abs=1e-15))

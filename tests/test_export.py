@@ -8,19 +8,39 @@ from tests.support import assert_same_rows, details_of, market, records, values
 from truecurve.models.export import export_details, read_export
 from truecurve.models.marts import DETAIL_TYPES
 
-AWKWARD = [None, "", " ", '"', '""', "\\", '\\"', "\\N", "null", "#", "\n", "\r", "\r\n", "\t", "\x00", "﻿"]
+AWKWARD = [
+    None,
+    "",
+    " ",
+    '"',
+    '""',
+    "\\",
+    '\\"',
+    "\\N",
+    "null",
+    "#",
+    "\n",
+    "\r",
+    "\r\n",
+    "\t",
+    "\x00",
+    "\ufeff",
+]
 
 
 def awkward_texts():
     rng = random.Random(0)
     pieces = [text for text in AWKWARD if text] + [",", "a", "é", "é", "🏆", " "]
-    return AWKWARD + ["".join(rng.choices(pieces, k=rng.randint(1, 6))) for _ in range(400)] + ["x" * 50_000]
+    mixed = ["".join(rng.choices(pieces, k=rng.randint(1, 6))) for _ in range(400)]
+    return [*AWKWARD, *mixed, "x" * 50_000]
 
 
 def test_every_value_survives(spark, tmp_path):
     times = ["2025-03-09T02:30:00.000001", "2024-12-31", None, "1500-01-01T00:00:00"]
     markets = [
-        market(text, 12.3456, title=text, event_ticker=text, volume=10**19 + i, close_time=times[i % 4])
+        market(
+            text, 12.3456, title=text, event_ticker=text, volume=10**19 + i, close_time=times[i % 4]
+        )
         for i, text in enumerate(awkward_texts())
     ]
     details = details_of(spark, markets)
@@ -30,7 +50,9 @@ def test_every_value_survives(spark, tmp_path):
 
 def test_another_reader_sees_the_same_texts(spark, tmp_path):
     titles = awkward_texts()
-    export_details(details_of(spark, [market(f"M{i}", title=t) for i, t in enumerate(titles)]), str(tmp_path))
+    export_details(
+        details_of(spark, [market(f"M{i}", title=t) for i, t in enumerate(titles)]), str(tmp_path)
+    )
     [path] = tmp_path.glob("month=2024-12/*.csv")
     with open(path, encoding="utf-8", newline="") as file:
         rows = list(csv.DictReader(file))

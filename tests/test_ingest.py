@@ -42,7 +42,9 @@ def land(folder, feed, name, lines, at=day(0)):
 
 
 def load_area(warehouse, folder):
-    return load_files(warehouse, read_landing_area(warehouse.spark, str(folder), warehouse.load_history()))
+    return load_files(
+        warehouse, read_landing_area(warehouse.spark, str(folder), warehouse.load_history())
+    )
 
 
 def closed(ticker, **fields):
@@ -60,12 +62,20 @@ def files_below(folder):
 def test_gzip_files_are_loaded_once_and_wholly(warehouse, tmp_path):
     area = tmp_path / "landing"
     skipped_hour = datetime(2025, 3, 9, 2, 30)
-    land(area, "markets", "m 1+%é.json.gz", ['{"ticker": "é"} \r\n', "\n", "[]\n", "[]"], skipped_hour)
+    land(
+        area,
+        "markets",
+        "m 1+%é.json.gz",
+        ['{"ticker": "é"} \r\n', "\n", "[]\n", "[]"],
+        skipped_hour,
+    )
     land(area, "markets", "m2.json.gz", ['{"ticker": "B"}\n', '{"ticker": "C\n'])
     land(area, "events", "e1.json.gz", ['{"event_ticker": "E"}\n'])
     assert load_area(warehouse, area) == {"events": 1, "markets": 3}
     stamps = (skipped_hour, "2025-03-09T02:30:00.000000")
-    loaded = values(warehouse.loaded("raw_markets"), "line_no", "raw_json", "ingested_at", "batch_id")
+    loaded = values(
+        warehouse.loaded("raw_markets"), "line_no", "raw_json", "ingested_at", "batch_id"
+    )
     assert loaded == [(1, '{"ticker": "é"} ', *stamps), (3, "[]", *stamps), (4, "[]", *stamps)]
 
     before = files_below(warehouse.root)
@@ -74,7 +84,11 @@ def test_gzip_files_are_loaded_once_and_wholly(warehouse, tmp_path):
 
     land(area, "markets", "m2.json.gz", ['{"ticker": "B"}\n', '{"ticker": "C"}\n'])
     assert load_area(warehouse, area) == {"events": 0, "markets": 2}
-    assert values(warehouse.load_history(), "file_name") == ["e1.json.gz", "m 1+%é.json.gz", "m2.json.gz"]
+    assert values(warehouse.load_history(), "file_name") == [
+        "e1.json.gz",
+        "m 1+%é.json.gz",
+        "m2.json.gz",
+    ]
 
 
 def test_the_check_quarantines_malformed_lines(spark, warehouse, tmp_path):
@@ -89,7 +103,9 @@ def test_the_check_quarantines_malformed_lines(spark, warehouse, tmp_path):
         ("foreign.gz", "rejected", None),
         ("good.gz", "loadable", None),
     ]
-    quarantined = values(warehouse.table(MALFORMED_LINES).read(), "file_name", "line_no", "line_text")
+    quarantined = values(
+        warehouse.table(MALFORMED_LINES).read(), "file_name", "line_no", "line_text"
+    )
     assert quarantined == [("bad.gz", 3, "{'a': 1}"), ("bad.gz", 4, "{}{}")]
 
 
@@ -117,13 +133,16 @@ def test_landed_documents_keep_their_whole_value(spark, warehouse):
 
 def test_the_document_fetched_last_wins_within_a_run(sliced_spark, tmp_path):
     """Prices fall as the fetch goes on, so the order of the texts would pick the other end."""
-    pages = [page(n, [closed(f"M{i % 3}", price=99 - 6 * n - i) for i in range(6)]) for n in range(14)]
+    pages = [
+        page(n, [closed(f"M{i % 3}", price=99 - 6 * n - i) for i in range(6)]) for n in range(14)
+    ]
     random.Random(0).shuffle(pages)
     warehouse = Warehouse(sliced_spark, str(tmp_path))
     ingest_pages(warehouse, input_frame(sliced_spark, "api_pages", pages), CLOCK)
     assert warehouse.load_history().count() > 1
     in_order = records(warehouse.raw(MARKETS).orderBy("fetch_order"))
-    assert [json.loads(row["raw_json"])["last_price"] for row in in_order] == list(range(99, 15, -1))
+    prices = [json.loads(row["raw_json"])["last_price"] for row in in_order]
+    assert prices == list(range(99, 15, -1))
     assert values(stage(warehouse.raw(MARKETS), MARKETS), "last_price") == [16, 17, 18]
 
 
@@ -166,7 +185,8 @@ def test_queued_updates_count_once(spark, warehouse, monkeypatch):
     assert values(read_state(warehouse), "records_processed") == [20]
     for _ in range(2):
         apply_queued_updates(warehouse, queue)
-        assert values(read_state(warehouse), "records_processed", "last_processed_ts") == [(30, day(-2))]
+        state = read_state(warehouse)
+        assert values(state, "records_processed", "last_processed_ts") == [(30, day(-2))]
 
 
 def test_long_fetches_are_walked_like_short_ones(spark, messy_dir):

@@ -1,4 +1,4 @@
-"""Fitted models against their optimality conditions and on held-out rows. All titles are made up."""
+"""Fitted models against their optimality conditions and on held-out rows. Titles are made up."""
 
 import random
 from datetime import date
@@ -35,7 +35,9 @@ def test_the_logistic_fit_is_the_minimum(spark):
     fits = by_key(fit_logistic(details), "category")
     rows = [row for row in records(details) if 0 < row["predicted_prob"] < 1]
     for category, fit in fits.items():
-        p, y = np.array([(r["predicted_prob"], r["actual_outcome"]) for r in rows if r["category"] == category]).T
+        p, y = np.array(
+            [(r["predicted_prob"], r["actual_outcome"]) for r in rows if r["category"] == category]
+        ).T
         x = np.log(p / (1 - p))
         q = 1 / (1 + np.exp(-fit["intercept"] - fit["slope"] * x))
         gradient = [(q - y).sum() + fit["intercept"], (q - y) @ x + fit["slope"] - 1]
@@ -49,9 +51,19 @@ def test_the_logistic_fit_is_the_minimum(spark):
 
 def test_the_isotonic_map_pools_across_ranges_and_scores_new_prices(spark):
     outcomes = {-5: "yes", 10: "no", 20: "no", 60: "yes", 99: "yes", 120: "no", 350: "yes"}
-    fitted = fit_isotonic(details_of(spark, [market(str(p), p, result) for p, result in outcomes.items()]))
-    assert [value for _, value in values(fitted, "last_price", "fitted_prob")] == [1 / 3] * 3 + [2 / 3] * 3 + [1]
-    asked = [("Other", -9), ("Other", 59), ("Other", 60), ("Other", 999), ("Other", None), ("Sports", 50)]
+    fitted = fit_isotonic(
+        details_of(spark, [market(str(p), p, result) for p, result in outcomes.items()])
+    )
+    steps = [value for _, value in values(fitted, "last_price", "fitted_prob")]
+    assert steps == [1 / 3] * 3 + [2 / 3] * 3 + [1]
+    asked = [
+        ("Other", -9),
+        ("Other", 59),
+        ("Other", 60),
+        ("Other", 999),
+        ("Other", None),
+        ("Sports", 50),
+    ]
     markets = frame(spark, "category string, price int", asked).withColumn(
         "last_price", F.col("price").cast("decimal(10,4)")
     )
@@ -65,7 +77,9 @@ def test_series_effects_equal_a_dense_ridge_fit(spark, messy_dir):
     rows = [row for row in records(details) if row["series_ticker"] is not None]
     effects = records(fit_series_effects(details))
     column = {"series": "series_ticker", "bucket": "probability_bucket"}
-    design = np.array([[r[column[e["factor"]]] == e["factor_value"] for e in effects] for r in rows], float)
+    design = np.array(
+        [[r[column[e["factor"]]] == e["factor_value"] for e in effects] for r in rows], float
+    )
     error = np.array([row["actual_outcome"] - row["predicted_prob"] for row in rows])
     assert (design.sum(axis=1) == 2).all()
     expected = np.linalg.solve(design.T @ design + 20 * np.eye(len(effects)), design.T @ error)
@@ -90,7 +104,8 @@ def biased_markets(flip_later=False):
 
 def forecast(spark, warehouse, markets, training_end=SPLIT):
     details = details_of(spark, markets, carry=outcome_forecast.FORECAST_INPUTS)
-    return dict(values(outcome_forecast.backtest_forecast(warehouse, details, training_end), "market_ticker", "model_prob"))
+    forecast = outcome_forecast.backtest_forecast(warehouse, details, training_end)
+    return dict(values(forecast, "market_ticker", "model_prob"))
 
 
 def test_the_forecast_beats_a_noisy_price_without_seeing_later_outcomes(spark, warehouse):
@@ -103,7 +118,9 @@ def test_the_forecast_beats_a_noisy_price_without_seeing_later_outcomes(spark, w
 
     details = details_of(spark, biased_markets(), carry=outcome_forecast.FORECAST_INPUTS)
     stored = warehouse.table(outcome_forecast.FORECAST_MODEL).read()
-    again = by_key(outcome_forecast.apply_forecast(details.drop("actual_outcome"), stored), "market_ticker")
+    again = by_key(
+        outcome_forecast.apply_forecast(details.drop("actual_outcome"), stored), "market_ticker"
+    )
     assert {ticker: again[ticker]["model_prob"] for ticker in honest} == pytest.approx(honest)
 
 
@@ -119,16 +136,29 @@ def test_the_forecast_beats_the_market_on_the_sample(spark, large_sample_dir):
 
 
 def labelled_events(test_label=None):
-    subjects = {"Climate": ("RAIN", "Rain in"), "Economics": ("INFLATION", "Prices in"), "Sports": ("CUP", "Final in")}
+    subjects = {
+        "Climate": ("RAIN", "Rain in"),
+        "Economics": ("INFLATION", "Prices in"),
+        "Sports": ("CUP", "Final in"),
+    }
     return [
-        event(f"{stem}{n % 3}-{n}", category if n < 20 else test_label or category, day(10 * n), title=f"{title} Town")
+        event(
+            f"{stem}{n % 3}-{n}",
+            category if n < 20 else test_label or category,
+            day(10 * n),
+            title=f"{title} Town",
+        )
         for category, (stem, title) in subjects.items()
         for n in [*range(15), *range(20, 25)]
     ]
 
 
 def test_learned_categories_beat_the_patterns_without_seeing_test_labels(spark, warehouse):
-    odd = [event("NEW-1", None, title="More RAIN"), event("??", "sports", title=None, series_ticker=None), event(None)]
+    odd = [
+        event("NEW-1", None, title="More RAIN"),
+        event("??", "sports", title=None, series_ticker=None),
+        event(None),
+    ]
 
     def predict(events):
         found = event_category.backtest_categories(warehouse, staged(spark, [], events)[1], SPLIT)
@@ -137,15 +167,22 @@ def test_learned_categories_beat_the_patterns_without_seeing_test_labels(spark,
     rows = predict(labelled_events() + odd)
     tested = [row for row in rows.values() if row["split"] == "test"]
     assert (len(rows), len(tested)) == (17, 15)
-    assert all(row["predicted_category"] == row["declared_category"] != row["rule_category"] for row in tested)
+    assert all(
+        row["predicted_category"] == row["declared_category"] != row["rule_category"]
+        for row in tested
+    )
     assert rows["NEW-1"]["predicted_category"] == "Climate"
     assert rows["??"]["confidence"] == pytest.approx(1 / 3)
     mislabelled = predict(labelled_events("Crypto") + odd)
-    assert all(mislabelled[key]["predicted_category"] == row["predicted_category"] for key, row in rows.items())
+    assert all(
+        mislabelled[key]["predicted_category"] == row["predicted_category"]
+        for key, row in rows.items()
+    )
 
     stored = warehouse.table(event_category.CATEGORY_MODEL).read()
     new = staged(spark, [], [event("CUP9-1", None, title="")])[1]
-    assert values(event_category.predict_categories(new, stored, []), "predicted_category") == ["Sports"]
+    labelled = event_category.predict_categories(new, stored, [])
+    assert values(labelled, "predicted_category") == ["Sports"]
 
 
 def test_without_training_rows_every_event_is_other(spark, warehouse):
@@ -155,8 +192,15 @@ def test_without_training_rows_every_event_is_other(spark, warehouse):
 
 
 def test_learned_categories_on_the_sample(spark, sample_dir):
-    rows = [row for row in records(event_category.learned_event_category(spark, sample_dir)) if row["split"] == "test"]
-    learned, ruled = (sum(r[c] == r["declared_category"] for r in rows) for c in ("predicted_category", "rule_category"))
+    rows = [
+        row
+        for row in records(event_category.learned_event_category(spark, sample_dir))
+        if row["split"] == "test"
+    ]
+    learned, ruled = (
+        sum(r[c] == r["declared_category"] for r in rows)
+        for c in ("predicted_category", "rule_category")
+    )
     assert learned > ruled + len(rows) / 10
 
 
@@ -168,18 +212,28 @@ def test_topics_recover_planted_subjects(spark, warehouse):
     }
     rng = random.Random(0)
     markets = [
-        market(f"{stem}-{n}", event_ticker=f"{stem}{n % 3:02d}-{n}", title=f"{title} {''.join(rng.choices('abcdefg', k=6))}")
+        market(
+            f"{stem}-{n}",
+            event_ticker=f"{stem}{n % 3:02d}-{n}",
+            title=f"{title} {''.join(rng.choices('abcdefg', k=6))}",
+        )
         for stems, title in subjects.values()
         for stem in stems
         for n in range(30)
     ]
-    markets += [market("elsewhere", event_ticker="NBA"), market(None, event_ticker=None, title=None)]
+    markets += [
+        market("elsewhere", event_ticker="NBA"),
+        market(None, event_ticker=None, title=None),
+    ]
     events = [event("RAIN07-x", "Climate"), event("RAIN00-0", "Other")]
-    found = by_key(topics.find_topics(warehouse, *staged(spark, markets, events), topics=4), "pattern")
+    found = by_key(
+        topics.find_topics(warehouse, *staged(spark, markets, events), topics=4), "pattern"
+    )
     numbers = [{found[stem]["topic_no"] for stem in stems} for stems, _ in subjects.values()]
     assert [len(number) for number in numbers] == [1, 1, 1] and len(set.union(*numbers)) == 3
     assert "weather" in found["SNOW"]["topic_words"]
-    assert (found["RAIN"]["suggested_category"], found["SNOW"]["suggested_category"]) == ("Climate", None)
+    assert found["RAIN"]["suggested_category"] == "Climate"
+    assert found["SNOW"]["suggested_category"] is None
     assigned = by_key(warehouse.table(topics.MARKET_TOPICS).read(), "market_ticker")
     assert len(assigned) == sum(row["markets"] for row in found.values()) == len(markets) - 1
     assert assigned["MAYOR-3"]["topic_no"] == found["MAYOR"]["topic_no"]

@@ -22,15 +22,25 @@ def test_category_is_the_events_or_else_the_first_matching_pattern(spark):
         None: ("Other", "rule"),
     }
     markets = [market(str(ticker), event_ticker=ticker, category="Ignored") for ticker in expected]
-    events = [event("NBA-declared", "Culture"), event("NBA-empty", ""), event("NBA-undeclared", None)]
-    found = by_key(marts.with_category(*staged(spark, markets, [*events, event(None)])), "event_ticker")
-    assert {key: (row["category"], row["category_source"]) for key, row in found.items()} == expected
+    events = [
+        event("NBA-declared", "Culture"),
+        event("NBA-empty", ""),
+        event("NBA-undeclared", None),
+    ]
+    found = by_key(
+        marts.with_category(*staged(spark, markets, [*events, event(None)])), "event_ticker"
+    )
+    sourced = {key: (row["category"], row["category_source"]) for key, row in found.items()}
+    assert sourced == expected
     assert {key for key, row in found.items() if row["has_event"]} == set(list(expected)[:3])
 
 
 def test_only_a_last_version_with_outcome_and_price_is_scored(spark):
     markets = [
-        *(market(status, status=status) for status in ("determined", "finalized", "Settled", "closed")),
+        *(
+            market(status, status=status)
+            for status in ("determined", "finalized", "Settled", "closed")
+        ),
         *(market(f"result {result}", result=result) for result in ("no", "YES", "void", "", None)),
         market("untraded", None),
         market("reopened"),
@@ -61,12 +71,15 @@ def test_buckets_include_their_lower_bound(spark):
 
 
 def test_details_row(spark):
-    late = market("A", 29, "no", title="Title", volume=2**40, close_time="2024-12-31T23:30:00-05:00")
+    late = market(
+        "A", 29, "no", title="Title", volume=2**40, close_time="2024-12-31T23:30:00-05:00"
+    )
     rows = by_key(details_of(spark, [late, market("B", 120, close_time=None)]), "market_ticker")
     assert (rows["A"]["predicted_prob"], rows["A"]["brier_score"]) == (0.29, 0.0841)
     assert (rows["A"]["close_date"], rows["A"]["close_year"]) == (date(2024, 12, 31), 2024)
     assert rows["A"]["volume"] == 2**40
-    assert (rows["B"]["predicted_prob"], rows["B"]["brier_score"], rows["B"]["close_day"]) == (1.2, 0.04, None)
+    assert (rows["B"]["predicted_prob"], rows["B"]["brier_score"]) == (1.2, 0.04)
+    assert rows["B"]["close_day"] is None
 
 
 def test_ties_round_away_from_zero(spark):

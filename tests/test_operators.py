@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from tests.support import by_key, frame, values
 from truecurve.operators.chains import reachable
 from truecurve.operators.joins import lookup, with_keys_in, without_keys_in
-from truecurve.operators.ordered import OrderedGroups, following, group_total, previous, total_before
+from truecurve.operators.ordered import (
+    OrderedGroups,
+    following,
+    group_total,
+    previous,
+    running_total,
+    total_before,
+)
 from truecurve.operators.versions import last_per_key
 
 
@@ -19,7 +26,9 @@ def steps():
     """Rows of (key, step, value). The null key has half of them, and one long stretch of nulls."""
     rng = random.Random(0)
     keys = [None] * 300 + ["hot"] * 150 + [f"k{rng.randrange(60)}" for _ in range(150)]
-    return [(k, i, None if 40 < i < 250 else rng.choice([1, 1, 2, None])) for i, k in enumerate(keys)]
+    return [
+        (k, i, None if 40 < i < 250 else rng.choice([1, 1, 2, None])) for i, k in enumerate(keys)
+    ]
 
 
 def groups_of(steps):
@@ -30,7 +39,10 @@ def groups_of(steps):
 
 
 def ordered(spark, steps):
-    return OrderedGroups.of(frame(spark, "key string, step int, value int", steps), ["key"], ["step"])
+    rows = frame(spark, "key string, step int, value int", steps)
+    groups = OrderedGroups.of(rows, ["key"], ["step"])
+    assert set(values(groups.hot, "key")) == {None, "hot"}
+    return groups
 
 
 def test_looks_cross_the_cuts_of_a_hot_group(sliced_spark, steps):
@@ -39,15 +51,18 @@ def test_looks_cross_the_cuts_of_a_hot_group(sliced_spark, steps):
         last_seen=previous(value),
         next_step=following(F.col("step")),
         before=total_before(value),
+        so_far=running_total(value),
         total=group_total(value),
     )
     found = by_key(looked.rows, "step")
     for group in groups_of(steps):
         known = [value for _, value in group if value is not None]
-        for place, (step, _) in enumerate(group):
+        for place, (step, own) in enumerate(group):
             earlier = [value for _, value in group[:place] if value is not None]
             assert found[step]["last_seen"] == (earlier[-1] if earlier else None)
-            assert found[step]["next_step"] == (group[place + 1][0] if place + 1 < len(group) else None)
+            next_step = group[place + 1][0] if place + 1 < len(group) else None
+            assert found[step]["next_step"] == next_step
+            assert found[step]["so_far"] == sum(earlier) + (own or 0)
             assert found[step]["before"] == sum(earlier)
             assert found[step]["total"] == (sum(known) if known else None)
 
@@ -60,7 +75,8 @@ def test_runs_are_numbered_across_cuts(sliced_spark, steps):
 
 
 def test_a_hot_group_is_spread_evenly(sliced_spark, steps):
-    sizes = values(ordered(sliced_spark, steps).rows.groupBy(F.spark_partition_id()).count(), "count")
+    rows = ordered(sliced_spark, steps).rows
+    sizes = values(rows.groupBy(F.spark_partition_id()).count(), "count")
     assert max(sizes) < len(steps) / 5
 
 
@@ -102,10 +118,16 @@ def test_a_hot_key_is_split_in_a_lookup_against_fresh_versions(sliced_spark):
         sliced_spark.conf.set(f"spark.sql.adaptive.{setting}", "20k")
     sliced_spark.conf.set("spark.sql.shuffle.partitions", "32")
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000).cast("string").alias("key")
-    rows = sliced_spark.range(120_000, numPartitions=16).select(key, F.xxhash64("id").alias("payload"))
-    versions = sliced_spark.range(10_000).select((F.col("id") % 5000).cast("string").alias("key"), "id")
+    rows = sliced_spark.range(120_000, numPartitions=16).select(
+        key, F.xxhash64("id").alias("payload")
+    )
+    versions = sliced_spark.range(10_000).select(
+        (F.col("id") % 5000).cast("string").alias("key"), "id"
+    )
     joined = lookup(rows, last_per_key(versions, ["key"], ["id"]), ["key"])
-    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("id").alias("rows"), F.max("payload"))
+    tasks = joined.groupBy(F.spark_partition_id()).agg(
+        F.count("id").alias("rows"), F.max("payload")
+    )
     sizes = values(tasks, "rows")
     assert sum(sizes) == 120_000
     assert max(sizes) < 120_000 / 10

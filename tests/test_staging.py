@@ -47,7 +47,7 @@ NOT_ONE_VALUE = [
     '{"a": "\\x"}',
     '{"a": 1 /* note */}',
     '{"a": "cut',
-    '﻿{"a": 1}',
+    '\ufeff{"a": 1}',
     "1 2",
     "tru",
     "",
@@ -68,7 +68,13 @@ def test_only_one_standard_value_is_json(spark):
 
 
 def test_a_text_that_is_no_object_has_no_fields(spark):
-    texts = ['{"ticker": "A"} x', '[{"ticker": "A"}]', "{'ticker': 'A'}", '"{\\"ticker\\": \\"A\\"}"', "{}"]
+    texts = [
+        '{"ticker": "A"} x',
+        '[{"ticker": "A"}]',
+        "{'ticker': 'A'}",
+        '"{\\"ticker\\": \\"A\\"}"',
+        "{}",
+    ]
     versions = typed_versions(raw_frame(spark, map(raw_row, texts)), MARKETS)
     assert values(versions, "market_ticker") == [None] * len(texts)
 
@@ -129,7 +135,16 @@ def test_time_columns_keep_the_wall_clock(spark):
         "2025-03-09T02:30:00": datetime(2025, 3, 9, 2, 30),
         "2024-02-29": datetime(2024, 2, 29),
     }
-    invalid = ["2025-02-29", "2025-03-09T24:00:00", "2025", "2025-3-9", "2025-03-09Z", "15:00", "now", ""]
+    invalid = [
+        "2025-02-29",
+        "2025-03-09T24:00:00",
+        "2025",
+        "2025-3-9",
+        "2025-03-09Z",
+        "15:00",
+        "now",
+        "",
+    ]
     invalid += ["2025-03-09T15:00:00+25:00", "2025-03-09T15:00:00 UTC", " 2025-03-09"]
     expected = {f'"{text}"': time for text, time in (times | dict.fromkeys(invalid)).items()}
     expected |= {"1741532400": None, "null": None}
@@ -156,7 +171,9 @@ def test_the_last_version_wins_whole(spark):
         market(None, 2, at=day(1)),
         raw_row("[]"),
     ]
-    latest = values(stage(raw_frame(spark, rows * 2), MARKETS), "market_ticker", "last_price", "title")
+    latest = values(
+        stage(raw_frame(spark, rows * 2), MARKETS), "market_ticker", "last_price", "title"
+    )
     assert latest == [(ticker, 2, None) for ticker in (None, "by batch", "by text", "by time")]
 
 

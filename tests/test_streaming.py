@@ -33,10 +33,11 @@ def deliver(folder, table, parts):
 
 
 def run_in_two_sittings(spark, folder, tables, start, monkeypatch):
-    """Stream two quarters and stop; stream the rest, crashing once before and once after a write."""
+    """Stream two quarters and stop; stream the rest, crashing before and after a write."""
 
     def run():
-        start(*(stream_input(spark, str(folder), t, files_per_batch=1) for t in tables)).awaitTermination()
+        streams = (stream_input(spark, str(folder), t, files_per_batch=1) for t in tables)
+        start(*streams).awaitTermination()
 
     for table in tables:
         deliver(folder, table, [0, 1])
@@ -66,7 +67,9 @@ def run_in_two_sittings(spark, folder, tables, start, monkeypatch):
 )
 def test_monitors_resume(spark, warehouse, tmp_path, messy_dir, monkeypatch, monitor, statement):
     tables = [feed.raw_table for feed in monitor.feeds]
-    run_in_two_sittings(spark, tmp_path, tables, lambda *s: monitor.start(warehouse, *s), monkeypatch)
+    run_in_two_sittings(
+        spark, tmp_path, tables, lambda *s: monitor.start(warehouse, *s), monkeypatch
+    )
     table = monitor.table(warehouse)
     assert len(table.commits()) == PARTS
     assert_same_rows(records(table.read()), sql_result(statement, messy_dir))
@@ -74,24 +77,32 @@ def test_monitors_resume(spark, warehouse, tmp_path, messy_dir, monkeypatch, mon
 
 def test_live_marts_resume(spark, warehouse, tmp_path, messy_dir, monkeypatch):
     tables = ["raw_events", "raw_markets"]
-    run_in_two_sittings(spark, tmp_path, tables, lambda *s: start_live_marts(warehouse, *s), monkeypatch)
+    run_in_two_sittings(
+        spark, tmp_path, tables, lambda *s: start_live_marts(warehouse, *s), monkeypatch
+    )
     for name in (marts.BUCKETS, marts.CALIBRATION):
         assert_same_rows(records(marts.read_mart(warehouse, name)), sql_result(name, messy_dir))
 
 
 def test_each_landed_line_is_loaded_once(spark, tmp_path, messy_dir, monkeypatch):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), messy_dir)
-    run_in_two_sittings(spark, tmp_path, ["landing_lines"], lambda s: start_raw_load(warehouse, s), monkeypatch)
+    run_in_two_sittings(
+        spark, tmp_path, ["landing_lines"], lambda s: start_raw_load(warehouse, s), monkeypatch
+    )
     deliver(tmp_path, "landing_lines", [0])
-    start_raw_load(warehouse, stream_input(spark, str(tmp_path), "landing_lines")).awaitTermination()
-    assert load_files(warehouse, read_input(spark, messy_dir, "landing_lines")) == {"events": 0, "markets": 0}
+    again = stream_input(spark, str(tmp_path), "landing_lines")
+    start_raw_load(warehouse, again).awaitTermination()
+    loaded = load_files(warehouse, read_input(spark, messy_dir, "landing_lines"))
+    assert loaded == {"events": 0, "markets": 0}
     assert_same_rows(records(routed_lines(warehouse)), sql_result("stream_raw_load", messy_dir))
 
 
 def test_a_running_stream_keeps_its_table_readable(spark, warehouse, tmp_path):
     monitor = monitors.DAILY_LOAD_QUALITY
     deliver(tmp_path, "raw_markets", [])
-    query = monitor.start(warehouse, stream_input(spark, str(tmp_path), "raw_markets"), every="1 second")
+    query = monitor.start(
+        warehouse, stream_input(spark, str(tmp_path), "raw_markets"), every="1 second"
+    )
     try:
         for part in range(2):
             deliver(tmp_path, "raw_markets", [part])

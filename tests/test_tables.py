@@ -1,13 +1,21 @@
 """Stored tables: whole writes, upserts and the shared folder."""
 
 import random
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import Crash, crash_at_commit, frame, values
-from truecurve.session import materialize, scratch_path, shared_folder
+from truecurve.session import (
+    concurrently,
+    materialize,
+    materialize_table,
+    scratch_path,
+    shared_folder,
+    temporary_results,
+)
 from truecurve.sources import tables
 
 SCHEMA = "key string, value int"
@@ -62,6 +70,21 @@ def test_upserts_match_a_dictionary_across_compactions(spark, warehouse, monkeyp
     assert [commit.kind for commit in table.commits()].count("full") == 3
 
 
+def test_only_replaced_rows_and_abandoned_writes_are_superseded(spark, warehouse, monkeypatch):
+    table = warehouse.keyed_table("t", "key", SCHEMA)
+    table.replace(pairs(spark, ("a", 1)), seen=pairs(spark, ("note", 1)))
+    crash_at_commit(monkeypatch, 1)
+    with pytest.raises(Crash):
+        table.replace(pairs(spark, ("b", 2)))
+    assert warehouse.superseded() == []
+    table.replace(pairs(spark, ("c", 3)))
+    table.upsert(pairs(spark, ("d", 4)))
+    for row in [("e", 5), ("f", 6)]:
+        warehouse.table("appended").append(pairs(spark, row))
+    found = [path.split("/warehouse/")[1] for path in warehouse.superseded()]
+    assert found == ["t/00000001-full/rows", "t/00000002-full"]
+
+
 def test_a_label_cannot_leave_its_folder(spark, warehouse):
     with pytest.raises(ValueError, match="label"):
         warehouse.table("t").replace(pairs(spark), "../elsewhere")
@@ -74,6 +97,18 @@ def test_intermediate_results_go_to_the_folder_the_session_names(spark):
     assert named in spark.sparkContext.getCheckpointDir()
 
 
+def test_temporary_results_go_and_nothing_else_does(spark):
+    def stored():
+        return Path(materialize_table(spark.range(3)).inputFiles()[0].removeprefix("file://"))
+
+    earlier = stored()
+    with temporary_results(spark):
+        inside = [stored(), *concurrently(spark, stored)]
+        assert all(file.exists() for file in inside)
+    assert not any(file.exists() for file in inside)
+    assert earlier.exists() and stored().exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

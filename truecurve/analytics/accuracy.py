@@ -6,7 +6,7 @@ Every function here takes the per-market mart, stored or freshly computed.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from truecurve.functions.scoring import clamp, exact_error, is_uncertain, squared
+from truecurve.functions.scoring import clamp, exact_error, is_uncertain, lone_market, squared
 from truecurve.functions.totals import mean_of
 from truecurve.models.marts import bucket_totals, read_details
 from truecurve.operators.ordered import OrderedGroups, total_before
@@ -81,10 +81,9 @@ def measure_bias(details: DataFrame) -> DataFrame:
     """
     p = F.col("predicted_prob")
     lean = 1 - 2 * p
-    own_cluster = F.when(F.isnull("event_ticker"), F.col("market_ticker")).alias("own_cluster")
     clusters = (
         details.where(is_uncertain())
-        .groupBy("category", "event_ticker", own_cluster)
+        .groupBy("category", "event_ticker", lone_market())
         .agg(
             F.count("*").alias("size"),
             F.sum(exact_error()).alias("error"),

@@ -1,25 +1,23 @@
 """The per-market mart cut by volume, time and series, and its extremes."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from truecurve.functions import totals
+from truecurve.functions.scoring import SCORES, exact_error, score_sums
 from truecurve.functions.times import month_of
-from truecurve.functions.scoring import exact_error
 from truecurve.models.marts import read_details
 from truecurve.operators.joins import lookup
 from truecurve.operators.versions import first_rows
 from truecurve.session import materialize
 from truecurve.sources.warehouse import Warehouse
 
-SCORES = ("predicted_prob", "actual_outcome", "brier_score")
 TRAILING_DAYS = 30
 MIN_SERIES_MARKETS = 5
 UPSETS_PER_CATEGORY = 20
 
-
-def _score_sums() -> list[Column]:
-    return [F.count("*").alias("markets"), *(F.sum(score).alias(score) for score in SCORES)]
+# The shortest lifetime of each tier, in days.
+LIFETIME_TIERS = (0, 1, 7, 30, 90)
 
 
 def by_volume_tier(details: DataFrame) -> DataFrame:
@@ -37,16 +35,29 @@ def by_volume_tier(details: DataFrame) -> DataFrame:
     )
 
 
+def by_lifetime(details: DataFrame) -> DataFrame:
+    """Mean scores per category and time from opening to closing. ``details`` carries ``open_time``.
+
+    ``min_days`` names the tier. It is null where a time is missing or the close precedes the open.
+    """
+    lifetime = F.col("close_time") - F.col("open_time")
+    reached = (F.when(lifetime >= F.make_dt_interval(F.lit(days)), days) for days in LIFETIME_TIERS)
+    return details.groupBy("category", F.greatest(*reached).alias("min_days")).agg(
+        F.count("*").alias("markets"), *(F.avg(score).alias(f"avg_{score}") for score in SCORES)
+    )
+
+
 def by_closing_day(details: DataFrame) -> DataFrame:
     """Each category's means over the trailing 30 days and to date, every market weighing the same.
 
     The windows run over daily sums, so their size is set by the calendar and not by the data.
     """
-    days = details.where(F.isnotnull("close_date")).groupBy("category", "close_date").agg(*_score_sums())
+    dated = details.where(F.isnotnull("close_date"))
+    days = dated.groupBy("category", "close_date").agg(*score_sums())
     calendar = Window.partitionBy("category").orderBy(F.unix_date("close_date"))
     trailing = calendar.rangeBetween(1 - TRAILING_DAYS, Window.currentRow)
 
-    def mean(score: str, window) -> Column:
+    def mean(score: str, window: WindowSpec) -> Column:
         return F.sum(score).over(window) / F.sum("markets").over(window)
 
     return days.select(
@@ -69,7 +80,7 @@ def cube_of(details: DataFrame) -> DataFrame:
     cells = (
         details.withColumn("month_start", month_of("close_date"))
         .groupBy(*dimensions)
-        .agg(*_score_sums(), F.sum("volume").alias("volume"))
+        .agg(*score_sums(), F.sum("volume").alias("volume"))
     )
     cube = cells.cube(*dimensions).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
@@ -108,7 +119,7 @@ def rank_series(details: DataFrame, min_markets: int = MIN_SERIES_MARKETS) -> Da
 
 
 def find_upsets(details: DataFrame, per_category: int = UPSETS_PER_CATEGORY) -> DataFrame:
-    """Each category's traded markets whose price was furthest from the outcome, larger ones first."""
+    """Each category's traded markets whose price was furthest from the outcome, by volume next."""
     traded = details.where((F.col("volume") > 0) & F.col("predicted_prob").between(0, 1))
     order = [F.abs(exact_error()).desc(), F.desc("volume"), F.asc_nulls_last("market_ticker")]
     upsets = first_rows(traded, ["category"], order, per_category, "upset_rank")
@@ -120,6 +131,11 @@ def calibration_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_volume_tier(read_details(spark, data_dir))
 
 
+def calibration_by_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether markets that were open for longer end on better prices."""
+    return by_lifetime(read_details(spark, data_dir, "open_time"))
+
+
 def rolling_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's accuracy over time, by closing day."""
     return by_closing_day(read_details(spark, data_dir))

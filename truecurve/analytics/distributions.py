@@ -65,13 +65,14 @@ def equal_count_bins(scores: DataFrame, bins: int = BINS) -> DataFrame:
         return F.sum(F.when(fills, value))
 
     markets = filled(F.col("markets"))
+    prob_total = filled(F.col("markets") * F.col("predicted_prob"))
     return (
         levels.withColumn("bin_no", F.explode(F.sequence(first_bin, last_bin)))
         .groupBy(F.col("bin_no").cast("int").alias("bin_no"))
         .agg(
             F.max("predicted_prob").alias("upper_prob"),
             F.zeroifnull(markets).alias("markets"),
-            (filled(F.col("markets") * F.col("predicted_prob")) / markets).alias("avg_predicted_prob"),
+            (prob_total / markets).alias("avg_predicted_prob"),
             (filled(F.col("yes_markets")) / markets).alias("avg_actual_outcome"),
         )
     )
@@ -86,7 +87,9 @@ def measure_settlement_lag(raw_markets: DataFrame, events: DataFrame) -> DataFra
     columns = ["event_ticker", "status", "result", "last_price", "close_time"]
     versions = typed_versions(raw_markets, MARKETS, columns).where(F.isnotnull(MARKETS.key))
     settled_at = F.min(F.when(is_settled(), F.col("ingested_at")))
-    markets = last_with_summary(versions, [MARKETS.key], VERSION_ORDER, columns, settled_at=settled_at)
+    markets = last_with_summary(
+        versions, [MARKETS.key], VERSION_ORDER, columns, settled_at=settled_at
+    )
     first_load = raw_markets.agg(F.min("ingested_at")).scalar()
     watched = markets.where(is_scorable() & (F.col("close_time") >= first_load))
     seconds = (F.col("settled_at") - F.col("close_time")).cast("decimal(20,6)")

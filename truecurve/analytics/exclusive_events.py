@@ -91,7 +91,9 @@ def remove_overround(markets: DataFrame, events: DataFrame) -> DataFrame:
     """
     price = F.col("last_price")
     usable = F.when(is_scorable() & (price > 0) & (price < 100), implied_prob().cast("double"))
-    priced = materialize(markets.select("market_ticker", "event_ticker", usable.alias("predicted_prob")))
+    priced = materialize(
+        markets.select("market_ticker", "event_ticker", usable.alias("predicted_prob"))
+    )
     level = F.struct(F.log("predicted_prob").alias("log_prob"), F.col("count").alias("markets"))
     summaries = (
         priced.groupBy("event_ticker", "predicted_prob")
@@ -116,7 +118,7 @@ def _read_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 
 def exclusive_event_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether an exclusive event's prices add up to one, whether its favourite won, and its score."""
+    """Each exclusive event's score, the sum of its prices and whether its favourite won."""
     return score_exclusive_events(*_read_inputs(spark, data_dir))
 
 

@@ -9,13 +9,16 @@ from truecurve.functions.scoring import exact_price, exact_prob, has_book, is_un
 from truecurve.models.marts import read_details, read_scores, score_markets, with_category
 from truecurve.models.staging import VERSION_ORDER, read_staged, typed_versions
 from truecurve.operators.joins import lookup
-from truecurve.operators.versions import last_per_key, last_with_summary
+from truecurve.operators.versions import last_per_key
 from truecurve.schemas import EVENTS, MARKETS
 from truecurve.session import materialize
 from truecurve.sources.inputs import read_raw
 
 HORIZON_DAYS = (1, 7, 30)
 
+# The staged prices that can stand in for the last one as a forecast.
+PRICE_SOURCES = ("previous_price", "yes_bid", "yes_ask")
+
 
 def _brier_of(cents: Column) -> Column:
     return squared(cents.cast("double") / 100 - F.col("actual_outcome"))
@@ -27,15 +30,14 @@ def score_by_horizon(
     """Score the last price that was known some days before each scored market closed."""
     key, columns = [MARKETS.key], ["event_ticker", "status", "result", "last_price", "close_time"]
     versions = typed_versions(raw_markets, MARKETS, columns).where(F.isnotnull(MARKETS.key))
-    priced = F.when(F.isnotnull("last_price"), F.struct(*VERSION_ORDER[1:], "last_price"))
+    # A version competes either with the priced or with the unpriced, so its text is shuffled once.
+    version = F.struct(*VERSION_ORDER[1:], *columns)
+    priced = F.max(F.when(F.isnotnull("last_price"), version))
+    unpriced = F.max(F.when(F.isnull("last_price"), version))
     loads = materialize(
-        last_with_summary(
-            versions,
-            [*key, "ingested_at"],
-            VERSION_ORDER[1:],
-            columns,
-            known_price=F.max(priced)["last_price"],
-        )
+        versions.groupBy(*key, "ingested_at")
+        .agg(F.greatest(priced, unpriced).alias("last"), priced["last_price"].alias("known_price"))
+        .select(*key, "ingested_at", *(f"last.{column}" for column in columns), "known_price")
     )
     scored = score_markets(last_per_key(loads, key, ["ingested_at"]))
     finals = with_category(scored, events).select(
@@ -45,7 +47,9 @@ def score_by_horizon(
 
     def price_before(days: int) -> Column:
         cutoff = F.col("close_time") - F.make_dt_interval(F.lit(days))
-        price = F.max_by("known_price", F.when(F.col("ingested_at") <= cutoff, F.col("ingested_at")))
+        price = F.max_by(
+            "known_price", F.when(F.col("ingested_at") <= cutoff, F.col("ingested_at"))
+        )
         return F.struct(F.lit(days).alias("horizon_days"), price.alias("early_price"))
 
     return (
@@ -68,8 +72,8 @@ def score_by_horizon(
 def compare_price_sources(details: DataFrame) -> DataFrame:
     """Score last trade, previous price and midpoint on the markets that have all three.
 
-    ``details`` carries ``previous_price``, ``yes_bid`` and ``yes_ask``. Crossed quotes and empty
-    books, which show a bid of 0 and an ask of 100, have no meaningful midpoint.
+    ``details`` carries ``PRICE_SOURCES``. Crossed quotes and empty books, which show a bid of 0
+    and an ask of 100, have no meaningful midpoint.
     """
     bid, ask = F.col("yes_bid"), F.col("yes_ask")
     return (
@@ -125,6 +129,7 @@ def correlate_price_changes(raw_markets: DataFrame, events: DataFrame) -> DataFr
 
     spread = F.stddev_pop("before") * F.stddev_pop("after")
     varies = (F.min("before") < F.max("before")) & (F.min("after") < F.max("after"))
+    correlation = F.when(varies, F.try_divide(F.covar_pop("before", "after"), spread))
     opens_market = F.row_number().over(Window.partitionBy(MARKETS.key).orderBy("after")) == 1
     return (
         with_category(pairs.withColumn("opens_market", opens_market), events)
@@ -133,7 +138,7 @@ def correlate_price_changes(raw_markets: DataFrame, events: DataFrame) -> DataFr
             F.count("*").alias("pairs"),
             F.count_if("opens_market").alias("markets"),
             F.avg(F.abs("after")).alias("avg_abs_change"),
-            F.when(varies, F.try_divide(F.covar_pop("before", "after"), spread)).alias("autocorrelation"),
+            correlation.alias("autocorrelation"),
         )
     )
 
@@ -146,7 +151,7 @@ def calibration_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which price is the better forecast: the last trade, the one before or the midpoint."""
-    return compare_price_sources(read_details(spark, data_dir, "previous_price", "yes_bid", "yes_ask"))
+    return compare_price_sources(read_details(spark, data_dir, *PRICE_SOURCES))
 
 
 def longshot_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,9 @@ REPLICATES = 1000
 DRAWS_PER_STRATUM = 20
 
 
-def bootstrap_means(details: DataFrame, replicates: int = REPLICATES, seed: int = SEED) -> DataFrame:
+def bootstrap_means(
+    details: DataFrame, replicates: int = REPLICATES, seed: int = SEED
+) -> DataFrame:
     """Each category's mean Brier score with a 95% Poisson bootstrap interval.
 
     In a resample every market appears a Poisson(1) number of times, so n markets with one score
@@ -52,7 +54,10 @@ def bootstrap_means(details: DataFrame, replicates: int = REPLICATES, seed: int
         .applyInPandas(resample, columns)
         .groupBy("category", "replicate")
         # Decimals add up to the same total in any order.
-        .agg(F.sum("drawn").alias("drawn"), F.sum(F.col("total").cast("decimal(38,18)")).alias("total"))
+        .agg(
+            F.sum("drawn").alias("drawn"),
+            F.sum(F.col("total").cast("decimal(38,18)")).alias("total"),
+        )
         .withColumn("mean", F.try_divide(F.col("total").cast("double"), "drawn"))
     )
     is_data = F.col("replicate") < 0
@@ -65,7 +70,9 @@ def bootstrap_means(details: DataFrame, replicates: int = REPLICATES, seed: int
     )
 
 
-def sample_strata(details: DataFrame, draws: int = DRAWS_PER_STRATUM, seed: int = SEED) -> DataFrame:
+def sample_strata(
+    details: DataFrame, draws: int = DRAWS_PER_STRATUM, seed: int = SEED
+) -> DataFrame:
     """Draw markets uniformly from every category and decile, weighted back to the whole mart.
 
     The draw keeps the markets with the least hashes, which each task can narrow down on its own.

@@ -62,7 +62,10 @@ def find_dominant(raw_markets: DataFrame, share: float = DOMINANT_SHARE) -> Data
     kinds = {"event": "event_ticker", "series": "series_ticker"}
     summary = typed_versions(raw_markets, MARKETS, kinds.values()).agg(
         F.count("*").alias("total_rows"),
-        *(F.expr(f"approx_top_k({c}, {most}, {TRACKED_TICKERS})").alias(k) for k, c in kinds.items()),
+        *(
+            F.expr(f"approx_top_k({c}, {most}, {TRACKED_TICKERS})").alias(k)
+            for k, c in kinds.items()
+        ),
     )
     return (
         summary.select(as_rows({"key_type": k, "top": F.col(k)} for k in kinds), "total_rows")

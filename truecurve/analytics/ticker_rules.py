@@ -17,7 +17,9 @@ def confusion_table(events: DataFrame) -> DataFrame:
     declared, count = F.col("declared_category"), F.col("event_count")
     pairs = (
         events.dropna(subset=["event_ticker", "category"])
-        .groupBy(F.col("category").alias("declared_category"), rule_category().alias("rule_category"))
+        .groupBy(
+            F.col("category").alias("declared_category"), rule_category().alias("rule_category")
+        )
         .agg(F.count("*").alias("event_count"))
     )
     return pairs.withColumns(
@@ -34,7 +36,9 @@ def count_pattern_hits(categorized: DataFrame) -> DataFrame:
     groups = {p: category for category, patterns in TICKER_PATTERNS.items() for p in patterns}
     matched = F.filter(F.lit(list(groups)), lambda pattern: F.contains("event_ticker", pattern))
     hits = (
-        categorized.select("category", "category_source", F.posexplode(matched).alias("place", "pattern"))
+        categorized.select(
+            "category", "category_source", F.posexplode(matched).alias("place", "pattern")
+        )
         .groupBy("pattern", (F.col("place") == 0).alias("is_first"), "category_source", "category")
         .count()
     )
@@ -42,11 +46,12 @@ def count_pattern_hits(categorized: DataFrame) -> DataFrame:
         as_rows({"pattern": pattern, "rule_category": group} for pattern, group in groups.items())
     )
     is_first, from_rule = F.col("is_first"), F.col("category_source") == "rule"
+    differs = F.col("category") != F.col("rule_category")
     counted = {
         "matching_markets": F.lit(True),
         "first_hit_markets": is_first,
         "fallback_markets": is_first & from_rule,
-        "contradicted_markets": is_first & ~from_rule & (F.col("category") != F.col("rule_category")),
+        "contradicted_markets": is_first & ~from_rule & differs,
     }
     return (
         rules.join(hits, "pattern", "left")
@@ -78,7 +83,8 @@ def propose_from_series(markets: DataFrame, events: DataFrame) -> DataFrame:
     """For each market on the ticker fallback, the category most declared in its series."""
     events = materialize(events.select("event_ticker", "series_ticker", "category"))
     on_fallback = with_category(markets, events).where(F.col("category_source") == "rule")
-    return lookup(on_fallback, leading_categories(events, "series_ticker"), ["series_ticker"]).select(
+    leaders = leading_categories(events, "series_ticker")
+    return lookup(on_fallback, leaders, ["series_ticker"]).select(
         "market_ticker",
         "series_ticker",
         F.col("category").alias("rule_category"),

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from truecurve.analytics import (
     accuracy,
     breakdowns,
+    comparisons,
     distributions,
     exclusive_events,
+    market_terms,
     prices,
     sampling,
     sketches,
@@ -51,6 +53,7 @@ _ALL: tuple[Job, ...] = (
     incremental.upsert_latest_markets,
     incremental.refresh_market_details,
     history.market_status_history,
+    history.event_category_history,
     history.recategorized_markets,
     history.calibration_as_of_month,
     history.compact_raw_markets,
@@ -67,15 +70,21 @@ _ALL: tuple[Job, ...] = (
     market_audits.unsettled_refetch_list,
     market_audits.scoring_funnel,
     market_audits.market_sanity_audit,
+    market_audits.dollar_price_mismatches,
     accuracy.brier_decomposition,
     accuracy.bucket_confidence_intervals,
     accuracy.calibration_bias_test,
     accuracy.forecast_discrimination,
     breakdowns.calibration_by_volume,
+    breakdowns.calibration_by_lifetime,
     breakdowns.rolling_calibration,
     breakdowns.calibration_cube,
     breakdowns.series_leaderboard,
     breakdowns.biggest_upsets,
+    comparisons.event_weighted_calibration,
+    comparisons.mix_adjusted_category_scores,
+    market_terms.strike_ladder_consistency,
+    market_terms.combo_calibration_by_legs,
     prices.calibration_by_horizon,
     prices.price_source_comparison,
     prices.longshot_returns,

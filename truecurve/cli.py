@@ -9,15 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from truecurve.catalog import JOBS
 from truecurve.ingest.files import check_files, load_files
+from truecurve.ingest.state import apply_queued_updates, read_state
 from truecurve.models import marts
 from truecurve.models.export import export_details, export_manifest, read_export
 from truecurve.models.incremental import refresh_models
 from truecurve.plans.build import rebuild_and_report, rebuild_checked, register_views
 from truecurve.plans.daily import run_day
 from truecurve.plans.ingest import ingest_pages, ingest_report
+from truecurve.plans.reports import REPORTS, register_reports, store_reports
+from truecurve.plans.streams import STREAMS, register_monitors, start_stream
 from truecurve.quality.column_tests import run_column_tests, store_failures
 from truecurve.schemas import EVENTS, INPUT_SCHEMAS, MARKETS
-from truecurve.session import build_session
+from truecurve.session import build_session, temporary_results
 from truecurve.sources.landing import read_landing_area
 from truecurve.sources.warehouse import Warehouse
 
@@ -28,10 +31,10 @@ def _show(rows: DataFrame, args: Arguments) -> None:
     rows.show(args.show, truncate=60)
 
 
-def _pages(warehouse: Warehouse, args: Arguments) -> DataFrame:
-    if args.pages:
-        return warehouse.spark.read.schema(INPUT_SCHEMAS["api_pages"]).parquet(args.pages)
-    return warehouse.inherited("api_pages")
+def _input(warehouse: Warehouse, table: str, path: str | None) -> DataFrame:
+    if path:
+        return warehouse.spark.read.schema(INPUT_SCHEMAS[table]).parquet(path)
+    return warehouse.inherited(table)
 
 
 def _landed_lines(warehouse: Warehouse, args: Arguments, skip_loaded: bool = True) -> DataFrame:
@@ -43,14 +46,22 @@ def _landed_lines(warehouse: Warehouse, args: Arguments, skip_loaded: bool = Tru
 
 def daily(warehouse: Warehouse, args: Arguments) -> None:
     """Load the waiting files, ingest the saved pages and update the models."""
-    lines = _landed_lines(warehouse, args)
-    run_day(warehouse, _pages(warehouse, args), lines, args.clock, args.incremental)
+    pages = _input(warehouse, "api_pages", args.pages)
+    run_day(warehouse, pages, _landed_lines(warehouse, args), args.clock, args.incremental)
     _show(marts.read_mart(warehouse, marts.CALIBRATION), args)
 
 
 def ingest(warehouse: Warehouse, args: Arguments) -> None:
     """Ingest the documents of the saved pages that closed since the marks."""
-    _show(ingest_report(warehouse, ingest_pages(warehouse, _pages(warehouse, args), args.clock)), args)
+    loaded = ingest_pages(warehouse, _input(warehouse, "api_pages", args.pages), args.clock)
+    _show(ingest_report(warehouse, loaded), args)
+
+
+def marks(warehouse: Warehouse, args: Arguments) -> None:
+    """Show the ingest state, after applying any queued updates to it."""
+    if args.updates:
+        apply_queued_updates(warehouse, _input(warehouse, "metadata_updates", args.updates))
+    _show(read_state(warehouse), args)
 
 
 def check(warehouse: Warehouse, args: Arguments) -> None:
@@ -87,6 +98,25 @@ def test(warehouse: Warehouse, args: Arguments) -> int:
     return 0 if findings.passed else 1
 
 
+def report(warehouse: Warehouse, args: Arguments) -> None:
+    """Compute reports from the stored mart and store them beside it."""
+    for name, rows in store_reports(warehouse, sorted(set(args.only))).items():
+        print(name)
+        _show(rows, args)
+
+
+def stream(warehouse: Warehouse, args: Arguments) -> None:
+    """Follow the input tables of the data folder with a streaming job."""
+    query = start_stream(warehouse, args.name, args.data, args.every, args.files_per_batch)
+    query.awaitTermination()
+
+
+def superseded(warehouse: Warehouse, _args: Arguments) -> None:
+    """List the folders that no table needs any more. Nothing is removed."""
+    for path in warehouse.superseded():
+        print(path)
+
+
 def export(warehouse: Warehouse, args: Arguments) -> None:
     """Export the stored per-market mart as CSV files by closing month."""
     export_details(marts.read_mart(warehouse, marts.DETAILS), args.output)
@@ -94,11 +124,30 @@ def export(warehouse: Warehouse, args: Arguments) -> None:
 
 
 def sql(warehouse: Warehouse, args: Arguments) -> None:
-    """Query the staging views and the stored marts by name."""
+    """Query the staging views and the stored marts, reports and monitors by name."""
     register_views(warehouse)
+    register_reports(warehouse)
+    register_monitors(warehouse)
     _show(warehouse.spark.sql(args.query), args)
 
 
+_STEPS = (
+    daily,
+    ingest,
+    marks,
+    check,
+    load,
+    build,
+    refresh,
+    test,
+    report,
+    stream,
+    export,
+    sql,
+    superseded,
+)
+
+
 def _run_job(spark: SparkSession, args: Arguments) -> None:
     result = JOBS[args.job](spark, args.data)
     if args.output:
@@ -124,24 +173,29 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="new folder for the result as Parquet")
 
     steps = {}
-    for step in (daily, ingest, check, load, build, refresh, test, export, sql):
+    for step in _STEPS:
         command = steps[step] = commands.add_parser(step.__name__, help=step.__doc__)
         command.set_defaults(step=step)
         command.add_argument("--warehouse", required=True, help="folder of the stored tables")
-        command.add_argument("--data", help="folder of input tables to build on; only read")
+        command.add_argument("--data", required=step is stream, help="input tables; only read")
     now = datetime.now(UTC).isoformat()
     for step in (daily, ingest):
         steps[step].add_argument("--pages", help="Parquet folder of saved API pages")
         steps[step].add_argument(
-            "--clock", type=_utc_clock, default=now, help="when the fetch began; reuse it to restart"
+            "--clock", type=_utc_clock, default=now, help="when the fetch began; reuse to restart"
         )
     for step in (daily, check, load):
         steps[step].add_argument("--landing", help="folder of gzip JSON-lines files, by feed")
     steps[daily].add_argument("--incremental", action="store_true", help="refresh, do not rebuild")
     modes = steps[build].add_mutually_exclusive_group()
-    modes.add_argument("--strict", action="store_true", help="fail on a value that does not convert")
+    modes.add_argument("--strict", action="store_true", help="fail on an unconvertible value")
     modes.add_argument("--checked", action="store_true", help="quarantine rows that fail tests")
     steps[test].add_argument("--store-failures", action="store_true", help="keep the failing rows")
+    steps[marks].add_argument("--updates", help="Parquet folder of queued run results")
+    steps[report].add_argument("--only", nargs="+", choices=REPORTS, default=list(REPORTS))
+    steps[stream].add_argument("name", choices=STREAMS)
+    steps[stream].add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    steps[stream].add_argument("--files-per-batch", type=int, metavar="N")
     steps[export].add_argument("--output", required=True, help="folder of the CSV files")
     steps[sql].add_argument("query")
     return parser
@@ -157,7 +211,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("truecurve").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    if args.command == "run":
-        _run_job(spark, args)
-        return 0
-    return args.step(Warehouse(spark, args.warehouse, args.data), args) or 0
+    with temporary_results(spark):
+        if args.command == "run":
+            _run_job(spark, args)
+            return 0
+        return args.step(Warehouse(spark, args.warehouse, args.data), args) or 0

@@ -14,6 +14,9 @@ BUCKET_LABELS = tuple(f"{low:02d}-{low + 10}%" for low in range(0, 100, 10))
 # The staged market columns that decide whether a market is scored, and how.
 SCORE_INPUTS = ("status", "result", "last_price")
 
+# The columns of a scored market that reports take means of.
+SCORES = ("predicted_prob", "actual_outcome", "brier_score")
+
 _IS_SETTLED = f"coalesce(status IN {SETTLED_STATUSES}, false)"
 _HAS_OUTCOME = f"coalesce(result IN {RESULTS}, false)"
 _IMPLIED_PROB = "CAST(last_price * 0.01 AS decimal(10,6))"
@@ -62,6 +65,16 @@ def score_columns() -> dict[str, Column]:
     }
 
 
+def score_sums() -> list[Column]:
+    """Aggregates for the number of ``markets`` and the sum of each of ``SCORES``."""
+    return [F.count("*").alias("markets"), *(F.sum(score).alias(score) for score in SCORES)]
+
+
+def lone_market() -> Column:
+    """Grouping by this and ``event_ticker`` makes a market without an event a group of its own."""
+    return F.when(F.isnull("event_ticker"), F.col("market_ticker"))
+
+
 def exact_prob() -> Column:
     """``predicted_prob`` as the decimal it stands for."""
     return F.expr(_EXACT_PROB)

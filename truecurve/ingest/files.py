@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from truecurve.functions.times import iso_text
 from truecurve.functions.documents import is_blank, with_json_check
+from truecurve.functions.times import iso_text
 from truecurve.operators.frames import union_all
 from truecurve.operators.joins import lookup
 from truecurve.schemas import FEED_NAMES, FEEDS
@@ -60,7 +60,9 @@ def file_verdicts(classified: DataFrame) -> DataFrame:
 def check_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Give every landed file its verdict, and store the malformed lines for review."""
     bad_text_only = F.when(_is("malformed"), F.col("line_text"))
-    classified = materialize(classify_lines(lines).withColumn("line_text", bad_text_only).distinct())
+    classified = materialize(
+        classify_lines(lines).withColumn("line_text", bad_text_only).distinct()
+    )
     warehouse.table(MALFORMED_LINES).replace(classified.where(_is("malformed")).drop("kind"))
     known = warehouse.load_history().select("file_name", F.lit("already_loaded").alias("known"))
     return (
@@ -115,7 +117,9 @@ def load_files(warehouse: Warehouse, lines: DataFrame) -> dict[str, int]:
         loadable = verdicts.where(F.col("verdict") == "loadable")
         file_key = ["feed", "file_name"]
         documents = lookup(waiting.where(_is("document")), loadable, file_key, "left_semi")
-        warehouse.append_load(stamp_lines(documents, raw_table_of_feed()), history_entries(loadable))
+        warehouse.append_load(
+            stamp_lines(documents, raw_table_of_feed()), history_entries(loadable)
+        )
     logger.info("loaded rows from landed files: %s", loaded)
     return loaded
 

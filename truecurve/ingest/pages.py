@@ -45,7 +45,9 @@ def closed_documents(pages: DataFrame, state: DataFrame) -> DataFrame:
     A feed without a mark is taken in full. A fetch with a bad page yields nothing, because its mark
     would otherwise move past the documents of that page.
     """
-    marks = state.select("feed", F.col("last_processed_ts").alias("mark"))
+    # The state has one row per feed, so this broadcasts two rows at most.
+    known = state.where(F.col("feed").isin(FEED_NAMES))
+    marks = F.broadcast(known.select("feed", F.col("last_processed_ts").alias("mark")))
     close_time = F.expr(to_wall_clock("try_variant_get(element, '$.close_time', 'string')"))
     is_wanted = (
         F.col("feed").isin(FEED_NAMES)

@@ -32,7 +32,11 @@ def _tokens() -> Column:
     """An event's distinct words, its series, and the stem and four-letter pieces of its ticker."""
     stem = ticker_stem("event_ticker")
     tokens = F.concat(
-        F.array(F.lit(_PRIOR), F.concat(F.lit("series:"), "series_ticker"), F.concat(F.lit("stem:"), stem)),
+        F.array(
+            F.lit(_PRIOR),
+            F.concat(F.lit("series:"), "series_ticker"),
+            F.concat(F.lit("stem:"), stem),
+        ),
         F.regexp_extract_all(stem, F.lit("(?=(.{4}))"), 1),
         words(F.concat_ws(" ", "title", "sub_title")),
     )
@@ -57,7 +61,9 @@ def train_categories(events: DataFrame) -> DataFrame:
         .agg(F.array(*per_category).alias("counts"))
     )
     is_prior = F.col("token") == _PRIOR
-    totals = counts.where(~is_prior).agg(F.count("*"), *(F.sum(F.col("counts")[i]) for i in _LABELS))
+    totals = counts.where(~is_prior).agg(
+        F.count("*"), *(F.sum(F.col("counts")[i]) for i in _LABELS)
+    )
     vocabulary, *tokens_seen = totals.first()
 
     def score(label: int) -> Column:
@@ -77,8 +83,12 @@ def predict_categories(events: DataFrame, model: DataFrame, carry: list[str]) ->
     tokens = events.select("event_ticker", *carry, F.explode(_tokens()).alias("token"))
     totals = (F.sum(F.col("scores")[label]) for label in _LABELS)
     best = F.array_max("scores")
-    winner = F.try_element_at(F.lit(list(EVENT_CATEGORIES)), F.array_position("scores", best).cast("int"))
-    mass = F.aggregate(F.array_compact("scores"), F.lit(0.0), lambda total, s: total + F.exp(s - best))
+    winner = F.try_element_at(
+        F.lit(list(EVENT_CATEGORIES)), F.array_position("scores", best).cast("int")
+    )
+    mass = F.aggregate(
+        F.array_compact("scores"), F.lit(0.0), lambda total, s: total + F.exp(s - best)
+    )
     return (
         lookup(tokens, model, ["token"])
         .groupBy("event_ticker", *carry)
@@ -94,7 +104,7 @@ def predict_categories(events: DataFrame, model: DataFrame, carry: list[str]) ->
 
 
 def backtest_categories(warehouse: Warehouse, events: DataFrame, training_end: date) -> DataFrame:
-    """Train on the labelled events loaded before ``training_end``, store the model, label the rest."""
+    """Store a model of the labelled events loaded before ``training_end``, and label the rest."""
     is_training = is_labelled() & (F.to_date("ingested_at") < training_end)
     events = materialize(events.where(F.isnotnull("event_ticker")))
     model = warehouse.table(CATEGORY_MODEL).replace(train_categories(events.where(is_training)))

@@ -70,12 +70,15 @@ def _weights_of(model: DataFrame, term: str) -> DataFrame:
 
 def _with_group_effect(rows: DataFrame, model: DataFrame, term: str) -> DataFrame:
     shifted = F.col("model_prob") + _room() * F.zeroifnull("weight")
-    return lookup(rows, _weights_of(model, term), [term]).withColumn("model_prob", shifted).drop("weight")
+    weighted = lookup(rows, _weights_of(model, term), [term])
+    return weighted.withColumn("model_prob", shifted).drop("weight")
 
 
 def _with_signals(rows: DataFrame, weights: dict[str, float]) -> DataFrame:
     signals = _signals()
-    return rows.withColumn("model_prob", sum((signals[n] * w for n, w in weights.items()), _price()))
+    return rows.withColumn(
+        "model_prob", sum((signals[n] * w for n, w in weights.items()), _price())
+    )
 
 
 def train_forecast(markets: DataFrame) -> DataFrame:
@@ -86,7 +89,9 @@ def train_forecast(markets: DataFrame) -> DataFrame:
     """
     signals = _signals()
     table = markets.select(*named(signals), (F.col("actual_outcome") - _price()).alias("error"))
-    products = (F.array(*(F.expr(f"zeroifnull(sum({a} * {b}))") for b in table.columns)) for a in signals)
+    products = (
+        F.array(*(F.expr(f"zeroifnull(sum({a} * {b}))") for b in table.columns)) for a in signals
+    )
     sums = np.array(table.agg(*products).first())
     solution = np.linalg.solve(sums[:, :-1] + SIGNAL_PENALTY * np.eye(len(signals)), sums[:, -1])
     weights = dict(zip(signals, solution.tolist()))

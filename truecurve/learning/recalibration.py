@@ -6,12 +6,12 @@ nested functions so that they travel to the executors by value and need no insta
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from truecurve.analytics.accuracy import price_levels
-from truecurve.functions.times import month_of
 from truecurve.functions.scoring import clamp, exact_price, is_uncertain, squared
+from truecurve.functions.times import month_of
 from truecurve.models.marts import read_details
 from truecurve.operators.frames import union_all
 from truecurve.operators.joins import lookup
@@ -19,7 +19,7 @@ from truecurve.operators.ordered import OrderedGroups, previous
 from truecurve.session import materialize
 from truecurve.sources.warehouse import Warehouse
 
-ISOTONIC_MAP = "isotonic_map"
+ISOTONIC_MAP = "isotonic_recalibration"
 
 # A correction counts as if this many perfectly priced markets had been seen as well.
 PRIOR_MARKETS = 20
@@ -39,7 +39,7 @@ def fit_logistic(details: DataFrame) -> DataFrame:
 
     def fit(levels: pd.DataFrame) -> pd.DataFrame:
         levels = levels.sort_values("predicted_prob")
-        p, n, yes = (levels[c].to_numpy(float) for c in ("predicted_prob", "markets", "yes_markets"))
+        p, n, yes = levels[["predicted_prob", "markets", "yes_markets"]].to_numpy(float).T
         design = np.column_stack([np.ones_like(p), np.log(p) - np.log1p(-p)])
         unchanged = np.array([0.0, 1.0])
 
@@ -125,7 +125,8 @@ def apply_isotonic(markets: DataFrame, fitted: DataFrame) -> DataFrame:
     asked = markets.select(*level).dropna().distinct()
     points = union_all([fitted.select(*level, "fitted_prob"), asked])
     scale = points.groupBy(*level).agg(F.max("fitted_prob").alias("learned"))
-    steps = OrderedGroups.of(scale, ["category"], ["last_price"]).looking(below=previous(F.col("learned")))
+    ordered = OrderedGroups.of(scale, ["category"], ["last_price"])
+    steps = ordered.looking(below=previous(F.col("learned")))
     lowest = fitted.groupBy("category").agg(F.min("fitted_prob").alias("lowest"))
     value = F.coalesce("learned", "below", "lowest").alias("fitted_prob")
     return lookup(markets, lookup(steps.rows, lowest, ["category"]).select(*level, value), level)
@@ -137,7 +138,9 @@ def backtest_corrections(details: DataFrame, prior_markets: int = PRIOR_MARKETS)
     A market's correction is the shrunken mean error of its category and decile before its month.
     """
     cell = ["category", "probability_bucket", "month_start"]
-    dated = details.where(F.isnotnull("close_date")).withColumn("month_start", month_of("close_date"))
+    dated = details.where(F.isnotnull("close_date")).withColumn(
+        "month_start", month_of("close_date")
+    )
     levels = materialize(price_levels(dated, *cell))
     p, markets, yes = F.col("predicted_prob"), F.col("markets"), F.col("yes_markets")
 
@@ -151,8 +154,9 @@ def backtest_corrections(details: DataFrame, prior_markets: int = PRIOR_MARKETS)
         .select(*cell, history.alias("history"), correction.alias("correction"))
     )
 
-    def mean_brier(forecast):
-        return F.sum(yes * squared(1 - forecast) + (markets - yes) * squared(forecast)) / F.sum(markets)
+    def mean_brier(forecast: Column) -> Column:
+        total = F.sum(yes * squared(1 - forecast) + (markets - yes) * squared(forecast))
+        return total / F.sum(markets)
 
     return (
         lookup(levels, corrections, cell)

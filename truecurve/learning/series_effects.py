@@ -20,6 +20,7 @@ def fit_series_effects(scores: DataFrame, penalty: float = PRIOR_MARKETS) -> Dat
     """
     deciles = range(len(BUCKET_LABELS))
     in_decile = [F.col("probability_bucket") == label for label in BUCKET_LABELS]
+    errors = (F.sum(F.when(inside, F.col("error"))).cast("double") for inside in in_decile)
     series = materialize(
         scores.where(F.isnotnull("series_ticker"))
         .withColumn("error", exact_error())
@@ -28,7 +29,7 @@ def fit_series_effects(scores: DataFrame, penalty: float = PRIOR_MARKETS) -> Dat
             F.count("*").alias("markets"),
             F.sum("error").cast("double").alias("error"),
             F.array(*map(F.count_if, in_decile)).alias("counts"),
-            F.array(*(F.sum(F.when(d, F.col("error"))).cast("double") for d in in_decile)).alias("errors"),
+            F.array(*errors).alias("errors"),
         )
     )
     shrunken_size = F.col("markets") + penalty

@@ -32,9 +32,8 @@ _DIMENSIONS = 512
 
 def _word_weights(markets: DataFrame, stems: DataFrame, stem_count: int) -> DataFrame:
     """Per stem and word, the share of the stem's titles that have it, times its rarity in stems."""
-    uses = materialize(
-        markets.select("pattern", F.explode(words("title")).alias("word")).groupBy("pattern", "word").count()
-    )
+    mentions = markets.select("pattern", F.explode(words("title")).alias("word"))
+    uses = materialize(mentions.groupBy("pattern", "word").count())
     shares = lookup(uses, stems, ["pattern"]).withColumn("share", F.col("count") / F.col("markets"))
     rarity = uses.groupBy("word").agg(F.log((stem_count + 1) / F.count("*")).alias("rarity"))
     weight = (F.col("share") * F.col("rarity")).alias("weight")
@@ -56,7 +55,10 @@ def _cluster(stems: DataFrame, weights: DataFrame, topics: int, seed: int) -> Da
         lambda slot: F.zeroifnull(F.try_element_at("slots", slot)),
     )
     vectors = lookup(stems, slots, ["pattern"]).select(
-        "pattern", "markets", F.log1p("markets").alias("say"), array_to_vector(dense).alias("profile")
+        "pattern",
+        "markets",
+        F.log1p("markets").alias("say"),
+        array_to_vector(dense).alias("profile"),
     )
     points = materialize(Normalizer(inputCol="profile", outputCol="features").transform(vectors))
     model = KMeans(k=topics, seed=seed, weightCol="say").fit(points)
@@ -65,7 +67,11 @@ def _cluster(stems: DataFrame, weights: DataFrame, topics: int, seed: int) -> Da
 
 
 def find_topics(
-    warehouse: Warehouse, markets: DataFrame, events: DataFrame, topics: int = TOPICS, seed: int = SEED
+    warehouse: Warehouse,
+    markets: DataFrame,
+    events: DataFrame,
+    topics: int = TOPICS,
+    seed: int = SEED,
 ) -> DataFrame:
     """One row per topic and ticker pattern; every market's topic is stored in ``warehouse``.
 
@@ -91,10 +97,14 @@ def find_topics(
         .groupBy("topic_no", "word")
         .agg(F.round(F.sum(F.col("weight") * F.log1p("markets")), 9).alias("weight"))
     )
-    top = first_rows(standing, ["topic_no"], [F.desc("weight"), F.col("word")], WORDS_PER_TOPIC, "place")
+    top = first_rows(
+        standing, ["topic_no"], [F.desc("weight"), F.col("word")], WORDS_PER_TOPIC, "place"
+    )
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     labels = top.groupBy("topic_no").agg(F.array_join(in_order, ", ").alias("topic_words"))
-    declared = events.where(F.col("category") != OTHER).withColumn("pattern", ticker_stem("event_ticker"))
+    declared = events.where(F.col("category") != OTHER).withColumn(
+        "pattern", ticker_stem("event_ticker")
+    )
     described = lookup(clustered, labels, ["topic_no"])
     return lookup(described, leading_categories(declared, "pattern"), ["pattern"]).select(
         "topic_no",

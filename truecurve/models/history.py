@@ -5,14 +5,16 @@ ticker's versions goes through :class:`OrderedGroups`. Plain windows are used on
 were first reduced to one per calendar month.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from truecurve.functions import totals
 from truecurve.functions.categories import rule_category
-from truecurve.functions.times import month_of
 from truecurve.functions.documents import digest
 from truecurve.functions.scoring import SCORE_INPUTS, has_outcome, is_scorable, is_settled
+from truecurve.functions.times import month_of
 from truecurve.models.marts import score_markets
 from truecurve.models.staging import LOAD_STAMPS, VERSION_ORDER, snapshots, stage, typed_versions
 from truecurve.operators.frames import union_all
@@ -25,36 +27,37 @@ from truecurve.sources.inputs import read_raw
 from truecurve.sources.warehouse import Warehouse
 
 _SCORING = ("event_ticker", *SCORE_INPUTS)
+_LIFECYCLE = ("status", "result")
 
 
-def _timelines(raw_markets: DataFrame) -> OrderedGroups:
-    states = snapshots(raw_markets, MARKETS, ["status", "result"])
-    return OrderedGroups.of(states, [MARKETS.key], ["ingested_at"])
+def _timelines(raw: DataFrame, feed: Feed, state: Sequence[str]) -> OrderedGroups:
+    return OrderedGroups.of(snapshots(raw, feed, state), [feed.key], ["ingested_at"])
 
 
-def status_intervals(raw_markets: DataFrame) -> DataFrame:
-    """Each market's life as gapless intervals of equal status and result."""
-    runs = _timelines(raw_markets).numbering_runs(
-        F.struct("status", "result"), "run_no", next_load=following(F.col("ingested_at"))
+def state_intervals(raw: DataFrame, feed: Feed, state: Sequence[str]) -> DataFrame:
+    """Each ticker's life as gapless intervals in which the columns ``state`` stayed the same."""
+    runs = _timelines(raw, feed, state).numbering_runs(
+        F.struct(*state), "run_no", next_load=following(F.col("ingested_at"))
     )
     valid_to = F.max_by("next_load", "ingested_at")
     return (
-        runs.rows.groupBy(MARKETS.key, "run_no", "status", "result")
+        runs.rows.groupBy(feed.key, "run_no", *state)
         .agg(
             F.min("ingested_at").alias("valid_from"),
             valid_to.alias("valid_to"),
             F.count("*").alias("snapshots"),
             valid_to.isNull().alias("is_current"),
         )
-        .select(MARKETS.key, "valid_from", "valid_to", "status", "result", "snapshots", "is_current")
+        .select(feed.key, "valid_from", "valid_to", *state, "snapshots", "is_current")
     )
 
 
 def find_revisions(raw_markets: DataFrame) -> DataFrame:
     """The markets whose verdict, a settled yes or no, was later reversed or withdrawn."""
     is_verdict = is_settled() & has_outcome()
-    verdict, verdict_at = F.when(is_verdict, F.col("result")), F.when(is_verdict, F.col("ingested_at"))
-    steps = _timelines(raw_markets).looking(
+    verdict = F.when(is_verdict, F.col("result"))
+    verdict_at = F.when(is_verdict, F.col("ingested_at"))
+    steps = _timelines(raw_markets, MARKETS, _LIFECYCLE).looking(
         earlier_verdict=previous(verdict), was_verdict=previous(is_verdict)
     )
     markets = steps.rows.groupBy(MARKETS.key).agg(
@@ -89,8 +92,8 @@ def compact_history(raw: DataFrame, feed: Feed) -> DataFrame:
 def find_recategorized(raw_markets: DataFrame, raw_events: DataFrame) -> DataFrame:
     """The scored markets whose category now differs from the one known when they were loaded.
 
-    Markets and event versions are sorted into one timeline per event, on which each market picks up
-    the version before it. A join on the event would pair every market with every version.
+    Markets and event versions are sorted into one timeline per event, on which each market picks
+    up the version before it. A join on the event would pair every market with every version.
     """
     versions = materialize(snapshots(raw_events, EVENTS, ["category"]))
     changes = versions.select(
@@ -133,6 +136,7 @@ def restate_by_month(raw_markets: DataFrame, raw_events: DataFrame) -> DataFrame
 
     Markets are totalled per span of months in which their score and category held, and only these
     totals are spread over the months, so the work does not multiply with the length of the history.
+    An event's list of periods has at most one entry per calendar month.
     """
     period = F.struct("since", "until", "category")
     periods = (
@@ -140,9 +144,10 @@ def restate_by_month(raw_markets: DataFrame, raw_events: DataFrame) -> DataFrame
         .groupBy(EVENTS.key)
         .agg(F.collect_list(period).alias("periods"), F.min("since").alias("known_since"))
     )
-    open_start, no_category = F.lit(None).cast("date"), F.lit(None).cast("string")
     before_event = F.struct(
-        open_start.alias("since"), F.col("known_since").alias("until"), no_category.alias("category")
+        F.lit(None).cast("date").alias("since"),
+        F.col("known_since").alias("until"),
+        F.lit(None).cast("string").alias("category"),
     )
     all_periods = F.concat(F.array(before_event), F.coalesce("periods", F.array()))
     last_load = raw_markets.agg(F.max("ingested_at")).scalar()
@@ -173,10 +178,16 @@ def restate_by_month(raw_markets: DataFrame, raw_events: DataFrame) -> DataFrame
 
 def market_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every market's intervals of status and result."""
-    intervals = status_intervals(read_raw(spark, data_dir, MARKETS))
+    intervals = state_intervals(read_raw(spark, data_dir, MARKETS), MARKETS, _LIFECYCLE)
     return Warehouse.scratch(spark).table("market_status_history").replace(intervals)
 
 
+def event_category_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return when each event had which category, to explain shifts between reports."""
+    intervals = state_intervals(read_raw(spark, data_dir, EVENTS), EVENTS, ["category"])
+    return Warehouse.scratch(spark).table("event_category_history").replace(intervals)
+
+
 def result_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The markets whose result was reversed or withdrawn; each one silently restates the marts."""
     return find_revisions(read_raw(spark, data_dir, MARKETS))

@@ -5,17 +5,26 @@ documents are merged into them, and only the markets they touch are scored again
 compares with what is stored before it writes, so repeating a stopped run is always safe.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from truecurve.ingest.files import load_files
 from truecurve.models import marts
-from truecurve.models.staging import VERSION_ORDER, latest_versions
+from truecurve.models.staging import (
+    LOAD_STAMPS,
+    VERSION_ORDER,
+    Columns,
+    latest_versions,
+    stage,
+    staged_columns,
+)
 from truecurve.operators.frames import empty_frame
 from truecurve.operators.joins import lookup, with_keys_in
-from truecurve.schemas import EVENTS, MARKETS, RAW_SCHEMA, Feed
-from truecurve.session import materialize_table
-from truecurve.sources.inputs import read_input
+from truecurve.schemas import EVENTS, FEEDS, MARKETS, RAW_SCHEMA, Feed
+from truecurve.session import concurrently, materialize_table
+from truecurve.sources.inputs import read_input, read_raw
 from truecurve.sources.tables import DELETED, KeyedTable
 from truecurve.sources.warehouse import Warehouse
 
@@ -23,6 +32,7 @@ from truecurve.sources.warehouse import Warehouse
 STATE_COLUMNS = ("event_ticker", "status", "result", "last_price", "volume", "close_time")
 
 _PUBLISHED = ("category", "probability_bucket", "brier_score")
+_REFRESHES = "refreshes"
 
 
 def latest_table(warehouse: Warehouse, feed: Feed) -> KeyedTable:
@@ -32,34 +42,52 @@ def latest_table(warehouse: Warehouse, feed: Feed) -> KeyedTable:
     return warehouse.keyed_table(f"latest_{feed.name}", feed.key, schema)
 
 
+def _compare_versions(
+    incoming: DataFrame, stored: DataFrame, key: str, order: Sequence[str]
+) -> DataFrame:
+    """Each incoming ticker's ``merge_action``, null where it ties with the stored in ``order``."""
+    version = F.struct(*order)
+    rivals = with_keys_in(stored, incoming, [key]).select(key, version.alias("stored"))
+    action = (
+        F.when(F.col("stored").isNull(), "inserted")
+        .when(version > F.col("stored"), "updated")
+        .when(version < F.col("stored"), "kept")
+    )
+    compared = lookup(incoming, rivals, [key], nulls_match=True)
+    return materialize_table(compared.select(key, action.alias("merge_action")))
+
+
+def _merge_actions(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The stored texts are most of the table's size, so they are read only to break a tie."""
+    by_load = _compare_versions(incoming, stored, key, VERSION_ORDER[:-1])
+    tied = by_load.where(F.isnull("merge_action"))
+    if tied.isEmpty():
+        return by_load
+    by_text = _compare_versions(with_keys_in(incoming, tied, [key]), stored, key, VERSION_ORDER)
+    decided = by_load.where(F.isnotnull("merge_action"))
+    return decided.unionByName(by_text.fillna({"merge_action": "kept"}))
+
+
 def merge_latest(warehouse: Warehouse, feed: Feed, new_raw: DataFrame) -> DataFrame:
     """Merge raw rows into a feed's latest versions; a version replaces only an earlier one.
 
     Returns the tickers of ``new_raw``, each with its ``merge_action``: inserted, updated or kept.
     """
-    table, key = latest_table(warehouse, feed), [feed.key]
+    table = latest_table(warehouse, feed)
     if not table.commits():
         stored = table.replace(latest_versions(new_raw, feed))
-        return stored.select(*key, F.lit("inserted").alias("merge_action"))
+        return stored.select(feed.key, F.lit("inserted").alias("merge_action"))
 
     incoming = materialize_table(latest_versions(new_raw, feed))
-    version = F.struct(*VERSION_ORDER)
-    rivals = with_keys_in(table.read(), incoming, key).select(*key, version.alias("stored"))
-    action = (
-        F.when(F.col("stored").isNull(), "inserted")
-        .when(version > F.col("stored"), "updated")
-        .otherwise("kept")
-    )
-    compared = lookup(incoming, rivals, key, nulls_match=True)
-    actions = materialize_table(compared.select(*key, action.alias("merge_action")))
+    actions = _merge_actions(incoming, table.read(), feed.key)
     winners = actions.where(F.col("merge_action") != "kept")
     if not winners.isEmpty():
-        table.upsert(with_keys_in(incoming, winners, key))
+        table.upsert(with_keys_in(incoming, winners, [feed.key]))
     return actions
 
 
 def compare_details(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The markets that differ between two states of the per-market mart, as structs ``old``/``new``."""
+    """The markets that differ between two states of the mart, as structs ``old`` and ``new``."""
     row = F.struct(*marts.DETAIL_TYPES)
     before = old.select(F.col(MARKETS.key).alias("old_ticker"), row.alias("old"))
     after = new.select(F.col(MARKETS.key).alias("new_ticker"), row.alias("new"))
@@ -77,16 +105,18 @@ def change_feed(differences: DataFrame) -> DataFrame:
         .when(F.col("new").isNull(), "delete")
         .otherwise("update")
     )
-    sides = [F.col(f"{side}.{c}").alias(f"{side}_{c}") for c in _PUBLISHED for side in ("old", "new")]
+    sides = [
+        F.col(f"{side}.{c}").alias(f"{side}_{c}") for c in _PUBLISHED for side in ("old", "new")
+    ]
     return differences.select(MARKETS.key, change_type.alias("change_type"), *sides)
 
 
-def _flagged(tickers: DataFrame, key: str) -> DataFrame:
-    return tickers.select(key, F.lit(True).alias(f"new_{key}"))
-
-
-def _is_flagged(key: str) -> Column:
-    return F.col(f"new_{key}").isNotNull()
+def _touched(markets: DataFrame, event_tickers: DataFrame, market_tickers: DataFrame) -> DataFrame:
+    """The markets with a new version, or with one of their event, which may recategorize them."""
+    own = market_tickers.select(MARKETS.key, F.lit(True).alias("is_new"))
+    parents = event_tickers.select(EVENTS.key, F.lit(True).alias("has_new_event"))
+    flagged = lookup(lookup(markets, own, [MARKETS.key], nulls_match=True), parents, [EVENTS.key])
+    return flagged.where("is_new OR has_new_event").drop("is_new", "has_new_event")
 
 
 def apply_new_versions(
@@ -94,63 +124,86 @@ def apply_new_versions(
 ) -> DataFrame:
     """Bring the latest versions and all three marts up to date, and return the change feed.
 
-    The feed is also stored with the mart, as its notes ``changes``, except when the mart is new.
+    The marts end as a plain build would leave them. They are replaced in full if they are missing
+    or come from a checked build. Otherwise only the changes are written, and the feed is stored
+    with them as the notes ``changes``.
     """
-    event_tickers = merge_latest(warehouse, EVENTS, new_events)
-    market_tickers = merge_latest(warehouse, MARKETS, new_markets)
+    tickers = concurrently(
+        warehouse.spark,
+        lambda: merge_latest(warehouse, EVENTS, new_events),
+        lambda: merge_latest(warehouse, MARKETS, new_markets),
+    )
     events = latest_table(warehouse, EVENTS).read().select(EVENTS.key, "category")
     markets = latest_table(warehouse, MARKETS).read().select(MARKETS.key, *marts.MART_INPUTS)
     details = marts.details_table(warehouse)
-    if not details.commits():
-        nothing = details.read()
+    writes, old = details.commits(), details.read()
+    if not writes or writes[-1].label == marts.CHECKED:
         marts.replace_marts(warehouse, markets, events)
-        return change_feed(compare_details(nothing, details.read()))
+        return change_feed(compare_details(old, details.read()))
 
-    # A new event version alone can move all of the event's markets to another category.
-    markets = lookup(markets, _flagged(market_tickers, MARKETS.key), [MARKETS.key], nulls_match=True)
-    markets = lookup(markets, _flagged(event_tickers, EVENTS.key), [EVENTS.key])
-    touched = materialize_table(markets.where(_is_flagged(MARKETS.key) | _is_flagged(EVENTS.key)))
+    touched = materialize_table(_touched(markets, *tickers))
     their_events = with_keys_in(events, touched.select(EVENTS.key).distinct(), [EVENTS.key])
-    old = with_keys_in(details.read(), touched, [MARKETS.key])
-    differences = materialize_table(compare_details(old, marts.market_details(touched, their_events)))
+    new = marts.market_details(touched, their_events)
+    differences = materialize_table(compare_details(with_keys_in(old, touched, [MARKETS.key]), new))
+    changes = change_feed(differences)
     if not differences.isEmpty():
-        rows = differences.select(F.coalesce("new", "old").alias("row"), F.isnull("new").alias(DELETED))
-        details.upsert(rows.select("row.*", DELETED), changes=change_feed(differences))
+        rows = differences.selectExpr("coalesce(new, old) AS row", f"new IS NULL AS {DELETED}")
+        details.upsert(rows.select("row.*", DELETED), changes=changes)
     marts.replace_summaries(warehouse, details.read())
-    return change_feed(differences)
+    return changes
+
+
+def _last_load(warehouse: Warehouse) -> int:
+    return max((load.number for load in warehouse.loads.commits()), default=0)
+
+
+def _last_refreshed_load(warehouse: Warehouse) -> int | None:
+    refreshes = warehouse.folders(_REFRESHES).commits()
+    return int(refreshes[-1].label) if refreshes else None
 
 
 def refresh_models(warehouse: Warehouse) -> DataFrame:
-    """Apply the loads since the last refresh, at first the whole history, and return the changes."""
-    progress = warehouse.folders("refreshes")
-    refreshes = progress.commits()
-    last_load = max((load.number for load in warehouse.loads.commits()), default=0)
-    if not refreshes:
-        new_events, new_markets = warehouse.raw(EVENTS), warehouse.raw(MARKETS)
-    elif pending := range(int(refreshes[-1].label) + 1, last_load + 1):
-        new_events = warehouse.loaded(EVENTS.raw_table, pending)
-        new_markets = warehouse.loaded(MARKETS.raw_table, pending)
-    else:
+    """Apply the loads since the last refresh, at first the whole history; return the changes."""
+    refreshed, last_load = _last_refreshed_load(warehouse), _last_load(warehouse)
+    if refreshed == last_load:
         nothing = empty_frame(warehouse.spark, marts.DETAILS_SCHEMA)
         return change_feed(compare_details(nothing, nothing))
-    with progress.commit("through", str(last_load)):
-        return apply_new_versions(warehouse, new_events, new_markets)
+    if refreshed is None:
+        new_rows = [warehouse.raw(feed) for feed in FEEDS]
+    else:
+        pending = range(refreshed + 1, last_load + 1)
+        new_rows = [warehouse.loaded(feed.raw_table, pending) for feed in FEEDS]
+    with warehouse.folders(_REFRESHES).commit("through", str(last_load)):
+        return apply_new_versions(warehouse, *new_rows)
+
+
+def current_staging(warehouse: Warehouse, feed: Feed, columns: Columns = None) -> DataFrame:
+    """A feed's staging model, without parsing anything if the last refresh covers every load."""
+    if _last_refreshed_load(warehouse) != _last_load(warehouse):
+        return stage(warehouse.raw(feed), feed, columns)
+    return latest_table(warehouse, feed).read().select(*staged_columns(feed, columns), *LOAD_STAMPS)
 
 
 def upsert_latest_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the latest markets, merge the waiting files in, and show what each market underwent."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    merge_latest(warehouse, MARKETS, warehouse.raw(MARKETS))
-    load_files(warehouse, read_input(spark, data_dir, "landing_lines"))
+    concurrently(
+        spark,
+        lambda: merge_latest(warehouse, MARKETS, read_raw(spark, data_dir, MARKETS)),
+        lambda: load_files(warehouse, read_input(spark, data_dir, "landing_lines")),
+    )
     actions = merge_latest(warehouse, MARKETS, warehouse.loaded(MARKETS.raw_table))
     table = latest_table(warehouse, MARKETS).read()
-    state = table.select(MARKETS.key, *STATE_COLUMNS, "ingested_at", "batch_id")
+    state = table.select(MARKETS.key, *STATE_COLUMNS, *LOAD_STAMPS)
     return lookup(state, actions, [MARKETS.key], nulls_match=True).fillna({"merge_action": "kept"})
 
 
 def refresh_market_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the marts, load the waiting files, and return the changes to the per-market mart."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    refresh_models(warehouse)
-    load_files(warehouse, read_input(spark, data_dir, "landing_lines"))
-    return refresh_models(warehouse)
+    concurrently(
+        spark,
+        lambda: apply_new_versions(warehouse, *(read_raw(spark, data_dir, feed) for feed in FEEDS)),
+        lambda: load_files(warehouse, read_input(spark, data_dir, "landing_lines")),
+    )
+    return apply_new_versions(warehouse, *(warehouse.loaded(feed.raw_table) for feed in FEEDS))

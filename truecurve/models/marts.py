@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from truecurve.functions import totals
 from truecurve.functions.categories import rule_category
-from truecurve.functions.scoring import is_scorable, score_columns
+from truecurve.functions.scoring import SCORE_INPUTS, is_scorable, score_columns
 from truecurve.models.staging import read_staged
 from truecurve.operators.joins import lookup
 from truecurve.schemas import EVENTS, MARKETS
@@ -18,6 +18,10 @@ from truecurve.sources.warehouse import Warehouse
 DETAILS = "mart_market_details"
 CALIBRATION = "mart_calibration"
 BUCKETS = "mart_calibration_buckets"
+MARTS = (DETAILS, CALIBRATION, BUCKETS)
+
+# The label of a per-market mart that was built without the rows that failed their tests.
+CHECKED = "checked"
 
 # The staged market columns that the marts read.
 MART_INPUTS = ("event_ticker", "title", "status", "result", "last_price", "close_time", "volume")
@@ -106,7 +110,9 @@ def category_calibration(details: DataFrame) -> DataFrame:
     return (
         details.groupBy("category")
         .agg(*totals.score_totals(), *(value.alias(name) for name, value in extent.items()))
-        .select("category", F.col("markets").alias("total_markets"), *totals.rounded_means(), *extent)
+        .select(
+            "category", F.col("markets").alias("total_markets"), *totals.rounded_means(), *extent
+        )
     )
 
 
@@ -127,6 +133,7 @@ def calibration_curve(details: DataFrame) -> DataFrame:
 
 
 def details_table(warehouse: Warehouse) -> KeyedTable:
+    """The stored per-market mart."""
     return warehouse.keyed_table(DETAILS, MARKETS.key, DETAILS_SCHEMA)
 
 
@@ -139,9 +146,11 @@ def replace_summaries(warehouse: Warehouse, details: DataFrame) -> None:
     )
 
 
-def replace_marts(warehouse: Warehouse, markets: DataFrame, events: DataFrame) -> None:
+def replace_marts(
+    warehouse: Warehouse, markets: DataFrame, events: DataFrame, label: str = ""
+) -> None:
     """Replace all three marts. The summaries read the stored details, so staging runs once."""
-    details = details_table(warehouse).replace(market_details(markets, events))
+    details = details_table(warehouse).replace(market_details(markets, events), label)
     replace_summaries(warehouse, details)
 
 
@@ -155,8 +164,7 @@ def read_mart(warehouse: Warehouse, name: str) -> DataFrame:
 
 def read_scores(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The scored markets of a data folder without categories, which spares reading the events."""
-    needed = ["status", "result", "last_price", *columns]
-    return score_markets(read_staged(spark, data_dir, MARKETS, needed))
+    return score_markets(read_staged(spark, data_dir, MARKETS, [*SCORE_INPUTS, *columns]))
 
 
 def read_categorized(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -24,7 +24,7 @@ LOAD_STAMPS = ("ingested_at", "batch_id")
 Columns = Iterable[str] | None
 
 
-def _chosen(feed: Feed, columns: Columns) -> list[str]:
+def staged_columns(feed: Feed, columns: Columns) -> list[str]:
     """The key and the wanted columns in table order; all columns if none are named."""
     if columns is None:
         return list(feed.columns)
@@ -35,14 +35,14 @@ def _chosen(feed: Feed, columns: Columns) -> list[str]:
 
 
 def unconvertible_values(feed: Feed, columns: Iterable[str]) -> Column:
-    """The (``field_name``, ``bad_value``) pairs of a parsed version that misfit their columns."""
+    """Per column of a parsed version, (``field_name``, ``bad_value``) if it misfits, else null."""
     failures = (
         f"""CASE WHEN {convert(name, feed.columns[name])} IS NULL AND string({name}) IS NOT NULL
             THEN struct('{name}' AS field_name, string({name}) AS bad_value)
         END"""
         for name in columns
     )
-    return F.array_compact(F.array(*map(F.expr, failures)))
+    return F.array(*map(F.expr, failures))
 
 
 def parsed_versions(
@@ -52,7 +52,7 @@ def parsed_versions(
 
     With ``strict``, a value that would not convert fails the query.
     """
-    columns = _chosen(feed, columns)
+    columns = staged_columns(feed, columns)
     if "fetch_order" not in raw.columns:
         raw = raw.selectExpr("*", "bigint(null) AS fetch_order")
     fields = ", ".join(f"{feed.field_of(c)}: {parsed_type(feed.columns[c])}" for c in columns)
@@ -60,7 +60,7 @@ def parsed_versions(
         *(f"{DOCUMENT}.{feed.field_of(c)} AS {c}" for c in columns), *VERSION_ORDER
     )
     if strict and (checked := [c for c in columns if feed.columns[c] != TEXT]):
-        failures = unconvertible_values(feed, checked)
+        failures = F.array_compact(unconvertible_values(feed, checked))
         message = f"unconvertible value in {feed.raw_table}, batch %s: %s"
         problem = F.format_string(message, "batch_id", F.to_json(failures))
         parsed = parsed.where(F.assert_true(F.size(failures) == 0, problem).isNull())

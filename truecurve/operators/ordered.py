@@ -81,10 +81,8 @@ def total_before(value: Column) -> Look:
 
 def running_total(value: Column) -> Look:
     """The sum of ``value`` over the group's rows up to and including this one."""
-    so_far = Window.unboundedPreceding, Window.currentRow
-    return replace(
-        total_before(value), over=lambda v, window: F.sum(v).over(window.rowsBetween(*so_far))
-    )
+    before = total_before(value)
+    return replace(before, combine=lambda *totals: before.combine(*totals) + F.zeroifnull(value))
 
 
 def group_total(value: Column) -> Look:

@@ -1,14 +1,17 @@
 """Full builds of the models: staging views first, then the marts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from truecurve.models import marts
-from truecurve.models.staging import define_staging_view, stage
+from truecurve.models.incremental import current_staging
+from truecurve.models.staging import stage
 from truecurve.operators.frames import named, union_all
 from truecurve.quality.column_tests import failing_rows, passes_error_tests, tested_models
 from truecurve.schemas import EVENTS, FEEDS, MARKETS
-from truecurve.session import materialize
+from truecurve.session import concurrently, materialize
 from truecurve.sources.warehouse import Warehouse
 
 QUARANTINED_ROWS = "quarantined_rows"
@@ -17,8 +20,8 @@ QUARANTINED_ROWS = "quarantined_rows"
 def register_views(warehouse: Warehouse) -> None:
     """Make the two staging models and the three stored marts readable by name in this session."""
     for feed in FEEDS:
-        define_staging_view(warehouse.raw(feed), feed)
-    for name in (marts.DETAILS, marts.CALIBRATION, marts.BUCKETS):
+        current_staging(warehouse, feed).createOrReplaceTempView(feed.staging_view)
+    for name in marts.MARTS:
         marts.read_mart(warehouse, name).createOrReplaceTempView(name)
 
 
@@ -33,7 +36,7 @@ def _mart_inputs(warehouse: Warehouse, strict: bool) -> tuple[DataFrame, DataFra
 def rebuild_models(warehouse: Warehouse, strict: bool = False) -> None:
     """Replace the marts from the whole raw history and register all five models.
 
-    With ``strict``, a value that does not fit its column fails the build and leaves the former marts.
+    With ``strict``, a value that misfits its column fails the build and leaves the former marts.
     """
     marts.replace_marts(warehouse, *_mart_inputs(warehouse, strict))
     register_views(warehouse)
@@ -44,24 +47,25 @@ def rebuild_and_report(warehouse: Warehouse, strict: bool = False) -> DataFrame:
 
     The staged rows are kept for counting, which is cheaper than parsing the history again.
     """
-    markets, events = map(materialize, _mart_inputs(warehouse, strict))
+    spark = warehouse.spark
+    staging_steps = (partial(materialize, model) for model in _mart_inputs(warehouse, strict))
+    markets, events = concurrently(spark, *staging_steps)
     marts.replace_marts(warehouse, markets, events)
     register_views(warehouse)
 
-    spark, rows = warehouse.spark, F.count("*")
+    details, by_category, by_bucket = map(spark.table, marts.MARTS)
+    rows = F.count("*")
     staging = {"layer": "staging", "materialized": "view"}
     stored = {"layer": "marts", "materialized": "table"}
     models = [
         (EVENTS.staging_view, staging, events, F.lit(None).cast("bigint")),
         (MARKETS.staging_view, staging, markets, rows),
-        (marts.CALIBRATION, stored, None, F.zeroifnull(F.sum("total_markets"))),
-        (marts.BUCKETS, stored, None, F.zeroifnull(F.sum("num_markets"))),
-        (marts.DETAILS, stored, None, rows),
+        (marts.CALIBRATION, stored, by_category, F.zeroifnull(F.sum("total_markets"))),
+        (marts.BUCKETS, stored, by_bucket, F.zeroifnull(F.sum("num_markets"))),
+        (marts.DETAILS, stored, details, rows),
     ]
     return union_all(
-        (spark.table(name) if model is None else model).agg(
-            *named({"model": name, **kind, "row_count": rows, "markets": market_count})
-        )
+        model.agg(*named({"model": name, **kind, "row_count": rows, "markets": market_count}))
         for name, kind, model, market_count in models
     )
 
@@ -73,11 +77,11 @@ def rebuild_checked(warehouse: Warehouse) -> None:
     markets of a quarantined event fall back on the ticker patterns.
     """
     tested = tested_models(warehouse.raw(EVENTS), warehouse.raw(MARKETS), marts.MART_INPUTS)
-    tested = {feed: materialize(model) if feed is MARKETS else model for feed, model in tested.items()}
+    tested = {**tested, MARKETS: materialize(tested[MARKETS])}
     removed = {feed: model.where(~passes_error_tests(feed)) for feed, model in tested.items()}
     warehouse.table(QUARANTINED_ROWS).replace(failing_rows(removed, with_row=True))
     kept = {feed: model.where(passes_error_tests(feed)) for feed, model in tested.items()}
-    marts.replace_marts(warehouse, kept[MARKETS], kept[EVENTS])
+    marts.replace_marts(warehouse, kept[MARKETS], kept[EVENTS], marts.CHECKED)
     register_views(warehouse)
 
 

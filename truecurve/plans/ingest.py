@@ -76,7 +76,9 @@ def _load_extract(warehouse: Warehouse, extract: Commit, clock: datetime) -> Com
     return warehouse.append_load(rows, files, extract.label)
 
 
-def _advance_marks(warehouse: Warehouse, loaded: dict[str, int], clock: datetime, label: str) -> None:
+def _advance_marks(
+    warehouse: Warehouse, loaded: dict[str, int], clock: datetime, label: str
+) -> None:
     counts = ({"feed": feed, "records_processed": rows} for feed, rows in loaded.items() if rows)
     now = time_literal(clock)
     outcome = {"update_id": 0, "called_at": now, "last_processed_ts": now, "status": SUCCESS}

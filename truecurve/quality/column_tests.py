@@ -174,5 +174,5 @@ def staging_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged rows behind every failed test, with the bad value and the batch that brought it."""
+    """The staged rows behind every failed test, with the bad value and its batch."""
     return store_failures(Warehouse.scratch(spark, data_dir))

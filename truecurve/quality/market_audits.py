@@ -10,7 +10,7 @@ from truecurve.models.staging import VERSION_ORDER, read_staged, typed_versions
 from truecurve.operators.frames import as_rows
 from truecurve.operators.joins import lookup
 from truecurve.operators.versions import last_with_summary
-from truecurve.schemas import EVENTS, MARKETS, PRICE_COLUMNS
+from truecurve.schemas import CENTS, EVENTS, FULL_MARKETS, MARKETS, PRICE_COLUMNS
 from truecurve.sources.inputs import read_input, read_raw
 
 
@@ -59,7 +59,7 @@ def find_unsettled(raw_markets: DataFrame, state: DataFrame) -> DataFrame:
 
 
 def count_fates(categorized: DataFrame) -> DataFrame:
-    """Per category, the markets and volume that each scoring filter removes, and those it leaves."""
+    """Per category, the markets and volume that each scoring filter removes, and those left."""
     fate = (
         F.when(~is_settled(), "not_settled")
         .when(~has_outcome(), "no_outcome")
@@ -91,6 +91,23 @@ def find_contradictions(markets: DataFrame) -> DataFrame:
     return audited.where("found").drop("found")
 
 
+def compare_price_units(markets: DataFrame) -> DataFrame:
+    """The markets whose ``last_price_dollars`` is not matched by their price in cents.
+
+    The finding is ``recoverable`` where the cents are missing or unreadable, else ``conflict``.
+    ``affects_marts`` tells whether taking the dollar price would add or change a scored market.
+    """
+    in_cents = (F.col("last_price_dollars") * 100).cast(CENTS)
+    return markets.where(in_cents.isNotNull() & ~in_cents.eqNullSafe(F.col("last_price"))).select(
+        MARKETS.key,
+        "batch_id",
+        "last_price",
+        in_cents.alias("price_from_dollars"),
+        F.when(F.isnull("last_price"), "recoverable").otherwise("conflict").alias("finding"),
+        (is_settled() & has_outcome()).alias("affects_marts"),
+    )
+
+
 def orphan_event_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events to backfill: named by markets, but never loaded."""
     events = read_staged(spark, data_dir, EVENTS, [])
@@ -112,3 +129,9 @@ def market_sanity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Markets whose prices, quotes, volume or settlement contradict each other."""
     columns = [*SCORE_INPUTS, *PRICE_COLUMNS, "volume", "settlement_value"]
     return find_contradictions(read_staged(spark, data_dir, MARKETS, columns))
+
+
+def dollar_price_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Markets whose price in cents the API's newer dollar field contradicts or could repair."""
+    columns = [*SCORE_INPUTS, "last_price_dollars"]
+    return compare_price_units(read_staged(spark, data_dir, FULL_MARKETS, columns))

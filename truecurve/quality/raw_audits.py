@@ -1,24 +1,27 @@
 """Audits of the raw tables: what the API sent and how the loads went."""
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from truecurve.functions.documents import DOCUMENT, digest, json_type, with_document
 from truecurve.models.staging import parsed_versions, ticker_versions, unconvertible_values
-from truecurve.operators.frames import union_all
+from truecurve.operators.frames import as_rows, union_all
 from truecurve.operators.joins import lookup
 from truecurve.schemas import FEED_NAMES, FEEDS, SNAPSHOT_CLOCK, TEXT, Feed
 from truecurve.session import materialize
 from truecurve.sources.inputs import read_input, read_raw
 
 
-def _seen() -> list:
+def _seen() -> list[Column]:
     return [F.min("ingested_at").alias("first_seen"), F.max("ingested_at").alias("last_seen")]
 
 
-def _for_both_feeds(spark: SparkSession, data_dir: str, audit) -> DataFrame:
+def _for_both_feeds(
+    spark: SparkSession, data_dir: str, audit: Callable[[DataFrame, Feed], DataFrame]
+) -> DataFrame:
     return union_all(
         audit(read_raw(spark, data_dir, feed), feed).select(F.lit(feed.name).alias("feed"), "*")
         for feed in FEEDS
@@ -32,8 +35,12 @@ def _read_ticker_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_cast_failures(raw: DataFrame, feed: Feed) -> DataFrame:
     """The values, in any version, that would stop a strict build, with how often and when."""
     typed = [column for column, kind in feed.columns.items() if kind != TEXT]
-    failures = parsed_versions(raw, feed, typed).select(
-        F.col(feed.key).alias("ticker"), "ingested_at", F.inline(unconvertible_values(feed, typed))
+    # A plain inline would make Catalyst add a filter that converts every value a second time.
+    failures = (
+        parsed_versions(raw, feed, typed)
+        .withColumn("checks", unconvertible_values(feed, typed))
+        .select(F.col(feed.key).alias("ticker"), "ingested_at", F.inline_outer("checks"))
+        .where(F.isnotnull("field_name"))
     )
     return failures.groupBy("field_name", "bad_value").agg(
         F.count("*").alias("occurrences"), F.count_distinct("ticker").alias("tickers"), *_seen()
@@ -43,7 +50,9 @@ def find_cast_failures(raw: DataFrame, feed: Feed) -> DataFrame:
 def profile_fields(raw: DataFrame) -> DataFrame:
     """Every top-level field and JSON type of the documents that are objects, with its share."""
     fields = F.col(DOCUMENT).try_cast("map<string, variant>")
-    objects = with_document(raw, "raw_json", "variant").select("ingested_at", fields.alias("fields"))
+    objects = with_document(raw, "raw_json", "variant").select(
+        "ingested_at", fields.alias("fields")
+    )
     # An empty object yields one row without a field, so the first rows count all objects.
     profile = materialize(
         objects.where(F.col("fields").isNotNull())
@@ -94,6 +103,10 @@ def audit_batches(versions: DataFrame, load_history: DataFrame) -> DataFrame:
     contents = in_batch.select(
         *batch, "raw_rows", "distinct_documents", F.isnotnull("ticker").cast("int").alias("tickers")
     )
+    credits = [
+        {"batch_id": F.col("first.batch_id"), "new_tickers": 1, "current_tickers": 0},
+        {"batch_id": F.col("last.batch_id"), "new_tickers": 0, "current_tickers": 1},
+    ]
     ends = (
         in_batch.where(F.col("ticker").isNotNull())
         .groupBy("feed", "ticker")
@@ -101,13 +114,22 @@ def audit_batches(versions: DataFrame, load_history: DataFrame) -> DataFrame:
             F.min(F.struct(F.col("first_seen").alias("at"), "batch_id")).alias("first"),
             F.max(F.struct(F.col("last_seen").alias("at"), "batch_id")).alias("last"),
         )
-        .select("feed", F.posexplode(F.array("first.batch_id", "last.batch_id")).alias("end", "batch_id"))
-        .select(*batch, (1 - F.col("end")).alias("new_tickers"), F.col("end").alias("current_tickers"))
+        .select("feed", as_rows(credits))
     )
-    files = load_history.where(F.col("feed").isin(FEED_NAMES)).select(*batch, F.lit(1).alias("files"))
-    counts = ["raw_rows", "distinct_documents", "tickers", "new_tickers", "current_tickers", "files"]
+    logged = load_history.where(F.col("feed").isin(FEED_NAMES))
+    files = logged.select(*batch, F.lit(1).alias("files"))
+    counts = [
+        "raw_rows",
+        "distinct_documents",
+        "tickers",
+        "new_tickers",
+        "current_tickers",
+        "files",
+    ]
     finding = (
-        F.when(F.col("files") == 0, "unlogged").when(F.col("raw_rows") == 0, "no_rows").otherwise("ok")
+        F.when(F.col("files") == 0, "unlogged")
+        .when(F.col("raw_rows") == 0, "no_rows")
+        .otherwise("ok")
     )
     return (
         union_all([contents, ends, files])

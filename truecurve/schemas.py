@@ -1,7 +1,7 @@
 """Declared schemas of the input tables and of the two document feeds."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 # Jobs over a data folder take this for the present unless told otherwise, so that they repeat.
@@ -34,6 +34,7 @@ TEXT = "string"
 FLAG = "boolean"
 TIME = "timestamp_ntz"
 CENTS = "decimal(10,4)"
+DOLLARS = "decimal(10,6)"
 CONTRACTS = "decimal(20,0)"
 MONEY = "decimal(20,4)"
 
@@ -114,6 +115,13 @@ MARKETS = Feed(
     },
 )
 
+# Markets with the fields that only some documents have and the staging model leaves out. The
+# nested ones are read as JSON text.
+FULL_MARKETS = replace(
+    MARKETS,
+    columns={**MARKETS.columns, "strike": TEXT, "legs": TEXT, "last_price_dollars": DOLLARS},
+)
+
 FEEDS = (EVENTS, MARKETS)
 FEED_NAMES = [feed.name for feed in FEEDS]
 

@@ -2,13 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from truecurve.sources.paths import locate
+
 # These settings change the speed of the jobs and never their results.
 TUNING = {
     # JSON text compresses about tenfold and is costly to parse, so scans are cut finer than usual.
@@ -16,9 +20,13 @@ TUNING = {
     "spark.sql.files.openCostInBytes": "512k",
     # A hot join key is split even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, such as one that converts all columns of a market.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
+_TEMPORARY_FOLDER: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. SQL settings from ``conf`` or spark-submit beat the defaults."""
@@ -49,8 +57,9 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     Returns their results once all have ended, or raises the failure of the first that failed.
     """
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        started = [pool.submit(copy_context().run, target) for target in targets]
     return [step.result() for step in started]
 
 
@@ -72,7 +81,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    return f"{_TEMPORARY_FOLDER.get() or shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Put the block's scratch paths in a new folder of their own, and remove that at the end.
+
+    Frames that were made in the block must be stored or consumed in it.
+    """
+    folder = scratch_path(spark, "temporary")
+    outer = _TEMPORARY_FOLDER.set(folder)
+    try:
+        yield
+    finally:
+        _TEMPORARY_FOLDER.reset(outer)
+        file_system, own_folder = locate(spark, folder)
+        file_system.delete(own_folder, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -6,28 +6,19 @@ That holds on object stores as well as on HDFS. One job at a time may write belo
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from truecurve.sources.paths import locate, matching_paths
+
 _MARKER = "_COMMITTED"
 _NAME = re.compile(r"(\d+)-([a-z]+)(?:-(.+))?")
 _LABEL = re.compile(r"[\w.-]*", re.ASCII)
 
 
-def _file_system(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path
-
-
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The existing paths that match a glob pattern, in order."""
-    file_system, hadoop_path = _file_system(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_path) or [])
-
-
 @dataclass(frozen=True, order=True)
 class Commit:
     """One write. Its ``label`` lets a restarted job see that the work was done already."""
@@ -52,29 +43,37 @@ class Folders:
 
     def commits_with(self, part: str) -> list[Commit]:
         """The finished writes that have a subfolder ``part``."""
-        holders = {
-            path.removesuffix(f"/{part}") for path in matching_paths(self.spark, f"{self.path}/*/{part}")
-        }
+        parts = matching_paths(self.spark, f"{self.path}/*/{part}")
+        holders = {path.removesuffix(f"/{part}") for path in parts}
         return [commit for commit in self.commits() if commit.path in holders]
 
     def find(self, label: str) -> Commit | None:
         """The finished write with this label, if there is one."""
         return next((commit for commit in self.commits() if commit.label == label), None)
 
+    def abandoned(self) -> list[Commit]:
+        """The writes that never finished, although a later one did."""
+        finished = set(self.commits())
+        newest = max((commit.number for commit in finished), default=0)
+        return [c for c in self._started() if c.number < newest and c not in finished]
+
     @contextmanager
     def commit(self, kind: str, label: str = "") -> Iterator[Commit]:
         """Hand out a new folder, and mark it as finished unless the block raises."""
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label holds only letters, digits, '_', '.' and '-': {label!r}")
-        started = _as_commits(matching_paths(self.spark, f"{self.path}/*"))
+        started = self._started()
         number = started[-1].number + 1 if started else 1
         name = f"{number:08d}-{kind}-{label}" if label else f"{number:08d}-{kind}"
         commit = Commit(number, kind, label, f"{self.path}/{name}")
         yield commit
-        file_system, marker = _file_system(self.spark, f"{commit.path}/{_MARKER}")
+        file_system, marker = locate(self.spark, f"{commit.path}/{_MARKER}")
         file_system.create(marker, False).close()
 
+    def _started(self) -> list[Commit]:
+        return _as_commits(matching_paths(self.spark, f"{self.path}/*"))
+
 
-def _as_commits(paths) -> list[Commit]:
+def _as_commits(paths: Iterable[str]) -> list[Commit]:
     names = ((_NAME.fullmatch(path.rsplit("/", 1)[-1]), path) for path in paths)
     return sorted(Commit(int(m[1]), m[2], m[3] or "", path) for m, path in names if m)

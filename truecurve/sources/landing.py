@@ -13,7 +13,7 @@ from truecurve.operators.frames import empty_frame
 from truecurve.operators.joins import lookup
 from truecurve.schemas import INPUT_SCHEMAS
 from truecurve.session import materialize, materialize_table
-from truecurve.sources.folders import matching_paths
+from truecurve.sources.paths import matching_paths
 
 # monotonically_increasing_id() keeps the row's place in its partition in this many low bits.
 _ROW_BITS = 33
@@ -76,7 +76,8 @@ def _file_columns() -> list[Column]:
 
 def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """One task reads each file in line order, so a file's ``line_id`` values are consecutive."""
-    modified = F.unix_micros("_metadata.file_modification_time") * F.expr("INTERVAL '0.000001' SECOND")
+    microsecond = F.expr("INTERVAL '0.000001' SECOND")
+    modified = F.unix_micros("_metadata.file_modification_time") * microsecond
     lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(list(paths))
     return lines.select(
         *_file_columns(),

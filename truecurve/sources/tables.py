@@ -56,6 +56,15 @@ class Table(Folders):
         """The notes called ``name`` of all writes so far."""
         return self._read(self.commits_with(name), name, schema)
 
+    def superseded(self) -> list[str]:
+        """The folders that no new reader opens: replaced rows and abandoned writes.
+
+        The notes and labels of a replaced write stay in use, so only its rows are listed.
+        """
+        current = self._current()
+        replaced = [f"{c.path}/{_ROWS}" for c in self.commits_with(_ROWS) if c < current[0]]
+        return sorted([*replaced, *(commit.path for commit in self.abandoned())])
+
     def _current(self) -> list[Commit]:
         commits = self.commits()
         last_full = max((i for i, commit in enumerate(commits) if commit.kind == _FULL), default=0)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from truecurve.operators.frames import empty_frame, union_all
 from truecurve.schemas import INPUT_SCHEMAS, RAW_SCHEMA, Feed
 from truecurve.session import concurrently, scratch_path
-from truecurve.sources.folders import Commit, Folders, matching_paths
+from truecurve.sources.folders import Commit, Folders
 from truecurve.sources.inputs import input_path, read_input
+from truecurve.sources.paths import matching_paths
 from truecurve.sources.tables import KeyedTable, Table, read_parts
 
 QUARANTINE = "quarantine"
@@ -37,14 +38,22 @@ class Warehouse:
         return cls(spark, scratch_path(spark, "warehouse"), history_dir)
 
     def folders(self, name: str) -> Folders:
+        """The whole-or-nothing output folders called ``name``."""
         return Folders(self.spark, f"{self.root}/{name}")
 
     def table(self, name: str, schema: str | None = None) -> Table:
+        """The stored table ``name``, which need not exist yet."""
         return Table(self.spark, f"{self.root}/{name}", schema)
 
     def keyed_table(self, name: str, key: str, schema: str | None = None) -> KeyedTable:
+        """The stored table ``name`` with one row per ``key``, which need not exist yet."""
         return KeyedTable(self.spark, f"{self.root}/{name}", schema, (key,))
 
+    def superseded(self) -> list[str]:
+        """The folders that no table needs any more, for a retention policy to act on."""
+        tables = (Table(self.spark, path) for path in matching_paths(self.spark, f"{self.root}/*"))
+        return [path for table in tables for path in table.superseded()]
+
     def inherited(self, table: str) -> DataFrame:
         """An input table as ``history_dir`` has it."""
         if self.history_dir and matching_paths(self.spark, input_path(self.history_dir, table)):

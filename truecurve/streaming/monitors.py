@@ -38,7 +38,7 @@ def latest_markets(raw_markets: DataFrame) -> DataFrame:
 
 
 def daily_load_quality(raw_markets: DataFrame) -> DataFrame:
-    """Per load day, the market documents and how many lack a key, a time, a price or a known status."""
+    """Per load day, the documents and how many lack a key, a time, a price or a known status."""
     columns = ["event_ticker", "close_time", "last_price", "status"]
     defects = {
         "null_tickers": F.isnull("market_ticker"),
@@ -83,7 +83,9 @@ def event_arrivals(raw_events: DataFrame, raw_markets: DataFrame) -> DataFrame:
     and could not revise a missing event when it comes.
     """
     sightings = union_all(
-        typed_versions(raw, feed, ["event_ticker"]).select("event_ticker", F.col("ingested_at").alias(at))
+        typed_versions(raw, feed, ["event_ticker"]).select(
+            "event_ticker", F.col("ingested_at").alias(at)
+        )
         for raw, feed, at in ((raw_markets, MARKETS, "market_at"), (raw_events, EVENTS, "event_at"))
     )
     deadline = F.col("first_market_at") + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
@@ -111,10 +113,13 @@ class Monitor:
     aggregate: Callable[..., DataFrame]
 
     def table(self, warehouse: Warehouse) -> KeyedTable:
+        """The monitor's table, which can be read while the stream runs."""
         schema = self.aggregate(*(warehouse.raw(feed) for feed in self.feeds)).schema
         return warehouse.keyed_table(self.name, self.key, schema.toNullable().toDDL())
 
-    def start(self, warehouse: Warehouse, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, warehouse: Warehouse, *streams: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
         """Start on one raw stream per feed, or resume where the last run in ``warehouse`` ended."""
         return sinks.keep_current(warehouse, self.table(warehouse), self.aggregate(*streams), every)
 
@@ -130,6 +135,7 @@ LATEST_MARKETS = Monitor("live_markets", MARKETS.key, (MARKETS,), latest_markets
 DAILY_LOAD_QUALITY = Monitor("daily_load_quality", "load_date", (MARKETS,), daily_load_quality)
 FIRST_SETTLEMENTS = Monitor("first_settlements", MARKETS.key, (MARKETS,), first_settlements)
 EVENT_ARRIVALS = Monitor("event_arrivals", EVENTS.key, (EVENTS, MARKETS), event_arrivals)
+MONITORS = (LATEST_MARKETS, DAILY_LOAD_QUALITY, FIRST_SETTLEMENTS, EVENT_ARRIVALS)
 
 
 def stream_latest_markets(spark: SparkSession, data_dir: str) -> DataFrame:

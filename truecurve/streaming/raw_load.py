@@ -19,7 +19,9 @@ from truecurve.sources.warehouse import FILE_LOAD, QUARANTINE, STREAM_LOAD, Ware
 from truecurve.streaming import sinks
 
 
-def start_raw_load(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_raw_load(
+    warehouse: Warehouse, lines: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Append each streamed line once to its feed's raw table or to the quarantine.
 
     The state holds the file name and number of every line seen, not its text. Files that a file

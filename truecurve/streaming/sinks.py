@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from truecurve.session import set_defaults
+from truecurve.session import set_defaults, temporary_results
 from truecurve.sources.folders import Folders
 from truecurve.sources.tables import KeyedTable
 from truecurve.sources.warehouse import Warehouse
@@ -23,12 +23,14 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+BatchHandler = Callable[[DataFrame, str], object]
+
 
 def start(
     warehouse: Warehouse,
     name: str,
     rows: DataFrame,
-    handle: Callable[[DataFrame, str], object],
+    handle: BatchHandler,
     every: str | None = None,
 ) -> StreamingQuery:
     """Call ``handle`` with the new or changed rows of each batch and a label for the batch.
@@ -36,18 +38,23 @@ def start(
     With ``every``, such as ``"1 minute"``, the stream runs until it is stopped. Without, it works
     off what has arrived and ends.
     """
+
+    def run_batch(batch: DataFrame, number: int) -> None:
+        with temporary_results(warehouse.spark):
+            handle(batch, f"{name}-{number}")
+
     set_defaults(rows.sparkSession, _STATE_STORE)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, number: handle(batch, f"{name}-{number}"))
+        .foreachBatch(run_batch)
         .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
         .trigger(**trigger)
         .start()
     )
 
 
-def once(target: Folders, write: Callable[[DataFrame, str], object]) -> Callable[[DataFrame, str], None]:
+def once(target: Folders, write: BatchHandler) -> BatchHandler:
     """A batch handler that calls ``write`` unless ``target`` has the batch already."""
 
     def handle(batch: DataFrame, label: str) -> None:
