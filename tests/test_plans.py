@@ -28,7 +28,7 @@ def test_the_curve_parses_each_feed_once_and_reduces_before_it_shuffles(spark, m
 
 def test_finding_cast_failures_converts_each_value_once(spark, messy_dir, plan_of):
     steps = plan_of(cast_failures(spark, messy_dir)).splitlines()
-    assert sum("regexp_extract(" in step and "open_time" in step for step in steps) == 1
+    assert sum("regexp_extract" in step and "open_time" in step for step in steps) == 1
 
 
 def test_finding_load_gaps_reads_no_document(spark, messy_dir, plan_of):

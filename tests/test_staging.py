@@ -35,6 +35,8 @@ NOT_ONE_VALUE = [
     '{"a": 1}}',
     '{"a": 1},null]}',
     '"x"],"legs":["y"',
+    '1,2],"legs":[3',
+    '{"a": 1},{"a": 2}],"legs":[{}',
     '{"a": 1,}',
     "[1,]",
     "{'a': 1}",

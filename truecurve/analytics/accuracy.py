@@ -128,15 +128,11 @@ def measure_discrimination(details: DataFrame) -> DataFrame:
     won_pairs = F.sum(yes * (F.col("no_below") + no / 2))
     q = clamp(p, LOG_LOSS_MARGIN, 1 - LOG_LOSS_MARGIN)
     hits = F.when(p > 0.5, yes).when(p < 0.5, no).otherwise(F.col("markets") / 2)
-    return (
-        ranked.looking(no_below=total_before(no))
-        .rows.groupBy("category")
-        .agg(
-            F.sum("markets").alias("markets"),
-            F.try_divide(won_pairs, F.sum(yes).cast("double") * F.sum(no)).alias("auc"),
-            (-F.sum(yes * F.log(q) + no * F.log(1 - q)) / F.sum("markets")).alias("log_loss"),
-            (F.sum(hits) / F.sum("markets")).alias("hit_rate"),
-        )
+    return ranked.looking(no_below=total_before(no)).summarize(
+        markets=F.sum("markets"),
+        auc=F.try_divide(won_pairs, F.sum(yes).cast("double") * F.sum(no)),
+        log_loss=-F.sum(yes * F.log(q) + no * F.log(1 - q)) / F.sum("markets"),
+        hit_rate=F.sum(hits) / F.sum("markets"),
     )
 
 

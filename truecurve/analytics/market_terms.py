@@ -50,12 +50,8 @@ def check_ladders(markets: DataFrame, events: DataFrame) -> DataFrame:
         "largest_inversion": F.max(F.when(rise > 0, rise)),
         "outcomes_contradict": F.coalesce(highest_yes >= lowest_no, F.lit(False)),
     }
-    ladders = (
-        ordered.looking(dearest_below=previous(F.col("dearest")))
-        .rows.groupBy("event_ticker")
-        .agg(*(value.alias(name) for name, value in findings.items()))
-        .where(F.col("rungs") > 1)
-    )
+    steps = ordered.looking(dearest_below=previous(F.col("dearest")))
+    ladders = steps.summarize(**findings).where(F.col("rungs") > 1)
     return with_category(ladders, events).select("event_ticker", "category", *findings)
 
 

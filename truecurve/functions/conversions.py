@@ -8,13 +8,13 @@ return SQL expressions, so that a whole model is converted in one ``selectExpr``
 from truecurve.schemas import FLAG, TEXT, TIME
 
 _NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?"
-_PLAIN_NUMBER = rf"\A{_NUMBER}\z"
-_SCIENTIFIC_NUMBER = rf"\A{_NUMBER}[eE][+-]?\d+\z"
+_PLAIN_NUMBER = rf'\A"?({_NUMBER})"?\z'
+_SCIENTIFIC_NUMBER = rf'\A"?({_NUMBER}[eE][+-]?\d+)"?\z'
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
 _ZONE = r"Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?"
-_WALL_CLOCK = rf"\A{_DATE}(?:\z|[T ]{_CLOCK}(?=(?:{_ZONE})?\z))"
+_WALL_CLOCK = rf"\A({_DATE}(?:\z|[T ]{_CLOCK}))(?:{_ZONE})?\z"
 
 # The words that count as true and as false, in any case.
 _TRUE_WORDS = r"(?i)\A(?:true|t|yes|y|1)\z"
@@ -50,8 +50,8 @@ def to_decimal(value: str, decimal_type: str) -> str:
 
     Exponents go by way of a double, because a decimal cast would write out ``1e-999999999``.
     """
-    plain = _cast_match(f"string({value})", _PLAIN_NUMBER, decimal_type)
-    scientific = _cast_match(f"string({value})", _SCIENTIFIC_NUMBER, "double")
+    plain = _cast_match(f"to_json({value})", _PLAIN_NUMBER, decimal_type)
+    scientific = _cast_match(f"to_json({value})", _SCIENTIFIC_NUMBER, "double")
     return f"coalesce({plain}, try_cast({scientific} AS {decimal_type}))"
 
 
@@ -65,4 +65,5 @@ def to_boolean(value: str) -> str:
 
 
 def _cast_match(text: str, pattern: str, column_type: str) -> str:
-    return f"try_cast(regexp_extract({text}, r'{pattern}', 0) AS {column_type})"
+    # regexp_extract gives '' for no match, and a cast of that fails by way of a costly exception.
+    return f"try_cast(get(regexp_extract_all({text}, r'{pattern}'), 0) AS {column_type})"

@@ -28,9 +28,13 @@ def _parse_wrapped(text: str, value_type: str) -> str:
     return f"from_json({wrapped}, '{schema}', {_STANDARD_SYNTAX})"
 
 
-def _only_value(parsed: str) -> str:
-    intact = f"{parsed}.error IS NULL AND {parsed}.closed AND size({parsed}.wrapped) = 2"
-    return f"CASE WHEN {intact} THEN {parsed}.wrapped[0] END"
+def _only_value(parsed: str, value_type: str) -> str:
+    is_null = "is_variant_null" if value_type == "variant" else "isnull"
+    return f"""CASE
+        WHEN {parsed}.error IS NULL AND {parsed}.closed AND size({parsed}.wrapped) = 2
+            AND {is_null}(get({parsed}.wrapped, 1))
+        THEN {parsed}.wrapped[0]
+    END"""
 
 
 def with_document(rows: DataFrame, text: str, value_type: str) -> DataFrame:
@@ -41,15 +45,14 @@ def with_document(rows: DataFrame, text: str, value_type: str) -> DataFrame:
     copy the parse into every filter on it, and so read each document several times.
     """
     set_defaults(rows.sparkSession, _REPEATED_KEYS)
-    return (
-        rows.selectExpr("*", f"{_parse_wrapped(text, value_type)} AS _parsed")
-        .selectExpr("* EXCEPT (_parsed)", f"explode(array({_only_value('_parsed')})) AS {DOCUMENT}")
-    )
+    parsed = rows.selectExpr("*", f"{_parse_wrapped(text, value_type)} AS _parsed")
+    value = _only_value("_parsed", value_type)
+    return parsed.selectExpr("* EXCEPT (_parsed)", f"explode(array({value})) AS {DOCUMENT}")
 
 
 def with_json_check(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the column ``name``, which tells whether ``text`` is exactly one standard JSON value."""
-    other_value = _only_value(_parse_wrapped(text, "variant"))
+    other_value = _only_value(_parse_wrapped(text, "variant"), "variant")
     is_json = F.expr(f"{DOCUMENT} IS NOT NULL OR {other_value} IS NOT NULL")
     return with_document(rows, text, "struct<_: string>").withColumn(name, is_json).drop(DOCUMENT)
 

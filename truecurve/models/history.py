@@ -16,7 +16,14 @@ from truecurve.functions.documents import digest
 from truecurve.functions.scoring import SCORE_INPUTS, has_outcome, is_scorable, is_settled
 from truecurve.functions.times import month_of
 from truecurve.models.marts import score_markets
-from truecurve.models.staging import LOAD_STAMPS, VERSION_ORDER, snapshots, stage, typed_versions
+from truecurve.models.staging import (
+    LOAD_STAMPS,
+    VERSION_ORDER,
+    keyed_documents,
+    snapshots,
+    stage,
+    typed_versions,
+)
 from truecurve.operators.frames import union_all
 from truecurve.operators.joins import lookup
 from truecurve.operators.ordered import OrderedGroups, following, previous
@@ -40,16 +47,15 @@ def state_intervals(raw: DataFrame, feed: Feed, state: Sequence[str]) -> DataFra
         F.struct(*state), "run_no", next_load=following(F.col("ingested_at"))
     )
     valid_to = F.max_by("next_load", "ingested_at")
-    return (
-        runs.rows.groupBy(feed.key, "run_no", *state)
-        .agg(
-            F.min("ingested_at").alias("valid_from"),
-            valid_to.alias("valid_to"),
-            F.count("*").alias("snapshots"),
-            valid_to.isNull().alias("is_current"),
-        )
-        .select(feed.key, "valid_from", "valid_to", *state, "snapshots", "is_current")
+    intervals = runs.summarize(
+        "run_no",
+        *state,
+        valid_from=F.min("ingested_at"),
+        valid_to=valid_to,
+        snapshots=F.count("*"),
+        is_current=valid_to.isNull(),
     )
+    return intervals.select(feed.key, "valid_from", "valid_to", *state, "snapshots", "is_current")
 
 
 def find_revisions(raw_markets: DataFrame) -> DataFrame:
@@ -60,32 +66,29 @@ def find_revisions(raw_markets: DataFrame) -> DataFrame:
     steps = _timelines(raw_markets, MARKETS, _LIFECYCLE).looking(
         earlier_verdict=previous(verdict), was_verdict=previous(is_verdict)
     )
-    markets = steps.rows.groupBy(MARKETS.key).agg(
-        F.min_by("result", verdict_at).alias("first_result"),
-        F.min(verdict_at).alias("first_verdict_at"),
-        F.max_by("result", verdict_at).alias("last_result"),
-        F.count_if(verdict != F.col("earlier_verdict")).alias("reversals"),
-        F.count_if(F.col("was_verdict") & ~is_verdict).alias("withdrawals"),
-        F.max_by(is_verdict, "ingested_at").alias("still_settled"),
+    markets = steps.summarize(
+        first_result=F.min_by("result", verdict_at),
+        first_verdict_at=F.min(verdict_at),
+        last_result=F.max_by("result", verdict_at),
+        reversals=F.count_if(verdict != F.col("earlier_verdict")),
+        withdrawals=F.count_if(F.col("was_verdict") & ~is_verdict),
+        still_settled=F.max_by(is_verdict, "ingested_at"),
     )
     return markets.where((F.col("reversals") > 0) | (F.col("withdrawals") > 0))
 
 
 def compact_history(raw: DataFrame, feed: Feed) -> DataFrame:
     """Fold each run of identical consecutive documents of a ticker into one row."""
-    versions = typed_versions(raw, feed, []).withColumn("digest", digest(F.col("raw_json")))
+    versions = keyed_documents(raw, feed).withColumn("digest", digest(F.col("raw_json")))
     ordered = OrderedGroups.of(versions, [feed.key], VERSION_ORDER)
     last_load = F.max(F.struct(*LOAD_STAMPS))
-    return (
-        ordered.numbering_runs(F.col("digest"), "run_no")
-        .rows.groupBy(feed.key, "run_no")
-        .agg(
-            F.min("ingested_at").alias("first_ingested_at"),
-            last_load["ingested_at"].alias("last_ingested_at"),
-            last_load["batch_id"].alias("last_batch_id"),
-            F.count("*").alias("copies"),
-            F.any_value("raw_json").alias("raw_json"),
-        )
+    return ordered.numbering_runs(F.col("digest"), "run_no").summarize(
+        "run_no",
+        first_ingested_at=F.min("ingested_at"),
+        last_ingested_at=last_load["ingested_at"],
+        last_batch_id=last_load["batch_id"],
+        copies=F.count("*"),
+        raw_json=F.any_value("raw_json"),
     )
 
 

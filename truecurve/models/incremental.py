@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from truecurve.functions.categories import rule_category
 from truecurve.ingest.files import load_files
 from truecurve.models import marts
 from truecurve.models.staging import (
@@ -111,12 +112,14 @@ def change_feed(differences: DataFrame) -> DataFrame:
     return differences.select(MARKETS.key, change_type.alias("change_type"), *sides)
 
 
-def _touched(markets: DataFrame, event_tickers: DataFrame, market_tickers: DataFrame) -> DataFrame:
-    """The markets with a new version, or with one of their event, which may recategorize them."""
-    own = market_tickers.select(MARKETS.key, F.lit(True).alias("is_new"))
-    parents = event_tickers.select(EVENTS.key, F.lit(True).alias("has_new_event"))
-    flagged = lookup(lookup(markets, own, [MARKETS.key], nulls_match=True), parents, [EVENTS.key])
-    return flagged.where("is_new OR has_new_event").drop("is_new", "has_new_event")
+def _miscategorized(details: DataFrame, events: DataFrame) -> DataFrame:
+    """The markets of ``events`` that the mart holds under another category than their event's.
+
+    An event that merely comes again leaves its markets alone, however many they are.
+    """
+    current = events.select(EVENTS.key, F.coalesce("category", rule_category()).alias("current"))
+    compared = lookup(details, current, [EVENTS.key], "inner")
+    return compared.where(F.col("category") != F.col("current"))
 
 
 def apply_new_versions(
@@ -128,7 +131,7 @@ def apply_new_versions(
     or come from a checked build. Otherwise only the changes are written, and the feed is stored
     with them as the notes ``changes``.
     """
-    tickers = concurrently(
+    event_tickers, market_tickers = concurrently(
         warehouse.spark,
         lambda: merge_latest(warehouse, EVENTS, new_events),
         lambda: merge_latest(warehouse, MARKETS, new_markets),
@@ -141,10 +144,11 @@ def apply_new_versions(
         marts.replace_marts(warehouse, markets, events)
         return change_feed(compare_details(old, details.read()))
 
-    touched = materialize_table(_touched(markets, *tickers))
-    their_events = with_keys_in(events, touched.select(EVENTS.key).distinct(), [EVENTS.key])
-    new = marts.market_details(touched, their_events)
-    differences = materialize_table(compare_details(with_keys_in(old, touched, [MARKETS.key]), new))
+    key = [MARKETS.key]
+    moved = _miscategorized(old, with_keys_in(events, event_tickers, [EVENTS.key]))
+    touched = materialize_table(moved.select(*key).union(market_tickers.select(*key)).distinct())
+    new = marts.market_details(with_keys_in(markets, touched, key), events)
+    differences = materialize_table(compare_details(with_keys_in(old, touched, key), new))
     changes = change_feed(differences)
     if not differences.isEmpty():
         rows = differences.selectExpr("coalesce(new, old) AS row", f"new IS NULL AS {DELETED}")

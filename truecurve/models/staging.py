@@ -45,20 +45,32 @@ def unconvertible_values(feed: Feed, columns: Iterable[str]) -> Column:
     return F.array(*map(F.expr, failures))
 
 
+def _parse(raw: DataFrame, feed: Feed, columns: list[str], kept_text: str) -> DataFrame:
+    fetch_order = "fetch_order" if "fetch_order" in raw.columns else "bigint(null) AS fetch_order"
+    fields = ", ".join(f"{feed.field_of(c)}: {parsed_type(feed.columns[c])}" for c in columns)
+    return with_document(raw, "raw_json", f"struct<{fields}>").selectExpr(
+        *(f"{DOCUMENT}.{feed.field_of(c)} AS {c}" for c in columns),
+        *LOAD_STAMPS,
+        fetch_order,
+        f"{kept_text} AS raw_json",
+    )
+
+
+def keyed_documents(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Every raw row, with its whole text, under its ticker."""
+    return _parse(raw, feed, [feed.key], "raw_json")
+
+
 def parsed_versions(
     raw: DataFrame, feed: Feed, columns: Columns = None, strict: bool = False
 ) -> DataFrame:
     """Every raw row, of a table or a stream, as its unconverted ``columns`` and ``VERSION_ORDER``.
 
-    With ``strict``, a value that would not convert fails the query.
+    The text is most of a row's size and serves only to break ties, so rows with a ``fetch_order``
+    leave it behind. With ``strict``, a value that would not convert fails the query.
     """
     columns = staged_columns(feed, columns)
-    if "fetch_order" not in raw.columns:
-        raw = raw.selectExpr("*", "bigint(null) AS fetch_order")
-    fields = ", ".join(f"{feed.field_of(c)}: {parsed_type(feed.columns[c])}" for c in columns)
-    parsed = with_document(raw, "raw_json", f"struct<{fields}>").selectExpr(
-        *(f"{DOCUMENT}.{feed.field_of(c)} AS {c}" for c in columns), *VERSION_ORDER
-    )
+    parsed = _parse(raw, feed, columns, "if(fetch_order IS NULL, raw_json, null)")
     if strict and (checked := [c for c in columns if feed.columns[c] != TEXT]):
         failures = F.array_compact(unconvertible_values(feed, checked))
         message = f"unconvertible value in {feed.raw_table}, batch %s: %s"
@@ -104,7 +116,7 @@ def snapshots(raw: DataFrame, feed: Feed, columns: Columns = None) -> DataFrame:
 def ticker_versions(raw_events: DataFrame, raw_markets: DataFrame) -> DataFrame:
     """The raw rows of both feeds with their ``feed`` and ``ticker``."""
     return union_all(
-        typed_versions(raw, feed, [])
+        keyed_documents(raw, feed)
         .withColumnRenamed(feed.key, "ticker")
         .withColumn("feed", F.lit(feed.name))
         for feed, raw in zip(FEEDS, (raw_events, raw_markets))

@@ -13,6 +13,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from truecurve.operators.frames import named, union_all
 from truecurve.operators.joins import lookup, with_keys_in, without_keys_in
 from truecurve.session import materialize_table
 
@@ -127,9 +128,19 @@ class OrderedGroups:
     @property
     def rows(self) -> DataFrame:
         """The rows of all groups."""
-        if self.hot is None:
-            return self.ordinary.drop(_POSITION)
-        return self.ordinary.unionByName(self.hot.drop(_SLICE)).drop(_POSITION)
+        return union_all(self._parts).drop(_POSITION, _SLICE)
+
+    @property
+    def _parts(self) -> list[DataFrame]:
+        return [self.ordinary] if self.hot is None else [self.ordinary, self.hot]
+
+    def summarize(self, *by: str, **aggregates: Column) -> DataFrame:
+        """The ``aggregates`` per group and ``by``.
+
+        The ordinary groups are aggregated where their window left them, without another shuffle.
+        """
+        columns = named(aggregates)
+        return union_all(part.groupBy(*self.keys, *by).agg(*columns) for part in self._parts)
 
     def looking(self, **looks: Look) -> Self:
         """Add one column per look."""
