@@ -48,10 +48,25 @@ def test_a_new_warehouse_from_files_to_export(command, tmp_path):
     assert "mart_calibration/00000001-full/rows" in command("superseded")[1]
 
 
+def test_stored_models_are_applied_to_later_loads(command, tmp_path):
+    landing = tmp_path / "landing"
+    land(landing, "events", "e1.json.gz", event_document("EV", "Climate"))
+    land(landing, "markets", "m1.json.gz", *(market_document(f"M{n}", 50) for n in range(40)))
+    command("daily", "--landing", landing)
+    assert "model_brier_score" in command("train", "--until", "2025-07-01")[1]
+
+    land(landing, "events", "e2.json.gz", event_document("NEW", None))
+    land(landing, "markets", "m2.json.gz", market_document("open", 50, None, status="open"))
+    command("load", "--landing", landing)
+    assert command("predict")[0] == 0
+    assert "Climate" in command("sql", "SELECT predicted_category FROM predicted_categories")[1]
+    assert "open" in command("sql", "SELECT * FROM predicted_outcomes WHERE model_prob > 0.6")[1]
+
+
 def test_queued_updates_reach_the_marks(command, messy_dir):
     assert "Markets" not in command("marks", "--data", messy_dir)[1]
     updates = f"{messy_dir}/metadata_updates.parquet"
-    assert "Markets" in command("marks", "--data", messy_dir, "--updates", updates)[1]
+    assert "Markets" in command("marks", "--updates", updates)[1]
 
 
 def test_a_stream_fills_a_table_that_sql_can_read(command, messy_dir):

@@ -1,6 +1,6 @@
-"""The jobs that run on a data folder, by name. Each takes ``(spark, data_dir)``.
+"""The jobs by name. Each takes a session and the path of a data folder or a warehouse.
 
-None of them changes the data folder. Those that store tables do so in a new scratch warehouse.
+None of them changes what it reads. Those that store tables do so in a new scratch warehouse.
 """
 
 from collections.abc import Callable
@@ -103,6 +103,7 @@ _ALL: tuple[Job, ...] = (
     sampling.stratified_market_sample,
     recalibration.logistic_recalibration,
     recalibration.isotonic_recalibration,
+    recalibration.recalibrated_open_prices,
     recalibration.walk_forward_recalibration,
     series_effects.series_bias_effects,
     outcome_forecast.learned_outcome_forecast,

@@ -2,8 +2,8 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
-from datetime import UTC, datetime
+from collections.abc import Mapping, Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,11 +13,13 @@ from truecurve.ingest.state import apply_queued_updates, read_state
 from truecurve.models import marts
 from truecurve.models.export import export_details, export_manifest, read_export
 from truecurve.models.incremental import refresh_models
-from truecurve.plans.build import rebuild_and_report, rebuild_checked, register_views
+from truecurve.plans.build import rebuild_and_report, rebuild_checked
 from truecurve.plans.daily import run_day
 from truecurve.plans.ingest import ingest_pages, ingest_report
-from truecurve.plans.reports import REPORTS, register_reports, store_reports
-from truecurve.plans.streams import STREAMS, register_monitors, start_stream
+from truecurve.plans.predictions import store_predictions, train_models
+from truecurve.plans.reports import REPORTS, store_reports
+from truecurve.plans.streams import STREAMS, start_stream
+from truecurve.plans.views import register_all
 from truecurve.quality.column_tests import run_column_tests, store_failures
 from truecurve.schemas import EVENTS, INPUT_SCHEMAS, MARKETS
 from truecurve.session import build_session, temporary_results
@@ -31,6 +33,12 @@ def _show(rows: DataFrame, args: Arguments) -> None:
     rows.show(args.show, truncate=60)
 
 
+def _show_each(tables: Mapping[str, DataFrame], args: Arguments) -> None:
+    for name, rows in tables.items():
+        print(name)
+        _show(rows, args)
+
+
 def _input(warehouse: Warehouse, table: str, path: str | None) -> DataFrame:
     if path:
         return warehouse.spark.read.schema(INPUT_SCHEMAS[table]).parquet(path)
@@ -100,15 +108,22 @@ def test(warehouse: Warehouse, args: Arguments) -> int:
 
 def report(warehouse: Warehouse, args: Arguments) -> None:
     """Compute reports from the stored mart and store them beside it."""
-    for name, rows in store_reports(warehouse, sorted(set(args.only))).items():
-        print(name)
-        _show(rows, args)
+    _show_each(store_reports(warehouse, sorted(set(args.only))), args)
+
+
+def train(warehouse: Warehouse, args: Arguments) -> None:
+    """Train and store the models of event categories and market outcomes."""
+    _show(train_models(warehouse, args.until), args)
+
+
+def predict(warehouse: Warehouse, args: Arguments) -> None:
+    """Apply the stored models to unlabelled events and undecided markets."""
+    _show_each(store_predictions(warehouse), args)
 
 
 def stream(warehouse: Warehouse, args: Arguments) -> None:
     """Follow the input tables of the data folder with a streaming job."""
-    query = start_stream(warehouse, args.name, args.data, args.every, args.files_per_batch)
-    query.awaitTermination()
+    start_stream(warehouse, args.name, args.every, args.files_per_batch).awaitTermination()
 
 
 def superseded(warehouse: Warehouse, _args: Arguments) -> None:
@@ -124,10 +139,8 @@ def export(warehouse: Warehouse, args: Arguments) -> None:
 
 
 def sql(warehouse: Warehouse, args: Arguments) -> None:
-    """Query the staging views and the stored marts, reports and monitors by name."""
-    register_views(warehouse)
-    register_reports(warehouse)
-    register_monitors(warehouse)
+    """Query the warehouse. SHOW VIEWS lists what there is."""
+    register_all(warehouse)
     _show(warehouse.spark.sql(args.query), args)
 
 
@@ -141,6 +154,8 @@ _STEPS = (
     refresh,
     test,
     report,
+    train,
+    predict,
     stream,
     export,
     sql,
@@ -167,9 +182,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     commands.add_parser("jobs", help="List the jobs that `run` takes.")
-    run = commands.add_parser("run", help="Run one job on a data folder.")
+    run = commands.add_parser("run", help="Run one job without changing what it reads.")
     run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--data", required=True, help="folder of input tables")
+    run.add_argument("--data", required=True, help="data folder or warehouse")
     run.add_argument("--output", help="new folder for the result as Parquet")
 
     steps = {}
@@ -177,7 +192,7 @@ def _parser() -> argparse.ArgumentParser:
         command = steps[step] = commands.add_parser(step.__name__, help=step.__doc__)
         command.set_defaults(step=step)
         command.add_argument("--warehouse", required=True, help="folder of the stored tables")
-        command.add_argument("--data", required=step is stream, help="input tables; only read")
+        command.add_argument("--data", help="data folder for a new warehouse to build on")
     now = datetime.now(UTC).isoformat()
     for step in (daily, ingest):
         steps[step].add_argument("--pages", help="Parquet folder of saved API pages")
@@ -193,6 +208,9 @@ def _parser() -> argparse.ArgumentParser:
     steps[test].add_argument("--store-failures", action="store_true", help="keep the failing rows")
     steps[marks].add_argument("--updates", help="Parquet folder of queued run results")
     steps[report].add_argument("--only", nargs="+", choices=REPORTS, default=list(REPORTS))
+    steps[train].add_argument(
+        "--until", required=True, type=date.fromisoformat, help="first closing day to hold out"
+    )
     steps[stream].add_argument("name", choices=STREAMS)
     steps[stream].add_argument("--every", help="keep running at this interval, such as '1 minute'")
     steps[stream].add_argument("--files-per-batch", type=int, metavar="N")
@@ -215,4 +233,4 @@ def main(argv: Sequence[str] | None = None) -> int:
         if args.command == "run":
             _run_job(spark, args)
             return 0
-        return args.step(Warehouse(spark, args.warehouse, args.data), args) or 0
+        return args.step(Warehouse.open(spark, args.warehouse, args.data), args) or 0

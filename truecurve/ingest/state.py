@@ -25,8 +25,7 @@ def state_table(warehouse: Warehouse) -> Table:
 
 def read_state(warehouse: Warehouse) -> DataFrame:
     """The current state, one row per feed."""
-    table = state_table(warehouse)
-    return table.read() if table.commits() else warehouse.inherited(_STATE)
+    return warehouse.current(_STATE)
 
 
 def apply_updates(state: DataFrame, updates: DataFrame) -> DataFrame:

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from truecurve.analytics.accuracy import price_levels
 from truecurve.functions.scoring import clamp, exact_price, is_uncertain, squared
 from truecurve.functions.times import month_of
-from truecurve.models.marts import read_details
+from truecurve.models.marts import MART_INPUTS, market_details, read_details, undecided_markets
+from truecurve.models.staging import read_staged
 from truecurve.operators.frames import union_all
 from truecurve.operators.joins import lookup
 from truecurve.operators.ordered import OrderedGroups, previous
-from truecurve.session import materialize
+from truecurve.schemas import EVENTS, MARKETS
+from truecurve.session import materialize, materialize_all
 from truecurve.sources.warehouse import Warehouse
 
 ISOTONIC_MAP = "isotonic_recalibration"
@@ -181,6 +183,17 @@ def isotonic_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.scratch(spark).table(ISOTONIC_MAP).replace(fitted)
 
 
+def recalibrated_open_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of yes of each undecided market, going by how such prices have turned out."""
+    markets, events = materialize_all(
+        read_staged(spark, data_dir, MARKETS, MART_INPUTS),
+        read_staged(spark, data_dir, EVENTS, ["category"]),
+    )
+    fitted = materialize(fit_isotonic(market_details(markets, events)))
+    corrected = apply_isotonic(undecided_markets(markets, events), fitted)
+    return corrected.select("market_ticker", "category", "status", "predicted_prob", "fitted_prob")
+
+
 def walk_forward_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether correcting prices by past calibration errors would have improved the scores."""
     return backtest_corrections(read_details(spark, data_dir))

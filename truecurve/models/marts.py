@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from truecurve.functions import totals
 from truecurve.functions.categories import rule_category
-from truecurve.functions.scoring import SCORE_INPUTS, is_scorable, score_columns
+from truecurve.functions.scoring import (
+    SCORE_INPUTS,
+    implied_prob,
+    is_scorable,
+    is_settled,
+    score_columns,
+)
 from truecurve.models.staging import read_staged
 from truecurve.operators.joins import lookup
 from truecurve.schemas import EVENTS, MARKETS
@@ -86,6 +92,12 @@ def score_markets(markets: DataFrame) -> DataFrame:
     return markets.where(is_scorable()).withColumns(score_columns())
 
 
+def undecided_markets(markets: DataFrame, events: DataFrame) -> DataFrame:
+    """The markets that have a price and are not settled, with category and ``predicted_prob``."""
+    priced = markets.where(~is_settled() & F.isnotnull("last_price"))
+    return with_category(priced, events).withColumn("predicted_prob", implied_prob().cast("double"))
+
+
 def market_details(markets: DataFrame, events: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per scored market, followed by the columns ``carry`` of ``markets``."""
     close_date = F.to_date("close_time")

@@ -1,7 +1,5 @@
 """Full builds of the models: staging views first, then the marts."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from truecurve.models.staging import stage
 from truecurve.operators.frames import named, union_all
 from truecurve.quality.column_tests import failing_rows, passes_error_tests, tested_models
 from truecurve.schemas import EVENTS, FEEDS, MARKETS
-from truecurve.session import concurrently, materialize
+from truecurve.session import materialize, materialize_all
 from truecurve.sources.warehouse import Warehouse
 
 QUARANTINED_ROWS = "quarantined_rows"
@@ -47,13 +45,11 @@ def rebuild_and_report(warehouse: Warehouse, strict: bool = False) -> DataFrame:
 
     The staged rows are kept for counting, which is cheaper than parsing the history again.
     """
-    spark = warehouse.spark
-    staging_steps = (partial(materialize, model) for model in _mart_inputs(warehouse, strict))
-    markets, events = concurrently(spark, *staging_steps)
+    markets, events = materialize_all(*_mart_inputs(warehouse, strict))
     marts.replace_marts(warehouse, markets, events)
     register_views(warehouse)
 
-    details, by_category, by_bucket = map(spark.table, marts.MARTS)
+    details, by_category, by_bucket = map(warehouse.spark.table, marts.MARTS)
     rows = F.count("*")
     staging = {"layer": "staging", "materialized": "view"}
     stored = {"layer": "marts", "materialized": "table"}

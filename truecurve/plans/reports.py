@@ -54,24 +54,23 @@ REPORTS = {
 }
 
 
-def store_reports(warehouse: Warehouse, names: Sequence[str]) -> dict[str, DataFrame]:
-    """Replace the tables ``names`` in ``warehouse`` and return them. The marts must be built."""
+def stored_details(warehouse: Warehouse, carry: Sequence[str] = ()) -> DataFrame:
+    """The per-market mart, which must have been built, with the staged columns ``carry``."""
     table = marts.details_table(warehouse)
     if not table.commits():
         raise FileNotFoundError(f"the marts have not been built in {warehouse.root}")
-    details = table.read()
-    if carry := sorted({column for name in names for column in REPORTS[name].carry}):
-        staged = current_staging(warehouse, MARKETS, carry).select(MARKETS.key, *carry)
-        details = materialize_table(lookup(details, staged, [MARKETS.key], nulls_match=True))
+    if not carry:
+        return table.read()
+    staged = current_staging(warehouse, MARKETS, carry).select(MARKETS.key, *carry)
+    return materialize_table(lookup(table.read(), staged, [MARKETS.key], nulls_match=True))
+
+
+def store_reports(warehouse: Warehouse, names: Sequence[str]) -> dict[str, DataFrame]:
+    """Replace the tables ``names`` in ``warehouse`` and return them."""
+    carry = {column for name in names for column in REPORTS[name].carry}
+    details = stored_details(warehouse, sorted(carry))
 
     def store(name: str) -> DataFrame:
         return warehouse.table(name).replace(REPORTS[name].compute(details))
 
     return dict(zip(names, concurrently(warehouse.spark, *(partial(store, n) for n in names))))
-
-
-def register_reports(warehouse: Warehouse) -> None:
-    """Make the reports that have been stored readable by name in this session."""
-    for name in REPORTS:
-        if (table := warehouse.table(name)).commits():
-            table.read().createOrReplaceTempView(name)

@@ -1,4 +1,4 @@
-"""The streaming jobs by name, started on the growing input tables of a data folder."""
+"""The streaming jobs by name, started on the growing tables of a warehouse's data folder."""
 
 from collections.abc import Callable
 from typing import NamedTuple
@@ -28,20 +28,12 @@ STREAMS = {
 
 
 def start_stream(
-    warehouse: Warehouse,
-    name: str,
-    data_dir: str,
-    every: str | None = None,
-    files_per_batch: int | None = None,
+    warehouse: Warehouse, name: str, every: str | None = None, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Start the stream ``name``, or resume it where its last run in ``warehouse`` ended."""
+    data_dir = warehouse.history_dir
+    if not data_dir:
+        raise ValueError(f"{warehouse.root} was created without a data folder to follow")
     start, tables = STREAMS[name]
     inputs = (stream_input(warehouse.spark, data_dir, table, files_per_batch) for table in tables)
     return start(warehouse, *inputs, every=every)
-
-
-def register_monitors(warehouse: Warehouse) -> None:
-    """Make the tables of the monitors that have run readable by name in this session."""
-    for monitor in MONITORS:
-        if warehouse.folders(monitor.name).commits():
-            monitor.table(warehouse).read().createOrReplaceTempView(monitor.name)

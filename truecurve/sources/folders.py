@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from truecurve.sources.paths import locate, matching_paths
+from truecurve.sources.paths import create_file, matching_paths
 
 _MARKER = "_COMMITTED"
 _NAME = re.compile(r"(\d+)-([a-z]+)(?:-(.+))?")
@@ -67,8 +67,7 @@ class Folders:
         name = f"{number:08d}-{kind}-{label}" if label else f"{number:08d}-{kind}"
         commit = Commit(number, kind, label, f"{self.path}/{name}")
         yield commit
-        file_system, marker = locate(self.spark, f"{commit.path}/{_MARKER}")
-        file_system.create(marker, False).close()
+        create_file(self.spark, f"{commit.path}/{_MARKER}")
 
     def _started(self) -> list[Commit]:
         return _as_commits(matching_paths(self.spark, f"{self.path}/*"))

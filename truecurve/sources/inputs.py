@@ -1,20 +1,17 @@
-"""Reading the input tables from a data folder, where each is ``<name>.parquet``."""
+"""The input tables of a job. Its ``data_dir`` is a data folder or the root of a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from truecurve.schemas import INPUT_SCHEMAS, Feed
-from truecurve.session import TUNING, set_defaults
-
-
-def input_path(data_dir: str, table: str) -> str:
-    """Where a data folder keeps an input table."""
-    return f"{data_dir}/{table}.parquet"
+from truecurve.schemas import Feed
+from truecurve.sources import data_folder
+from truecurve.sources.warehouse import Warehouse
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """An input table, file or folder, with its declared schema."""
-    set_defaults(spark, TUNING)
-    return spark.read.schema(INPUT_SCHEMAS[table]).parquet(input_path(data_dir, table))
+    """An input table. That of a warehouse includes all that was loaded into it."""
+    if warehouse := Warehouse.find(spark, data_dir):
+        return warehouse.current(table)
+    return data_folder.read_table(spark, data_dir, table)
 
 
 def read_raw(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -25,10 +22,7 @@ def read_raw(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 def stream_input(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """An input table as a stream of its files, at most ``files_per_batch`` at a time."""
-    set_defaults(spark, TUNING)
-    reader = spark.readStream.schema(INPUT_SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source refuses the plain path of a single file, but takes a pattern for one.
-    return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
+    """An input table of a data folder as a stream."""
+    if Warehouse.find(spark, data_dir):
+        raise ValueError(f"a stream follows a data folder, but {data_dir} is a warehouse")
+    return data_folder.stream_table(spark, data_dir, table, files_per_batch)

@@ -1,5 +1,7 @@
 """Paths on whatever file system the session is set up for: local, HDFS or an object store."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -16,3 +18,25 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     file_system, hadoop_path = locate(spark, pattern)
     found = file_system.globStatus(hadoop_path) or []
     return sorted(status.getPath().toString() for status in found)
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, so that it means the same from any working directory."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def create_file(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small file, failing if it exists."""
+    file_system, hadoop_path = locate(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_file(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if it does not exist."""
+    file_system, hadoop_path = locate(spark, path)
+    if not file_system.exists(hadoop_path):
+        return None
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()

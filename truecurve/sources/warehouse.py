@@ -1,21 +1,23 @@
 """The folder in which the jobs keep their tables."""
 
+import json
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from truecurve.operators.frames import empty_frame, union_all
-from truecurve.schemas import INPUT_SCHEMAS, RAW_SCHEMA, Feed
+from truecurve.schemas import FEEDS, INPUT_SCHEMAS, RAW_SCHEMA, Feed
 from truecurve.session import concurrently, scratch_path
+from truecurve.sources import data_folder
 from truecurve.sources.folders import Commit, Folders
-from truecurve.sources.inputs import input_path, read_input
-from truecurve.sources.paths import matching_paths
+from truecurve.sources.paths import create_file, full_path, matching_paths, read_file
 from truecurve.sources.tables import KeyedTable, Table, read_parts
 
 QUARANTINE = "quarantine"
 FILE_LOAD, STREAM_LOAD = "files", "stream"
 
+_DESCRIPTION = "_warehouse.json"
 _LOADED_ROWS = f"{RAW_SCHEMA}, fetch_order bigint, file_name string, line_no bigint"
 
 
@@ -23,15 +25,36 @@ _LOADED_ROWS = f"{RAW_SCHEMA}, fetch_order bigint, file_name string, line_no big
 class Warehouse:
     """Tables below ``root``, on top of an optional ``history_dir``.
 
-    ``history_dir`` is a data folder with earlier raw tables, load history and ingest state. They
-    are read in place and never changed; what the jobs add lives below ``root``. A table that exists
-    in neither place reads as empty and is created by its first write.
+    ``history_dir`` is a data folder, or another warehouse, with earlier raw tables, load history
+    and ingest state. They are read in place and never changed; what the jobs add lives below
+    ``root``. A table that exists in neither place reads as empty and is created by its first write.
     """
 
     spark: SparkSession
     root: str
     history_dir: str | None = None
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, history_dir: str | None = None) -> Self:
+        """The warehouse at ``root``, created if need be. It remembers its ``history_dir``."""
+        history_dir = history_dir and full_path(spark, history_dir)
+        if existing := cls.find(spark, root):
+            if history_dir not in (None, existing.history_dir):
+                raise ValueError(f"{root} was created on {existing.history_dir or 'no history'}")
+            return existing
+        if history_dir == full_path(spark, root):
+            raise ValueError("a warehouse needs a folder other than that of its history")
+        if history_dir and not matching_paths(spark, history_dir):
+            raise FileNotFoundError(history_dir)
+        create_file(spark, f"{root}/{_DESCRIPTION}", json.dumps({"history_dir": history_dir}))
+        return cls(spark, root, history_dir)
+
+    @classmethod
+    def find(cls, spark: SparkSession, root: str) -> Self | None:
+        """The warehouse that :meth:`open` has created at ``root``, if there is one."""
+        description = read_file(spark, f"{root}/{_DESCRIPTION}")
+        return None if description is None else cls(spark, root, **json.loads(description))
+
     @classmethod
     def scratch(cls, spark: SparkSession, history_dir: str | None = None) -> Self:
         """A new warehouse in the shared folder, for a run that should leave nothing changed."""
@@ -56,10 +79,22 @@ class Warehouse:
 
     def inherited(self, table: str) -> DataFrame:
         """An input table as ``history_dir`` has it."""
-        if self.history_dir and matching_paths(self.spark, input_path(self.history_dir, table)):
-            return read_input(self.spark, self.history_dir, table)
+        if self.history_dir:
+            if data_folder.has_table(self.spark, self.history_dir, table):
+                return data_folder.read_table(self.spark, self.history_dir, table)
+            if earlier := self.find(self.spark, self.history_dir):
+                return earlier.current(table)
         return empty_frame(self.spark, INPUT_SCHEMAS[table])
 
+    def current(self, table: str) -> DataFrame:
+        """An input table as it stands after all that was loaded or stored here."""
+        if feed := next((feed for feed in FEEDS if feed.raw_table == table), None):
+            return self.raw(feed)
+        if table == "load_history":
+            return self.load_history().dropDuplicates(["file_name"])
+        stored = self.table(table, INPUT_SCHEMAS[table])
+        return stored.read() if stored.commits() else self.inherited(table)
+
     @property
     def extracts(self) -> Folders:
         """The gzip JSON-lines files that each ingest run has landed."""
@@ -94,8 +129,8 @@ class Warehouse:
 
     def raw(self, feed: Feed) -> DataFrame:
         """A feed's whole raw table."""
-        inherited = self.inherited(feed.raw_table).selectExpr("*", "bigint(null) AS fetch_order")
-        return inherited.unionByName(self.loaded(feed.raw_table).drop("file_name", "line_no"))
+        loaded = self.loaded(feed.raw_table).drop("file_name", "line_no")
+        return union_all([self.inherited(feed.raw_table), loaded])
 
     def load_history(self, kinds: tuple[str, ...] = (FILE_LOAD, STREAM_LOAD)) -> DataFrame:
         """The files that loads have taken. A stream may list a file once per batch."""
