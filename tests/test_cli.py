@@ -40,6 +40,8 @@ def test_a_new_warehouse_from_files_to_export(command, tmp_path):
     assert "markets: 1 rows loaded" in command("load", "--landing", landing)[1]
     assert command("test", "--store-failures")[0] == 1
     assert "insert" in command("refresh")[1]
+    command("export", "--output", tmp_path / "csv", "--months", "2024-12")
+    assert [folder.name for folder in (tmp_path / "csv").glob("month=*")] == ["month=2024-12"]
     assert command("export", "--output", tmp_path / "csv")[0] == 0
     assert (tmp_path / "csv" / "month=unknown").is_dir()
     assert "stg_markets" in command("build", "--strict")[1]

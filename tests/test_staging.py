@@ -112,8 +112,10 @@ def test_decimal_columns(spark):
         "1e2": "100",
         '"1.5E-1"': "0.15",
         '"1e-999999999"': "0",
+        '"5E+0000001"': "50",
+        '"1234565e-5"': "12.3457",
     }
-    others = ["null", "999999.99995", "12345678", "1e400", "true", "[1]", '{"a": 1}']
+    others = ["null", "999999.99995", "12345678", "1e400", '"1e10000"', "true", "[1]", '{"a": 1}']
     others += [f'"{text}"' for text in ("", "n/a", "1,204", "+5", ".5", "5\\n", "NaN", "١٢", "1d")]
     expected = {text: Decimal(value) for text, value in convertible.items()} | dict.fromkeys(others)
     assert converted(spark, MARKETS, "last_price", expected) == expected

@@ -8,7 +8,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.messy_data import messy_tables
-from tests.support import arrow_table, assert_same_rows, crash_at_commit, records, sql_result
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    crash_at_commit,
+    day,
+    frame,
+    input_frame,
+    records,
+    sql_result,
+    values,
+)
 from truecurve.ingest.files import load_files
 from truecurve.models import marts
 from truecurve.schemas import INPUT_SCHEMAS
@@ -16,7 +26,7 @@ from truecurve.sources.inputs import read_input, stream_input
 from truecurve.sources.warehouse import Warehouse
 from truecurve.streaming import monitors
 from truecurve.streaming.live_marts import start_live_marts
-from truecurve.streaming.raw_load import routed_lines, start_raw_load
+from truecurve.streaming.raw_load import append_new_lines, routed_lines, start_raw_load
 
 PARTS = 4
 
@@ -97,6 +107,21 @@ def test_each_landed_line_is_loaded_once(spark, tmp_path, messy_dir, monkeypatch
     assert_same_rows(records(routed_lines(warehouse)), sql_result("stream_raw_load", messy_dir))
 
 
+def test_repeats_are_looked_for_only_in_the_batches_of_their_files(spark, warehouse):
+    def append(*places):
+        lines = [(name, line_no, "markets", day(0), "{}") for name, line_no in places]
+        append_new_lines(warehouse, input_frame(spark, "landing_lines", lines))
+
+    append(("a", 1), ("a", 1))
+    append(("b", 1))
+    append(("a", 1), ("a", 2))
+    append(("b", 1))
+    assert values(routed_lines(warehouse), "file_name", "line_no") == [("a", 1), ("a", 2), ("b", 1)]
+    assert len(warehouse.loads.commits()) == 3
+    searched = warehouse.streamed_lines(frame(spark, "file_name string", [("b",)]))
+    assert values(searched, "file_name") == ["b"]
+
+
 def test_a_running_stream_keeps_its_table_readable(spark, warehouse, tmp_path):
     monitor = monitors.DAILY_LOAD_QUALITY
     deliver(tmp_path, "raw_markets", [])

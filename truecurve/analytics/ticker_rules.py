@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from truecurve.functions.categories import TICKER_PATTERNS, rule_category
 from truecurve.models.marts import read_categorized, with_category
 from truecurve.models.staging import read_staged
-from truecurve.operators.frames import as_rows
+from truecurve.operators.frames import frame_of
 from truecurve.operators.joins import lookup
 from truecurve.schemas import EVENTS, MARKETS
 from truecurve.session import materialize
@@ -42,9 +42,8 @@ def count_pattern_hits(categorized: DataFrame) -> DataFrame:
         .groupBy("pattern", (F.col("place") == 0).alias("is_first"), "category_source", "category")
         .count()
     )
-    rules = categorized.sparkSession.range(1).select(
-        as_rows({"pattern": pattern, "rule_category": group} for pattern, group in groups.items())
-    )
+    listed = ({"pattern": pattern, "rule_category": group} for pattern, group in groups.items())
+    rules = frame_of(categorized.sparkSession, listed)
     is_first, from_rule = F.col("is_first"), F.col("category_source") == "rule"
     differs = F.col("category") != F.col("rule_category")
     counted = {

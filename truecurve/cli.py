@@ -134,7 +134,7 @@ def superseded(warehouse: Warehouse, _args: Arguments) -> None:
 
 def export(warehouse: Warehouse, args: Arguments) -> None:
     """Export the stored per-market mart as CSV files by closing month."""
-    export_details(marts.read_mart(warehouse, marts.DETAILS), args.output)
+    export_details(marts.read_mart(warehouse, marts.DETAILS), args.output, args.months)
     _show(export_manifest(read_export(warehouse.spark, args.output)), args)
 
 
@@ -215,6 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     steps[stream].add_argument("--every", help="keep running at this interval, such as '1 minute'")
     steps[stream].add_argument("--files-per-batch", type=int, metavar="N")
     steps[export].add_argument("--output", required=True, help="folder of the CSV files")
+    steps[export].add_argument("--months", nargs="+", default=(), help="only these, as 2025-03")
     steps[sql].add_argument("query")
     return parser
 

@@ -7,9 +7,10 @@ return SQL expressions, so that a whole model is converted in one ``selectExpr``
 
 from truecurve.schemas import FLAG, TEXT, TIME
 
-_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?"
-_PLAIN_NUMBER = rf'\A"?({_NUMBER})"?\z'
-_SCIENTIFIC_NUMBER = rf'\A"?({_NUMBER}[eE][+-]?\d+)"?\z'
+# Of a longer exponent four digits are kept. That is still an overflow or a zero, and it spares the
+# cast writing out a number such as 1e-999999999.
+_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+_JSON_NUMBER = rf'\A"?(?={_NUMBER}"?\z)([-.\d]+(?:[eE][+-]?0*\d{{1,4}})?)'
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
@@ -42,17 +43,14 @@ def convert(value: str, column_type: str) -> str:
 
 def to_wall_clock(text: str) -> str:
     """An ISO date or date-time as written: the zone is dropped and the rest cut to microseconds."""
-    return _cast_match(text, _WALL_CLOCK, TIME)
+    return f"try_cast(regexp_extract({text}, r'{_WALL_CLOCK}') AS {TIME})"
 
 
 def to_decimal(value: str, decimal_type: str) -> str:
-    """A JSON number, or a string that holds just one, rounded half away from zero.
-
-    Exponents go by way of a double, because a decimal cast would write out ``1e-999999999``.
-    """
-    plain = _cast_match(f"to_json({value})", _PLAIN_NUMBER, decimal_type)
-    scientific = _cast_match(f"to_json({value})", _SCIENTIFIC_NUMBER, "double")
-    return f"coalesce({plain}, try_cast({scientific} AS {decimal_type}))"
+    """A JSON number, or a string that holds just one, rounded half away from zero."""
+    # regexp_extract would give '' for every JSON null, whose cast costs an exception.
+    digits = f"get(regexp_extract_all(to_json({value}), r'{_JSON_NUMBER}'), 0)"
+    return f"try_cast({digits} AS {decimal_type})"
 
 
 def to_boolean(value: str) -> str:
@@ -62,8 +60,3 @@ def to_boolean(value: str) -> str:
         WHEN string({value}) RLIKE r'{_FALSE_WORDS}' THEN false
         WHEN to_json({value}) RLIKE r'\A-?\d' THEN try_cast(string({value}) AS double) != 0
     END"""
-
-
-def _cast_match(text: str, pattern: str, column_type: str) -> str:
-    # regexp_extract gives '' for no match, and a cast of that fails by way of a costly exception.
-    return f"try_cast(get(regexp_extract_all({text}, r'{pattern}'), 0) AS {column_type})"

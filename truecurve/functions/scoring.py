@@ -21,8 +21,11 @@ _IS_SETTLED = f"coalesce(status IN {SETTLED_STATUSES}, false)"
 _HAS_OUTCOME = f"coalesce(result IN {RESULTS}, false)"
 _IMPLIED_PROB = "CAST(last_price * 0.01 AS decimal(10,6))"
 _OUTCOME = "CAST(CASE result WHEN 'yes' THEN 1 WHEN 'no' THEN 0 END AS decimal(1,0))"
+_MISS = f"({_IMPLIED_PROB} - {_OUTCOME})"
 _DECILE = "int(greatest(0, least(last_price * 0.1, 9)))"
-_EXACT_PROB = "CAST(predicted_prob AS decimal(10,6))"
+
+EXACT_PROB = "CAST(predicted_prob AS decimal(10,6))"
+EXACT_ERROR = f"(CAST(actual_outcome AS decimal(1,0)) - {EXACT_PROB})"
 
 
 def is_settled() -> Column:
@@ -52,7 +55,7 @@ def implied_prob() -> Column:
 
 def implied_brier() -> Column:
     """The exact Brier score of ``last_price``, null unless ``result`` is yes or no."""
-    return squared(F.expr(f"{_IMPLIED_PROB} - {_OUTCOME}"))
+    return F.expr(f"{_MISS} * {_MISS}")
 
 
 def score_columns() -> dict[str, Column]:
@@ -61,7 +64,7 @@ def score_columns() -> dict[str, Column]:
         "probability_bucket": F.expr(f"array{BUCKET_LABELS}[{_DECILE}]"),
         "predicted_prob": F.expr(f"double({_IMPLIED_PROB})"),
         "actual_outcome": F.expr(f"double({_OUTCOME})"),
-        "brier_score": implied_brier().cast("double"),
+        "brier_score": F.expr(f"double({_MISS} * {_MISS})"),
     }
 
 
@@ -77,17 +80,17 @@ def lone_market() -> Column:
 
 def exact_prob() -> Column:
     """``predicted_prob`` as the decimal it stands for."""
-    return F.expr(_EXACT_PROB)
+    return F.expr(EXACT_PROB)
 
 
 def exact_price() -> Column:
     """``predicted_prob`` as the price in cents it came from."""
-    return F.expr(f"CAST({_EXACT_PROB} * 100 AS {CENTS})")
+    return F.expr(f"CAST({EXACT_PROB} * 100 AS {CENTS})")
 
 
 def exact_error() -> Column:
     """``actual_outcome`` minus ``predicted_prob`` as a decimal."""
-    return F.expr(f"CAST(actual_outcome AS decimal(1,0)) - {_EXACT_PROB}")
+    return F.expr(EXACT_ERROR)
 
 
 def is_uncertain() -> Column:

@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from truecurve.functions.scoring import exact_error, exact_prob, squared
+from truecurve.functions.scoring import EXACT_ERROR, EXACT_PROB
 
 PLACES = 4
 TOTAL_TYPES = {
@@ -23,20 +23,25 @@ TOTAL_TYPES = {
 _UNIT = Decimal(1).scaleb(-PLACES)
 
 
+def _typed(totals: dict[str, str]) -> list[Column]:
+    return [F.expr(f"CAST({totals[n]} AS {kind}) AS {n}") for n, kind in TOTAL_TYPES.items()]
+
+
 def score_totals() -> list[Column]:
     """Aggregates that turn scored markets into the columns of ``TOTAL_TYPES``."""
-    totals = {
-        "markets": F.count("*"),
-        "yes_markets": F.expr("count_if(actual_outcome = 1)"),
-        "prob_total": F.sum(exact_prob()),
-        "brier_total": F.sum(squared(exact_error())),
-    }
-    return [total.cast(TOTAL_TYPES[name]).alias(name) for name, total in totals.items()]
+    return _typed(
+        {
+            "markets": "count(*)",
+            "yes_markets": "count_if(actual_outcome = 1)",
+            "prob_total": f"sum({EXACT_PROB})",
+            "brier_total": f"sum({EXACT_ERROR} * {EXACT_ERROR})",
+        }
+    )
 
 
 def merged_totals() -> list[Column]:
     """Aggregates that add up rows of totals."""
-    return [F.expr(f"CAST(sum({name}) AS {kind}) AS {name}") for name, kind in TOTAL_TYPES.items()]
+    return _typed({name: f"sum({name})" for name in TOTAL_TYPES})
 
 
 def mean_of(total: str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from truecurve.functions.scoring import clamp, has_book, is_uncertain, squared
 from truecurve.models.marts import read_details
-from truecurve.operators.frames import as_rows, named, union_all
+from truecurve.operators.frames import frame_of, named, union_all
 from truecurve.operators.joins import lookup
 from truecurve.session import materialize
 from truecurve.sources.warehouse import Warehouse
@@ -97,7 +97,7 @@ def train_forecast(markets: DataFrame) -> DataFrame:
     weights = dict(zip(signals, solution.tolist()))
 
     rows = ({"term": "signal", "value": name, "weight": weight} for name, weight in weights.items())
-    parts = [markets.sparkSession.range(1).select(as_rows(rows))]
+    parts = [frame_of(markets.sparkSession, rows)]
     fitted, room = _with_signals(markets, weights), _room()
     for term, penalty in GROUP_PENALTIES.items():
         error = F.col("actual_outcome") - F.col("model_prob")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from truecurve.functions.scoring import BUCKET_LABELS, exact_error
 from truecurve.learning.recalibration import PRIOR_MARKETS
 from truecurve.models.marts import read_scores
-from truecurve.operators.frames import as_rows
+from truecurve.operators.frames import frame_of
 from truecurve.session import materialize
 
 
@@ -73,7 +73,7 @@ def fit_series_effects(scores: DataFrame, penalty: float = PRIOR_MARKETS) -> Dat
         }
         for row in equations
     )
-    return effects.unionByName(scores.sparkSession.range(1).select(as_rows(buckets)))
+    return effects.unionByName(frame_of(scores.sparkSession, buckets))
 
 
 def series_bias_effects(spark: SparkSession, data_dir: str) -> DataFrame:

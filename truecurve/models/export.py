@@ -1,5 +1,7 @@
 """The per-market mart as CSV files for a dashboard, in one folder per closing month."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,13 +10,14 @@ from truecurve.session import scratch_path
 from truecurve.sources.csv_files import read_csv_folders, replace_csv_folders
 
 
-def export_details(details: DataFrame, folder: str) -> None:
+def export_details(details: DataFrame, folder: str, months: Sequence[str] = ()) -> None:
     """Write the months that occur in ``details``, such as ``month=2025-03``, and leave the others.
 
-    Markets without a closing time go to ``month=unknown``.
+    Markets without a closing time go to ``month=unknown``. ``months`` narrows the export to those.
     """
     month = F.coalesce(F.left(F.col("close_date").cast("string"), F.lit(7)), F.lit("unknown"))
-    replace_csv_folders(details.withColumn("month", month), folder, "month")
+    chosen = details.where(month.isin(*months)) if months else details
+    replace_csv_folders(chosen.withColumn("month", month), folder, "month")
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,19 +69,13 @@ def with_category(markets: DataFrame, events: DataFrame) -> DataFrame:
     The category is the event's, even if empty, and comes from the ticker patterns only where there
     is none. The market's own category field is mostly blank and is never used.
     """
-    declared = events.select("event_ticker", F.struct("category").alias("_event"))
-    event_category = F.col("_event.category")
-    return (
-        lookup(markets, declared, ["event_ticker"])
-        .withColumns(
-            {
-                "has_event": F.col("_event").isNotNull(),
-                "category": F.coalesce(event_category, rule_category()),
-                "category_source": F.when(event_category.isNull(), "rule").otherwise("event"),
-            }
-        )
-        .drop("_event")
-    )
+    declared = events.selectExpr("event_ticker", "struct(category) AS _event")
+    resolved = {
+        "has_event": F.isnotnull("_event"),
+        "category": F.coalesce("_event.category", rule_category()),
+        "category_source": F.expr("if(_event.category IS NULL, 'rule', 'event')"),
+    }
+    return lookup(markets, declared, ["event_ticker"]).withColumns(resolved).drop("_event")
 
 
 def score_markets(markets: DataFrame) -> DataFrame:

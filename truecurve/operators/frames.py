@@ -28,3 +28,8 @@ def named(columns: Mapping[str, object]) -> list[Column]:
 def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
     """A generator that turns each input row into one row per record of columns or constants."""
     return F.inline(F.array(*(F.struct(*named(record)) for record in records)))
+
+
+def frame_of(spark: SparkSession, records: Iterable[Mapping[str, object]]) -> DataFrame:
+    """A few records of constants or scalar subqueries as a frame, without a Python worker."""
+    return spark.range(1, numPartitions=1).select(as_rows(records))

@@ -24,7 +24,7 @@ def lookup(
     if not nulls_match:
         dimension = dimension.dropna(subset=list(keys))
     aliases = {key: f"_lookup_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return rows.join(dimension.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 

@@ -15,7 +15,7 @@ def first_rows(
 ) -> DataFrame:
     """The first ``count`` rows of each key in ``order``, numbered from 1 in column ``number``."""
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(number, position).where(F.col(number) <= count)
+    return rows.withColumn(number, position).where(f"{number} <= {count}")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from truecurve.functions.times import time_literal
 from truecurve.ingest.files import raw_table_of_feed
 from truecurve.ingest.pages import closed_documents, land_documents
 from truecurve.ingest.state import SUCCESS, apply_updates, read_state, state_table
-from truecurve.operators.frames import as_rows, named
+from truecurve.operators.frames import frame_of, named
 from truecurve.operators.joins import lookup
 from truecurve.schemas import FEED_NAMES, FEEDS, SNAPSHOT_CLOCK
 from truecurve.session import concurrently
@@ -82,7 +82,7 @@ def _advance_marks(
     counts = ({"feed": feed, "records_processed": rows} for feed, rows in loaded.items() if rows)
     now = time_literal(clock)
     outcome = {"update_id": 0, "called_at": now, "last_processed_ts": now, "status": SUCCESS}
-    updates = warehouse.spark.range(1).select(as_rows(counts), *named(outcome))
+    updates = frame_of(warehouse.spark, counts).select("*", *named(outcome))
     state_table(warehouse).replace(apply_updates(read_state(warehouse), updates), label)
 
 
@@ -96,7 +96,7 @@ def ingest_report(warehouse: Warehouse, loaded: dict[str, int]) -> DataFrame:
         }
         for feed in FEEDS
     )
-    return lookup(warehouse.spark.range(1).select(as_rows(sizes)), read_state(warehouse), ["feed"])
+    return lookup(frame_of(warehouse.spark, sizes), read_state(warehouse), ["feed"])
 
 
 def incremental_ingest(

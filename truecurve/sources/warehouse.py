@@ -1,10 +1,12 @@
 """The folder in which the jobs keep their tables."""
 
 import json
+from collections.abc import Container
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from truecurve.operators.frames import empty_frame, union_all
 from truecurve.schemas import FEEDS, INPUT_SCHEMAS, RAW_SCHEMA, Feed
@@ -15,6 +17,7 @@ from truecurve.sources.paths import create_file, full_path, matching_paths, read
 from truecurve.sources.tables import KeyedTable, Table, read_parts
 
 QUARANTINE = "quarantine"
+DESTINATIONS = (*(feed.raw_table for feed in FEEDS), QUARANTINE)
 FILE_LOAD, STREAM_LOAD = "files", "stream"
 
 _DESCRIPTION = "_warehouse.json"
@@ -121,12 +124,26 @@ class Warehouse:
             )
         return commit
 
-    def loaded(self, destination: str, numbers: range | None = None) -> DataFrame:
+    def loaded(self, destination: str, numbers: Container[int] | None = None) -> DataFrame:
         """The rows appended to a raw table or the quarantine, by all loads or those ``numbers``."""
         part = f"rows/destination={destination}"
         loads = [c for c in self.loads.commits_with(part) if numbers is None or c.number in numbers]
         return read_parts(self.spark, loads, part, _LOADED_ROWS)
 
+    def streamed_lines(self, files: DataFrame) -> DataFrame:
+        """``file_name`` and ``line_no`` of the streamed batches that drew on any of ``files``.
+
+        Each batch lists its files, so the cost follows ``files`` and not the size of the history.
+        """
+        numbers = set()
+        if batches := [commit for commit in self.loads.commits() if commit.kind == STREAM_LOAD]:
+            listed = read_parts(self.spark, batches, "files", "file_name string")
+            number = F.regexp_extract("_metadata.file_path", r"/(\d+)-[^/]+/files/[^/]+$", 1)
+            drawing = listed.withColumn("number", number).join(files, "file_name", "left_semi")
+            numbers = {int(row.number) for row in drawing.select("number").distinct().collect()}
+        rows = union_all(self.loaded(destination, numbers) for destination in DESTINATIONS)
+        return rows.select("file_name", "line_no")
+
     def raw(self, feed: Feed) -> DataFrame:
         """A feed's whole raw table."""
         loaded = self.loaded(feed.raw_table).drop("file_name", "line_no")

@@ -1,5 +1,7 @@
 """Loading landed lines continuously. A bad line goes to a quarantine and does not stop its file."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,34 +14,41 @@ from truecurve.ingest.files import (
     stamp_lines,
 )
 from truecurve.operators.frames import union_all
-from truecurve.schemas import FEED_NAMES, FEEDS
+from truecurve.schemas import FEED_NAMES
 from truecurve.session import materialize
 from truecurve.sources.inputs import stream_input
-from truecurve.sources.warehouse import FILE_LOAD, QUARANTINE, STREAM_LOAD, Warehouse
+from truecurve.sources.warehouse import DESTINATIONS, FILE_LOAD, QUARANTINE, STREAM_LOAD, Warehouse
 from truecurve.streaming import sinks
 
+_LINE = ["file_name", "line_no"]
 
-def start_raw_load(
-    warehouse: Warehouse, lines: DataFrame, every: str | None = None
-) -> StreamingQuery:
-    """Append each streamed line once to its feed's raw table or to the quarantine.
 
-    The state holds the file name and number of every line seen, not its text. Files that a file
-    load took before the stream started are skipped, and later file loads skip the stream's.
+def append_new_lines(warehouse: Warehouse, lines: DataFrame, label: str = "") -> None:
+    """Append to their feed's raw table, or to the quarantine, the lines that are in neither.
+
+    Files that a file load has taken are skipped, and later file loads skip the files seen here.
     """
+    waiting = not_yet_loaded(lines, warehouse.load_history((FILE_LOAD,))).distinct()
+    arrived = materialize(classify_lines(waiting).where(F.col("kind") != "blank"))
+    seen = warehouse.streamed_lines(arrived.select("file_name").distinct())
+    new = arrived.join(seen, _LINE, "left_anti")
+    if new.isEmpty():
+        return
     is_document = (F.col("kind") == "document") & F.col("feed").isin(FEED_NAMES)
     destination = F.when(is_document, raw_table_of_feed()).otherwise(QUARANTINE)
+    files = new.groupBy("feed", "file_name").agg(F.min("landed_at").alias("landed_at"))
+    warehouse.append_load(stamp_lines(new, destination), history_entries(files), label, STREAM_LOAD)
 
-    def append(batch: DataFrame, label: str) -> None:
-        new = materialize(classify_lines(batch).where(F.col("kind") != "blank"))
-        if not new.isEmpty():
-            files = new.groupBy("feed", "file_name").agg(F.min("landed_at").alias("landed_at"))
-            rows = stamp_lines(new, destination)
-            warehouse.append_load(rows, history_entries(files), label, STREAM_LOAD)
 
-    waiting = not_yet_loaded(lines, warehouse.load_history((FILE_LOAD,)))
-    unseen = waiting.dropDuplicates(["file_name", "line_no"])
-    return sinks.start(warehouse, "raw_load", unseen, sinks.once(warehouse.loads, append), every)
+def start_raw_load(
+    warehouse: Warehouse, lines: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Load each streamed line once, however often or late it is delivered.
+
+    Repeats are found in what is stored. Without a bound on lateness, a streaming deduplication
+    would have to keep an entry for every line of the history in its state.
+    """
+    return sinks.start(warehouse, "raw_load", lines, partial(append_new_lines, warehouse), every)
 
 
 def routed_lines(warehouse: Warehouse) -> DataFrame:
@@ -52,7 +61,7 @@ def routed_lines(warehouse: Warehouse) -> DataFrame:
             "ingested_at",
             F.col("raw_json").alias("line_text"),
         )
-        for destination in (*(feed.raw_table for feed in FEEDS), QUARANTINE)
+        for destination in DESTINATIONS
     )
 
 
