@@ -7,7 +7,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Crash, crash_at_commit, frame, values
+from tests.support import Crash, crash_at_commit, day, frame, input_frame, values
+from truecurve.ingest.files import load_files
 from truecurve.session import (
     concurrently,
     materialize,
@@ -25,14 +26,13 @@ def pairs(spark, *rows):
     return frame(spark, SCHEMA, rows)
 
 
-def test_replace_and_append(spark, warehouse):
+def test_a_replacement_does_not_disturb_an_earlier_reader(spark, warehouse):
     table = warehouse.table("t", SCHEMA)
     assert values(table.read(), "key") == []
-    table.append(pairs(spark, ("gone", 0)))
     table.replace(pairs(spark, ("a", 1)))
     before = table.read()
-    table.append(pairs(spark, ("b", 2)), "second")
-    assert values(table.read(), "key") == ["a", "b"]
+    table.replace(pairs(spark, ("b", 2)), "second")
+    assert values(table.read(), "key") == ["b"]
     assert values(before, "key") == ["a"]
     assert table.find("second") and not table.find("third")
 
@@ -79,8 +79,9 @@ def test_only_replaced_rows_and_abandoned_writes_are_superseded(spark, warehouse
     assert warehouse.superseded() == []
     table.replace(pairs(spark, ("c", 3)))
     table.upsert(pairs(spark, ("d", 4)))
-    for row in [("e", 5), ("f", 6)]:
-        warehouse.table("appended").append(pairs(spark, row))
+    for name in ("first.gz", "second.gz"):
+        line = (name, 1, "markets", day(0), "{}")
+        load_files(warehouse, input_frame(spark, "landing_lines", [line]))
     found = [path.split("/warehouse/")[1] for path in warehouse.superseded()]
     assert found == ["t/00000001-full/rows", "t/00000002-full"]
 

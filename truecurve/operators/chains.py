@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from truecurve.operators.joins import lookup
-from truecurve.session import materialize
+from truecurve.session import concurrently, materialize_table
 
-SHORT_CHAIN_LINKS = 1000
+SHORT_CHAIN_LINKS = 10_000
 
 
 def reachable(links: DataFrame, start: str, short_links: int = SHORT_CHAIN_LINKS) -> DataFrame:
@@ -49,15 +49,21 @@ def _leap(links: DataFrame, start: str, longest: int) -> DataFrame:
     """Pointer doubling: each pass doubles both the leap of every link and the stretch met."""
     met = links.select("chain", F.lit(start).alias("node")).distinct()
     leaps = links.where(F.col("next").isNotNull())
-    for passes_left in reversed(range(longest.bit_length())):
-        met = materialize(met.unionByName(_follow(met, leaps)).distinct())
-        if passes_left:
-            ends = leaps.select("chain", F.col("node").alias("origin"), F.col("next").alias("node"))
-            doubled = _follow(ends, leaps).withColumnsRenamed({"node": "next", "origin": "node"})
-            leaps = materialize(doubled)
+    for _ in range(longest.bit_length()):
+        met, leaps = _double(met, leaps)
     return met
 
 
+def _double(met: DataFrame, leaps: DataFrame) -> list[DataFrame]:
+    """One pass. It stores tables, since checkpoints would pass on a squared size estimate."""
+    further = met.unionByName(_follow(met, leaps)).distinct()
+    ends = leaps.select("chain", F.col("node").alias("origin"), F.col("next").alias("node"))
+    doubled = _follow(ends, leaps).withColumnsRenamed({"node": "next", "origin": "node"})
+    return concurrently(
+        met.sparkSession, lambda: materialize_table(further), lambda: materialize_table(doubled)
+    )
+
+
 def _follow(nodes: DataFrame, leaps: DataFrame) -> DataFrame:
     """Replace each ``node`` by the end of its leap, dropping those that have none."""
     followed = lookup(nodes, leaps, ["chain", "node"], "inner")

@@ -50,21 +50,21 @@ def find_cast_failures(raw: DataFrame, feed: Feed) -> DataFrame:
 def profile_fields(raw: DataFrame) -> DataFrame:
     """Every top-level field and JSON type of the documents that are objects, with its share."""
     fields = F.col(DOCUMENT).try_cast("map<string, variant>")
-    objects = with_document(raw, "raw_json", "variant").select(
-        "ingested_at", fields.alias("fields")
-    )
+    entries = F.posexplode_outer("fields").alias("place", "field_name", "value")
     # An empty object yields one row without a field, so the first rows count all objects.
     profile = materialize(
-        objects.where(F.col("fields").isNotNull())
-        .select("ingested_at", F.posexplode_outer("fields").alias("place", "field_name", "value"))
+        with_document(raw, "raw_json", "variant")
+        .withColumn("fields", fields)
+        .withColumn("is_object", F.isnotnull("fields"))
+        .select("ingested_at", "is_object", entries)
         .groupBy("field_name", json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("documents"),
-            F.count_if(F.zeroifnull("place") == 0).alias("objects"),
+            F.count_if(F.col("is_object") & (F.zeroifnull("place") == 0)).alias("objects"),
             *_seen(),
         )
     )
-    share = F.col("documents") / profile.agg(F.sum("objects")).scalar()
+    share = F.try_divide("documents", profile.agg(F.sum("objects")).scalar())
     return profile.where(F.col("field_name").isNotNull()).select(
         "field_name", "json_type", "documents", share.alias("share"), "first_seen", "last_seen"
     )

@@ -1,4 +1,4 @@
-"""Stored Parquet tables that are replaced, appended to or upserted in one step each."""
+"""Stored Parquet tables that are replaced or upserted in one step each."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,7 +14,7 @@ from truecurve.sources.folders import Commit, Folders
 DELETED = "is_deleted"
 MAX_PENDING_UPSERTS = 16
 
-_FULL, _APPEND, _UPSERT = "full", "append", "upsert"
+_FULL, _UPSERT = "full", "upsert"
 _ROWS = "rows"
 
 
@@ -30,11 +30,11 @@ def read_parts(
 
 @dataclass(frozen=True)
 class Table(Folders):
-    """A table whose rows are those of its last full write and of the appends after it.
+    """A table whose rows are those of its last full write.
 
     A write may take ``notes``: further frames that become visible together with the rows, such as
-    the list of files that they came from. With a declared ``schema`` a table that was never written
-    reads as empty.
+    the updates that led to them. With a declared ``schema`` a table that was never written reads as
+    empty.
     """
 
     schema: str | None = None
@@ -44,10 +44,6 @@ class Table(Folders):
         commit = self._write(_FULL, rows, label, notes)
         return self.spark.read.schema(rows.schema).parquet(f"{commit.path}/{_ROWS}")
 
-    def append(self, rows: DataFrame, label: str = "", **notes: DataFrame) -> Commit:
-        """Add ``rows`` to the table."""
-        return self._write(_APPEND, rows, label, notes)
-
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes do not change the returned frame."""
         return self._read(self._current(), _ROWS, self.schema)
