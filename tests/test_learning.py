@@ -227,13 +227,13 @@ def test_topics_recover_planted_subjects(spark, warehouse):
     ]
     events = [event("RAIN07-x", "Climate"), event("RAIN00-0", "Other")]
     found = by_key(
-        topics.find_topics(warehouse, *staged(spark, markets, events), topics=4), "pattern"
+        topics.find_topics(warehouse, *staged(spark, markets, events)), "pattern"
     )
-    numbers = [{found[stem]["topic_no"] for stem in stems} for stems, _ in subjects.values()]
+    numbers = [{found[stem]["topic"] for stem in stems} for stems, _ in subjects.values()]
     assert [len(number) for number in numbers] == [1, 1, 1] and len(set.union(*numbers)) == 3
     assert "weather" in found["SNOW"]["topic_words"]
     assert found["RAIN"]["suggested_category"] == "Climate"
     assert found["SNOW"]["suggested_category"] is None
     assigned = by_key(warehouse.table(topics.MARKET_TOPICS).read(), "market_ticker")
     assert len(assigned) == sum(row["markets"] for row in found.values()) == len(markets) - 1
-    assert assigned["MAYOR-3"]["topic_no"] == found["MAYOR"]["topic_no"]
+    assert assigned["MAYOR-3"]["topic"] == found["MAYOR"]["topic"]

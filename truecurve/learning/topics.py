@@ -2,112 +2,108 @@
 
 A single title says little ("What happens in ...?"), but the titles under one ticker stem together
 say a lot. So markets are pooled by stem, each stem is described by the TF-IDF of its titles' words,
-and k-means groups the stems. A topic is a candidate category, and its stems are its patterns.
+and stems with much the same words form a topic. The number of topics follows from the data. A topic
+is a candidate category, and its stems are its ticker patterns.
 """
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from truecurve.analytics.ticker_rules import leading_categories
 from truecurve.functions.categories import OTHER
+from truecurve.functions.scoring import squared
 from truecurve.functions.words import ticker_stem, words
 from truecurve.models.marts import with_category
 from truecurve.models.staging import read_staged
 from truecurve.operators.joins import lookup
-from truecurve.operators.versions import first_rows
+from truecurve.operators.versions import first_rows, last_per_key
 from truecurve.schemas import EVENTS, MARKETS
-from truecurve.session import materialize
+from truecurve.session import materialize, materialize_table
 from truecurve.sources.warehouse import Warehouse
 
 MARKET_TOPICS = "market_topics"
-TOPICS = 12
 WORDS_PER_TOPIC = 5
-SEED = 7
+MIN_SIMILARITY = 0.5
 
-_DIMENSIONS = 512
+# A stem's weights have unit length, so at most 100 of its words reach this.
+MIN_KEYWORD_WEIGHT = 0.1
 
 
-def _word_weights(markets: DataFrame, stems: DataFrame, stem_count: int) -> DataFrame:
-    """Per stem and word, the share of the stem's titles that have it, times its rarity in stems."""
+def _keywords(markets: DataFrame) -> DataFrame:
+    """The words that mark each ``pattern``, weighted by their use in it and rarity elsewhere."""
     mentions = markets.select("pattern", F.explode(words("title")).alias("word"))
-    uses = materialize(mentions.groupBy("pattern", "word").count())
-    shares = lookup(uses, stems, ["pattern"]).withColumn("share", F.col("count") / F.col("markets"))
-    rarity = uses.groupBy("word").agg(F.log((stem_count + 1) / F.count("*")).alias("rarity"))
-    weight = (F.col("share") * F.col("rarity")).alias("weight")
-    return lookup(shares, rarity, ["word"]).select("pattern", "word", "markets", weight)
-
-
-def _cluster(stems: DataFrame, weights: DataFrame, topics: int, seed: int) -> DataFrame:
-    """``stems`` with a ``topic_no`` from 1. Words are hashed, so a vector has a fixed size."""
-    if topics < 2:
-        return stems.withColumn("topic_no", F.lit(1))
-    slots = (
-        weights.groupBy("pattern", F.pmod(F.hash("word"), F.lit(_DIMENSIONS)).alias("slot"))
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("pattern")
-        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "weight"))).alias("slots"))
+    uses = materialize_table(mentions.groupBy("pattern", "word").count())
+    stem_count = uses.agg(F.count_distinct("pattern")).scalar()
+    spread = uses.groupBy("word").agg(F.count("*").alias("stems"))
+    tf_idf = F.col("count") * F.log((stem_count + 1) / F.col("stems"))
+    scores = lookup(uses, spread, ["word"]).withColumn("score", tf_idf)
+    lengths = scores.groupBy("pattern").agg(F.sqrt(F.sum(squared(F.col("score")))).alias("length"))
+    return (
+        lookup(scores, lengths, ["pattern"])
+        .select("pattern", "word", (F.col("score") / F.col("length")).alias("weight"))
+        .where(F.col("weight") >= MIN_KEYWORD_WEIGHT)
     )
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(_DIMENSIONS - 1)),
-        lambda slot: F.zeroifnull(F.try_element_at("slots", slot)),
+
+
+def _group_stems(stems: DataFrame, keywords: DataFrame, min_similarity: float) -> DataFrame:
+    """``stems`` with their ``topic``, which is named after the largest stem that they resemble.
+
+    Every keyword belongs to the largest stem that has it, and a stem joins the largest owner of its
+    keywords whose profile is close to its own. So the work is linear in the number of stems.
+    """
+    mentions = (
+        keywords.groupBy("pattern", "markets")
+        .agg(F.map_from_entries(F.collect_list(F.struct("word", "weight"))).alias("profile"))
+        .withColumn("word", F.explode(F.map_keys("profile")))
     )
-    vectors = lookup(stems, slots, ["pattern"]).select(
-        "pattern",
-        "markets",
-        F.log1p("markets").alias("say"),
-        array_to_vector(dense).alias("profile"),
+    owners = last_per_key(mentions, ["word"], ["markets", "pattern"]).selectExpr(
+        "word", "pattern AS topic", "markets AS owner_markets", "profile AS owner_profile"
     )
-    points = materialize(Normalizer(inputCol="profile", outputCol="features").transform(vectors))
-    model = KMeans(k=topics, seed=seed, weightCol="say").fit(points)
-    topic_no = (F.col("prediction") + 1).alias("topic_no")
-    return materialize(model.transform(points).select("pattern", "markets", topic_no))
+    products = F.map_zip_with("profile", "owner_profile", lambda _, a, b: F.zeroifnull(a * b))
+    cosine = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, part: total + part)
+    similar = lookup(mentions, owners, ["word"]).where(F.round(cosine, 9) >= min_similarity)
+    nearest = last_per_key(similar, ["pattern"], ["owner_markets", "topic"]).drop("markets")
+    topic = F.coalesce("topic", "pattern").alias("topic")
+    return lookup(stems, nearest, ["pattern"]).select("pattern", "markets", topic)
+
+
+def _topic_words(keywords: DataFrame) -> DataFrame:
+    """Each topic's heaviest keywords as one text."""
+    say = F.round(F.sum(F.col("weight") * F.col("markets")), 6)
+    standing = keywords.groupBy("topic", "word").agg(say.alias("say"))
+    top = first_rows(standing, ["topic"], [F.desc("say"), F.col("word")], WORDS_PER_TOPIC, "place")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return top.groupBy("topic").agg(F.array_join(in_order, ", ").alias("topic_words"))
 
 
 def find_topics(
     warehouse: Warehouse,
     markets: DataFrame,
     events: DataFrame,
-    topics: int = TOPICS,
-    seed: int = SEED,
+    min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
     """One row per topic and ticker pattern; every market's topic is stored in ``warehouse``.
 
-    ``suggested_category`` is what most events with that pattern declare, Other aside. Where it is
-    set a new rule would do, and where it is null the topic may deserve a category of its own.
+    A stem is described by all its markets, including those outside Other. ``suggested_category`` is
+    what most events with that pattern declare, Other aside. Where it is set a new rule would do,
+    and where it is null the topic may deserve a category of its own.
     """
     events = materialize(events.select("event_ticker", "category"))
     pattern = F.coalesce(ticker_stem("event_ticker"), ticker_stem("market_ticker"), F.lit(""))
-    others = materialize(
-        with_category(markets, events)
-        .where(F.col("category") == OTHER)
-        .select("market_ticker", "title", pattern.alias("pattern"))
-    )
-    stems = materialize(others.groupBy("pattern").agg(F.count("*").alias("markets")))
-    stem_count = stems.count()
-    weights = _word_weights(others, stems, stem_count)
-    clustered = _cluster(stems, weights, min(topics, stem_count), seed)
-    topic_of = clustered.select("pattern", "topic_no")
-    warehouse.table(MARKET_TOPICS).replace(lookup(others.drop("title"), topic_of, ["pattern"]))
-
-    standing = (
-        lookup(weights, topic_of, ["pattern"])
-        .groupBy("topic_no", "word")
-        .agg(F.round(F.sum(F.col("weight") * F.log1p("markets")), 9).alias("weight"))
-    )
-    top = first_rows(
-        standing, ["topic_no"], [F.desc("weight"), F.col("word")], WORDS_PER_TOPIC, "place"
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
-    labels = top.groupBy("topic_no").agg(F.array_join(in_order, ", ").alias("topic_words"))
-    declared = events.where(F.col("category") != OTHER).withColumn(
-        "pattern", ticker_stem("event_ticker")
-    )
-    described = lookup(clustered, labels, ["topic_no"])
-    return lookup(described, leading_categories(declared, "pattern"), ["pattern"]).select(
-        "topic_no",
+    categorized = with_category(markets, events).withColumn("pattern", pattern)
+    markets = materialize_table(categorized.select("market_ticker", "title", "category", "pattern"))
+    others = markets.where(F.col("category") == OTHER).select("market_ticker", "pattern")
+    stems = others.groupBy("pattern").agg(F.count("*").alias("markets"))
+    keywords = materialize_table(lookup(_keywords(markets), stems, ["pattern"], "inner"))
+    grouped = materialize_table(_group_stems(stems, keywords, min_similarity))
+    topic_of = grouped.select("pattern", "topic")
+    warehouse.table(MARKET_TOPICS).replace(lookup(others, topic_of, ["pattern"]))
+
+    described = lookup(grouped, _topic_words(lookup(keywords, topic_of, ["pattern"])), ["topic"])
+    declared = events.where(F.col("category") != OTHER)
+    voters = declared.withColumn("pattern", ticker_stem("event_ticker"))
+    return lookup(described, leading_categories(voters, "pattern"), ["pattern"]).select(
+        "topic",
         F.coalesce("topic_words", F.lit("")).alias("topic_words"),
         "pattern",
         "markets",
