@@ -13,6 +13,7 @@ FROM (SELECT category, count(*) AS g, sum(s * s) AS squares FROM clusters GROUP
 JOIN (
     SELECT
         category, count(*) AS n, avg(y - p) AS bias,
-        sum((y - p) * (1 - 2 * p)) / nullif(sqrt(sum((1 - 2 * p) ^ 2 * p * (1 - p))), 0) AS spiegelhalter_z
+        sum((y - p) * (1 - 2 * p)) / nullif(sqrt(sum((1 - 2 * p) ^ 2 * p * (1 - p))), 0)
+            AS spiegelhalter_z
     FROM markets GROUP BY category
 ) USING (category)

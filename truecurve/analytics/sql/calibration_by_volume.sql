@@ -1,6 +1,7 @@
 WITH markets AS (
     SELECT *, if(volume > 0, volume::DOUBLE, NULL) AS weight,
-        CASE WHEN volume > 0 THEN length(volume::VARCHAR) WHEN volume = 0 THEN 0 ELSE -1 END::INT AS volume_tier
+        CASE WHEN volume > 0 THEN length(volume::VARCHAR) WHEN volume = 0 THEN 0 ELSE -1 END::INT
+            AS volume_tier
     FROM {{scored_markets}}
 )
 SELECT

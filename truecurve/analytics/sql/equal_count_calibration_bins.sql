@@ -7,6 +7,7 @@ edges AS (
 binned AS (
     SELECT p, y, (SELECT min(bin_no) FROM edges WHERE upper_prob >= p) AS bin_no FROM markets
 )
-SELECT bin_no, upper_prob, count(p) AS markets, avg(p) AS avg_predicted_prob, avg(y) AS avg_actual_outcome
+SELECT bin_no, upper_prob, count(p) AS markets, avg(p) AS avg_predicted_prob,
+    avg(y) AS avg_actual_outcome
 FROM edges LEFT JOIN binned USING (bin_no)
 GROUP BY bin_no, upper_prob

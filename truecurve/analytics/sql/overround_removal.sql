@@ -2,7 +2,8 @@
 WITH RECURSIVE markets AS (
     SELECT market_ticker, event_ticker, p FROM {{scored_markets}}
     SEMI JOIN {{exclusive_event_scores}} USING (event_ticker)
-    QUALIFY min(p) OVER (PARTITION BY event_ticker) > 0 AND max(p) OVER (PARTITION BY event_ticker) < 1
+    QUALIFY min(p) OVER (PARTITION BY event_ticker) > 0
+        AND max(p) OVER (PARTITION BY event_ticker) < 1
 ),
 search (event_ticker, prices, low, high, step) AS (
     SELECT event_ticker, list(p), -10::DOUBLE, 20::DOUBLE, 0 FROM markets GROUP BY event_ticker
@@ -13,6 +14,7 @@ search (event_ticker, prices, low, high, step) AS (
         FROM (SELECT *, (low + high) / 2 AS middle FROM search WHERE step < 60)
     )
 )
-SELECT market_ticker, event_ticker, p AS predicted_prob, exp(low) AS exponent, p ^ exp(low) AS fair_prob
+SELECT market_ticker, event_ticker, p AS predicted_prob, exp(low) AS exponent,
+    p ^ exp(low) AS fair_prob
 FROM markets JOIN search USING (event_ticker)
 WHERE step = 60

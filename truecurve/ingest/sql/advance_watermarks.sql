@@ -3,7 +3,8 @@ WITH steps AS (
         NULL::TIMESTAMP AS called_at, NULL::BIGINT AS update_id
     FROM ingestion_metadata
     UNION ALL
-    SELECT feed, last_processed_ts, if(status = 'SUCCESS', called_at, NULL), records_processed, status,
+    SELECT feed, last_processed_ts, if(status = 'SUCCESS', called_at, NULL), records_processed,
+        status,
         called_at, update_id
     FROM metadata_updates
 )

@@ -1,8 +1,10 @@
 WITH pages AS {{opened_pages}},
 elements AS (
-    SELECT page_id, generate_subscripts(elements, 1)::INT AS doc_no, feed, unnest(elements) AS element
+    SELECT page_id, generate_subscripts(elements, 1)::INT AS doc_no, feed,
+        unnest(elements) AS element
     FROM pages
-    WHERE feed IN ('events', 'markets') AND fetch_id NOT IN (SELECT fetch_id FROM pages WHERE is_bad)
+    WHERE feed IN ('events', 'markets')
+        AND fetch_id NOT IN (SELECT fetch_id FROM pages WHERE is_bad)
 ),
 documents AS (
     SELECT

@@ -19,7 +19,8 @@ SELECT
         ELSE 'loop'
     END AS outcome,
     count(p.page_id) AS pages_visited,
-    (SELECT count(*) FROM pages WHERE pages.fetch_id = a.fetch_id) - count(p.page_id) AS pages_unreached,
+    (SELECT count(*) FROM pages WHERE pages.fetch_id = a.fetch_id) - count(p.page_id)
+        AS pages_unreached,
     coalesce(sum(len(p.elements)), 0)::BIGINT AS documents,
     max(a.wanted) FILTER (p.is_bad OR p.page_id IS NULL) AS resume_cursor
 FROM asked AS a

@@ -1,11 +1,13 @@
 WITH numbered AS (
     SELECT
         market_ticker, ingested_at, batch_id, raw_json,
-        row_number() OVER (PARTITION BY market_ticker ORDER BY ingested_at, batch_id, raw_json) AS place
+        row_number() OVER (PARTITION BY market_ticker ORDER BY ingested_at, batch_id, raw_json)
+            AS place
     FROM {{market_versions}}
 ),
 islands AS (
-    SELECT *, place - row_number() OVER (PARTITION BY market_ticker, raw_json ORDER BY place) AS island
+    SELECT *, place - row_number() OVER (PARTITION BY market_ticker, raw_json ORDER BY place)
+        AS island
     FROM numbered
 )
 SELECT

@@ -19,6 +19,7 @@ SELECT
     doc ->> 'event_ticker' AS event_ticker, doc ->> 'series_ticker' AS series_ticker,
     doc ->> 'category' AS category, doc ->> 'title' AS title, doc ->> 'sub_title' AS sub_title,
     flags[1] AS mutually_exclusive, flags[2] AS available_on_brokers,
-    doc ->> 'strike_period' AS strike_period, doc ->> 'collateral_return_type' AS collateral_return_type,
+    doc ->> 'strike_period' AS strike_period,
+    doc ->> 'collateral_return_type' AS collateral_return_type,
     ingested_at, batch_id, raw_json
 FROM fields

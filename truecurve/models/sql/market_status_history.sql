@@ -2,7 +2,8 @@ WITH islands AS (
     SELECT
         *,
         row_number() OVER (PARTITION BY market_ticker ORDER BY ingested_at)
-        - row_number() OVER (PARTITION BY market_ticker, status, result ORDER BY ingested_at) AS island
+        - row_number() OVER (PARTITION BY market_ticker, status, result ORDER BY ingested_at)
+            AS island
     FROM {{market_snapshots}}
 ),
 runs AS (

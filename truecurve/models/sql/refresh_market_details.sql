@@ -13,4 +13,5 @@ SELECT
     o.probability_bucket AS old_probability_bucket, n.probability_bucket AS new_probability_bucket,
     o.brier_score AS old_brier_score, n.brier_score AS new_brier_score
 FROM (FROM earlier EXCEPT FROM later) AS o
-FULL JOIN (FROM later EXCEPT FROM earlier) AS n ON n.market_ticker IS NOT DISTINCT FROM o.market_ticker
+FULL JOIN (FROM later EXCEPT FROM earlier) AS n ON n.market_ticker IS NOT DISTINCT
+FROM o.market_ticker

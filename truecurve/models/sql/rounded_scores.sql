@@ -4,7 +4,8 @@ WITH sums AS (
         category, probability_bucket, series_ticker,
         ['bucket', 'series', 'category'][grouping(probability_bucket, series_ticker)] AS level,
         count(*) AS markets,
-        [sum(price) * 1000000, sum(y) * 1000000000000, sum(miss * miss), sum(miss) * 1000000] AS totals
+        [sum(price) * 1000000, sum(y) * 1000000000000, sum(miss * miss), sum(miss) * 1000000]
+            AS totals
     FROM {{scored_markets}}
     GROUP BY GROUPING SETS ((category), (category, probability_bucket), (category, series_ticker))
 )

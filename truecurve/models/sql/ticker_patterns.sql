@@ -1,5 +1,6 @@
 -- The ticker fragments by category, in the order in which they are tried.
-SELECT unnest(patterns) AS pattern, 10 * rank + generate_subscripts(patterns, 1) AS place, rule_category
+SELECT unnest(patterns) AS pattern, 10 * rank + generate_subscripts(patterns, 1) AS place,
+    rule_category
 FROM (VALUES
     (1, 'Sports', ['NBA', 'NFL', 'NCAAFB', 'MLB', 'NHL', 'SOCCER', 'TENNIS']),
     (2, 'Crypto', ['BTC', 'ETH', 'SOL']),

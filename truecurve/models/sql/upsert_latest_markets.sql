@@ -9,7 +9,8 @@ merged AS (
     ORDER BY market_ticker, ingested_at DESC, batch_id DESC, raw_json DESC
 )
 SELECT
-    m.market_ticker, event_ticker, status, result, last_price, volume, close_time, ingested_at, batch_id,
+    m.market_ticker, event_ticker, status, result, last_price, volume, close_time, ingested_at,
+    batch_id,
     CASE
         WHEN s.version IS NULL THEN 'inserted'
         WHEN (ingested_at, batch_id, raw_json) > s.version THEN 'updated'

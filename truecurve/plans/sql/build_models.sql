@@ -4,7 +4,8 @@ FROM {{stg_events}}
 UNION ALL
 SELECT 'stg_markets', 'staging', 'view', count(*), count(*) FROM {{stg_markets}}
 UNION ALL
-SELECT 'mart_calibration', 'marts', 'table', count(DISTINCT category), count(*) FROM {{scored_markets}}
+SELECT 'mart_calibration', 'marts', 'table', count(DISTINCT category), count(*)
+FROM {{scored_markets}}
 UNION ALL
 SELECT 'mart_calibration_buckets', 'marts', 'table', count(DISTINCT (category, decile)), count(*)
 FROM {{scored_markets}}

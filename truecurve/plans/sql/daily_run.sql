@@ -2,15 +2,18 @@
 WITH extracted AS (
     SELECT
         feed, TIMESTAMP '2026-01-01 06:00:00' AS ingested_at,
-        printf('2026-01-01T06:00:00 %012d', row_number() OVER (ORDER BY page_id, doc_no)) AS batch_id,
+        printf('2026-01-01T06:00:00 %012d', row_number() OVER (ORDER BY page_id, doc_no))
+            AS batch_id,
         document AS raw_json
     FROM {{extract_closed_since}}
 ),
 all_markets AS (
-    FROM {{markets_after_load}} UNION ALL SELECT * EXCLUDE (feed) FROM extracted WHERE feed = 'markets'
+    FROM {{markets_after_load}} UNION ALL SELECT * EXCLUDE (feed) FROM extracted
+    WHERE feed = 'markets'
 ),
 all_events AS (
-    FROM {{events_after_load}} UNION ALL SELECT * EXCLUDE (feed) FROM extracted WHERE feed = 'events'
+    FROM {{events_after_load}} UNION ALL SELECT * EXCLUDE (feed) FROM extracted
+    WHERE feed = 'events'
 )
 FROM (
     WITH raw_markets AS (FROM all_markets), raw_events AS (FROM all_events)

@@ -15,7 +15,8 @@ FROM (
         ]) AS problem,
         batch_id,
         coalesce(
-            status IN ('determined', 'settled', 'finalized') AND result IN ('yes', 'no') AND last_price IS NOT NULL,
+            status IN ('determined', 'settled', 'finalized') AND result IN ('yes', 'no')
+                AND last_price IS NOT NULL,
             false
         ) AS is_scored
     FROM {{stg_markets}}

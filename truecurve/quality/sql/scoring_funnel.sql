@@ -11,7 +11,8 @@ WITH fates AS (
     JOIN {{market_categories}} AS c ON c.market_ticker IS NOT DISTINCT FROM m.market_ticker
 )
 SELECT
-    category, fate, count(*) AS markets, count(*) / sum(count(*)) OVER (PARTITION BY category) AS share,
+    category, fate, count(*) AS markets,
+    count(*) / sum(count(*)) OVER (PARTITION BY category) AS share,
     sum(volume)::DECIMAL(30, 0) AS total_volume
 FROM fates
 GROUP BY category, fate

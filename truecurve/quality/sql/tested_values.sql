@@ -8,20 +8,23 @@ m AS (
 ),
 results AS (
     SELECT 'stg_events' AS model, event_ticker AS ticker, batch_id, unnest([
-        {'column_name': 'event_ticker', 'test_name': 'unique', 'value': event_ticker, 'fails': copies > 1},
+        {'column_name': 'event_ticker', 'test_name': 'unique', 'value': event_ticker,
+        'fails': copies > 1},
         ('event_ticker', 'not_null', event_ticker, event_ticker IS NULL),
         ('series_ticker', 'not_null', series_ticker, series_ticker IS NULL),
         ('category', 'not_null', category, category IS NULL),
         ('title', 'not_null', title, title IS NULL),
         ('category', 'accepted_values', category, category NOT IN (
-            'Politics', 'Sports', 'Culture', 'Crypto', 'Climate', 'Economics', 'Mentions', 'Companies',
+            'Politics', 'Sports', 'Culture', 'Crypto', 'Climate', 'Economics', 'Mentions',
+            'Companies',
             'Financials', 'Tech & Science', 'Other'
         ))
     ], recursive := true)
     FROM e
     UNION ALL
     SELECT 'stg_markets', market_ticker, batch_id, unnest([
-        {'column_name': 'market_ticker', 'test_name': 'unique', 'value': market_ticker, 'fails': copies > 1},
+        {'column_name': 'market_ticker', 'test_name': 'unique', 'value': market_ticker,
+        'fails': copies > 1},
         ('market_ticker', 'not_null', market_ticker, market_ticker IS NULL),
         ('event_ticker', 'not_null', event_ticker, event_ticker IS NULL),
         ('status', 'not_null', status, status IS NULL),

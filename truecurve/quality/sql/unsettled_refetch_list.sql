@@ -7,4 +7,5 @@ SELECT
     ) AS was_settled
 FROM {{stg_markets}} AS m
 JOIN ingestion_metadata ON feed = 'markets' AND close_time < last_processed_ts
-WHERE market_ticker IS NOT NULL AND coalesce(m.status, '') NOT IN ('determined', 'settled', 'finalized')
+WHERE market_ticker IS NOT NULL
+    AND coalesce(m.status, '') NOT IN ('determined', 'settled', 'finalized')

@@ -68,10 +68,12 @@ def read_landing_area(
 
 
 def _file_columns() -> list[Column]:
+    """The name of a row's file, and its feed from the folder ``<feed>`` or ``feed=<feed>``."""
     # The path is a URI, in which a plus sign stands for itself.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    feed = F.regexp_extract(path, r"([^/=]+)/[^/]+$", 1)
-    return [F.substring_index(path, "/", -1).alias("file_name"), feed.alias("feed")]
+    encoded = F.substring_index("_metadata.file_path", "/", -2)
+    tail = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    feed = F.substring_index(F.substring_index(tail, "/", 1), "=", -1)
+    return [F.substring_index(tail, "/", -1).alias("file_name"), feed.alias("feed")]
 
 
 def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

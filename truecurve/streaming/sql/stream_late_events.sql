@@ -7,6 +7,7 @@ SELECT
     END AS arrival
 FROM (SELECT event_ticker, min(ingested_at) AS first_market_at FROM {{market_versions}} GROUP BY event_ticker)
 LEFT JOIN (
-    SELECT event_ticker, min(ingested_at) AS first_event_at FROM {{event_versions}} GROUP BY event_ticker
+    SELECT event_ticker, min(ingested_at) AS first_event_at
+    FROM {{event_versions}} GROUP BY event_ticker
 ) USING (event_ticker)
 WHERE event_ticker IS NOT NULL

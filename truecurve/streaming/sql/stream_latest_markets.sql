@@ -1,5 +1,6 @@
 SELECT
-    m.market_ticker, event_ticker, status, result, last_price, volume, close_time, ingested_at, batch_id,
+    m.market_ticker, event_ticker, status, result, last_price, volume, close_time, ingested_at,
+    batch_id,
     versions, first_seen
 FROM {{stg_markets}} AS m
 JOIN (
