@@ -1,7 +1,8 @@
 """Reading JSON strictly, converting its values and choosing versions. All documents are made up."""
 
+import random
 from datetime import datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
@@ -121,6 +122,18 @@ def test_decimal_columns(spark):
     assert converted(spark, MARKETS, "last_price", expected) == expected
 
 
+def test_random_numbers_round_as_python_decimals_do(spark):
+    rng, expected = random.Random(0), {}
+    for _ in range(2000):
+        whole = rng.choice(["", "-"]) + str(rng.randrange(10 ** rng.randint(1, 8)))
+        fraction = rng.choice(["", "." + "".join(rng.choices("04599", k=rng.randint(1, 7)))])
+        exponent = rng.choice(["", f"e{rng.randint(-9, 9)}", f"E+{rng.randint(0, 9):05d}"])
+        text = whole + fraction + exponent
+        rounded = Decimal(text).quantize(Decimal("0.0001"), ROUND_HALF_UP)
+        expected[text] = expected[f'"{text}"'] = rounded if abs(rounded) < 10**6 else None
+    assert converted(spark, MARKETS, "last_price", expected) == expected
+
+
 def test_wide_decimals_keep_every_digit(spark):
     digits = "1234567890123456.7891"
     assert converted(spark, MARKETS, "liquidity", [digits]) == {digits: Decimal(digits)}
