@@ -9,7 +9,7 @@ A cut can fall inside a word, where the chunks' ids are not the document's. Each
 encoded again, out to where the new ids agree exactly with those of the chunks on either side.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import cached_property
 
 import numpy as np
@@ -18,12 +18,20 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
 from truecurve.llm.arrays import Texts, eight_bytes, offsets_of
 from truecurve.llm.corpus import document_key, other_columns
-from truecurve.llm.tasks import Batches, derive_from_text, map_batches, readable_text, text_blocks
+from truecurve.llm.tasks import (
+    Batches,
+    Derived,
+    derive_from_text,
+    map_batches,
+    map_last_column,
+    readable_text,
+    text_blocks,
+)
 from truecurve.llm.word_encoder import ID, WORD_BLOCK_BYTES, WordEncoder, word_edges
 from truecurve.session import materialize_table
 
@@ -230,12 +238,10 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     columns are kept, except an input column named ``decoded``.
     """
     codec = rows.sparkSession.sparkContext.broadcast(ChunkCodec(tokenizer_path))
-    carried = other_columns(rows, "ids", "decoded")
-    schema = StructType([*rows.select(*carried).schema, StructField("decoded", StringType())])
 
-    def work(batches: Batches) -> Batches:
-        for batch in filter(len, batches):
-            *others, ids = batch.columns
-            yield pa.record_batch([*others, codec.value.decode(ids)], names=schema.names)
+    def work(batches: Batches) -> Iterator[Derived]:
+        return ((batch, [codec.value.decode(batch["value"])]) for batch in filter(len, batches))
 
-    return map_batches(rows.select(*carried, F.col("ids").try_cast("array<int>")), work, schema)
+    ids = F.col("ids").try_cast("array<int>")
+    given = rows.select(*other_columns(rows, "ids", "decoded"), ids)
+    return map_last_column(given, work, StructType.fromDDL("decoded string"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from truecurve.llm.arrays import Texts, slices_by_size
-from truecurve.llm.corpus import other_columns, text_or_empty, unused_name
+from truecurve.llm.corpus import other_columns, text_or_empty
 from truecurve.session import set_defaults, shared_folder
 from truecurve.sources.paths import locate
 
@@ -25,6 +25,7 @@ _SERVED_CONTEXTS = WeakSet()
 _SERVING = Lock()
 
 Batches = Iterable[pa.RecordBatch]
+Derived = tuple[pa.RecordBatch, Sequence[pa.Array]]
 
 
 def _ship_package(spark: SparkSession) -> None:
@@ -70,6 +71,23 @@ def readable_text() -> Column:
     return F.make_valid_utf8(text_or_empty())
 
 
+def map_last_column(
+    rows: DataFrame, work: Callable[[Batches], Iterable[Derived]], added: StructType
+) -> DataFrame:
+    """Replace the last column, which ``work`` finds as ``value``, by the columns that it derives.
+
+    The other columns pass under their numbers, since Spark cannot hand every name to Python.
+    """
+    numbered = rows.toDF(*map(str, range(len(rows.columns) - 1)), "value")
+    schema = StructType([*numbered.schema.fields[:-1], *added])
+
+    def assemble(batches: Batches) -> Batches:
+        for given, derived in work(batches):
+            yield pa.record_batch([*given.columns[:-1], *derived], names=schema.names)
+
+    return map_batches(numbered, assemble, schema).toDF(*rows.columns[:-1], *added.names)
+
+
 def derive_from_text(
     docs: DataFrame,
     derive: Callable[[Texts], Sequence[pa.Array]],
@@ -77,13 +95,10 @@ def derive_from_text(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Replace ``text`` by the columns ``fields``, which ``derive`` computes a block at a time."""
-    added = StructType.fromDDL(fields)
-    carried = other_columns(docs, "text", *added.names)
-    schema = StructType([*docs.select(*carried).schema, *added])
-    source = unused_name(docs, "source_text")
 
-    def work(batches: Batches) -> Batches:
-        for rows, texts in text_blocks(batches, source, block_bytes):
-            yield pa.record_batch([*rows.columns[:-1], *derive(texts)], names=schema.names)
+    def work(batches: Batches) -> Iterator[Derived]:
+        return ((rows, derive(texts)) for rows, texts in text_blocks(batches, "value", block_bytes))
 
-    return map_batches(docs.select(*carried, readable_text().alias(source)), work, schema)
+    added = StructType.fromDDL(fields)
+    carried = other_columns(docs, "text", *added.names)
+    return map_last_column(docs.select(*carried, readable_text()), work, added)
