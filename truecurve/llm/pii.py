@@ -38,13 +38,13 @@ def train_tagger(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> Tagge
 
 
 def _combine(text: str, certain: list[Span], tagged: list[Span]) -> list[Span]:
-    """The patterns' spans and those of the tagger that touch none of them, in order."""
+    """The patterns' spans, and those of the tagger that cover a further letter or digit."""
     if not (certain and tagged):
         return certain or tagged
-    taken = np.zeros(len(text), bool)
+    left = list(text)
     for _, start, end in certain:
-        taken[start:end] = True
-    added = [span for span in tagged if not taken[span.start : span.end].any()]
+        left[start:end] = " " * (end - start)
+    added = [span for span in tagged if any(map(str.isalnum, left[span.start : span.end]))]
     return sorted(certain + added, key=lambda span: span.start)
 
 

@@ -51,8 +51,9 @@ _HARMLESS = [
     *("commit <h40>", "md5 <h32>", "<h7-64>", "<a2-8><d1-3>", "<A1-4><d1-4>", "<a3-8>=<a3-8>"),
     *("https://<a4-9>.<a3>/<a2-8>/<d1-5>", "@<a4-10>", "<A2> <A2>-<A2> <d1>.<d1>", "<a1-12>###"),
     *(f"{_PROPER} {_PROPER}", f"{_PROPER} {_PROPER} {_PROPER}", f"<d1-4> {_PROPER} {_PROPER}"),
-    *(f"is {_PROPER} {_PROPER}", f"at {_PROPER}", "<A1-24>", "<A1-24>!! <A1-12>!!", "<a13-30>"),
-    *("is", "on", "at", "the name", "password", "a secret", "token", "key", "call", "the road", "card"),
+    *(gap.join([_PROPER] * 8) for gap in (" ", ", ", ". ")),
+    *("<A1-24>", "<A1-24>!! <A1-12>!!", "<a13-30>", "[<a2-8>]", "[<d1-3>]"),
+    *("the name of the", "password", "a secret", "token", "key", "call", "the road", "card"),
 ]
 
 

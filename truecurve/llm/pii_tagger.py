@@ -19,12 +19,12 @@ from truecurve.llm.pii_patterns import Span
 
 # Words that announce personal data, are part of it, or announce a number that is not personal.
 CUES = """
-    mr mrs ms dr prof name is born on birth dob ssn passport iban account phone tel fax call mobile
-    card password passwd pwd token secret key api_key apikey bearer street avenue road lane at dot
-    version order invoice isbn commit checksum sha1 md5 page ref
+    mr mrs ms dr prof name born birth dob ssn passport iban account phone tel fax call mobile
+    card password passwd pwd token secret key api_key apikey bearer street avenue road lane
+    [at] [dot] version order invoice isbn commit checksum sha1 md5 page ref
 """.split()
 
-_SEPARATORS = string.whitespace + "=\"'<>[]{}|"
+_SEPARATORS = string.whitespace + "=\"'<>{}|"
 _CLOSING = ".,;:!?)"
 _LONGEST_SHAPE = 64
 # Where the words stand whose features count for a word, and how many of their features do.
