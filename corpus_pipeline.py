@@ -16,6 +16,9 @@ from truecurve.llm.repeats import remove_repeats
 from truecurve.llm.word_encoder import vocabulary_file
 from truecurve.session import materialize_table
 
+# About fifty tokens, and hardly any passage of fifty words is shorter.
+PASSAGE_BYTES = 200
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, null and empty texts included. See :func:`keep_good`."""
@@ -29,7 +32,7 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated passages out of the texts and keep every row. See :func:`remove_repeats`."""
-    return remove_repeats(docs)
+    return remove_repeats(docs, PASSAGE_BYTES)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
