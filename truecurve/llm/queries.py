@@ -27,6 +27,33 @@ URL_POLICY = [
 SHARDS = 24
 CONTEXT_TOKENS = 4096
 
+# The URL report and the places in the shard manifest in plain DuckDB SQL, as a check for the tests.
+URL_VERDICTS_SQL = f"""
+WITH policy (host, path, verdict) AS (VALUES {", ".join(map(repr, URL_POLICY))}),
+urls AS (
+    SELECT page_id,
+        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT urls.*, policy.host || policy.path AS rule, coalesce(verdict, 'allow') AS verdict
+FROM urls LEFT JOIN policy
+    ON ends_with('.' || urls.host, '.' || policy.host) AND starts_with(urls.path, policy.path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+SHARD_PLACES_SQL = f"""
+WITH sized AS (SELECT doc_id, coalesce(strlen(text), 0) + 8 AS size FROM documents),
+cut AS (
+    SELECT *, (2 * sum(size) OVER (ORDER BY doc_id) - size) * {SHARDS} // (2 * sum(size) OVER ())
+        AS shard
+    FROM sized
+)
+SELECT doc_id, size, shard::INTEGER AS shard,
+    row_number() OVER (PARTITION BY shard ORDER BY doc_id) - 1 AS slot
+FROM cut
+"""
+
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, at 85% of their three-word shingles."""
