@@ -55,7 +55,8 @@ def documents(spark, rows, partitions=3, **more):
         "text": pa.array([row[1] for row in rows], pa.string()),
     }
     for name, value in more.items():
-        columns[name] = pa.array(value if isinstance(value, list) else [value] * len(rows), "string")
+        cells = value if isinstance(value, list) else [value] * len(rows)
+        columns[name] = pa.array(cells, pa.string())
     return spark.createDataFrame(pa.table(columns)).repartition(partitions)
 
 

@@ -1,3 +1,4 @@
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -16,8 +17,12 @@ from truecurve.llm.word_encoder import vocabulary_file
 def data_folder(spark, folder, rows, labels):
     clashing = dict.fromkeys(["key", "kept", "ids", "start", "spans", "a.b"], "x")
     docs = documents(spark, rows, lang="en", source=None, **clashing)
-    docs.withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    tables = {
+        "documents": docs.withColumn("n_chars", F.length("text").cast("long")),
+        "labels": spark.createDataFrame(labels, "doc_id long, quality int"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -29,7 +34,8 @@ def unpacked(pieces):
 
 
 def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, tmp_path):
-    clean = {doc: prose(doc, 200) for doc in range(60)} | {None: prose(98, 50), 99: prose(99, 30_000)}
+    clean = {doc: prose(doc, 200) for doc in range(60)}
+    clean |= {None: prose(98, 50), 99: prose(99, 30_000)}
     passage, before, after = prose(100, 90), prose(101, 80), prose(102, 80)
     # The address is made up for the test.
     planted = {
@@ -61,5 +67,4 @@ def test_quality_shards_and_fingerprints_run_no_python(spark, capsys):
     docs = documents(spark, ["some words"], lang="en")
     for result in (measure(docs), assign_shards(docs, 2), fingerprint(docs)):
         result.explain()
-    plans = capsys.readouterr().out
-    assert not any(name in plans for name in ("Python", "Pandas", "Arrow", "Cartesian", "NestedLoop"))
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", capsys.readouterr().out)

@@ -40,7 +40,8 @@ def test_sparing_hopeless_bids_changes_no_sample(spark, monkeypatch):
 
 def test_odd_rows(shuffling_spark):
     long = prose(1, 60_000)
-    rows = [*enumerate(AWKWARD_TEXTS), (50, long), (51, long + " end" * 60_000), (None, "x"), (4, "x")]
+    rows = [*enumerate(AWKWARD_TEXTS), (50, long), (51, long + " end" * 60_000)]
+    rows += [(None, "x"), (4, "x")]
     docs = documents(shuffling_spark, rows, key="k", row="r", sample="s", fingerprint="f")
     found = bag(fingerprint(docs), "doc_id", "fingerprint")
     signed = dict(found.keys())

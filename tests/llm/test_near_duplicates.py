@@ -71,7 +71,8 @@ def test_groups_that_outgrow_a_block_lose_no_link(shuffling_spark):
 
 
 def test_the_report_equals_brute_force_on_the_sample(spark, sample_dir, sample_texts):
-    assert bag(near_duplicate_report(spark, sample_dir), *RESULT) == brute_force(sample_texts, 3, 85)
+    found = near_duplicate_report(spark, sample_dir)
+    assert bag(found, *RESULT) == brute_force(sample_texts, 3, 85)
 
 
 def test_the_threshold_is_exact_and_long_texts_count_whole(spark):

@@ -35,7 +35,8 @@ def sequence_lengths(pieces):
 @pytest.mark.parametrize("capacity", [1024, 100])
 def test_the_pieces_give_back_every_document(shuffling_spark, capacity):
     texts = [*AWKWARD_TEXTS, prose(0, 30_000), *(prose(n, 7 * n) for n in range(60))]
-    pieces = pack(documents(shuffling_spark, texts), vocabulary_file(VOCABULARY), capacity).collect()
+    docs = documents(shuffling_spark, texts)
+    pieces = pack(docs, vocabulary_file(VOCABULARY), capacity).collect()
     assert max(sequence_lengths(pieces)) <= capacity
     restored = defaultdict(bytes)
     for piece in sorted(pieces, key=lambda piece: piece.start):

@@ -65,7 +65,8 @@ def test_viterbi_and_marginals_equal_enumeration():
     best, chances, moves = [], [], np.zeros((3, 3))
     for own in np.split(scores, np.cumsum(lengths)[:-1]):
         paths = np.array(list(product(range(3), repeat=len(own))))
-        totals = own[np.arange(len(own)), paths].sum(1) + transitions[paths[:, :-1], paths[:, 1:]].sum(1)
+        totals = own[np.arange(len(own)), paths].sum(1)
+        totals += transitions[paths[:, :-1], paths[:, 1:]].sum(1)
         weights = np.exp(totals) / np.exp(totals).sum()
         best += paths[totals.argmax()].tolist()
         chances += [np.bincount(labels, weights, 3) for labels in paths.T]
@@ -88,15 +89,22 @@ def test_held_out_spans_are_found(spark, tagger):
 
 def test_redaction_of_written_sentences(spark, tagger):
     expected = {
-        "Déjà vu 😀: ask Dr. Ada Quill, born 1971-03-09.": "Déjà vu 😀: ask Dr. [NAME], born [BIRTH_DATE].",
+        "Déjà vu 😀: ask Dr. Ada Quill, born 1971-03-09.": (
+            "Déjà vu 😀: ask Dr. [NAME], born [BIRTH_DATE]."
+        ),
         "They moved to 12 Larch Street in 2019.": "They moved to [ADDRESS] in 2019.",
         "Ring (202) 555-0143 or +1 (202) 555-0188 today": "Ring [PHONE] or [PHONE] today",
         "see <10.0.0.1@mail.example.com> from 192.0.2.7": "see <[EMAIL]> from [IP]",
-        "number 078-05-1120 and password=3f9a1c77b2e4d05a6b": "number [IDENTIFIER] and password=[SECRET]",
+        "number 078-05-1120 and password=3f9a1c77b2e4d05a6b": (
+            "number [IDENTIFIER] and password=[SECRET]"
+        ),
         "paid by 4242 4242 4242 4242 or 4242424242424241": "paid by [CARD] or [CARD]",
     }
-    harmless = "The Apache License, Version 2.0 came out on 2004-01-21 and has 1,581 words in New York."
-    expected[harmless] = harmless
+    harmless = [
+        "The Apache License, Version 2.0 came out on 2004-01-21 and has 1,581 words in New York.",
+        "So it is. Yes. Then Again. Look and at at that",
+    ]
+    expected |= dict(zip(harmless, harmless))
     found = dict(redact_pii(documents(spark, list(expected)), tagger).collect())
     assert found == dict(enumerate(expected.values()))
 
@@ -118,7 +126,8 @@ def test_odd_rows_and_clashing_columns(shuffling_spark, tagger):
     rows = [*enumerate(AWKWARD_TEXTS), (None, f"{long} a@b.cd"), (50, "1.2.3.4"), (50, "1.2.3.4")]
     docs = documents(shuffling_spark, rows, spans="s", had_text="h", redacted="r", n_chars="0")
     found = find_pii(docs, tagger).selectExpr("doc_id", "inline(spans)")
-    assert bag(found, "*") == {(None, "email", len(long) + 1, len(long) + 7): 1, (50, "ip", 0, 7): 2}
+    address = None, "email", len(long) + 1, len(long) + 7
+    assert bag(found, "*") == {address: 1, (50, "ip", 0, 7): 2}
     redacted = redact_pii(docs, tagger)
     assert redacted.columns == docs.columns
     assert bag(redacted, "text", "n_chars", "redacted") == Counter(

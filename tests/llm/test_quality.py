@@ -31,7 +31,8 @@ def with_symbols(seed, symbols):
 
 def test_base_counts_equal_plain_python(spark):
     eight = prose(1, 8)
-    texts = [*AWKWARD_TEXTS, "a " * 8, "a " * 9, "x\n \n \nx\nx\r\n#*$%&|<>!", prose(2, 19), prose(2, 20)]
+    texts = [*AWKWARD_TEXTS, "a " * 8, "a " * 9, "x\n \n \nx\nx\r\n#*$%&|<>!"]
+    texts += [prose(2, 19), prose(2, 20)]
     texts += [f"{eight} {prose(3, gap)}\n{eight}" for gap in (0, 37, 38, 60_000)]
     texts += [f"{prose(4, 15)} {prose(5, gap)} {prose(4, 15)}" for gap in (69, 70)]
     found = judge_quality(documents(spark, texts, lang="en"), labels(spark))
@@ -65,7 +66,8 @@ def test_the_binomial_bound_is_exact(spark, chance):
 
     sizes = [1, 44, 45, 134, 135, 500, 6000]
     strata = spark.createDataFrame([(n, n) for n in sizes], "id long, good long")
-    assert dict(tolerated_rejections(strata, 0.05, chance).collect()) == {n: exact(n) for n in sizes}
+    found = tolerated_rejections(strata, 0.05, chance)
+    assert dict(found.collect()) == {n: exact(n) for n in sizes}
 
 
 def test_each_stratum_gets_the_cutoff_that_its_labels_certify(shuffling_spark):

@@ -15,6 +15,7 @@ from truecurve.llm.repeats import cut_repeats, remove_repeats
 from truecurve.llm.run_length_index import RunLengthIndex
 
 RESULT = ("doc_id", "n_bytes", "n_removed", "n_spans", "kept")
+BYTE_STRINGS = st.lists(st.sampled_from([0, 1, 255]), max_size=30).map(bytes)
 
 
 def brute_force(rows, length):
@@ -69,7 +70,8 @@ def test_the_length_is_exact_in_long_texts_and_no_match_crosses_documents(spark)
 
 def test_odd_rows_and_clashing_columns(spark):
     a, b = prose(1, 100), prose(2, 100)
-    rows = [(1, a), (1, a), (1, b), (None, None), (None, "è" + prose(3, 99)), (2, "Ĩ" + prose(3, 99))]
+    rows = [(1, a), (1, a), (1, b), (None, None)]
+    rows += [(None, "è" + prose(3, 99)), (2, "Ĩ" + prose(3, 99))]
     docs = documents(spark, rows, kept="k", key="k", carried="c", n_bytes="n", n_chars="0")
     assert bag(cut_repeats(docs), *RESULT) == Counter(brute_force(rows, 400))
     left = remove_repeats(docs)
@@ -85,7 +87,7 @@ def test_an_empty_table_stays_empty(spark):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from([0, 1, 255]), max_size=30).map(bytes), min_size=1, max_size=6))
+@given(st.lists(BYTE_STRINGS, min_size=1, max_size=6))
 def test_matching_statistics_equal_the_longest_other_match(strings):
     suffixes = [string[at:] for string in strings for at in range(len(string))]
     expected = [

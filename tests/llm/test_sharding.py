@@ -49,7 +49,8 @@ def test_written_shards_keep_other_columns(spark, tmp_path):
     write_shards(docs, 3, str(tmp_path / "shards"))
     middle = spark.read.parquet(str(tmp_path / "shards" / "shard=1"))
     assert middle.columns == ["doc_id", "text", "range", "order", "carried", "size", "slot"]
-    assert bag(middle, "doc_id", "range", "size", "slot") == {(2, "r", 11, 0): 1, (3, "r", 11, 1): 1}
+    found = bag(middle, "doc_id", "range", "size", "slot")
+    assert found == {(2, "r", 11, 0): 1, (3, "r", 11, 1): 1}
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -106,7 +106,8 @@ def test_the_shortcut_gives_the_counts_of_the_library(texts):
 
 
 def test_common_words_take_the_shortcut():
-    tokens, whole = loaded(TokenCounter, PIECES).count(Texts.of(["the old house", "the zqxj house"]))
+    texts = Texts.of(["the old house", "the zqxj house"])
+    tokens, whole = loaded(TokenCounter, PIECES).count(texts)
     assert whole.tolist() == [3, 2] and tokens[0] == 3 < tokens[1]
 
 

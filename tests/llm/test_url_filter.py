@@ -40,7 +40,8 @@ def test_random_nested_rules_equal_brute_force(shuffling_spark):
 
 
 def test_odd_urls_and_rules(spark):
-    rules = [("NET", None, "block"), ("x.net", "/a", "allow"), (None, "/", "block"), ("org", "", "?")]
+    rules = [("NET", None, "block"), ("x.net", "/a", "allow")]
+    rules += [(None, "/", "block"), ("org", "", "?")]
     long = "h" * 100_000
     expected = {
         None: ("", "", None, "allow"),

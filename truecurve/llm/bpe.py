@@ -183,7 +183,7 @@ def _most_copied(chunks: DataFrame, budget: int) -> DataFrame:
 def shared_chunk_ids(
     docs: DataFrame, codec: Broadcast, chunk_bytes: int, shared_bytes: int
 ) -> dict[bytes, bytes]:
-    """The ids of the corpus's most copied chunks by digest, for at most ``shared_bytes`` of text."""
+    """The ids of the most copied chunks by digest, for at most ``shared_bytes`` of text."""
 
     def encode_once(batches: Batches) -> Batches:
         for _, chunks in text_blocks(batches, "chunk", WORD_BLOCK_BYTES):

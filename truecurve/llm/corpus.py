@@ -60,7 +60,8 @@ def document_key() -> Column:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a stored table of narrow rows is short enough to send to every executor."""
-    return rows.count() <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
+    limit = rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS))
+    return rows.count() <= int(limit)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

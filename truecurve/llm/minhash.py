@@ -66,7 +66,7 @@ def _shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _samples(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A row of MinHash samples per set, each mixed with its position. Empty sets all get one row."""
+    """A row of MinHash samples per set, each mixed with its position. Empty sets are all alike."""
     filled = np.flatnonzero(np.diff(offsets))
     keys, starts = shingles.astype(np.uint32) | 1, offsets[filled]
     permuted, least = np.empty_like(keys), np.empty((SAMPLES, len(filled)), np.uint32)
@@ -86,7 +86,7 @@ def odd_sketches(samples: np.ndarray) -> np.ndarray:
 
 def odd_bits(sketches: pa.Array, probes: int) -> np.ndarray:
     """The population count of the XOR of each of the first ``probes`` sketches with every one."""
-    words = np.ascontiguousarray(Texts.of(sketches).data.view(np.uint64).reshape(len(sketches), -1).T)
+    words = Texts.of(sketches).data.view(np.uint64).reshape(len(sketches), -1).T.copy()
     return np.bitwise_count(words[:, :probes, None] ^ words[:, None, :]).sum(0, dtype=np.uint16)
 
 
@@ -157,7 +157,8 @@ class Similarity:
         for text in texts.to_pylist():
             words = text.lower().split()
             shingles = set(zip(*(words[skip:] for skip in range(self.shingle_words))))
-            sets.append([numbers.setdefault(one, len(numbers)) for one in shingles or {tuple(words)}])
+            shingles = shingles or {tuple(words)}
+            sets.append([numbers.setdefault(shingle, len(numbers)) for shingle in shingles])
         sizes = np.array([len(own) for own in sets])
         common = _intersection_sizes(np.concatenate(sets), sizes, probes)
         return 100 * common >= self.percent * (sizes[:probes, None] + sizes - common)

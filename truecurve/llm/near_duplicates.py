@@ -5,7 +5,7 @@
 3. Only the texts of suspects are fetched. Their full sets decide the links within each cluster.
 4. The connected components of those links are the groups.
 
-Both comparisons go through :func:`link_groups`, so no bucket or cluster is capped or listed by pairs.
+Both comparisons use :func:`link_groups`, so no bucket or cluster is capped or listed by pairs.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -79,13 +79,12 @@ def _confirmed(
     docs: DataFrame, suspects: DataFrame, similarity: Similarity, block: int
 ) -> DataFrame:
     """The nodes that truly have a near copy, each with its component's ``root``."""
+    load = F.greatest(F.col("n_shingles") / _BLOCK_SHINGLES, F.lit(1 / block))
     wanted = suspects.select(
         "key",
         "node",
         F.col("root").alias("group"),
-        F.least(F.greatest(F.col("n_shingles") / _BLOCK_SHINGLES, F.lit(1 / block)), F.lit(0.5)).alias(
-            "load"
-        ),
+        F.least(load, F.lit(0.5)).alias("load"),
         # An original tends to have the most exact copies and to come first.
         F.struct(-F.col("copies"), "key.id").alias("rank"),
     )
@@ -103,7 +102,7 @@ def _components(docs: DataFrame, similarity: Similarity, block: int) -> DataFram
     suspects = _suspects(nodes, similarity, block).join(nodes, "node")
     linked = _confirmed(docs, suspects, similarity, block)
 
-    sets = nodes.join(linked, "node", "left").where(F.col("root").isNotNull() | (F.col("copies") > 1))
+    sets = nodes.join(linked, "node", "left").where("root IS NOT NULL OR copies > 1")
     sets = sets.select("set_key", "key", F.coalesce("root", "node").alias("root"))
     first = F.min(F.struct(F.col("key.id").isNull(), "key"))["key"]
     firsts = sets.groupBy("root").agg(first.alias("first"))

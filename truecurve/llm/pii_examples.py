@@ -23,6 +23,7 @@ _ALPHABETS = {
     "m": string.ascii_letters + string.digits,
 }
 _WORD, _PROPER = "<a1-12>", "<A1><a2-10>"
+_WAYS = ("Street", "Avenue", "Road", "Lane")
 
 # Per entry: the kind, the texts that may lead up to a value, and the formats of the value.
 _PERSONAL = [
@@ -37,7 +38,7 @@ _PERSONAL = [
     ("identifier", ["", "IBAN "], ["<A2><d18-22>", "<A2><d2> <d4> <d4> <d4> <d4> <d2>"]),
     ("name", ["Mr. ", "Mrs. ", "Ms ", "Dr. ", "Prof. "], [_PROPER, f"{_PROPER} {_PROPER}"]),
     ("name", ["name is ", "Name: "], [f"{_PROPER} {_PROPER}"]),
-    ("address", ["", "at "], [f"<d1-4> {_PROPER} {way}" for way in ("Street", "Avenue", "Road", "Lane")]),
+    ("address", ["", "at "], [f"<d1-4> {_PROPER} {way}" for way in _WAYS]),
     ("birth_date", ["born ", "born on ", "DOB: ", "birth: "], ["<d4>-<d2>-<d2>", "<d2>/<d2>/<d4>"]),
     ("secret", ["password=", "passwd: ", "pwd=", 'secret = "'], ["<h12-24>", "<m8-20><d1>"]),
     ("secret", ['token = "', "api_key=", "key: ", "Bearer "], ["<h32-64>", "<m24-48>"]),
@@ -46,8 +47,9 @@ _PERSONAL = [
 _HARMLESS = [
     *("<d1-7>", "<d4>", "<d1-3>%", "$<d1-4>.<d2>", "<d1-3>,<d3>", "(<d1-4>)", "<d1-2>:<d2>"),
     *("<d1>.<d1-2>", "Version <d1>.<d1>", "version <d1>", "<d1-3>.<d1-3>.<d1-3>.<d1-5>"),
-    *("<d4>-<d2>-<d2>", "on <d2>/<d2>/<d4>", "<d4>-<d4>", "page <d1-3>-<d1-3>", "<d1-3> <d1-3> <d1-3>"),
-    *("order <d6-16>", "invoice <A2>-<d4-8>", "ISBN <d3>-<d1>-<d3>-<d5>-<d1>", "ref <d8-13>", "<d8-13>"),
+    *("<d4>-<d2>-<d2>", "on <d2>/<d2>/<d4>", "<d4>-<d4>", "page <d1-3>-<d1-3>"),
+    *("order <d6-16>", "invoice <A2>-<d4-8>", "ISBN <d3>-<d1>-<d3>-<d5>-<d1>"),
+    *("<d1-3> <d1-3> <d1-3>", "ref <d8-13>", "<d8-13>"),
     *("commit <h40>", "md5 <h32>", "<h7-64>", "<a2-8><d1-3>", "<A1-4><d1-4>", "<a3-8>=<a3-8>"),
     *("https://<a4-9>.<a3>/<a2-8>/<d1-5>", "@<a4-10>", "<A2> <A2>-<A2> <d1>.<d1>", "<a1-12>###"),
     *(f"{_PROPER} {_PROPER}", f"{_PROPER} {_PROPER} {_PROPER}", f"<d1-4> {_PROPER} {_PROPER}"),
@@ -76,7 +78,8 @@ def _line(draw: random.Random) -> dict:
             spans.append({"kind": kind, "start": start, "end": start + len(value)})
             text += lead + value + '"' * lead.endswith('"')
         else:
-            text += _fill(draw.choice(_HARMLESS if chance < 0.45 else [_WORD] * 7 + [_PROPER]), draw)
+            forms = _HARMLESS if chance < 0.45 else [_WORD] * 7 + [_PROPER]
+            text += _fill(draw.choice(forms), draw)
         text += draw.choice([" "] * 8 + [", ", ". "])
     return {"text": text.rstrip(), "spans": spans}
 

@@ -59,5 +59,5 @@ def pattern_spans(text: str) -> list[Span]:
     """The leftmost matches of each kind that pass its check, by start and then by kind."""
     spans = list(_emails(text))
     for kind, pattern, is_valid in _CHECKED:
-        spans += [Span(kind, *found.span()) for found in pattern.finditer(text) if is_valid(found[0])]
+        spans += [Span(kind, *hit.span()) for hit in pattern.finditer(text) if is_valid(hit[0])]
     return sorted(spans, key=lambda span: span.start)

@@ -33,7 +33,8 @@ _CONTEXT = {0: 5, -1: 2, 1: 2, -2: 1, 2: 1}
 _CUE_FORMS = pa.array([cue + end for end in ("", ".", ":", ",") for cue in CUES], pa.large_binary())
 _IN_WORD = bytes(chr(byte) not in _SEPARATORS for byte in range(256))
 _SHAPE = bytes.maketrans(
-    (string.ascii_uppercase + string.digits + string.ascii_lowercase).encode() + bytes(range(128, 256)),
+    (string.ascii_uppercase + string.digits + string.ascii_lowercase).encode()
+    + bytes(range(128, 256)),
     b"A" * 26 + b"9" * 10 + b"a" * (26 + 128),
 )
 
@@ -107,7 +108,8 @@ class Tagger:
                 first = np.searchsorted(words.ends, start, side="right")
                 labels[first : np.searchsorted(words.starts, end)] = self._kinds.index(kind)
         shape = len(self._numbers) + 1, len(self._kinds)
-        self._weights, self._transitions = crf.fit(features, labels, np.diff(words.line_offsets), shape)
+        lengths = np.diff(words.line_offsets)
+        self._weights, self._transitions = crf.fit(features, labels, lengths, shape)
 
     @staticmethod
     def _lookups(words: _Words, number):
@@ -131,12 +133,13 @@ class Tagger:
         runs = np.union1d(np.flatnonzero(changes(labels)), words.line_offsets)
         tagged = np.flatnonzero(labels[runs[:-1]])
         starts, ends = words.starts[runs[tagged]], words.ends[runs[tagged + 1] - 1]
+        kinds = [self._kinds[label] for label in labels[runs[tagged]]]
         counted_bytes = characters = 0
-        for owner, label, start, end in zip(texts.owners(starts), labels[runs[tagged]], starts, ends):
+        for owner, kind, start, end in zip(texts.owners(starts), kinds, starts, ends):
             if counted_bytes < texts.offsets[owner]:
                 counted_bytes, characters = texts.offsets[owner], 0
             characters += len(words.raw[counted_bytes:start].decode())
             counted_bytes = start
             if length := len(words.raw[start:end].decode().rstrip(_CLOSING)):
-                found[owner].append(Span(self._kinds[label], characters, characters + length))
+                found[owner].append(Span(kind, characters, characters + length))
         return found

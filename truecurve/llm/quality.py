@@ -133,7 +133,8 @@ def tolerated_rejections(strata: DataFrame, rate: float, chance: float) -> DataF
     """
     n, k = F.col("good"), F.col("k")
     reach = 12 * F.sqrt(n * rate * (1 - rate)) + 40
-    low, high = F.greatest(F.floor(n * rate - reach), F.lit(0)), F.least(F.ceil(n * rate + reach), n)
+    low = F.greatest(F.floor(n * rate - reach), F.lit(0))
+    high = F.least(F.ceil(n * rate + reach), n)
     stratum = Window.partitionBy("id")
     upwards = stratum.orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
     log_ratio = F.when(k > low, F.log((n - k + 1) / k * (rate / (1 - rate)))).otherwise(0.0)
@@ -164,7 +165,7 @@ def _holdout_levels(measured: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def calibrate(measured: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> DataFrame:
-    """The ``cutoff`` of each stratum ``id`` for which one is certified and does more good than harm.
+    """The ``cutoff`` of each stratum ``id`` where one is certified and does more good than harm.
 
     The strata share the chance of error equally (Bonferroni). Within one, a stricter cutoff never
     rejects less, so the cutoffs are tested as a fixed sequence and need no further correction. All
@@ -174,7 +175,8 @@ def calibrate(measured: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> Da
     strata = holdout.groupBy("id").agg(F.sum("good").alias("good")).where(F.col("good") > 0)
     chance = (1 - risk.confidence) / max(1, strata.count())
     levels = F.explode(F.sequence(F.lit(_LOWEST_LEVEL), F.lit(_HIGHEST_LEVEL + 1)))
-    above = Window.partitionBy("id").orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, -1)
+    downwards = Window.partitionBy("id").orderBy(F.desc("level"))
+    above = downwards.rowsBetween(Window.unboundedPreceding, -1)
     lost, caught = (F.coalesce(F.sum(kind).over(above), F.lit(0)) for kind in ("good", "bad"))
     best_first = Window.partitionBy("id").orderBy(F.col("lost") - F.col("caught"), "lost")
     return (

@@ -71,7 +71,9 @@ def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 1,024 tokens, with a checksum."""
     pieces = pack(read_table(spark, data_dir, "documents"), vocabulary_file("byte_bpe_50k.json"))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:

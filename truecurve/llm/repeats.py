@@ -105,7 +105,7 @@ def _long_matches(pieces: DataFrame, window: int, shard_bytes: int) -> DataFrame
 def repeated_spans(
     docs: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
-    """Spans (``key``, ``start``, ``length``) that cover exactly the repeated bytes. They overlap."""
+    """Overlapping spans (``key``, ``start``, ``length``) that cover exactly the repeated bytes."""
     if not (1 <= min_length <= 1 << 16 and 1 <= shard_bytes <= 1 << 20):
         raise ValueError("min_length must be from 1 to 2**16, and shard_bytes from 1 to 2**20")
     texts = docs.select(document_key().alias("key"), text_or_empty().cast("binary").alias("bytes"))
@@ -136,7 +136,11 @@ def _gaps(spans: np.ndarray, size: int) -> list[tuple[int, int]]:
 
 
 def _cut(
-    docs: DataFrame, carried: list[Column], whole_characters: bool, min_length: int, shard_bytes: int
+    docs: DataFrame,
+    carried: list[Column],
+    whole_characters: bool,
+    min_length: int,
+    shard_bytes: int,
 ) -> DataFrame:
     """A struct of the ``carried`` columns, and the counts and bytes left by cutting the repeats."""
     span = F.shiftleft("start", 32) + F.col("start") + F.col("length")

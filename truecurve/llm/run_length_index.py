@@ -67,7 +67,8 @@ class RunLengthIndex:
 
         self._first_rows = np.flatnonzero(changes(transform))
         self._last_rows = np.append(self._first_rows[1:], len(symbols)) - 1
-        first_samples, last_samples = before_suffix[self._first_rows], before_suffix[self._last_rows]
+        first_samples = before_suffix[self._first_rows]
+        last_samples = before_suffix[self._last_rows]
 
         # One step backwards puts the runs in the order of their symbols, each still in one piece.
         heads = np.maximum(transform[self._first_rows] - count, 0).astype(np.uint16)
@@ -76,7 +77,7 @@ class RunLengthIndex:
         self._shifts = np.empty(len(stepped), np.int64)
         self._shifts[stepped] = offsets_of(run_lengths[stepped])[:-1] - self._first_rows[stepped]
 
-        # There the end of one run meets the start of the next. Their samples say how far they match.
+        # There each run's end meets the next one's start. Their samples say how far they match.
         ends = strings.offsets[1:] + np.arange(count)
         room = np.minimum(np.repeat(ends, strings.lengths + 1) - np.arange(len(symbols)), horizon)
         upper, lower = last_samples[stepped[:-1]], first_samples[stepped[1:]]
@@ -104,8 +105,9 @@ class RunLengthIndex:
         for step, count in enumerate(unfinished, 1):
             rows = rows[:count]
             run = np.searchsorted(self._last_rows, rows)
-            above = np.where(rows == self._first_rows[run], self._match_above[run], above[:count] + 1)
-            below = np.where(rows == self._last_rows[run], self._match_below[run], below[:count] + 1)
+            is_first, is_last = rows == self._first_rows[run], rows == self._last_rows[run]
+            above = np.where(is_first, self._match_above[run], above[:count] + 1)
+            below = np.where(is_last, self._match_below[run], below[:count] + 1)
             statistics[ends[:count] - step] = np.maximum(above, below)
             rows = rows + self._shifts[run]
         return np.minimum(statistics, self._horizon)
