@@ -88,4 +88,4 @@ def test_only_arrays_of_legs_make_a_combination(spark):
     legs = [[1, 2], [{}, None], list(range(300)), [], None, "two", {"a": 1}]
     rows = [market(f"M{n}", 25, legs=value) for n, value in enumerate(legs)]
     found = by_number_of_legs(stage(raw_frame(spark, rows), FULL_MARKETS))
-    assert values(found, "legs", "markets", "yes_payout_ratio") == [(2, 2, 4), (10, 1, 4)]
+    assert values(found, "legs", "markets", "yes_payout_ratio") == [(2, 2, 4), (300, 1, 4)]

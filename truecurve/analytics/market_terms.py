@@ -13,9 +13,6 @@ from truecurve.models.staging import read_staged
 from truecurve.operators.ordered import OrderedGroups, previous
 from truecurve.schemas import EVENTS, FULL_MARKETS
 
-# Combinations with this many legs or more are reported together.
-MANY_LEGS = 10
-
 
 def check_ladders(markets: DataFrame, events: DataFrame) -> DataFrame:
     """One row per event with scored markets of the form "x or above" at two or more thresholds.
@@ -64,7 +61,7 @@ def by_number_of_legs(markets: DataFrame) -> DataFrame:
     return (
         score_markets(markets)
         .where(is_uncertain() & (legs > 0))
-        .groupBy(F.least(legs, F.lit(MANY_LEGS)).alias("legs"))
+        .groupBy(legs.alias("legs"))
         .agg(
             F.count("*").alias("markets"),
             *(F.avg(score).alias(f"avg_{score}") for score in SCORES),

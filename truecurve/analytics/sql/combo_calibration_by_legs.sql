@@ -1,5 +1,5 @@
 SELECT
-    least(json_array_length(doc, '$.legs'), 10)::INT AS legs, count(*) AS markets,
+    json_array_length(doc, '$.legs')::INT AS legs, count(*) AS markets,
     avg(p) AS avg_predicted_prob, avg(y) AS avg_actual_outcome, avg(brier) AS avg_brier_score,
     sum(y) / sum(p) AS yes_payout_ratio
 FROM {{scored_markets}} AS m
