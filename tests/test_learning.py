@@ -3,6 +3,7 @@
 import random
 from datetime import date
 from decimal import Decimal
+from itertools import islice, product
 
 import numpy as np
 import pytest
@@ -237,3 +238,44 @@ def test_topics_recover_planted_subjects(spark, warehouse):
     assigned = by_key(warehouse.table(topics.MARKET_TOPICS).read(), "market_ticker")
     assert len(assigned) == sum(row["markets"] for row in found.values()) == len(markets) - 1
     assert assigned["MAYOR-3"]["topic"] == found["MAYOR"]["topic"]
+
+
+def made_up_words(count):
+    return " ".join("".join(letters) for letters in islice(product("abcdefghij", repeat=4), count))
+
+
+@pytest.mark.parametrize("count", [101, 5000])
+def test_equal_stems_share_a_named_topic_however_many_words_they_have(spark, warehouse, count):
+    markets = [market(stem, event_ticker=stem, title=made_up_words(count)) for stem in ("AA", "BB")]
+    found = topics.find_topics(warehouse, *staged(spark, markets))
+    assert values(found, "topic", "topic_words") == [("BB", "aaaa, aaab, aaac, aaad, aaae")] * 2
+
+
+def test_equal_stems_find_each_other_beside_larger_dissimilar_ones(spark, warehouse):
+    fillers = made_up_words(180).split()
+    titles = {"AA": ["rain snow"], "BB": ["rain snow"]}
+    for n, letter in enumerate("CDEFGH"):
+        own = " ".join(fillers[30 * n : 30 * n + 30])
+        titles[f"BIG{letter}"] = [f"rain snow {own}"] * 3
+        titles |= {f"{letter}{other}X": [own] for other in "JKLMNOPQR"}
+    markets = [
+        market(f"{stem}-{n}", event_ticker=stem, title=title)
+        for stem, own in titles.items()
+        for n, title in enumerate(own)
+    ]
+    found = dict(values(topics.find_topics(warehouse, *staged(spark, markets)), "pattern", "topic"))
+    assert found["AA"] == found["BB"] == "BB" and found["CJX"] == "BIGC"
+    assert len(set(found.values())) == 7
+
+
+def test_the_forecast_is_strictly_better_with_100_000_training_rows(spark, warehouse):
+    """Prices are two cents off the true chance at most, and the quotes are not."""
+    rng, markets = random.Random(0), []
+    for n in range(150_000):
+        chance, closing = rng.randint(5, 95), "2025-06-01" if n < 100_000 else "2025-08-01"
+        end = chance + rng.randint(-2, 2), "yes" if rng.random() < chance / 100 else "no"
+        quotes = {"yes_bid": chance - 1, "yes_ask": chance + 1}
+        markets.append(market(f"M{n}", *end, close_time=closing, **quotes))
+    assert len(forecast(spark, warehouse, markets)) == 50_000
+    [scores] = records(warehouse.table(outcome_forecast.FORECAST_SCORES).read())
+    assert scores["model_brier_score"] < scores["market_brier_score"]

@@ -6,7 +6,7 @@ and stems with much the same words form a topic. The number of topics follows fr
 is a candidate category, and its stems are its ticker patterns.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from truecurve.analytics.ticker_rules import leading_categories
@@ -15,7 +15,8 @@ from truecurve.functions.scoring import squared
 from truecurve.functions.words import ticker_stem, words
 from truecurve.models.marts import with_category
 from truecurve.models.staging import read_staged
-from truecurve.operators.joins import lookup
+from truecurve.operators.frames import empty_frame, union_all
+from truecurve.operators.joins import lookup, with_keys_in, without_keys_in
 from truecurve.operators.versions import first_rows, last_per_key
 from truecurve.schemas import EVENTS, MARKETS
 from truecurve.session import materialize, materialize_table
@@ -25,12 +26,9 @@ MARKET_TOPICS = "market_topics"
 WORDS_PER_TOPIC = 5
 MIN_SIMILARITY = 0.5
 
-# A stem's weights have unit length, so at most 100 of its words reach this.
-MIN_KEYWORD_WEIGHT = 0.1
 
-
-def _keywords(markets: DataFrame) -> DataFrame:
-    """The words that mark each ``pattern``, weighted by their use in it and rarity elsewhere."""
+def _word_weights(markets: DataFrame) -> DataFrame:
+    """Every word of each ``pattern``, weighted by its use there and its rarity among ``stems``."""
     mentions = markets.select("pattern", F.explode(words("title")).alias("word"))
     uses = materialize_table(mentions.groupBy("pattern", "word").count())
     stem_count = uses.agg(F.count_distinct("pattern")).scalar()
@@ -38,39 +36,82 @@ def _keywords(markets: DataFrame) -> DataFrame:
     tf_idf = F.col("count") * F.log((stem_count + 1) / F.col("stems"))
     scores = lookup(uses, spread, ["word"]).withColumn("score", tf_idf)
     lengths = scores.groupBy("pattern").agg(F.sqrt(F.sum(squared(F.col("score")))).alias("length"))
-    return (
-        lookup(scores, lengths, ["pattern"])
-        .select("pattern", "word", (F.col("score") / F.col("length")).alias("weight"))
-        .where(F.col("weight") >= MIN_KEYWORD_WEIGHT)
-    )
+    weight = (F.col("score") / F.col("length")).alias("weight")
+    return lookup(scores, lengths, ["pattern"]).select("pattern", "word", "stems", weight)
 
 
-def _group_stems(stems: DataFrame, keywords: DataFrame, min_similarity: float) -> DataFrame:
-    """``stems`` with their ``topic``, which is named after the largest stem that they resemble.
+def _telling_words(weights: DataFrame, min_similarity: float) -> DataFrame:
+    """Each stem's words but for its commonest, which together could not make it similar to any.
 
-    Every keyword belongs to the largest stem that has it, and a stem joins the largest owner of its
-    keywords whose profile is close to its own. So the work is linear in the number of stems.
+    Two similar stems therefore share a word that is telling for both.
     """
-    mentions = (
-        keywords.groupBy("pattern", "markets")
-        .agg(F.map_from_entries(F.collect_list(F.struct("word", "weight"))).alias("profile"))
-        .withColumn("word", F.explode(F.map_keys("profile")))
+    commonest_first = Window.partitionBy("pattern").orderBy(F.desc("stems"))
+    levels = (
+        weights.groupBy("pattern", "stems")
+        .agg(F.sum(squared(F.col("weight"))).alias("mass"))
+        .withColumn("length", F.sqrt(F.sum("mass").over(commonest_first)))
+        .where(F.round("length", 9) >= min_similarity)
     )
-    owners = last_per_key(mentions, ["word"], ["markets", "pattern"]).selectExpr(
-        "word", "pattern AS topic", "markets AS owner_markets", "profile AS owner_profile"
+    return with_keys_in(weights, levels, ["pattern", "stems"]).select("word", "pattern", "markets")
+
+
+def _similar(pairs: DataFrame, weights: DataFrame, min_similarity: float) -> DataFrame:
+    """Those pairs of a ``pattern`` and a ``topic`` whose cosine over all words is high enough."""
+    theirs = weights.selectExpr("pattern AS topic", "word", "weight AS their_weight")
+    ours = pairs.join(weights.select("pattern", "word", "weight"), "pattern")
+    return (
+        lookup(ours, theirs, ["topic", "word"], "inner")
+        .groupBy(*pairs.columns)
+        .agg(F.round(F.sum(F.col("weight") * F.col("their_weight")), 9).alias("cosine"))
+        .where(F.col("cosine") >= min_similarity)
     )
-    products = F.map_zip_with("profile", "owner_profile", lambda _, a, b: F.zeroifnull(a * b))
-    cosine = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, part: total + part)
-    similar = lookup(mentions, owners, ["word"]).where(F.round(cosine, 9) >= min_similarity)
-    nearest = last_per_key(similar, ["pattern"], ["owner_markets", "topic"]).drop("markets")
-    topic = F.coalesce("topic", "pattern").alias("topic")
-    return lookup(stems, nearest, ["pattern"]).select("pattern", "markets", topic)
 
 
-def _topic_words(keywords: DataFrame) -> DataFrame:
-    """Each topic's heaviest keywords as one text."""
+def _larger_lookalikes(weights: DataFrame, min_similarity: float) -> DataFrame:
+    """For each ``pattern`` that joins one, a larger stem that resembles it, as ``topic``.
+
+    The largest stems with a telling word own it, and the smaller ones are compared with them. Those
+    that join an owner are placed. Among the rest the next largest become owners, more in each pass,
+    until no word is shared. So a stem is compared with the topics around it, not with their stems.
+    """
+    waiting = materialize_table(_telling_words(weights, min_similarity))
+    placed, owners_per_word = [empty_frame(weights.sparkSession, "pattern string, topic string")], 4
+    while not waiting.isEmpty():
+        largest_first = [F.desc("markets"), F.desc("pattern")]
+        owners = first_rows(waiting, ["word"], largest_first, owners_per_word, "place")
+        offers = owners.selectExpr("word", "pattern AS topic", "markets AS topic_markets")
+        pairs = (
+            waiting.join(offers, "word")
+            .where("(markets, pattern) < (topic_markets, topic)")
+            .select("pattern", "topic", "topic_markets")
+            .distinct()
+        )
+        similar = _similar(pairs, weights, min_similarity)
+        joined = materialize_table(last_per_key(similar, ["pattern"], ["topic_markets", "topic"]))
+        unplaced = without_keys_in(waiting, joined, ["pattern"])
+        waiting = materialize_table(without_keys_in(unplaced, owners, ["word", "pattern"]))
+        placed.append(joined.select("pattern", "topic"))
+        owners_per_word *= 4
+    return union_all(placed)
+
+
+def _group_stems(stems: DataFrame, weights: DataFrame, min_similarity: float) -> DataFrame:
+    """``stems`` with their ``topic``, which is named after its largest stem."""
+    joined = _larger_lookalikes(weights, min_similarity)
+    while True:
+        onward = joined.selectExpr("pattern AS topic", "topic AS onward")
+        followed = lookup(joined, onward, ["topic"])
+        if followed.where(F.isnotnull("onward")).isEmpty():
+            topic = F.coalesce("topic", "pattern").alias("topic")
+            return lookup(stems, joined, ["pattern"]).select("pattern", "markets", topic)
+        further = F.coalesce("onward", "topic").alias("topic")
+        joined = materialize_table(followed.select("pattern", further))
+
+
+def _topic_words(weights: DataFrame) -> DataFrame:
+    """Each topic's heaviest words as one text."""
     say = F.round(F.sum(F.col("weight") * F.col("markets")), 6)
-    standing = keywords.groupBy("topic", "word").agg(say.alias("say"))
+    standing = weights.groupBy("topic", "word").agg(say.alias("say"))
     top = first_rows(standing, ["topic"], [F.desc("say"), F.col("word")], WORDS_PER_TOPIC, "place")
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     return top.groupBy("topic").agg(F.array_join(in_order, ", ").alias("topic_words"))
@@ -94,12 +135,12 @@ def find_topics(
     markets = materialize_table(categorized.select("market_ticker", "title", "category", "pattern"))
     others = markets.where(F.col("category") == OTHER).select("market_ticker", "pattern")
     stems = others.groupBy("pattern").agg(F.count("*").alias("markets"))
-    keywords = materialize_table(lookup(_keywords(markets), stems, ["pattern"], "inner"))
-    grouped = materialize_table(_group_stems(stems, keywords, min_similarity))
+    weights = materialize_table(lookup(_word_weights(markets), stems, ["pattern"], "inner"))
+    grouped = materialize_table(_group_stems(stems, weights, min_similarity))
     topic_of = grouped.select("pattern", "topic")
     warehouse.table(MARKET_TOPICS).replace(lookup(others, topic_of, ["pattern"]))
 
-    described = lookup(grouped, _topic_words(lookup(keywords, topic_of, ["pattern"])), ["topic"])
+    described = lookup(grouped, _topic_words(lookup(weights, topic_of, ["pattern"])), ["topic"])
     declared = events.where(F.col("category") != OTHER)
     voters = declared.withColumn("pattern", ticker_stem("event_ticker"))
     return lookup(described, leading_categories(voters, "pattern"), ["pattern"]).select(
