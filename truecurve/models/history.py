@@ -80,7 +80,7 @@ def find_revisions(raw_markets: DataFrame) -> DataFrame:
 def compact_history(raw: DataFrame, feed: Feed) -> DataFrame:
     """Fold each run of identical consecutive documents of a ticker into one row."""
     versions = keyed_documents(raw, feed).withColumn("digest", digest(F.col("raw_json")))
-    ordered = OrderedGroups.of(versions, [feed.key], VERSION_ORDER)
+    ordered = OrderedGroups.of(versions, [feed.key], LOAD_STAMPS, wide="raw_json")
     last_load = F.max(F.struct(*LOAD_STAMPS))
     return ordered.numbering_runs(F.col("digest"), "run_no").summarize(
         "run_no",

@@ -4,6 +4,7 @@ A table of links has the columns ``chain``, ``node`` and ``next``. Each node of
 and ``next`` is null where the chain ends. Links may dangle, merge or lead back.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,17 +32,24 @@ def reachable(links: DataFrame, start: str, short_links: int = SHORT_CHAIN_LINKS
 
 
 def _walk(links: DataFrame, start: str) -> DataFrame:
-    """Take as many steps as a chain has links, which is enough to meet every node on the way."""
-    successors = F.col("successors")
-    path = F.aggregate(
-        F.map_keys(successors),
-        F.array(F.lit(start)).cast("array<string>"),
-        lambda met, _: F.array_append(met, F.try_element_at(successors, F.element_at(met, -1))),
-    )
+    """One hash lookup per link. Spark's own maps search linearly, which would square the work."""
+
+    def follow(nodes: list[str], successors: list[str | None]) -> list[str]:
+        unvisited, met, node = dict(zip(nodes, successors)), set(), start
+        while node is not None:
+            met.add(node)
+            node = unvisited.pop(node, None)
+        return list(met)
+
+    @F.arrow_udf("array<string>")
+    def paths(nodes: pa.Array, successors: pa.Array) -> pa.Array:
+        found = map(follow, nodes.to_pylist(), successors.to_pylist())
+        return pa.array(found, pa.list_(pa.string()))
+
     return (
         links.groupBy("chain")
-        .agg(F.map_from_entries(F.collect_list(F.struct("node", "next"))).alias("successors"))
-        .select("chain", F.explode(F.array_distinct(F.array_compact(path))).alias("node"))
+        .agg(F.collect_list(F.struct("node", "next")).alias("links"))
+        .select("chain", F.explode_outer(paths("links.node", "links.next")).alias("node"))
     )
 
 

@@ -21,7 +21,9 @@ from truecurve.session import materialize_table
 HOT_GROUP_SETTING = "spark.truecurve.hotGroupRows"
 HOT_GROUP_ROWS = 100_000
 
-_POSITION, _SLICE = "_position", "_slice"
+_POSITION, _SLICE, _CUT = "_position", "_slice", "_cut"
+_SLICES_PER_LIMIT = 4
+_SPLITTERS = 64
 
 
 @dataclass(frozen=True)
@@ -106,24 +108,37 @@ class OrderedGroups:
     hot: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Sort ``rows``. Ties get an arbitrary but fixed order, so that copies can be cut apart."""
-        limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
-        position, order = F.monotonically_increasing_id(), (*order, _POSITION)
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], wide: str | None = None
+    ) -> Self:
+        """Sort ``rows``. Ties get an arbitrary but fixed order, so that copies can be cut apart.
+
+        Spark gathers a sample of ``order`` in one place to cut hot groups. A ``wide`` column, such
+        as a document, sorts after ``order`` and is kept out of that sample.
+        """
+        settings, position = rows.sparkSession.conf, F.monotonically_increasing_id()
+        limit = int(settings.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
+        full_order = (*order, wide, _POSITION) if wide else (*order, _POSITION)
         rows = materialize_table(rows.withColumn(_POSITION, position))
         hot_keys = rows.groupBy(*keys).count().where(F.col("count") > limit)
-        if hot_keys.isEmpty():
-            return cls(tuple(keys), order, rows)
+        hot_rows = hot_keys.agg(F.sum("count")).first()[0]
+        if not hot_rows:
+            return cls(tuple(keys), full_order, rows)
 
         hot_keys = materialize_table(hot_keys)
+        hot = with_keys_in(rows, hot_keys, keys)
+        if wide:
+            hot = _cut_ties(hot, [*keys, *order], wide, limit)
+        most = int(settings.get("spark.sql.shuffle.partitions"))
+        count = min(most, _SLICES_PER_LIMIT * hot_rows // max(1, limit))
         # The cuts come from a sample, so the slices are stored for all readers to agree on them.
         slices = materialize_table(
-            with_keys_in(rows, hot_keys, keys)
-            .repartitionByRange(*keys, *order)
-            .sortWithinPartitions(*keys, *order)
+            hot.repartitionByRange(count, *keys, *order, _CUT if wide else _POSITION)
+            .sortWithinPartitions(*keys, *full_order)
             .withColumns({_SLICE: F.spark_partition_id(), _POSITION: position})
+            .drop(_CUT)
         )
-        return cls(tuple(keys), order, without_keys_in(rows, hot_keys, keys), slices)
+        return cls(tuple(keys), full_order, without_keys_in(rows, hot_keys, keys), slices)
 
     @property
     def rows(self) -> DataFrame:
@@ -161,6 +176,32 @@ class OrderedGroups:
         return compared.looking(**{name: running_total(starts_run)})
 
 
+def _cut_ties(rows: DataFrame, tied_on: Sequence[str], wide: str, limit: int) -> DataFrame:
+    """Add a narrow column that splits every oversized tie into parts in the order of ``wide``.
+
+    A tie draws a few dozen of its rows as splitters, and each row notes how many it comes after.
+    Parts that are still too large are split again.
+    """
+    rows = rows.withColumn(_CUT, F.array().cast("array<int>"))
+    tie, place = [*tied_on, _CUT], F.struct(wide, _POSITION)
+    while True:
+        sizes = rows.groupBy(*tie).agg(F.count("*").alias("_rows"))
+        oversized = materialize_table(sizes.where(F.col("_rows") > max(1, limit)))
+        if oversized.isEmpty():
+            return rows
+        splitters = (
+            lookup(rows, oversized, tie, "inner", nulls_match=True)
+            .where(F.pmod(F.xxhash64(_POSITION, _CUT), "_rows") < _SPLITTERS)
+            .groupBy(*tie)
+            .agg(F.collect_list(place).alias("_splitters"))
+        )
+        passed = F.zeroifnull(F.array_size(F.filter("_splitters", lambda one: one < place)))
+        split = lookup(rows, splitters, tie, nulls_match=True)
+        rows = materialize_table(
+            split.withColumn(_CUT, F.array_append(_CUT, passed)).drop("_splitters")
+        )
+
+
 def _look_across_slices(hot: DataFrame, keys: Sequence[str], looks: dict[str, Look]) -> DataFrame:
     group_slice = [*keys, _SLICE]
     across = {name: f"_across_{name}" for name in looks}
