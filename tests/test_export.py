@@ -2,10 +2,13 @@
 
 import csv
 import random
+from functools import partial
 from pathlib import Path
 
+import pytest
+
 from tests.support import assert_same_rows, details_of, market, records, values
-from truecurve.models.export import export_details, read_export
+from truecurve.models.export import export_details, export_whole_mart, read_export
 from truecurve.models.marts import DETAIL_TYPES
 
 AWKWARD = [
@@ -70,3 +73,14 @@ def test_exporting_a_month_again_replaces_only_that_month(spark, tmp_path):
     assert values(read_export(spark, str(tmp_path)), "market_ticker") == ["A", "C", "D"]
     folders = sorted(path.name for path in Path(tmp_path).glob("month=*"))
     assert folders == ["month=2025-01", "month=2025-02", "month=unknown"]
+
+
+@pytest.mark.parametrize(
+    "export", [export_whole_mart, partial(export_details, months=["2025-03", "2025-04"])]
+)
+def test_a_month_that_has_lost_its_markets_is_exported_empty(spark, tmp_path, export):
+    for close_time in ("2025-03-05", "2025-04-05"):
+        export(details_of(spark, [market("A", close_time=close_time)]), str(tmp_path))
+    assert values(read_export(spark, str(tmp_path)), "market_ticker", "close_month") == [("A", 4)]
+    [vacated] = tmp_path.glob("month=2025-03/*.csv")
+    assert vacated.read_text().splitlines() == [",".join(DETAIL_TYPES)]

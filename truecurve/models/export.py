@@ -1,23 +1,51 @@
 """The per-market mart as CSV files for a dashboard, in one folder per closing month."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from truecurve.models.marts import DETAILS_SCHEMA, read_details
 from truecurve.session import scratch_path
-from truecurve.sources.csv_files import read_csv_folders, replace_csv_folders
+from truecurve.sources.csv_files import (
+    empty_csv_folder,
+    folder_values,
+    read_csv_folders,
+    replace_csv_folders,
+)
+
+_MONTH = re.compile(r"\d{4}-\d\d|unknown", re.ASCII)
+
+
+def _month() -> Column:
+    return F.coalesce(F.left(F.col("close_date").cast("string"), F.lit(7)), F.lit("unknown"))
+
+
+def _empty_vacated_months(details: DataFrame, folder: str, months: Sequence[str]) -> None:
+    """Leave only a header in those of the exported ``months`` in which no market closes now."""
+    occurring = {row[0] for row in details.select(_month()).distinct().collect()}
+    for month in folder_values(details.sparkSession, folder, "month"):
+        if _MONTH.fullmatch(month) and month in months and month not in occurring:
+            empty_csv_folder(details, folder, "month", month)
 
 
 def export_details(details: DataFrame, folder: str, months: Sequence[str] = ()) -> None:
     """Write the months that occur in ``details``, such as ``month=2025-03``, and leave the others.
 
-    Markets without a closing time go to ``month=unknown``. ``months`` narrows the export to those.
+    Markets without a closing time go to ``month=unknown``. With ``months``, exactly those are
+    replaced, also where all their markets have gone.
     """
-    month = F.coalesce(F.left(F.col("close_date").cast("string"), F.lit(7)), F.lit("unknown"))
-    chosen = details.where(month.isin(*months)) if months else details
-    replace_csv_folders(chosen.withColumn("month", month), folder, "month")
+    chosen = details.where(_month().isin(*months)) if months else details
+    replace_csv_folders(chosen.withColumn("month", _month()), folder, "month")
+    if months:
+        _empty_vacated_months(chosen, folder, months)
+
+
+def export_whole_mart(details: DataFrame, folder: str) -> None:
+    """Replace every month of the export, so that it holds exactly ``details``."""
+    export_details(details, folder)
+    _empty_vacated_months(details, folder, folder_values(details.sparkSession, folder, "month"))
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:

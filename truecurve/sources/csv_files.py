@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from truecurve.sources.paths import matching_paths
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -36,6 +38,16 @@ def replace_csv_folders(rows: DataFrame, folder: str, by: str) -> None:
     )
 
 
+def folder_values(spark: SparkSession, folder: str, by: str) -> list[str]:
+    """The values of the column ``by`` that have a subfolder."""
+    return [path.rsplit("=", 1)[-1] for path in matching_paths(spark, f"{folder}/{by}=*")]
+
+
+def empty_csv_folder(like: DataFrame, folder: str, by: str, value: str) -> None:
+    """Replace the subfolder of one value by a file with just the header of ``like``."""
+    like.limit(0).write.mode("overwrite").options(**_DIALECT).csv(f"{folder}/{by}={value}")
+
+
 def read_csv_folders(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read all files below ``folder``, failing on any row that does not fit ``schema``."""
     options = {
