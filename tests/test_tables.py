@@ -70,6 +70,29 @@ def test_upserts_match_a_dictionary_across_compactions(spark, warehouse, monkeyp
     assert [commit.kind for commit in table.commits()].count("full") == 3
 
 
+def test_small_upserts_are_folded_together_and_the_base_stays(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
+    table, expected = warehouse.keyed_table("t", "key", SCHEMA), {str(n): 0 for n in range(100)}
+    table.replace(pairs(spark, *expected.items()))
+    for version in range(1, 5):
+        changes = [(None, version, False), (str(version), 0, True)]
+        table.upsert(frame(spark, f"{SCHEMA}, is_deleted boolean", changes))
+        expected[None] = version
+        del expected[str(version)]
+    assert [c.kind for c in table.commits()] == ["full", "upsert", "upsert", "folded", "upsert"]
+    assert len(table.superseded()) == 2
+    for rows in (table.read(), spark.sql(table.sql())):
+        found = values(rows, "key", "value")
+        assert dict(found) == expected and len(found) == len(expected)
+
+
+def test_a_second_writer_is_noticed(spark, warehouse):
+    table = warehouse.table("t", SCHEMA)
+    with pytest.raises(RuntimeError, match="another job"), table.commit("full"):
+        table.replace(pairs(spark, ("second", 2)))
+    assert [commit.number for commit in table.commits()] == [2]
+
+
 def test_only_replaced_rows_and_abandoned_writes_are_superseded(spark, warehouse, monkeypatch):
     table = warehouse.keyed_table("t", "key", SCHEMA)
     table.replace(pairs(spark, ("a", 1)), seen=pairs(spark, ("note", 1)))

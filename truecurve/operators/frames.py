@@ -13,11 +13,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
-    """A frame that the optimizer knows to be empty, so that joins with it cost nothing."""
+def empty_sql(schema: str) -> str:
+    """A query with the columns of ``schema`` and no rows."""
     fields = StructType.fromDDL(schema).fields
     nulls = (f"CAST(null AS {field.dataType.simpleString()}) AS {field.name}" for field in fields)
-    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+    return f"SELECT {', '.join(nulls)} LIMIT 0"
+
+
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame that the optimizer knows to be empty, so that joins with it cost nothing."""
+    return spark.sql(empty_sql(schema))
 
 
 def named(columns: Mapping[str, object]) -> list[Column]:

@@ -1,10 +1,13 @@
 """Many-to-one joins that survive a hot key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Up to this many keys are looked up by a filter, which lets a scan skip most of its files.
+FEW_KEYS = 500
+
 
 def lookup(
     rows: DataFrame,
@@ -36,3 +39,12 @@ def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
 def without_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that :func:`with_keys_in` leaves out."""
     return lookup(rows, other.select(*keys), keys, "left_anti", nulls_match=True)
+
+
+def key_filter(other: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """:func:`with_keys_in` for stored tables: few keys are pushed down to the files."""
+    found = {row[0] for row in other.select(key).take(FEW_KEYS + 1)}
+    if len(found) > FEW_KEYS:
+        return lambda rows: with_keys_in(rows, other, [key])
+    is_wanted = F.col(key).isin(found - {None})
+    return lambda rows: rows.where(is_wanted | F.isnull(key) if None in found else is_wanted)

@@ -2,7 +2,8 @@
 
 Every write goes to a new numbered folder and ends with a marker file. Readers look at marked
 folders only, so a job that dies half way changes nothing, and no write renames or deletes data.
-That holds on object stores as well as on HDFS. One job at a time may write below a path.
+That holds on object stores as well as on HDFS. One job at a time may write below a path: a write
+first claims its number, and fails instead of finishing if the next number has been claimed since.
 """
 
 import re
@@ -12,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from truecurve.sources.paths import create_file, matching_paths
+from truecurve.sources.paths import create_file, exists, matching_paths
 
 _MARKER = "_COMMITTED"
 _NAME = re.compile(r"(\d+)-([a-z]+)(?:-(.+))?")
@@ -47,6 +48,10 @@ class Folders:
         holders = {path.removesuffix(f"/{part}") for path in parts}
         return [commit for commit in self.commits() if commit.path in holders]
 
+    def last(self) -> Commit | None:
+        """The latest finished write, if there is one."""
+        return max(self.commits(), default=None)
+
     def find(self, label: str) -> Commit | None:
         """The finished write with this label, if there is one."""
         return next((commit for commit in self.commits() if commit.label == label), None)
@@ -64,11 +69,19 @@ class Folders:
             raise ValueError(f"a label holds only letters, digits, '_', '.' and '-': {label!r}")
         started = self._started()
         number = started[-1].number + 1 if started else 1
+        while exists(self.spark, self._claim(number)):
+            number += 1
+        create_file(self.spark, self._claim(number))
         name = f"{number:08d}-{kind}-{label}" if label else f"{number:08d}-{kind}"
         commit = Commit(number, kind, label, f"{self.path}/{name}")
         yield commit
+        if exists(self.spark, self._claim(number + 1)):
+            raise RuntimeError(f"another job has started to write below {self.path}")
         create_file(self.spark, f"{commit.path}/{_MARKER}")
 
+    def _claim(self, number: int) -> str:
+        return f"{self.path}/_claims/{number:08d}"
+
     def _started(self) -> list[Commit]:
         return _as_commits(matching_paths(self.spark, f"{self.path}/*"))
 

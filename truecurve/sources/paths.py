@@ -13,11 +13,30 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(settings), hadoop_path
 
 
+def as_strings(spark: SparkSession, array: JavaObject) -> list[str]:
+    """The paths in a Java array, in order, fetched in one call however many they are."""
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(array).mkString("\0")
+    return sorted(joined.split("\0")) if joined else []
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The existing paths that match a glob pattern, in order."""
     file_system, hadoop_path = locate(spark, pattern)
-    found = file_system.globStatus(hadoop_path) or []
-    return sorted(status.getPath().toString() for status in found)
+    found = file_system.globStatus(hadoop_path)
+    if found is None:
+        return []
+    return as_strings(spark, getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def parquet_sql(spark: SparkSession, pattern: str) -> str:
+    """The Parquet files under a path or glob pattern, as a table in SQL."""
+    return "parquet.`" + full_path(spark, pattern).replace("`", "``") + "`"
 
 
 def full_path(spark: SparkSession, path: str) -> str:

@@ -3,19 +3,24 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from truecurve.operators.frames import empty_frame
 from truecurve.operators.joins import without_keys_in
 from truecurve.operators.versions import last_per_key
 from truecurve.sources.folders import Commit, Folders
+from truecurve.sources.paths import parquet_sql
 
 DELETED = "is_deleted"
 MAX_PENDING_UPSERTS = 16
 
-_FULL, _UPSERT = "full", "upsert"
+# The whole table is written again once its pending changes are this share of it.
+REWRITE_SHARE = 0.25
+
+_FULL, _UPSERT, _FOLDED = "full", "upsert", "folded"
 _ROWS = "rows"
+_ROWS_PER_PAGE = 2_000
 
 
 def read_parts(
@@ -28,6 +33,12 @@ def read_parts(
     return reader.parquet(*(f"{commit.path}/{part}" for commit in commits))
 
 
+def parts_sql(spark: SparkSession, commits: Sequence[Commit], part: str) -> str:
+    """What :func:`read_parts` reads of one or more ``commits``, as a table in SQL."""
+    parents, names = zip(*(commit.path.rsplit("/", 1) for commit in commits))
+    return parquet_sql(spark, f"{parents[0]}/{{{','.join(names)}}}/{part}")
+
+
 @dataclass(frozen=True)
 class Table(Folders):
     """A table whose rows are those of its last full write.
@@ -48,6 +59,10 @@ class Table(Folders):
         """The table as it stands now. Later writes do not change the returned frame."""
         return self._read(self._current(), _ROWS, self.schema)
 
+    def sql(self) -> str:
+        """What :meth:`read` gives of a table that has been written, as a query over its files."""
+        return f"SELECT * FROM {parts_sql(self.spark, self._written(), _ROWS)}"
+
     def notes(self, name: str, schema: str) -> DataFrame:
         """The notes called ``name`` of all writes so far."""
         return self._read(self.commits_with(name), name, schema)
@@ -58,17 +73,28 @@ class Table(Folders):
         The notes and labels of a replaced write stay in use, so only its rows are listed.
         """
         current = self._current()
-        replaced = [f"{c.path}/{_ROWS}" for c in self.commits_with(_ROWS) if c < current[0]]
+        replaced = [f"{c.path}/{_ROWS}" for c in self.commits_with(_ROWS) if c not in current]
         return sorted([*replaced, *(commit.path for commit in self.abandoned())])
 
     def _current(self) -> list[Commit]:
         commits = self.commits()
         last_full = max((i for i, commit in enumerate(commits) if commit.kind == _FULL), default=0)
-        return commits[last_full:]
+        pending = commits[last_full + 1 :]
+        last_fold = max((i for i, c in enumerate(pending) if c.kind == _FOLDED), default=0)
+        return commits[last_full : last_full + 1] + pending[last_fold:]
+
+    def _written(self) -> list[Commit]:
+        if not (current := self._current()):
+            raise FileNotFoundError(f"no table has been stored at {self.path}")
+        return current
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
 
     def _write(self, kind: str, rows: DataFrame, label: str, notes: dict[str, DataFrame]) -> Commit:
         with self.commit(kind, label) as commit:
-            for name, frame in {_ROWS: rows, **notes}.items():
+            self._writer(rows).parquet(f"{commit.path}/{_ROWS}")
+            for name, frame in notes.items():
                 frame.write.parquet(f"{commit.path}/{name}")
         return commit
 
@@ -84,7 +110,8 @@ class KeyedTable(Table):
 
     An upsert writes the changed rows only, so it costs what the change costs and not what the table
     does. Readers lay the pending changes over the last full write, and every
-    ``MAX_PENDING_UPSERTS`` upserts they are folded into a new one.
+    ``MAX_PENDING_UPSERTS`` upserts they are folded together. Only changes that have grown to
+    ``REWRITE_SHARE`` of the table lead to a new full write.
     """
 
     keys: tuple[str, ...] = ()
@@ -96,22 +123,54 @@ class KeyedTable(Table):
         current = self._current()
         if not current:
             return self._write(_FULL, _live(rows), label, notes)
-        if len(current) > MAX_PENDING_UPSERTS:
-            return self._write(_FULL, self._overlay(self.read(), rows), label, notes)
         numbered = rows.withColumn("_commit", F.lit(current[-1].number + 1).cast("bigint"))
-        return self._write(_UPSERT, numbered, label, notes)
+        if len(current) <= MAX_PENDING_UPSERTS:
+            return self._write(_UPSERT, numbered, label, notes)
+        base = self._read(current[:1], _ROWS, self.schema)
+        pending = self._pending(current, base)
+        folded = last_per_key(pending.unionByName(numbered), self.keys, ["_commit"])
+        if pending.count() < REWRITE_SHARE * base.count():
+            return self._write(_FOLDED, folded, label, notes)
+        return self._write(_FULL, self._overlay(base, folded.drop("_commit")), label, notes)
 
     def read(self) -> DataFrame:
         current = self._current()
         base = self._read(current[:1], _ROWS, self.schema)
         if len(current) <= 1:
             return base
-        schema = f"{base.schema.toDDL()}, {DELETED} boolean, _commit bigint"
-        changes = self._read(current[1:], _ROWS, schema)
+        changes = self._pending(current, base)
         if len(current) > 2:
             changes = last_per_key(changes, self.keys, ["_commit"])
         return self._overlay(base, changes.drop("_commit"))
 
+    def sql(self) -> str:
+        full, *pending = self._written()
+        base = parts_sql(self.spark, [full], _ROWS)
+        if not pending:
+            return f"SELECT * FROM {base}"
+        columns = ", ".join(self._read([full], _ROWS, self.schema).columns)
+        same_key = " AND ".join(f"base.{key} <=> changes.{key}" for key in self.keys)
+        recency = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _commit DESC)"
+        return f"""
+            WITH changes AS (SELECT * FROM {parts_sql(self.spark, pending, _ROWS)})
+            SELECT {columns} FROM {base} AS base ANTI JOIN changes ON {same_key}
+            UNION ALL
+            SELECT {columns} FROM (SELECT *, {recency} AS _recency FROM changes)
+            WHERE _recency = 1 AND NOT {DELETED}"""
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Files in key order, with small pages and Bloom filters, so that a lookup reads little."""
+        options = {
+            "parquet.page.row.count.limit": _ROWS_PER_PAGE,
+            "parquet.bloom.filter.adaptive.enabled": True,
+            **{f"parquet.bloom.filter.enabled#{key}": True for key in self.keys},
+        }
+        return rows.sortWithinPartitions(*self.keys).write.options(**options)
+
+    def _pending(self, current: Sequence[Commit], base: DataFrame) -> DataFrame:
+        schema = f"{base.schema.toDDL()}, {DELETED} boolean, _commit bigint"
+        return self._read(current[1:], _ROWS, schema)
+
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         return without_keys_in(base, changes, self.keys).unionByName(_live(changes))
 

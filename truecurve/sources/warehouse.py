@@ -3,27 +3,36 @@
 import json
 from collections.abc import Container
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from truecurve.operators.frames import empty_frame, union_all
+from truecurve.operators.frames import empty_frame, empty_sql, union_all
+from truecurve.operators.joins import without_keys_in
 from truecurve.schemas import FEEDS, INPUT_SCHEMAS, RAW_SCHEMA, Feed
 from truecurve.session import concurrently, scratch_path
 from truecurve.sources import data_folder
 from truecurve.sources.folders import Commit, Folders
-from truecurve.sources.paths import create_file, full_path, matching_paths, read_file
-from truecurve.sources.tables import KeyedTable, Table, read_parts
+from truecurve.sources.paths import create_file, full_path, matching_paths, parquet_sql, read_file
+from truecurve.sources.tables import KeyedTable, Table, parts_sql, read_parts
 
 QUARANTINE = "quarantine"
 DESTINATIONS = (*(feed.raw_table for feed in FEEDS), QUARANTINE)
 FILE_LOAD, STREAM_LOAD = "files", "stream"
+DEFAULT_SCHEMA = "marts"
 
 _DESCRIPTION = "_warehouse.json"
 _LOADED_ROWS = f"{RAW_SCHEMA}, fetch_order bigint, file_name string, line_no bigint"
 
 
+class RawState(NamedTuple):
+    """The numbers of the last load and the last withdrawal, which together fix the raw tables."""
+
+    load: int
+    withdrawal: int = 0
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Tables below ``root``, on top of an optional ``history_dir``.
@@ -31,26 +40,37 @@ class Warehouse:
     ``history_dir`` is a data folder, or another warehouse, with earlier raw tables, load history
     and ingest state. They are read in place and never changed; what the jobs add lives below
     ``root``. A table that exists in neither place reads as empty and is created by its first write.
+    Builds and refreshes publish the models in the catalog's ``schema``, unless that is None.
     """
 
     spark: SparkSession
     root: str
     history_dir: str | None = None
+    schema: str | None = DEFAULT_SCHEMA
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str, history_dir: str | None = None) -> Self:
-        """The warehouse at ``root``, created if need be. It remembers its ``history_dir``."""
+    def open(
+        cls,
+        spark: SparkSession,
+        root: str,
+        history_dir: str | None = None,
+        schema: str | None = None,
+    ) -> Self:
+        """The warehouse at ``root``, created if need be. It remembers its history and schema."""
         history_dir = history_dir and full_path(spark, history_dir)
         if existing := cls.find(spark, root):
             if history_dir not in (None, existing.history_dir):
                 raise ValueError(f"{root} was created on {existing.history_dir or 'no history'}")
+            if schema not in (None, existing.schema):
+                raise ValueError(f"{root} was created to publish in {existing.schema}")
             return existing
         if history_dir == full_path(spark, root):
             raise ValueError("a warehouse needs a folder other than that of its history")
         if history_dir and not matching_paths(spark, history_dir):
             raise FileNotFoundError(history_dir)
-        create_file(spark, f"{root}/{_DESCRIPTION}", json.dumps({"history_dir": history_dir}))
-        return cls(spark, root, history_dir)
+        settings = {"history_dir": history_dir, "schema": schema or DEFAULT_SCHEMA}
+        create_file(spark, f"{root}/{_DESCRIPTION}", json.dumps(settings))
+        return cls(spark, root, **settings)
 
     @classmethod
     def find(cls, spark: SparkSession, root: str) -> Self | None:
@@ -61,7 +81,7 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession, history_dir: str | None = None) -> Self:
         """A new warehouse in the shared folder, for a run that should leave nothing changed."""
-        return cls(spark, scratch_path(spark, "warehouse"), history_dir)
+        return cls(spark, scratch_path(spark, "warehouse"), history_dir, schema=None)
 
     def folders(self, name: str) -> Folders:
         """The whole-or-nothing output folders called ``name``."""
@@ -108,6 +128,26 @@ class Warehouse:
         """The rows that each load has appended, with the list of its files."""
         return self.folders("loads")
 
+    @property
+    def withdrawals(self) -> Folders:
+        """The ``batches`` that were taken out of the raw tables, and their ``documents``."""
+        return self.folders("withdrawals")
+
+    @property
+    def refreshes(self) -> Folders:
+        """One empty folder per finished refresh, labelled with the state that it covers."""
+        return self.folders("refreshes")
+
+    def raw_state(self) -> RawState:
+        """How far the raw tables have come."""
+        commits = self.loads.last(), self.withdrawals.last()
+        return RawState(*(commit.number if commit else 0 for commit in commits))
+
+    def refreshed_state(self) -> RawState | None:
+        """The state of the raw tables that the stored latest versions stand for, if any."""
+        refresh = self.refreshes.last()
+        return refresh and RawState(*map(int, refresh.label.split(".")))
+
     def append_load(
         self, rows: DataFrame, files: DataFrame, label: str = "", kind: str = FILE_LOAD
     ) -> Commit:
@@ -147,7 +187,38 @@ class Warehouse:
     def raw(self, feed: Feed) -> DataFrame:
         """A feed's whole raw table."""
         loaded = self.loaded(feed.raw_table).drop("file_name", "line_no")
-        return union_all([self.inherited(feed.raw_table), loaded])
+        return self.without_withdrawn(union_all([self.inherited(feed.raw_table), loaded]), feed)
+
+    def raw_sql(self, feed: Feed) -> str:
+        """What :meth:`raw` gives now, as a query over the files."""
+        spark, columns = self.spark, "ingested_at, batch_id, raw_json"
+        parts = [f"({empty_sql(f'{RAW_SCHEMA}, fetch_order bigint')})"]
+        if self.history_dir and data_folder.has_table(spark, self.history_dir, feed.raw_table):
+            given = parquet_sql(spark, f"{self.history_dir}/{feed.raw_table}.parquet")
+            parts.append(f"SELECT {columns}, null FROM {given}")
+        elif earlier := self.history_dir and self.find(spark, self.history_dir):
+            parts.append(earlier.raw_sql(feed))
+        part = f"rows/destination={feed.raw_table}"
+        if loads := self.loads.commits_with(part):
+            parts.append(f"SELECT {columns}, fetch_order FROM {parts_sql(spark, loads, part)}")
+        query = f"SELECT * FROM ({' UNION ALL '.join(parts)}) AS raw"
+        if withdrawals := self.withdrawals.commits():
+            query += f"""
+                ANTI JOIN {parts_sql(spark, withdrawals, "batches")} AS withdrawn
+                ON withdrawn.feed = '{feed.name}' AND withdrawn.batch_id = raw.batch_id"""
+        return query
+
+    def without_withdrawn(self, raw: DataFrame, feed: Feed) -> DataFrame:
+        """Those raw rows of a feed whose batch has not been withdrawn."""
+        if not (withdrawals := self.withdrawals.commits()):
+            return raw
+        batches = read_parts(self.spark, withdrawals, "batches", "feed string, batch_id string")
+        return without_keys_in(raw, batches.where(F.col("feed") == feed.name), ["batch_id"])
+
+    def withdrawn_rows(self) -> DataFrame:
+        """The quarantine of withdrawn raw rows, with their ``feed`` and stamps."""
+        schema = f"feed string, {RAW_SCHEMA}, fetch_order bigint"
+        return read_parts(self.spark, self.withdrawals.commits(), "documents", schema)
 
     def load_history(self, kinds: tuple[str, ...] = (FILE_LOAD, STREAM_LOAD)) -> DataFrame:
         """The files that loads have taken. A stream may list a file once per batch."""
