@@ -21,12 +21,19 @@ from tests.support import (
     sql_result,
     values,
 )
-from truecurve.ingest.files import MALFORMED_LINES, check_files, load_files
-from truecurve.ingest.pages import closed_documents, land_documents, walk_cursors
+from truecurve.ingest.files import MALFORMED_LINES, check_files, load_files, load_landing_area
+from truecurve.ingest.pages import (
+    closed_documents,
+    land_documents,
+    walk_cursors,
+    warn_of_incomplete_fetches,
+)
 from truecurve.ingest.state import apply_queued_updates, read_state
 from truecurve.models.staging import stage
 from truecurve.plans.ingest import ingest_pages, ingest_report
+from truecurve.quality.raw_audits import batch_audit
 from truecurve.schemas import EVENTS, MARKETS
+from truecurve.sources import landing
 from truecurve.sources.inputs import read_input
 from truecurve.sources.landing import read_landing_area
 from truecurve.sources.warehouse import Warehouse
@@ -109,6 +116,64 @@ def test_the_check_quarantines_malformed_lines(spark, warehouse, tmp_path):
     assert quarantined == [("bad.gz", 3, "{'a': 1}"), ("bad.gz", 4, "{}{}")]
 
 
+@pytest.mark.parametrize("in_memory_bytes", [landing.IN_MEMORY_BYTES, 0])
+def test_every_file_gets_a_verdict_and_a_bad_one_stops_no_other(
+    warehouse, tmp_path, monkeypatch, in_memory_bytes
+):
+    monkeypatch.setattr(landing, "IN_MEMORY_BYTES", in_memory_bytes)
+    packed = gzip.compress("".join(f'{{"ticker": "{n}"}}\n' for n in range(5000)).encode())
+    files = {
+        "markets/two members.gz": (packed + packed, "loadable"),
+        "markets/plain[1].json": (b"{}\n[]", "loadable"),
+        "markets/cut.gz": (packed[: len(packed) // 2], "rejected"),
+        "markets/checksum.gz": (packed[:-8] + bytes(4) + packed[-4:], "rejected"),
+        "markets/not packed.gz": (b"{}\n" * 20, "rejected"),
+        "markets/upload.tmp": (b"{}\n", "rejected"),
+        "events/nothing.jsonl": (b"", "empty"),
+        "stray.json": (b"{}\n", "rejected"),
+    }
+    area = tmp_path / "landing"
+    for name, (content, _) in files.items():
+        (area / name).parent.mkdir(parents=True, exist_ok=True)
+        (area / name).write_bytes(content)
+    for loaded in ("loadable", "already_loaded"):
+        verdicts = dict(values(load_landing_area(warehouse, str(area)), "file_name", "verdict"))
+        assert verdicts == {
+            Path(name).name: verdict.replace("loadable", loaded)
+            for name, (_, verdict) in files.items()
+        }
+        assert warehouse.raw(MARKETS).count() == 10_002
+
+
+def test_the_lines_of_a_plain_file_are_numbered_across_its_blocks(sliced_spark, tmp_path):
+    sliced_spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    (tmp_path / "markets").mkdir()
+    (tmp_path / "markets" / "m.json").write_text("\n".join(map(str, range(1, 1001))))
+    lines = values(read_landing_area(sliced_spark, str(tmp_path)), "line_no", "line_text")
+    assert lines == [(number, str(number)) for number in range(1, 1001)]
+
+
+def test_an_ingest_of_both_feeds_passes_the_batch_audit(spark, tmp_path):
+    warehouse = Warehouse.open(spark, str(tmp_path))
+    pages = [page(1, [closed("A")]), page(2, [{"status": "closed"}], "events", fetch=2)]
+    ingest_pages(warehouse, input_frame(spark, "api_pages", pages), CLOCK)
+    audit = values(batch_audit(spark, str(tmp_path)), "feed", "files", "finding")
+    assert audit == [("events", 1, "ok"), ("markets", 1, "ok")]
+
+
+def test_extracted_numbers_stay_as_written(spark):
+    document = '{"a":[1e400,"2e400"],"status":"closed","ticker":1e2,"v":1.2345678901234567891e19}'
+    pages = [(1, 1, "markets", day(9), None, 200, f'{{"markets": [{document}]}}')]
+    no_marks = input_frame(spark, "ingestion_metadata", [])
+    found = closed_documents(input_frame(spark, "api_pages", pages), no_marks)
+    assert values(found, "ticker", "document") == [("1e2", document)]
+
+
+def test_a_fetch_without_its_first_page_is_warned_of(spark, caplog):
+    warn_of_incomplete_fetches(input_frame(spark, "api_pages", [page(1, [])]))
+    assert "1 fetches ended as broken" in caplog.text
+
+
 def test_a_stopped_load_adds_nothing_and_can_be_repeated(warehouse, tmp_path, monkeypatch):
     land(tmp_path / "landing", "markets", "m.gz", ["{}\n"] * 5)
     crash_at_commit(monkeypatch, 1)

@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from truecurve.analytics.sketches import count_tickers, monthly_sketches
 from truecurve.models import marts
 from truecurve.quality.raw_audits import cast_failures, load_gaps
+from truecurve.schemas import MARKETS
+from truecurve.sources.inputs import read_raw
 
 
 @pytest.fixture
@@ -19,7 +22,8 @@ def plan_of(capsys):
 
 def test_the_curve_parses_each_feed_once_and_reduces_before_it_shuffles(spark, messy_dir, plan_of):
     plan = plan_of(marts.calibration_curve(marts.read_details(spark, messy_dir)))
-    assert plan.count("from_json(") == 2
+    rereads_for_numbers = plan.count("THEN from_json(")
+    assert plan.count("from_json(") - rereads_for_numbers == 2 == rereads_for_numbers
     assert len(re.findall(r"WindowGroupLimit.*Partial", plan)) == 2
     assert "partial_sum" in plan
     assert "liquidity" not in plan
@@ -33,3 +37,10 @@ def test_finding_cast_failures_converts_each_value_once(spark, messy_dir, plan_o
 
 def test_finding_load_gaps_reads_no_document(spark, messy_dir, plan_of):
     assert "raw_json" not in plan_of(load_gaps(spark, messy_dir))
+
+
+def test_no_single_task_merges_what_every_scan_task_has_counted(spark, messy_dir, plan_of):
+    raw = read_raw(spark, messy_dir, MARKETS)
+    counting, sketching = plan_of(count_tickers(raw)), plan_of(monthly_sketches(raw))
+    assert "partial_count" in counting and "SinglePartition" not in counting + sketching
+    assert re.search(r"hashpartitioning\(.*merge_group", sketching)

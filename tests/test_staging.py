@@ -9,7 +9,7 @@ import pytest
 from tests.support import by_key, day, frame, market, raw_frame, raw_row, records, values
 from truecurve.functions.documents import with_json_check
 from truecurve.models.staging import stage, stg_events, stg_markets, typed_versions
-from truecurve.quality.raw_audits import profile_fields
+from truecurve.quality.raw_audits import find_cast_failures, profile_fields
 from truecurve.schemas import EVENTS, MARKETS
 
 ONE_VALUE = [
@@ -38,6 +38,9 @@ NOT_ONE_VALUE = [
     '"x"],"legs":["y"',
     '1,2],"legs":[3',
     '{"a": 1},{"a": 2}],"legs":[{}',
+    '{"ticker":"C"},null],"x":[1',
+    '{"ticker":"A"},null],"closed":true} junk',
+    '{"ticker":"A"},{"_seal":"guess"}]} junk',
     '{"a": 1,}',
     "[1,]",
     "{'a': 1}",
@@ -73,6 +76,8 @@ def test_only_one_standard_value_is_json(spark):
 def test_a_text_that_is_no_object_has_no_fields(spark):
     texts = [
         '{"ticker": "A"} x',
+        '{"ticker":"C"},null],"x":[1',
+        '{"ticker":"A"},null],"closed":true} junk',
         '[{"ticker": "A"}]',
         "{'ticker': 'A'}",
         '"{\\"ticker\\": \\"A\\"}"',
@@ -102,6 +107,17 @@ def test_text_columns(spark):
     assert converted(spark, MARKETS, "title", expected) == expected
 
 
+def test_numbers_keep_their_written_form(spark):
+    numbers = ["1234567890123456789.25", "12345678.5", "1e400", "-0.10", "1" * 60, "2E-400"]
+    expected = {text: text for text in numbers} | {'"1.50"': "1.50"}
+    expected['{"z": [1e2, 7], "a 2.50": "\\" 3.50"}'] = '{"z":[1e2,7],"a 2.50":"\\" 3.50"}'
+    assert converted(spark, MARKETS, "title", expected) == expected
+    exact = {"1.2345678901234567891e19": Decimal("12345678901234567891")}
+    assert converted(spark, MARKETS, "volume", exact) == exact
+    raw = raw_frame(spark, [raw_row('{"volume": 1e400, "yes_bid": [1e400], "open_time": 1e400}')])
+    assert values(find_cast_failures(raw, MARKETS), "bad_value") == ["1e400", "1e400", "[1e400]"]
+
+
 def test_decimal_columns(spark):
     convertible = {
         "56": "56",

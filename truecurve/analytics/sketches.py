@@ -1,4 +1,4 @@
-"""Summaries of the raw market feed in fixed space. No ticker is shuffled."""
+"""How many tickers the raw market feed holds, and which ones dominate it."""
 
 from datetime import date
 
@@ -9,14 +9,16 @@ from truecurve.functions.times import month_of
 from truecurve.models.staging import typed_versions
 from truecurve.operators.frames import as_rows
 from truecurve.schemas import MARKETS
+from truecurve.session import materialize_table
 from truecurve.sources.inputs import read_raw
 from truecurve.sources.warehouse import Warehouse
 
 # 2^15 registers: a standard error of 0.6% in 32 KB.
 REGISTER_BITS = 15
 
-# A count is off by at most 3.5 / TRACKED_TICKERS of all rows, which is 0.035%.
-TRACKED_TICKERS = 10_000
+# The tasks' sketches of a month are first merged in this many groups, not all in one place.
+MERGE_GROUPS = 1024
+
 DOMINANT_SHARE = 0.009
 
 _SKETCHED = {"markets": "market_ticker", "events": "event_ticker"}
@@ -31,8 +33,13 @@ def monthly_sketches(raw_markets: DataFrame) -> DataFrame:
 
     return (
         typed_versions(raw_markets, MARKETS, ["event_ticker"])
-        .groupBy(month_of("ingested_at").alias("load_month"))
+        .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy(month_of("ingested_at").alias("load_month"), "merge_group")
         .agg(F.count("*").alias("documents"), *(sketch(t).alias(n) for n, t in _SKETCHED.items()))
+        .groupBy("load_month")
+        .agg(
+            F.sum("documents").alias("documents"), *(F.hll_union_agg(n).alias(n) for n in _SKETCHED)
+        )
     )
 
 
@@ -56,21 +63,25 @@ def estimate_range(sketches: DataFrame, first_month: date, last_month: date) ->
     return sketches.where(F.col("load_month").between(first_month, last_month)).agg(*_estimates())
 
 
-def find_dominant(raw_markets: DataFrame, share: float = DOMINANT_SHARE) -> DataFrame:
-    """The events and series that hold at least ``share`` of all raw rows, by estimated count."""
-    most = min(int(2 / share), TRACKED_TICKERS)
+def count_tickers(raw_markets: DataFrame) -> DataFrame:
+    """The raw ``rows`` per event and per series. Each task counts its own before the shuffle."""
     kinds = {"event": "event_ticker", "series": "series_ticker"}
-    summary = typed_versions(raw_markets, MARKETS, kinds.values()).agg(
-        F.count("*").alias("total_rows"),
-        *(
-            F.expr(f"approx_top_k({c}, {most}, {TRACKED_TICKERS})").alias(k)
-            for k, c in kinds.items()
-        ),
+    return (
+        typed_versions(raw_markets, MARKETS, kinds.values())
+        .select(as_rows({"key_type": kind, "ticker": F.col(name)} for kind, name in kinds.items()))
+        .groupBy("key_type", "ticker")
+        .agg(F.count("*").alias("rows"))
     )
+
+
+def find_dominant(raw_markets: DataFrame, share: float = DOMINANT_SHARE) -> DataFrame:
+    """The events and series that hold at least ``share`` of all raw rows. The counts are exact."""
+    counts = materialize_table(count_tickers(raw_markets))
+    total = counts.where(F.col("key_type") == "series").agg(F.sum("rows")).scalar()
     return (
-        summary.select(as_rows({"key_type": k, "top": F.col(k)} for k in kinds), "total_rows")
-        .select("key_type", F.inline("top").alias("ticker", "approx_rows"), "total_rows")
-        .where(F.isnotnull("ticker") & (F.col("approx_rows") >= share * F.col("total_rows")))
+        counts.withColumn("total_rows", total)
+        .where(F.isnotnull("ticker") & (F.col("rows") >= share * F.col("total_rows")))
+        .withColumnRenamed("rows", "approx_rows")
     )
 
 

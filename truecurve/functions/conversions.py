@@ -7,11 +7,11 @@ return SQL expressions, so that a whole model is converted in one ``selectExpr``
 
 from truecurve.schemas import FLAG, TEXT, TIME
 
-_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
 # A number, bare or quoted, with at most four digits of its exponent. A longer one still ends as an
 # overflow or a zero, and the cast is spared writing out a number such as 1e-999999999.
-_JSON_NUMBER = rf'\A"?(?={_NUMBER}"?\z)([-.\d]+(?:[eE][+-]?0*\d{{1,4}})?)'
+_JSON_NUMBER = rf'\A"?(?={NUMBER}"?\z)([-.\d]+(?:[eE][+-]?0*\d{{1,4}})?)'
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d(?::\d\d(?:\.\d+)?)?"

@@ -1,53 +1,87 @@
 """Strict reading of JSON text.
 
 Spark's JSON functions stop at the end of the first value, so they take ``{"a": 1} junk`` for a
-document. Here the text is parsed as the first element of a two-element array. That array closes
-where it should only if the text is exactly one value, so one pass both validates and extracts.
+document. Here the text is parsed as the first element of a two-element array whose second is a
+random seal. The seal turns up in its place only if the text is exactly one value, so one pass both
+validates and extracts.
+
+They also pass some numbers through a double. Where that would show, the numbers are first wrapped
+in marked strings, and the marks are taken out of the result.
 """
 
-from pyspark.sql import Column, DataFrame
+import secrets
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from truecurve.functions.conversions import NUMBER
 from truecurve.session import set_defaults
 
 DOCUMENT = "document"
 
+# Lists of SQL expressions, each selected from the result of the list before.
+Selections = Sequence[Sequence[str]]
+
 _STANDARD_SYNTAX = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'error'
 )"""
 
-# A repeated key is valid JSON, and its last value counts.
-_REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+_SEAL = secrets.token_hex(8)
+_OPEN, _CLOSE = f"{_SEAL}<", f">{_SEAL}"
+
+# Whatever lies before the next number that is not a short integer, strings skipped whole.
+_UP_TO_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d{1,38}+(?![\d.eE]))*+)'
+# A variant keeps a number exactly unless it has an exponent or over 38 digits.
+_BEYOND_VARIANT = r"\d(?:[eE][+-]?\d++\s*+[,}\]]|[\d.]{38})"
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """A repeated key is valid JSON, and its last value counts."""
+    set_defaults(spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
 
 
 def _parse_wrapped(text: str, value_type: str) -> str:
-    wrapped = f"""concat('{{"wrapped":[', {text}, ',null],"closed":true}}')"""
-    schema = f"wrapped array<{value_type}>, closed boolean, error string"
-    return f"from_json({wrapped}, '{schema}', {_STANDARD_SYNTAX})"
+    wrapped = f"""concat('{{"wrapped":[', {text}, ',{{"_seal":"{_SEAL}"}}]}}')"""
+    sealed_type = value_type.replace("struct<", "struct<_seal: string, ", 1)
+    return f"from_json({wrapped}, 'wrapped array<{sealed_type}>, error string', {_STANDARD_SYNTAX})"
 
 
 def _only_value(parsed: str, value_type: str) -> str:
-    is_null = "is_variant_null" if value_type == "variant" else "isnull"
+    second = f"get({parsed}.wrapped, 1)"
+    seal = f"try_variant_get({second}, '$._seal')" if value_type == "variant" else f"{second}._seal"
     return f"""CASE
-        WHEN {parsed}.error IS NULL AND {parsed}.closed AND size({parsed}.wrapped) = 2
-            AND {is_null}(get({parsed}.wrapped, 1))
-        THEN {parsed}.wrapped[0]
+        WHEN {parsed}.error IS NULL AND string({seal}) = '{_SEAL}' THEN {parsed}.wrapped[0]
     END"""
 
 
-def with_document(rows: DataFrame, text: str, value_type: str) -> DataFrame:
-    """Add the column ``document``: ``text`` read as ``value_type``, or null if it is not one.
+def document_selections(text: str, value_type: str) -> Selections:
+    """What adds the column ``document``: ``text`` read as ``value_type``, or null if it is not one.
 
     A struct type takes JSON objects and skips the fields it does not name, which is the cheapest
     way through a document. The value comes out of a generator because Catalyst would otherwise
     copy the parse into every filter on it, and so read each document several times.
     """
-    set_defaults(rows.sparkSession, _REPEATED_KEYS)
-    parsed = rows.selectExpr("*", f"{_parse_wrapped(text, value_type)} AS _parsed")
     value = _only_value("_parsed", value_type)
-    return parsed.selectExpr("* EXCEPT (_parsed)", f"explode(array({value})) AS {DOCUMENT}")
+    return [
+        ["*", f"{_parse_wrapped(text, value_type)} AS _parsed"],
+        ["* EXCEPT (_parsed)", f"explode(array({value})) AS {DOCUMENT}"],
+    ]
+
+
+def select_in_turn(rows: DataFrame, selections: Selections) -> DataFrame:
+    """Apply selections that read JSON."""
+    allow_repeated_keys(rows.sparkSession)
+    for expressions in selections:
+        rows = rows.selectExpr(*expressions)
+    return rows
+
+
+def with_document(rows: DataFrame, text: str, value_type: str) -> DataFrame:
+    """Add the column ``document``; see :func:`document_selections`."""
+    return select_in_turn(rows, document_selections(text, value_type))
 
 
 def with_json_check(rows: DataFrame, text: str, name: str) -> DataFrame:
@@ -57,6 +91,23 @@ def with_json_check(rows: DataFrame, text: str, name: str) -> DataFrame:
     return with_document(rows, text, "struct<_: string>").withColumn(name, is_json).drop(DOCUMENT)
 
 
+def mark_numbers(text: str) -> str:
+    """JSON text with all numbers but short integers in marked strings. Invalid text stays so."""
+    pattern = rf"{_UP_TO_NUMBER}({NUMBER})(?=\s*+[,}}\]])"
+    return f"""regexp_replace({text}, r'{pattern}', '$1"{_OPEN}$2{_CLOSE}"')"""
+
+
+def mark_numbers_for_variant(text: str) -> str:
+    """Like :func:`mark_numbers`, but only for the rare text with a number that needs it."""
+    return f"if({text} RLIKE r'{_BEYOND_VARIANT}', {mark_numbers(text)}, {text})"
+
+
+def unmark_numbers(text: str) -> str:
+    """A value or JSON text out of a marked document, with its numbers as they were written."""
+    unmarked = f"""regexp_replace({text}, '"?{_OPEN}|{_CLOSE}"?', '')"""
+    return f"if(contains({text}, '{_OPEN}'), {unmarked}, {text})"
+
+
 def is_blank(text: Column) -> Column:
     """Whether ``text`` holds nothing but spaces, tabs and line ends."""
     return ~text.rlike(r"[^ \t\r\n]")

@@ -12,6 +12,7 @@ from truecurve.operators.joins import lookup
 from truecurve.schemas import FEED_NAMES, FEEDS
 from truecurve.session import materialize, materialize_table
 from truecurve.sources.inputs import read_input
+from truecurve.sources.landing import describe_files, landed_files, read_landing_area
 from truecurve.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -20,10 +21,14 @@ MALFORMED_LINES = "malformed_lines"
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``kind``: ``blank``, ``document`` (any one JSON value) or ``malformed``."""
+    """Add each line's ``kind``: ``blank``, ``document`` (any one JSON value) or ``malformed``.
+
+    A row without a text only says that its file exists, and has no kind.
+    """
     content = F.when(~is_blank(F.col("line_text")), F.col("line_text"))
     kind = (
-        F.when(F.col("_content").isNull(), "blank")
+        F.when(F.col("line_text").isNull(), None)
+        .when(F.col("_content").isNull(), "blank")
         .when(F.col("_is_json"), "document")
         .otherwise("malformed")
     )
@@ -103,6 +108,20 @@ def load_files(warehouse: Warehouse, lines: DataFrame) -> dict[str, int]:
     Returns the number of rows loaded per feed. All files go in as one commit, so a run that is
     stopped has loaded none of them and can simply be repeated.
     """
+    return _judge_and_load(warehouse, lines)[1]
+
+
+def load_landing_area(warehouse: Warehouse, folder: str) -> DataFrame:
+    """Load a folder's waiting files, and return the ``verdict`` on every file that it holds."""
+    spark, history = warehouse.spark, warehouse.load_history()
+    found = describe_files(spark, landed_files(spark, folder)).drop("uri")
+    known = found.join(history, "file_name", "left_semi")
+    known = known.withColumn("verdict", F.lit("already_loaded"))
+    verdicts, _ = _judge_and_load(warehouse, read_landing_area(spark, folder, history))
+    return union_all([verdicts.drop("landed_at"), known])
+
+
+def _judge_and_load(warehouse: Warehouse, lines: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     new_lines = not_yet_loaded(lines, warehouse.load_history()).distinct()
     waiting = materialize(classify_lines(new_lines))
     verdicts = materialize_table(file_verdicts(waiting))
@@ -121,7 +140,7 @@ def load_files(warehouse: Warehouse, lines: DataFrame) -> dict[str, int]:
             stamp_lines(documents, raw_table_of_feed()), history_entries(loadable)
         )
     logger.info("loaded rows from landed files: %s", loaded)
-    return loaded
+    return verdicts, loaded
 
 
 def _loadable_documents(feed: str) -> Column:

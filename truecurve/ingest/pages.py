@@ -1,10 +1,17 @@
 """Saved API pages: which fetches are whole, and which documents they bring."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from truecurve.functions.conversions import to_wall_clock
-from truecurve.functions.documents import DOCUMENT, with_document
+from truecurve.functions.documents import (
+    DOCUMENT,
+    mark_numbers_for_variant,
+    unmark_numbers,
+    with_document,
+)
 from truecurve.operators.chains import SHORT_CHAIN_LINKS, reachable
 from truecurve.operators.joins import lookup
 from truecurve.operators.versions import last_per_key
@@ -15,66 +22,77 @@ from truecurve.sources.inputs import read_input
 from truecurve.sources.landing import write_in_order
 from truecurve.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 _FIRST_PAGE = ""
 
 
 def open_pages(pages: DataFrame) -> DataFrame:
     """Replace each page's response by ``is_bad``, its ``elements`` and its ``next_cursor``.
 
-    A page is bad unless it came with status 200 and a body that is a JSON object.
+    A page is bad unless it came with status 200 and a body that is a JSON object. The numbers in
+    the elements may be marked.
     """
-    answered = pages.withColumn("body", F.when(F.col("http_status") == 200, F.col("body")))
+    text = F.when(F.col("http_status") == 200, F.expr(mark_numbers_for_variant("body")))
     body = F.col(DOCUMENT)
-    cursor = F.try_element_at(body, F.lit("cursor")).cast("string")
+    cursor = F.expr(unmark_numbers(f"string(try_element_at({DOCUMENT}, 'cursor'))"))
     opened = {
         "is_bad": body.isNull(),
         "elements": F.try_element_at(body, F.col("feed")).try_cast("array<variant>"),
         "next_cursor": F.nullif(cursor, F.lit("")),
     }
-    parsed = with_document(answered, "body", "map<string, variant>")
+    parsed = with_document(pages.withColumn("body", text), "body", "map<string, variant>")
     return parsed.withColumns(opened).drop(DOCUMENT, "body", "http_status")
 
 
 def _text(field: str) -> Column:
-    return F.try_variant_get("element", f"$.{field}", "string")
+    return F.expr(unmark_numbers(f"try_variant_get(element, '$.{field}', 'string')"))
 
 
-def closed_documents(pages: DataFrame, state: DataFrame) -> DataFrame:
-    """The closed events and markets that closed at or after their feed's mark in ``state``.
+def _close_time() -> Column:
+    return F.expr(to_wall_clock("try_variant_get(element, '$.close_time', 'string')"))
 
-    A feed without a mark is taken in full. A fetch with a bad page yields nothing, because its mark
-    would otherwise move past the documents of that page.
-    """
-    # The state has one row per feed, so this broadcasts two rows at most.
-    known = state.where(F.col("feed").isin(FEED_NAMES))
-    marks = F.broadcast(known.select("feed", F.col("last_processed_ts").alias("mark")))
-    close_time = F.expr(to_wall_clock("try_variant_get(element, '$.close_time', 'string')"))
-    is_wanted = (
-        F.col("feed").isin(FEED_NAMES)
-        & (_text("status") == "closed")
-        & (F.col("mark").isNull() | (close_time >= F.col("mark")))
-    )
+
+def page_documents(pages: DataFrame, is_wanted: Column | bool = True) -> DataFrame:
+    """The wanted events and markets on the pages of fetches that have no bad page."""
     ticker = F.when(F.col("feed") == MARKETS.name, _text(MARKETS.key_field))
+    is_document = F.col("feed").isin(FEED_NAMES) & F.isnotnull("index")
     # Bad pages ride along as one row each, so that every body is parsed only once.
     found = materialize(
-        lookup(open_pages(pages), marks, ["feed"])
+        open_pages(pages)
         .select("*", F.posexplode_outer("elements").alias("index", "element"))
-        .where(F.col("is_bad") | is_wanted)
+        .where(F.col("is_bad") | (is_document & is_wanted))
         .select(
             "fetch_id",
             "is_bad",
+            "fetched_at",
             "page_id",
             (F.col("index") + 1).alias("doc_no"),
             "feed",
             ticker.otherwise(_text(EVENTS.key_field)).alias("ticker"),
-            close_time.alias("close_time"),
+            _close_time().alias("close_time"),
             F.to_json("element").alias("document"),
         )
+        .withColumn("document", F.expr(unmark_numbers("document")))
     )
     failed = materialize_table(found.where("is_bad").select("fetch_id").distinct())
     return lookup(found, failed, ["fetch_id"], "left_anti").drop("fetch_id", "is_bad")
 
 
+def closed_documents(pages: DataFrame, state: DataFrame) -> DataFrame:
+    """The closed events and markets that closed at or after their feed's mark in ``state``.
+
+    A feed without a mark is taken in full. A fetch with a bad page yields nothing, because its mark
+    would otherwise move past the documents of that page.
+    """
+    # The state has one row per feed, so this broadcasts two rows at most.
+    known = state.where(F.col("feed").isin(FEED_NAMES))
+    marks = F.broadcast(known.select("feed", F.col("last_processed_ts").alias("mark")))
+    is_new = F.col("mark").isNull() | (_close_time() >= F.col("mark"))
+    is_wanted = (_text("status") == "closed") & is_new
+    return page_documents(lookup(pages, marks, ["feed"]), is_wanted).drop("fetched_at")
+
+
 def land_documents(warehouse: Warehouse, documents: DataFrame, label: str = "") -> Commit:
     """Write extracted documents as gzip JSON lines, in fetch order, in a folder per feed."""
     with warehouse.extracts.commit("extract", label) as commit:
@@ -125,6 +143,13 @@ def walk_cursors(pages: DataFrame, short_fetch_pages: int = SHORT_CHAIN_LINKS) -
     )
 
 
+def warn_of_incomplete_fetches(pages: DataFrame) -> None:
+    """Log how many fetches did not reach their end, since a mark can pass what they missed."""
+    incomplete = walk_cursors(pages).where(F.col("outcome") != "complete")
+    for outcome, fetches in sorted(incomplete.groupBy("outcome").count().collect()):
+        logger.warning("%d fetches ended as %s; fetch_cursor_walk lists them", fetches, outcome)
+
+
 def extract_closed_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land and return the documents of the saved pages that closed since their feed's mark."""
     state = read_input(spark, data_dir, "ingestion_metadata")

@@ -10,17 +10,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from truecurve.functions.conversions import convert, parsed_type
-from truecurve.functions.documents import DOCUMENT, with_document
+from truecurve.functions.documents import (
+    DOCUMENT,
+    Selections,
+    document_selections,
+    mark_numbers,
+    select_in_turn,
+    unmark_numbers,
+)
 from truecurve.operators.frames import union_all
 from truecurve.operators.versions import last_per_key
-from truecurve.schemas import EVENTS, FEEDS, MARKETS, TEXT, Feed
+from truecurve.schemas import EVENTS, FEEDS, FLAG, MARKETS, RAW_SCHEMA, TEXT, Feed
+from truecurve.sources.data_folder import read_table
 from truecurve.sources.inputs import read_raw
+from truecurve.sources.tables import KeyedTable
+from truecurve.sources.warehouse import Warehouse
 
 # All rows of a load share their time and batch. Among them an extract's documents keep the order
 # they were fetched in, and the text decides the rest, so that every run picks the same version.
 VERSION_ORDER = ("ingested_at", "batch_id", "fetch_order", "raw_json")
 LOAD_STAMPS = ("ingested_at", "batch_id")
 
+_TIE_BREAKING_TEXT = "if(fetch_order IS NULL, raw_json, null)"
+
 Columns = Iterable[str] | None
 
 
@@ -45,15 +57,41 @@ def unconvertible_values(feed: Feed, columns: Iterable[str]) -> Column:
     return F.array(*map(F.expr, failures))
 
 
+def _went_through_double(value: str, column_type: str) -> str:
+    """Whether a parsed field may hold a number that is no longer as it was written."""
+    if parsed_type(column_type) == "string":
+        return rf"""{value} RLIKE r'\A(?:-?\d+\.\d|"-?Infinity|[\[{{].*(?:\d\.\d|Infinity))'"""
+    # Any number makes a flag, so there only the numbers within other values are ever shown.
+    doubles = "%<%DOUBLE%" if column_type == FLAG else "%DOUBLE%"
+    return f"schema_of_variant({value}) LIKE '{doubles}'"
+
+
+def _parsing(feed: Feed, columns: list[str], fetch_order: str, kept_text: str) -> Selections:
+    """Each document is parsed once, and a second time only if a wanted number was altered."""
+    fields = [(column, feed.field_of(column), feed.columns[column]) for column in columns]
+    types = ", ".join(f"{field}: {parsed_type(kind)}" for _, field, kind in fields)
+    texts = ", ".join(f"{field} string" for _, field, _ in fields)
+    altered = {name: _went_through_double(f"{DOCUMENT}.{name}", kind) for _, name, kind in fields}
+    reread = f"from_json({mark_numbers('raw_json')}, '{texts}')"
+    values = [
+        f"""if(
+            _written IS NOT NULL AND {altered[field]},
+            CAST({unmark_numbers(f"_written.{field}")} AS {parsed_type(kind)}),
+            {DOCUMENT}.{field}
+        ) AS {column}"""
+        for column, field, kind in fields
+    ]
+    written = f"CASE WHEN {' OR '.join(altered.values())} THEN {reread} END"
+    return [
+        *document_selections("raw_json", f"struct<{types}>"),
+        ["*", f"explode(array({written})) AS _written"],
+        [*values, *LOAD_STAMPS, f"{fetch_order} AS fetch_order", f"{kept_text} AS raw_json"],
+    ]
+
+
 def _parse(raw: DataFrame, feed: Feed, columns: list[str], kept_text: str) -> DataFrame:
-    fetch_order = "fetch_order" if "fetch_order" in raw.columns else "bigint(null) AS fetch_order"
-    fields = ", ".join(f"{feed.field_of(c)}: {parsed_type(feed.columns[c])}" for c in columns)
-    return with_document(raw, "raw_json", f"struct<{fields}>").selectExpr(
-        *(f"{DOCUMENT}.{feed.field_of(c)} AS {c}" for c in columns),
-        *LOAD_STAMPS,
-        fetch_order,
-        f"{kept_text} AS raw_json",
-    )
+    fetch_order = "fetch_order" if "fetch_order" in raw.columns else "bigint(null)"
+    return select_in_turn(raw, _parsing(feed, columns, fetch_order, kept_text))
 
 
 def keyed_documents(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -70,7 +108,7 @@ def parsed_versions(
     leave it behind. With ``strict``, a value that would not convert fails the query.
     """
     columns = staged_columns(feed, columns)
-    parsed = _parse(raw, feed, columns, "if(fetch_order IS NULL, raw_json, null)")
+    parsed = _parse(raw, feed, columns, _TIE_BREAKING_TEXT)
     if strict and (checked := [c for c in columns if feed.columns[c] != TEXT]):
         failures = F.array_compact(unconvertible_values(feed, checked))
         message = f"unconvertible value in {feed.raw_table}, batch %s: %s"
@@ -123,25 +161,59 @@ def ticker_versions(raw_events: DataFrame, raw_markets: DataFrame) -> DataFrame:
     )
 
 
-def define_staging_view(raw: DataFrame, feed: Feed, strict: bool = False) -> DataFrame:
-    """Expose a feed's staging model to SQL as ``stg_events`` or ``stg_markets``."""
-    staged = stage(raw, feed, strict=strict)
-    staged.createOrReplaceTempView(feed.staging_view)
-    return staged
+def staging_sql(raw_table: str, feed: Feed) -> str:
+    """:func:`stage` as a query over a raw table with a ``fetch_order``, for a lasting view."""
+    source = raw_table
+    for expressions in _parsing(feed, list(feed.columns), "fetch_order", _TIE_BREAKING_TEXT):
+        source = f"(SELECT {', '.join(expressions)} FROM {source})"
+    typed = [f"{convert(name, kind)} AS {name}" for name, kind in feed.columns.items()]
+    newest_first = ", ".join(f"{column} DESC" for column in VERSION_ORDER)
+    return f"""
+        SELECT {", ".join([*typed, *LOAD_STAMPS])}
+        FROM (
+            SELECT *, row_number() OVER (PARTITION BY {feed.key} ORDER BY {newest_first}) AS recency
+            FROM {source}
+        )
+        WHERE recency = 1"""
+
+
+def latest_table(warehouse: Warehouse, feed: Feed) -> KeyedTable:
+    """A feed's staged columns, with the document text that a later merge needs to break ties."""
+    columns = ", ".join(f"{name} {kind}" for name, kind in feed.columns.items())
+    schema = f"{columns}, {RAW_SCHEMA}, fetch_order bigint"
+    return warehouse.keyed_table(f"latest_{feed.name}", feed.key, schema)
+
+
+def current_staging(warehouse: Warehouse, feed: Feed, columns: Columns = None) -> DataFrame:
+    """A feed's staging model, without parsing anything if the last refresh covers every load."""
+    if feed not in FEEDS or warehouse.refreshed_state() != warehouse.raw_state():
+        return stage(warehouse.raw(feed), feed, columns)
+    return latest_table(warehouse, feed).read().select(*staged_columns(feed, columns), *LOAD_STAMPS)
 
 
 def read_staged(
     spark: SparkSession, data_dir: str, feed: Feed, columns: Columns = None
 ) -> DataFrame:
-    """The staging model over a data folder's raw table."""
-    return stage(read_raw(spark, data_dir, feed), feed, columns)
+    """The staging model of a data folder or a warehouse."""
+    if warehouse := Warehouse.find(spark, data_dir):
+        return current_staging(warehouse, feed, columns)
+    return stage(read_table(spark, data_dir, feed.raw_table), feed, columns)
+
+
+def _staging_view(spark: SparkSession, data_dir: str, feed: Feed, strict: bool) -> DataFrame:
+    if strict:
+        staged = stage(read_raw(spark, data_dir, feed), feed, strict=True)
+    else:
+        staged = read_staged(spark, data_dir, feed)
+    staged.createOrReplaceTempView(feed.staging_view)
+    return staged
 
 
 def stg_events(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The latest version of every event in 11 typed columns, also as the view ``stg_events``."""
-    return define_staging_view(read_raw(spark, data_dir, EVENTS), EVENTS, strict)
+    return _staging_view(spark, data_dir, EVENTS, strict)
 
 
 def stg_markets(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The latest version of every market in 27 typed columns, also as the view ``stg_markets``."""
-    return define_staging_view(read_raw(spark, data_dir, MARKETS), MARKETS, strict)
+    return _staging_view(spark, data_dir, MARKETS, strict)

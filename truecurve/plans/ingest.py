@@ -58,20 +58,22 @@ def _count_rows(warehouse: Warehouse, load: Commit) -> dict[str, int]:
 
 def _load_extract(warehouse: Warehouse, extract: Commit, clock: datetime) -> Commit | None:
     spark = warehouse.spark
-    paths = landed_files(spark, extract.path)
-    if not paths:
+    uris = landed_files(spark, extract.path)
+    if not uris:
         return None
     batch_id, loaded_at = F.lit(clock.isoformat()).alias("batch_id"), time_literal(clock)
-    rows = read_in_order(spark, paths).select(
+    # A task that writes both feeds gives its two files the same name.
+    unique_name = F.concat_ws("/", "feed", "file_name").alias("file_name")
+    rows = read_in_order(spark, uris).select(
         raw_table_of_feed().alias("destination"),
         loaded_at.alias("ingested_at"),
         batch_id,
         F.col("line_text").alias("raw_json"),
         "fetch_order",
-        "file_name",
+        unique_name,
     )
-    files = describe_files(spark, paths).select(
-        "file_name", "feed", batch_id, loaded_at.alias("loaded_at")
+    files = describe_files(spark, uris).select(
+        unique_name, "feed", batch_id, loaded_at.alias("loaded_at")
     )
     return warehouse.append_load(rows, files, extract.label)
 

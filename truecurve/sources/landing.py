@@ -1,19 +1,32 @@
-"""The landing area: gzip JSON-lines files in one folder per feed.
+"""The landing area: plain and gzip JSON-lines files in one folder per feed.
 
 A gzip file can only be read from its start, by one task, so feeds should land as many files of
 moderate size. File names are unique across feeds, because loads remember a file by its name.
 """
 
+import gzip
+import io
+import re
+import zlib
 from collections.abc import Sequence
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from truecurve.operators.frames import empty_frame
+from truecurve.operators.frames import empty_frame, union_all
 from truecurve.operators.joins import lookup
 from truecurve.schemas import INPUT_SCHEMAS
 from truecurve.session import materialize, materialize_table
-from truecurve.sources.paths import matching_paths
+from truecurve.sources.paths import as_strings, exists
+
+# The endings of the files that are read. Any other file is reported as rejected.
+ENDINGS = (".json", ".jsonl", ".ndjson", ".gz")
+
+# Gzip files up to this size are tested side by side in memory, and larger ones by a scan each.
+IN_MEMORY_BYTES = 128 << 20
 
 # monotonically_increasing_id() keeps the row's place in its partition in this many low bits.
 _ROW_BITS = 33
@@ -30,21 +43,25 @@ def write_in_order(documents: DataFrame, folder: str, order: Sequence[str]) -> N
     writer.options(compression="gzip", maxRecordsPerFile=0).text(folder)
 
 
-def read_in_order(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_in_order(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
     """The lines of files from :func:`write_in_order`, with a ``fetch_order`` that sorts them."""
     part = F.regexp_extract("file_name", r"^part-(\d+)", 1).cast("bigint")
     place = F.col("line_id") % (1 << _ROW_BITS)
-    return _lines(spark, paths).withColumn("fetch_order", F.shiftleft(part, _ROW_BITS) + place)
+    return _lines(spark, uris).withColumn("fetch_order", F.shiftleft(part, _ROW_BITS) + place)
 
 
 def landed_files(spark: SparkSession, folder: str) -> list[str]:
-    """The paths of the files in a landing area."""
-    return matching_paths(spark, f"{folder}/*/[^._]*.gz")
+    """The URIs of all files below ``folder``, but for the hidden ones that start with . or _."""
+    if not exists(spark, folder):
+        return []
+    listed = spark.read.option("recursiveFileLookup", True).text(folder)
+    return as_strings(spark, listed._jdf.inputFiles())
 
 
-def describe_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``path``, ``file_name`` and ``feed`` of each file, without opening any."""
-    return spark.read.format("binaryFile").load(list(paths)).select("path", *_file_columns())
+def describe_files(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """``uri``, ``file_name`` and ``feed`` of each file, without opening any."""
+    files = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
+    return files.select("uri", *_file_columns("uri"))
 
 
 def read_landing_area(
@@ -52,38 +69,104 @@ def read_landing_area(
 ) -> DataFrame:
     """The numbered lines of the files in ``folder``, in the schema of ``landing_lines``.
 
-    Files in ``load_history`` are not opened. A file's modification time is its ``landed_at``.
+    Files in ``load_history`` are not opened. A file's modification time is its ``landed_at``. Every
+    other file shows: one without lines as a row without a text, and one that cannot be read to its
+    end as a line 0 that says so. That is no JSON, so the file is rejected whole.
     """
-    paths = landed_files(spark, folder)
-    if paths and load_history is not None:
-        waiting = describe_files(spark, paths).join(load_history, "file_name", "left_anti")
-        paths = [row.path for row in waiting.select("path").collect()]
-    if not paths:
-        return empty_frame(spark, INPUT_SCHEMAS["landing_lines"])
-    lines = materialize(_lines(spark, paths))
-    starts = lines.groupBy("feed", "file_name").agg(F.min("line_id").alias("first_id"))
-    line_no = (F.col("line_id") - F.col("first_id") + 1).alias("line_no")
-    numbered = lookup(lines, materialize_table(starts), ["feed", "file_name"])
-    return numbered.select("file_name", line_no, "feed", "landed_at", "line_text")
-
-
-def _file_columns() -> list[Column]:
-    """The name of a row's file, and its feed from the folder ``<feed>`` or ``feed=<feed>``."""
-    # The path is a URI, in which a plus sign stands for itself.
-    encoded = F.substring_index("_metadata.file_path", "/", -2)
+    uris = landed_files(spark, folder)
+    if uris and load_history is not None:
+        waiting = describe_files(spark, uris).join(load_history, "file_name", "left_anti")
+        uris = [row.uri for row in waiting.select("uri").collect()]
+    broken = _broken_gzip_files(spark, [uri for uri in uris if uri.endswith(".gz")])
+    readable = [uri for uri in uris if uri.endswith(ENDINGS) and _path_of(uri) not in broken]
+    parts = [empty_frame(spark, INPUT_SCHEMAS["landing_lines"])]
+    if readable:
+        parts.append(_numbered_lines(spark, readable))
+    if unreadable := sorted({*uris} - {*readable}):
+        note = {"line_no": F.lit(0), "line_text": F.lit("unreadable as plain or gzip JSON lines")}
+        parts.append(describe_files(spark, unreadable).drop("uri").withColumns(note))
+    return union_all(parts)
+
+
+def _path_of(uri: str) -> str:
+    """Spark writes the same file's URI with one slash or three, so files are compared by this."""
+    return urlsplit(uri).path
+
+
+def _open(spark: SparkSession, source: str, uris: Sequence[str]) -> DataFrame:
+    literal = [re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", unquote(uri)) for uri in uris]
+    return spark.read.format(source).options(lineSep="\n", recursiveFileLookup=True).load(literal)
+
+
+def _broken_gzip_files(spark: SparkSession, uris: Sequence[str]) -> set[str]:
+    """The paths of those files that do not unpack to their end with the right checksum."""
+
+    def is_broken(content: bytes) -> bool:
+        try:
+            with gzip.GzipFile(fileobj=io.BytesIO(content)) as stream:
+                while stream.read(1 << 20):
+                    pass
+        except (EOFError, OSError, zlib.error):
+            return True
+        return False
+
+    @F.arrow_udf("boolean")
+    def are_broken(contents: pa.Array) -> pa.Array:
+        return pa.array([is_broken(content.as_py()) for content in contents], pa.bool_())
+
+    if not uris:
+        return set()
+    files = _open(spark, "binaryFile", uris).withColumn("uri", F.col("_metadata.file_path"))
+    is_small = F.col("length") <= IN_MEMORY_BYTES
+    broken, large = (
+        [row.uri for row in files.where(condition).select("uri").collect()]
+        for condition in (is_small & are_broken("content"), ~is_small)
+    )
+    return {_path_of(uri) for uri in broken + [uri for uri in large if _scan_fails(spark, uri)]}
+
+
+def _scan_fails(spark: SparkSession, uri: str) -> bool:
+    try:
+        _open(spark, "text", [uri]).count()
+    except Py4JJavaError as failure:
+        if "FAILED_READ_FILE" not in str(failure):
+            raise
+        return True
+    return False
+
+
+def _numbered_lines(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """A large plain file is read in blocks, whose line counts say where each one starts."""
+    file, lines = ["feed", "file_name"], materialize(_lines(spark, uris))
+    lines_so_far = F.sum("lines").over(Window.partitionBy(*file).orderBy("block"))
+    blocks = materialize_table(
+        lines.groupBy(*file, "block")
+        .agg(F.max("line_id").alias("last_id"), F.count("*").alias("lines"))
+        .withColumn("shift", lines_so_far - F.col("last_id"))
+    )
+    line_no = (F.col("line_id") + F.col("shift")).alias("line_no")
+    numbered = lookup(lines, blocks, [*file, "block"])
+    without_lines = describe_files(spark, uris).drop("uri").join(blocks, file, "left_anti")
+    return union_all([numbered.select(*file, line_no, "landed_at", "line_text"), without_lines])
+
+
+def _file_columns(uri: str) -> list[Column]:
+    """The name of a file, and its feed from the folder ``<feed>`` or ``feed=<feed>``."""
+    # In a URI, a plus sign stands for itself.
+    encoded = F.substring_index(uri, "/", -2)
     tail = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     feed = F.substring_index(F.substring_index(tail, "/", 1), "=", -1)
     return [F.substring_index(tail, "/", -1).alias("file_name"), feed.alias("feed")]
 
 
-def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """One task reads each file in line order, so a file's ``line_id`` values are consecutive."""
+def _lines(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """One task reads each ``block`` in line order, so its ``line_id`` values are consecutive."""
     microsecond = F.expr("INTERVAL '0.000001' SECOND")
     modified = F.unix_micros("_metadata.file_modification_time") * microsecond
-    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(list(paths))
-    return lines.select(
-        *_file_columns(),
+    return _open(spark, "text", uris).select(
+        *_file_columns("_metadata.file_path"),
         (F.lit("1970-01-01").cast("timestamp_ntz") + modified).alias("landed_at"),
+        F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line_id"),
         F.rtrim("value", F.lit("\r")).alias("line_text"),
     )
