@@ -53,5 +53,8 @@ def test_job_gives_the_rows_of_its_sql(request, results, data, name):
 @pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("data", ["empty_dir"])
 def test_job_runs_on_empty_tables(results, empty_dir, data, name):
-    expected = sql_result(name, empty_dir) if name in STATED else []
-    assert_same_rows(results[name, data].result(), expected)
+    found = results[name, data].result()
+    if name == "data_dictionary":
+        assert [(row["row_count"], row["null_rows"]) for row in found] == [(0, 0)] * 74
+    else:
+        assert_same_rows(found, sql_result(name, empty_dir) if name in STATED else [])

@@ -23,14 +23,10 @@ from tests.support import (
     write_tables,
 )
 from truecurve.ingest.files import load_files
-from truecurve.models import marts
-from truecurve.models.incremental import (
-    apply_new_versions,
-    current_staging,
-    latest_table,
-    merge_latest,
-    refresh_models,
-)
+from truecurve.models import marts, summaries
+from truecurve.models.incremental import apply_new_versions, merge_latest, refresh_models
+from truecurve.models.staging import current_staging, latest_table, read_staged
+from truecurve.operators import joins
 from truecurve.plans.build import QUARANTINED_ROWS, rebuild_checked, rebuild_models
 from truecurve.plans.daily import run_day
 from truecurve.quality.column_tests import count_failures, flag_events, run_column_tests
@@ -151,6 +147,42 @@ def test_a_refresh_after_a_checked_build_gives_the_marts_of_a_plain_one(spark, t
     assert values(marts.read_mart(warehouse, marts.CALIBRATION), "total_markets") == [3]
 
 
+def test_a_refresh_straight_after_a_checked_build_restores_the_plain_marts(spark, tmp_path):
+    warehouse = warehouse_over(spark, tmp_path, [market("A"), market("B", close_time=None)])
+    refresh_models(warehouse)
+    rebuild_checked(warehouse)
+    assert values(refresh_models(warehouse), "market_ticker", "change_type") == [("B", "insert")]
+    assert values(marts.read_mart(warehouse, marts.CALIBRATION), "total_markets") == [2]
+
+
+def test_summaries_follow_from_the_changes_alone(spark, tmp_path, monkeypatch):
+    warehouse, summed = Warehouse(spark, str(tmp_path), schema=None), []
+
+    def refresh(*markets):
+        summed.clear()
+        apply_new_versions(warehouse, raw_frame(spark, []), raw_frame(spark, markets))
+        details = marts.read_mart(warehouse, marts.DETAILS)
+        stored = marts.read_mart(warehouse, marts.CALIBRATION)
+        assert records(stored) == records(marts.category_calibration(details))
+        return any(marts.DETAILS in file for rows in summed for file in rows.inputFiles())
+
+    price_totals = summaries._price_totals
+    monkeypatch.setattr(summaries, "_price_totals", lambda r: summed.append(r) or price_totals(r))
+    first = [market(f"M{n}", 10 * n, close_time=f"2025-0{n}-01") for n in range(1, 5)]
+    assert refresh(*first, market("outlier", 999_999, volume=5, close_time="2025-02-02"))
+    assert not refresh(*first)
+    assert len(warehouse.table(marts.BUCKETS).commits()) == 1
+    assert not refresh(market("outlier", status="open", at=day(1)), market("new", 7, "no"))
+    assert refresh(market("M4", status="open", at=day(1))), "the latest market has gone"
+
+
+def test_jobs_on_a_refreshed_warehouse_parse_nothing(spark, tmp_path):
+    data_dir, root = write_tables(tmp_path / "data", raw_markets=[market("A")]), str(tmp_path / "w")
+    refresh_models(Warehouse.open(spark, root, data_dir))
+    [file] = read_staged(spark, root, MARKETS, ["status"]).inputFiles()
+    assert "/latest_markets/" in file
+
+
 def test_staging_reads_the_stored_versions_only_while_they_are_current(spark, tmp_path):
     warehouse = warehouse_over(spark, tmp_path, [market("A", 10), market("A", 20, at=day(1))])
     parsed = records(current_staging(warehouse, MARKETS))
@@ -170,6 +202,7 @@ def test_refreshes_in_any_order_and_with_crashes_equal_a_full_build(
         rng.shuffle(rows)
     for part in range(4):
         new = [raw_frame(spark, tables[feed.raw_table][part::4]) for feed in (EVENTS, MARKETS)]
+        monkeypatch.setattr(joins, "FEW_KEYS", 10_000 if part % 2 else 0)
         crash_at_commit(monkeypatch, part + 1)
         with pytest.raises(Crash):
             apply_new_versions(warehouse, *new)

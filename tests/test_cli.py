@@ -5,7 +5,7 @@ import json
 
 import pytest
 
-from tests.support import event_document, market_document, values
+from tests.support import day, event_document, market, market_document, values, write_tables
 from truecurve.catalog import JOBS
 from truecurve.cli import main
 
@@ -82,3 +82,11 @@ def test_any_job_runs_by_name(spark, messy_dir, tmp_path, capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(JOBS)
     assert main(["run", "load_gaps", "--data", messy_dir, "--output", str(tmp_path / "gaps")]) == 0
     assert set(values(spark.read.parquet(str(tmp_path / "gaps")), "feed")) == {"events", "markets"}
+
+
+def test_a_batch_is_withdrawn_and_the_models_are_described(command, tmp_path):
+    data_dir = write_tables(tmp_path / "data", raw_markets=[market("A"), market("B", at=day(1))])
+    assert command("backfill", "--data", data_dir, "--schema", "shown")[0] == 0
+    assert "delete" in command("withdraw", "--markets", day(1).isoformat())[1]
+    assert " A|" in command("sql", "SELECT max(market_ticker) FROM shown.stg_markets")[1]
+    assert "When the load stored" in command("describe")[1]

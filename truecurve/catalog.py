@@ -28,7 +28,7 @@ from truecurve.learning import (
     topics,
 )
 from truecurve.models import export, history, incremental, marts, staging
-from truecurve.plans import build, daily, ingest
+from truecurve.plans import build, daily, ingest, published, repairs
 from truecurve.quality import column_tests, market_audits, raw_audits
 from truecurve.streaming import live_marts, monitors, raw_load
 
@@ -39,6 +39,10 @@ _ALL: tuple[Job, ...] = (
     ingest.incremental_ingest,
     build.build_models,
     build.checked_mart_build,
+    published.publish_marts,
+    published.data_dictionary,
+    repairs.backfill_run,
+    repairs.withdraw_batches,
     pages.extract_closed_since,
     pages.fetch_cursor_walk,
     files.landing_file_check,

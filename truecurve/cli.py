@@ -9,19 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from truecurve.catalog import JOBS
 from truecurve.ingest.files import check_files, load_files
+from truecurve.ingest.pages import warn_of_incomplete_fetches
 from truecurve.ingest.state import apply_queued_updates, read_state
 from truecurve.models import marts
-from truecurve.models.export import export_details, export_manifest, read_export
+from truecurve.models.export import export_details, export_manifest, export_whole_mart, read_export
 from truecurve.models.incremental import refresh_models
+from truecurve.models.publishing import publish, published_name
+from truecurve.operators.frames import frame_of
+from truecurve.plans import repairs
 from truecurve.plans.build import rebuild_and_report, rebuild_checked
 from truecurve.plans.daily import run_day
 from truecurve.plans.ingest import ingest_pages, ingest_report
 from truecurve.plans.predictions import store_predictions, train_models
-from truecurve.plans.reports import REPORTS, store_reports
+from truecurve.plans.published import describe_published
+from truecurve.plans.reports import REPORTS, store_reports, stored_details
 from truecurve.plans.streams import STREAMS, start_stream
 from truecurve.plans.views import register_all
 from truecurve.quality.column_tests import run_column_tests, store_failures
-from truecurve.schemas import EVENTS, INPUT_SCHEMAS, MARKETS
+from truecurve.schemas import EVENTS, FEEDS, INPUT_SCHEMAS, MARKETS
 from truecurve.session import build_session, temporary_results
 from truecurve.sources.landing import read_landing_area
 from truecurve.sources.warehouse import Warehouse
@@ -55,14 +60,34 @@ def _landed_lines(warehouse: Warehouse, args: Arguments, skip_loaded: bool = Tru
 def daily(warehouse: Warehouse, args: Arguments) -> None:
     """Load the waiting files, ingest the saved pages and update the models."""
     pages = _input(warehouse, "api_pages", args.pages)
+    warn_of_incomplete_fetches(pages)
     run_day(warehouse, pages, _landed_lines(warehouse, args), args.clock, args.incremental)
     _show(marts.read_mart(warehouse, marts.CALIBRATION), args)
 
 
 def ingest(warehouse: Warehouse, args: Arguments) -> None:
     """Ingest the documents of the saved pages that closed since the marks."""
-    loaded = ingest_pages(warehouse, _input(warehouse, "api_pages", args.pages), args.clock)
-    _show(ingest_report(warehouse, loaded), args)
+    pages = _input(warehouse, "api_pages", args.pages)
+    warn_of_incomplete_fetches(pages)
+    _show(ingest_report(warehouse, ingest_pages(warehouse, pages, args.clock)), args)
+
+
+def backfill(warehouse: Warehouse, args: Arguments) -> None:
+    """Load overdue markets and missing events from the saved pages, and update the models."""
+    pages = _input(warehouse, "api_pages", args.pages)
+    _show(repairs.backfill(warehouse, pages, args.clock, args.incremental), args)
+
+
+def withdraw(warehouse: Warehouse, args: Arguments) -> None:
+    """Move batches from the raw tables to a quarantine, and restate the marts."""
+    batches = {
+        feed: frame_of(warehouse.spark, ({"batch_id": batch} for batch in named))
+        for feed in FEEDS
+        if (named := getattr(args, feed.name))
+    }
+    if not batches:
+        raise SystemExit("name the batches to withdraw with --events or --markets")
+    _show(repairs.withdraw(warehouse, batches).groupBy("change_type").count(), args)
 
 
 def marks(warehouse: Warehouse, args: Arguments) -> None:
@@ -134,10 +159,21 @@ def superseded(warehouse: Warehouse, _args: Arguments) -> None:
 
 def export(warehouse: Warehouse, args: Arguments) -> None:
     """Export the stored per-market mart as CSV files by closing month."""
-    export_details(marts.read_mart(warehouse, marts.DETAILS), args.output, args.months)
+    details = stored_details(warehouse)
+    if args.months:
+        export_details(details, args.output, args.months)
+    else:
+        export_whole_mart(details, args.output)
     _show(export_manifest(read_export(warehouse.spark, args.output)), args)
 
 
+def describe(warehouse: Warehouse, args: Arguments) -> None:
+    """List every column of the sources and models with its description, tests and null count."""
+    if not warehouse.spark.catalog.tableExists(published_name(warehouse, marts.DETAILS)):
+        publish(warehouse)
+    _show(describe_published(warehouse), args)
+
+
 def sql(warehouse: Warehouse, args: Arguments) -> None:
     """Query the warehouse. SHOW VIEWS lists what there is."""
     register_all(warehouse)
@@ -147,6 +183,8 @@ def sql(warehouse: Warehouse, args: Arguments) -> None:
 _STEPS = (
     daily,
     ingest,
+    backfill,
+    withdraw,
     marks,
     check,
     load,
@@ -158,6 +196,7 @@ _STEPS = (
     predict,
     stream,
     export,
+    describe,
     sql,
     superseded,
 )
@@ -193,15 +232,19 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(step=step)
         command.add_argument("--warehouse", required=True, help="folder of the stored tables")
         command.add_argument("--data", help="data folder for a new warehouse to build on")
+        command.add_argument("--schema", help="catalog schema for a new warehouse to publish in")
     now = datetime.now(UTC).isoformat()
-    for step in (daily, ingest):
+    for step in (daily, ingest, backfill):
         steps[step].add_argument("--pages", help="Parquet folder of saved API pages")
         steps[step].add_argument(
             "--clock", type=_utc_clock, default=now, help="when the fetch began; reuse to restart"
         )
     for step in (daily, check, load):
-        steps[step].add_argument("--landing", help="folder of gzip JSON-lines files, by feed")
-    steps[daily].add_argument("--incremental", action="store_true", help="refresh, do not rebuild")
+        steps[step].add_argument("--landing", help="folder of JSON-lines files, by feed")
+    for step in (daily, backfill):
+        steps[step].add_argument("--incremental", action="store_true", help="refresh, not rebuild")
+    for feed in FEEDS:
+        steps[withdraw].add_argument(f"--{feed.name}", nargs="+", metavar="BATCH_ID")
     modes = steps[build].add_mutually_exclusive_group()
     modes.add_argument("--strict", action="store_true", help="fail on an unconvertible value")
     modes.add_argument("--checked", action="store_true", help="quarantine rows that fail tests")
@@ -234,4 +277,4 @@ def main(argv: Sequence[str] | None = None) -> int:
         if args.command == "run":
             _run_job(spark, args)
             return 0
-        return args.step(Warehouse.open(spark, args.warehouse, args.data), args) or 0
+        return args.step(Warehouse.open(spark, args.warehouse, args.data, args.schema), args) or 0

@@ -8,5 +8,6 @@ SELECT
     ) AS fitted_prob
 FROM {{stg_markets}} AS m
 JOIN {{market_categories}} AS c ON c.market_ticker IS NOT DISTINCT FROM m.market_ticker
-WHERE m.last_price IS NOT NULL
+WHERE m.last_price != 0
+    AND coalesce(m.result NOT IN ('yes', 'no'), true)
     AND coalesce(m.status NOT IN ('determined', 'settled', 'finalized'), true)

@@ -6,6 +6,7 @@ compares with what is stored before it writes, so repeating a stopped run is alw
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,34 +14,21 @@ from pyspark.sql import functions as F
 from truecurve.functions.categories import rule_category
 from truecurve.ingest.files import load_files
 from truecurve.models import marts
-from truecurve.models.staging import (
-    LOAD_STAMPS,
-    VERSION_ORDER,
-    Columns,
-    latest_versions,
-    stage,
-    staged_columns,
-)
+from truecurve.models.publishing import publish
+from truecurve.models.staging import LOAD_STAMPS, VERSION_ORDER, latest_table, latest_versions
+from truecurve.models.summaries import update_summaries
 from truecurve.operators.frames import empty_frame
-from truecurve.operators.joins import lookup, with_keys_in
-from truecurve.schemas import EVENTS, FEEDS, MARKETS, RAW_SCHEMA, Feed
+from truecurve.operators.joins import key_filter, lookup, with_keys_in
+from truecurve.schemas import EVENTS, FEEDS, MARKETS, Feed
 from truecurve.session import concurrently, materialize_table
 from truecurve.sources.inputs import read_input, read_raw
-from truecurve.sources.tables import DELETED, KeyedTable
+from truecurve.sources.tables import DELETED
 from truecurve.sources.warehouse import Warehouse
 
 # What a consumer of a market's latest state usually looks at.
 STATE_COLUMNS = ("event_ticker", "status", "result", "last_price", "volume", "close_time")
 
 _PUBLISHED = ("category", "probability_bucket", "brier_score")
-_REFRESHES = "refreshes"
-
-
-def latest_table(warehouse: Warehouse, feed: Feed) -> KeyedTable:
-    """A feed's staged columns, with the document text that a later merge needs to break ties."""
-    columns = ", ".join(f"{name} {kind}" for name, kind in feed.columns.items())
-    schema = f"{columns}, {RAW_SCHEMA}, fetch_order bigint"
-    return warehouse.keyed_table(f"latest_{feed.name}", feed.key, schema)
 
 
 def _compare_versions(
@@ -48,7 +36,7 @@ def _compare_versions(
 ) -> DataFrame:
     """Each incoming ticker's ``merge_action``, null where it ties with the stored in ``order``."""
     version = F.struct(*order)
-    rivals = with_keys_in(stored, incoming, [key]).select(key, version.alias("stored"))
+    rivals = key_filter(incoming, key)(stored).select(key, version.alias("stored"))
     action = (
         F.when(F.col("stored").isNull(), "inserted")
         .when(version > F.col("stored"), "updated")
@@ -122,70 +110,105 @@ def _miscategorized(details: DataFrame, events: DataFrame) -> DataFrame:
     return compared.where(F.col("category") != F.col("current"))
 
 
-def apply_new_versions(
-    warehouse: Warehouse, new_events: DataFrame, new_markets: DataFrame
-) -> DataFrame:
-    """Bring the latest versions and all three marts up to date, and return the change feed.
-
-    The marts end as a plain build would leave them. They are replaced in full if they are missing
-    or come from a checked build. Otherwise only the changes are written, and the feed is stored
-    with them as the notes ``changes``.
-    """
-    event_tickers, market_tickers = concurrently(
-        warehouse.spark,
-        lambda: merge_latest(warehouse, EVENTS, new_events),
-        lambda: merge_latest(warehouse, MARKETS, new_markets),
-    )
-    events = latest_table(warehouse, EVENTS).read().select(EVENTS.key, "category")
+def _stored_inputs(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     markets = latest_table(warehouse, MARKETS).read().select(MARKETS.key, *marts.MART_INPUTS)
+    return markets, latest_table(warehouse, EVENTS).read().select(EVENTS.key, "category")
+
+
+def _has_plain_marts(warehouse: Warehouse) -> bool:
+    write = marts.details_table(warehouse).last()
+    return write is not None and write.label != marts.CHECKED
+
+
+def _score_all(warehouse: Warehouse) -> DataFrame:
+    """Replace the marts from the stored latest versions."""
     details = marts.details_table(warehouse)
-    writes, old = details.commits(), details.read()
-    if not writes or writes[-1].label == marts.CHECKED:
-        marts.replace_marts(warehouse, markets, events)
-        return change_feed(compare_details(old, details.read()))
-
-    key = [MARKETS.key]
-    moved = _miscategorized(old, with_keys_in(events, event_tickers, [EVENTS.key]))
-    touched = materialize_table(moved.select(*key).union(market_tickers.select(*key)).distinct())
-    new = marts.market_details(with_keys_in(markets, touched, key), events)
-    differences = materialize_table(compare_details(with_keys_in(old, touched, key), new))
+    old, new = details.read(), details.replace(marts.market_details(*_stored_inputs(warehouse)))
+    update_summaries(warehouse)
+    return change_feed(compare_details(old, new))
+
+
+def _score_touched(
+    warehouse: Warehouse, event_tickers: DataFrame, market_tickers: DataFrame
+) -> DataFrame:
+    """Write to the marts what has changed for these events and markets."""
+    (markets, events), details = _stored_inputs(warehouse), marts.details_table(warehouse)
+    old, touched = details.read(), market_tickers.select(MARKETS.key)
+    if not event_tickers.isEmpty():
+        of_events = key_filter(event_tickers, EVENTS.key)
+        moved = _miscategorized(of_events(old), of_events(events)).select(MARKETS.key)
+        touched = materialize_table(moved.union(touched).distinct())
+    only_touched = key_filter(touched, MARKETS.key)
+    markets = materialize_table(only_touched(markets))
+    events = key_filter(markets.select(EVENTS.key).distinct(), EVENTS.key)(events)
+    new = marts.market_details(markets, events)
+    differences = materialize_table(compare_details(only_touched(old), new))
     changes = change_feed(differences)
-    if not differences.isEmpty():
+    if differences.isEmpty():
+        update_summaries(warehouse)
+    else:
         rows = differences.selectExpr("coalesce(new, old) AS row", f"new IS NULL AS {DELETED}")
         details.upsert(rows.select("row.*", DELETED), changes=changes)
-    marts.replace_summaries(warehouse, details.read())
+        update_summaries(warehouse, differences)
     return changes
 
 
-def _last_load(warehouse: Warehouse) -> int:
-    return max((load.number for load in warehouse.loads.commits()), default=0)
+def _merge_and_score(warehouse: Warehouse, new_rows: Sequence[DataFrame]) -> DataFrame:
+    merges = (
+        partial(merge_latest, warehouse, feed, warehouse.without_withdrawn(rows, feed))
+        for feed, rows in zip(FEEDS, new_rows)
+    )
+    tickers = concurrently(warehouse.spark, *merges)
+    if _has_plain_marts(warehouse):
+        return _score_touched(warehouse, *tickers)
+    return _score_all(warehouse)
+
+
+def _restate(warehouse: Warehouse) -> DataFrame:
+    """Replace the latest versions and the marts from the whole raw history."""
+
+    def store_latest(feed: Feed) -> None:
+        latest_table(warehouse, feed).replace(latest_versions(warehouse.raw(feed), feed))
+
+    concurrently(warehouse.spark, *(partial(store_latest, feed) for feed in FEEDS))
+    return _score_all(warehouse)
 
 
-def _last_refreshed_load(warehouse: Warehouse) -> int | None:
-    refreshes = warehouse.folders(_REFRESHES).commits()
-    return int(refreshes[-1].label) if refreshes else None
+def apply_new_versions(
+    warehouse: Warehouse, new_events: DataFrame, new_markets: DataFrame
+) -> DataFrame:
+    """Bring the latest versions and all three marts up to date, and return the change feed.
+
+    The marts end as a plain build would leave them. They are replaced in full if they are missing
+    or come from a checked build. Otherwise only the changes are written, and the feed is stored
+    with them as the notes ``changes``.
+    """
+    changes = _merge_and_score(warehouse, [new_events, new_markets])
+    publish(warehouse, sources=False)
+    return changes
 
 
 def refresh_models(warehouse: Warehouse) -> DataFrame:
-    """Apply the loads since the last refresh, at first the whole history; return the changes."""
-    refreshed, last_load = _last_refreshed_load(warehouse), _last_load(warehouse)
-    if refreshed == last_load:
+    """Apply the loads since the last refresh, as :func:`apply_new_versions` does.
+
+    The first refresh reads the whole history. So does the first after a withdrawal, because only
+    the history knows the versions that take over.
+    """
+    refreshed, state = warehouse.refreshed_state(), warehouse.raw_state()
+    if refreshed == state and _has_plain_marts(warehouse):
+        update_summaries(warehouse)
         nothing = empty_frame(warehouse.spark, marts.DETAILS_SCHEMA)
-        return change_feed(compare_details(nothing, nothing))
-    if refreshed is None:
-        new_rows = [warehouse.raw(feed) for feed in FEEDS]
+        changes = change_feed(compare_details(nothing, nothing))
     else:
-        pending = range(refreshed + 1, last_load + 1)
-        new_rows = [warehouse.loaded(feed.raw_table, pending) for feed in FEEDS]
-    with warehouse.folders(_REFRESHES).commit("through", str(last_load)):
-        return apply_new_versions(warehouse, *new_rows)
-
-
-def current_staging(warehouse: Warehouse, feed: Feed, columns: Columns = None) -> DataFrame:
-    """A feed's staging model, without parsing anything if the last refresh covers every load."""
-    if _last_refreshed_load(warehouse) != _last_load(warehouse):
-        return stage(warehouse.raw(feed), feed, columns)
-    return latest_table(warehouse, feed).read().select(*staged_columns(feed, columns), *LOAD_STAMPS)
+        with warehouse.refreshes.commit("through", f"{state.load}.{state.withdrawal}"):
+            if refreshed is None or refreshed.withdrawal != state.withdrawal:
+                changes = _restate(warehouse)
+            else:
+                pending = range(refreshed.load + 1, state.load + 1)
+                new_rows = [warehouse.loaded(feed.raw_table, pending) for feed in FEEDS]
+                changes = _merge_and_score(warehouse, new_rows)
+    publish(warehouse)
+    return changes
 
 
 def upsert_latest_markets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from truecurve.functions import totals
 from truecurve.functions.categories import rule_category
 from truecurve.functions.scoring import (
     SCORE_INPUTS,
+    has_outcome,
     implied_prob,
     is_scorable,
     is_settled,
@@ -87,8 +88,8 @@ def score_markets(markets: DataFrame) -> DataFrame:
 
 
 def undecided_markets(markets: DataFrame, events: DataFrame) -> DataFrame:
-    """The markets that have a price and are not settled, with category and ``predicted_prob``."""
-    priced = markets.where(~is_settled() & F.isnotnull("last_price"))
+    """The traded markets without a settlement or outcome, with category and ``predicted_prob``."""
+    priced = markets.where(~is_settled() & ~has_outcome() & (F.col("last_price") != 0))
     return with_category(priced, events).withColumn("predicted_prob", implied_prob().cast("double"))
 
 
@@ -129,7 +130,12 @@ def bucket_totals(details: DataFrame) -> DataFrame:
 
 def calibration_curve(details: DataFrame) -> DataFrame:
     """Per category and decile: the mean forecast against how often the outcome was yes."""
-    return bucket_totals(details).select(
+    return curve_of_totals(bucket_totals(details))
+
+
+def curve_of_totals(by_bucket: DataFrame) -> DataFrame:
+    """The calibration curve from the score totals per category and decile."""
+    return by_bucket.select(
         "category",
         "probability_bucket",
         F.col("markets").alias("num_markets"),
@@ -143,21 +149,21 @@ def details_table(warehouse: Warehouse) -> KeyedTable:
     return warehouse.keyed_table(DETAILS, MARKETS.key, DETAILS_SCHEMA)
 
 
-def replace_summaries(warehouse: Warehouse, details: DataFrame) -> None:
-    """Replace the two summary marts."""
-    concurrently(
-        details.sparkSession,
-        lambda: warehouse.table(CALIBRATION).replace(category_calibration(details)),
-        lambda: warehouse.table(BUCKETS).replace(calibration_curve(details)),
-    )
-
-
 def replace_marts(
     warehouse: Warehouse, markets: DataFrame, events: DataFrame, label: str = ""
 ) -> None:
-    """Replace all three marts. The summaries read the stored details, so staging runs once."""
-    details = details_table(warehouse).replace(market_details(markets, events), label)
-    replace_summaries(warehouse, details)
+    """Replace all three marts. The summaries read the stored details, so staging runs once.
+
+    A summary is labelled with the number of the write of the details that it sums up.
+    """
+    table = details_table(warehouse)
+    details = table.replace(market_details(markets, events), label)
+    source = str(table.last().number)
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.table(CALIBRATION).replace(category_calibration(details), source),
+        lambda: warehouse.table(BUCKETS).replace(calibration_curve(details), source),
+    )
 
 
 def read_mart(warehouse: Warehouse, name: str) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from truecurve.models import marts
-from truecurve.models.incremental import current_staging
-from truecurve.models.staging import stage
+from truecurve.models.incremental import refresh_models
+from truecurve.models.publishing import publish
+from truecurve.models.staging import current_staging, stage
 from truecurve.operators.frames import named, union_all
 from truecurve.quality.column_tests import failing_rows, passes_error_tests, tested_models
 from truecurve.schemas import EVENTS, FEEDS, MARKETS
@@ -23,6 +24,14 @@ def register_views(warehouse: Warehouse) -> None:
         marts.read_mart(warehouse, name).createOrReplaceTempView(name)
 
 
+def _store_marts(
+    warehouse: Warehouse, markets: DataFrame, events: DataFrame, label: str = ""
+) -> None:
+    marts.replace_marts(warehouse, markets, events, label)
+    publish(warehouse)
+    register_views(warehouse)
+
+
 def _mart_inputs(warehouse: Warehouse, strict: bool) -> tuple[DataFrame, DataFrame]:
     """Staged markets and events. A strict build reads every column in order to check it."""
     market_columns, event_columns = (None, None) if strict else (marts.MART_INPUTS, ["category"])
@@ -36,8 +45,16 @@ def rebuild_models(warehouse: Warehouse, strict: bool = False) -> None:
 
     With ``strict``, a value that misfits its column fails the build and leaves the former marts.
     """
-    marts.replace_marts(warehouse, *_mart_inputs(warehouse, strict))
-    register_views(warehouse)
+    _store_marts(warehouse, *_mart_inputs(warehouse, strict))
+
+
+def update_models(warehouse: Warehouse, incremental: bool) -> None:
+    """Bring all models up to the raw tables, by a refresh or else by a full build."""
+    if incremental:
+        refresh_models(warehouse)
+        register_views(warehouse)
+    else:
+        rebuild_models(warehouse)
 
 
 def rebuild_and_report(warehouse: Warehouse, strict: bool = False) -> DataFrame:
@@ -46,8 +63,7 @@ def rebuild_and_report(warehouse: Warehouse, strict: bool = False) -> DataFrame:
     The staged rows are kept for counting, which is cheaper than parsing the history again.
     """
     markets, events = materialize_all(*_mart_inputs(warehouse, strict))
-    marts.replace_marts(warehouse, markets, events)
-    register_views(warehouse)
+    _store_marts(warehouse, markets, events)
 
     details, by_category, by_bucket = map(warehouse.spark.table, marts.MARTS)
     rows = F.count("*")
@@ -77,8 +93,7 @@ def rebuild_checked(warehouse: Warehouse) -> None:
     removed = {feed: model.where(~passes_error_tests(feed)) for feed, model in tested.items()}
     warehouse.table(QUARANTINED_ROWS).replace(failing_rows(removed, with_row=True))
     kept = {feed: model.where(passes_error_tests(feed)) for feed, model in tested.items()}
-    marts.replace_marts(warehouse, kept[MARKETS], kept[EVENTS], marts.CHECKED)
-    register_views(warehouse)
+    _store_marts(warehouse, kept[MARKETS], kept[EVENTS], marts.CHECKED)
 
 
 def build_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from truecurve.ingest.files import load_files
 from truecurve.models import marts
-from truecurve.models.incremental import refresh_models
-from truecurve.plans.build import rebuild_models, register_views
+from truecurve.plans.build import update_models
 from truecurve.plans.ingest import extract_pages, ingest_pages
 from truecurve.schemas import SNAPSHOT_CLOCK
 from truecurve.session import concurrently
@@ -34,11 +33,7 @@ def run_day(
         lambda: extract_pages(warehouse, pages, clock),
     )
     ingest_pages(warehouse, pages, clock)
-    if incremental:
-        refresh_models(warehouse)
-        register_views(warehouse)
-    else:
-        rebuild_models(warehouse)
+    update_models(warehouse, incremental)
 
 
 def daily_run(spark: SparkSession, data_dir: str, clock: datetime = SNAPSHOT_CLOCK) -> DataFrame:

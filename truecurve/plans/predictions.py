@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from truecurve.learning import event_category, outcome_forecast
-from truecurve.models.incremental import current_staging
 from truecurve.models.marts import MART_INPUTS, undecided_markets
+from truecurve.models.staging import current_staging
 from truecurve.plans.reports import stored_details
 from truecurve.schemas import EVENTS, MARKETS
 from truecurve.session import materialize

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from truecurve.analytics import accuracy, breakdowns, comparisons, distributions, prices, sampling
 from truecurve.learning import recalibration, series_effects
 from truecurve.models import marts
-from truecurve.models.incremental import current_staging
+from truecurve.models.staging import current_staging
 from truecurve.operators.joins import lookup
 from truecurve.schemas import MARKETS
 from truecurve.session import concurrently, materialize_table

@@ -16,6 +16,7 @@ def register_all(warehouse: Warehouse) -> None:
     """Define a view for each input and model, and for each further table that has been stored."""
     register_views(warehouse)
     warehouse.loaded(QUARANTINE).createOrReplaceTempView(QUARANTINE)
+    warehouse.withdrawn_rows().createOrReplaceTempView("withdrawn_rows")
     for name in _INPUTS:
         warehouse.current(name).createOrReplaceTempView(name)
     for name in (*_FINDINGS, *REPORTS, PREDICTED_CATEGORIES, PREDICTED_OUTCOMES):
