@@ -73,3 +73,8 @@ def test_odd_rows_are_each_packed(spark):
     pieces = pack(docs, vocabulary_file(VOCABULARY))
     assert bag(pieces, "doc_id", "start", "length") == {(None, 0, 3): 1, (1, 0, 1): 2}
     assert pack(documents(spark, []), vocabulary_file(VOCABULARY)).isEmpty()
+
+
+def test_sequences_stay_apart_when_partitions_are_merged_afterwards(spark):
+    pieces = pack(documents(spark, ["a b"] * 9, partitions=3), vocabulary_file(VOCABULARY))
+    assert sum(sequence_lengths(pieces.coalesce(1).collect())) == 27

@@ -7,11 +7,10 @@ documents as they stream by and nothing is shuffled.
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import count, islice
+from itertools import groupby, islice
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from truecurve.llm.tasks import Batches, map_batches, readable_text, text_blocks
 from truecurve.llm.word_encoder import ID, WORD_BLOCK_BYTES, WordEncoder
 
 _NUMBERS = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset"]
-_SEQUENCES_PER_TASK = 1 << 33
+_SEQUENCES_PER_PARTITION = 1 << 33
 _TOKENS_PER_BATCH = 1 << 20
 
 
@@ -115,13 +114,16 @@ def pack(
                     start += length
 
     def work(batches: Batches) -> Batches:
-        numbers = count(TaskContext.get().partitionId() * _SEQUENCES_PER_TASK)
-        sequences = zip(numbers, harmonic_sequences(cut(batches), capacity))
-        while some := list(islice(sequences, 1 + _TOKENS_PER_BATCH // capacity)):
-            yield _piece_rows(some)
+        for partition, own in groupby(filter(len, batches), lambda rows: rows["part"][0].as_py()):
+            sequences = harmonic_sequences(cut(own), capacity)
+            numbered = enumerate(sequences, partition * _SEQUENCES_PER_PARTITION)
+            while some := list(islice(numbered, 1 + _TOKENS_PER_BATCH // capacity)):
+                yield _piece_rows(some)
 
     # Sorted, so that a task that is run again builds the same sequences.
     ordered = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), readable_text().alias("text")
+        F.col("doc_id").cast("long").alias("doc_id"),
+        readable_text().alias("text"),
+        F.spark_partition_id().alias("part"),
     ).sortWithinPartitions("doc_id", "text")
     return map_batches(ordered, work, "".join(f"{name} long, " for name in _NUMBERS) + "ids binary")
