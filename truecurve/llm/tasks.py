@@ -1,6 +1,8 @@
 """Running Python over Arrow batches of texts, in blocks of bounded size."""
 
 import io
+import os
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
@@ -16,7 +18,7 @@ from pyspark.sql.types import StructType
 from truecurve.llm.arrays import Texts, slices_by_size
 from truecurve.llm.corpus import other_columns, text_or_empty
 from truecurve.session import set_defaults, shared_folder
-from truecurve.sources.paths import locate
+from truecurve.sources.paths import full_path, locate
 
 BLOCK_BYTES = 1 << 20
 _BATCH_SIZE = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
@@ -29,24 +31,33 @@ Derived = tuple[pa.RecordBatch, Sequence[pa.Array]]
 
 
 def _ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors once, so that it need not be installed on them."""
-    context, package = spark.sparkContext, Path(__file__).parent
+    """Let the workers import this package, so that it need not be installed on them."""
+    context, library = spark.sparkContext, Path(__file__).parents[1]
     with _SERVING:
         # A package that is imported from an archive has been shipped by whoever submitted the job.
-        if context in _SERVED_CONTEXTS or not package.is_dir():
+        if context in _SERVED_CONTEXTS or not library.is_dir():
             return
-        packed = io.BytesIO()
-        with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
-            for source in package.parent.rglob("*.py"):
-                archive.writestr(str(source.relative_to(package.parents[1])), source.read_bytes())
-        path = f"{shared_folder(spark)}/truecurve-{context.applicationId}-{context.startTime}.zip"
-        file_system, hadoop_path = locate(spark, path)
-        with closing(file_system.create(hadoop_path, False)) as stream:
-            stream.write(packed.getvalue())
-        context.addPyFile(file_system.makeQualified(hadoop_path).toString())
+        if context.master.partition("[")[0] == "local":
+            known = context.environment.get("PYTHONPATH")
+            folders = [str(library.parent), *([known] if known else [])]
+            context.environment["PYTHONPATH"] = os.pathsep.join(folders)
+        else:
+            context.addPyFile(_shared_archive(spark, library))
         _SERVED_CONTEXTS.add(context)
 
 
+def _shared_archive(spark: SparkSession, library: Path) -> str:
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+        for source in library.rglob("*.py"):
+            archive.writestr(str(source.relative_to(library.parent)), source.read_bytes())
+    path = full_path(spark, f"{shared_folder(spark)}/truecurve-{uuid.uuid4().hex}.zip")
+    file_system, hadoop_path = locate(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(packed.getvalue())
+    return path
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
