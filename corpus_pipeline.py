@@ -14,7 +14,7 @@ from truecurve.llm.pii_examples import made_up_examples
 from truecurve.llm.quality import keep_good
 from truecurve.llm.repeats import remove_repeats
 from truecurve.llm.word_encoder import vocabulary_file
-from truecurve.session import materialize_table
+from truecurve.session import scratch_path, temporary_results
 
 # About fifty tokens, and hardly any passage of fifty words is shorter.
 PASSAGE_BYTES = 200
@@ -55,8 +55,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in ``sf_dir`` and return the packed pieces."""
+    """Apply all stages to the table ``documents`` in ``sf_dir`` and return the packed pieces.
+
+    A stage's working tables are removed as soon as its result is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_table(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with temporary_results(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
