@@ -1,7 +1,8 @@
 """Column expressions over texts, built from Spark's own functions only."""
 
+import json
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +20,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def constant_array(values: Iterable, element_type: str) -> Column:
+    """A constant array of any length as one literal, which the optimizer parses once."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once per row.
 

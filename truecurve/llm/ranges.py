@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from truecurve.llm.corpus import text_or_empty
+from truecurve.llm.expressions import constant_array
 
 _SAMPLES_PER_RANGE = 20
 _RANGES_PER_PARTITION = 4
@@ -38,13 +39,13 @@ def range_starts(rows: DataFrame, key: Column) -> list[str]:
     if not count:
         return [""]
     share = min(1.0, _SAMPLES_PER_RANGE * _RANGES_PER_PARTITION * partitions / count)
-    sample = sorted(row.key for row in keys.sample(share, seed=1).collect())
-    return sorted({least, *sample[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]})
+    sample = keys.sample(share, seed=1).toArrow()["key"].sort()
+    return sorted({least, *sample[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE].to_pylist()})
 
 
 def range_of(key: Column, starts: list[str]) -> Column:
     """The number of the last range that starts at or before ``key``, or 0, by binary search."""
-    bounds = F.lit(starts)
+    bounds = constant_array(starts, "string")
     strides = [1 << power for power in reversed(range(len(starts).bit_length()))]
     return F.aggregate(
         F.lit(strides),

@@ -5,12 +5,14 @@ the whole corpus, so the running sum itself is taken range by range, in parallel
 """
 
 from collections import Counter
+from collections.abc import Iterable
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from truecurve.llm.corpus import other_columns, text_or_empty
+from truecurve.llm.expressions import constant_array
 from truecurve.llm.ranges import document_order, range_of, range_starts
 from truecurve.session import materialize_table
 
@@ -52,13 +54,13 @@ class _PrefixSums:
                 counts[shard_at[number]] += rows
             else:
                 with_cut.append(number)
-        placed = self.place(self._manifest.where(self._range.isin(with_cut)))
+        placed = self.place(self._manifest.where(F.array_contains(_longs(with_cut), self._range)))
         counts.update(dict(placed.groupBy("shard").count().collect()))
         return list(accumulate((counts[shard] for shard in range(self._shards)), initial=0))
 
 
-def _longs(values) -> Column:
-    return F.split(F.lit(" ".join(map(str, values))), " ").cast("array<long>")
+def _longs(values: Iterable[int]) -> Column:
+    return constant_array(values, "long")
 
 
 def assign_shards(
