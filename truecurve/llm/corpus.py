@@ -58,28 +58,41 @@ def document_key() -> Column:
     )
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a stored table of narrow rows is short enough to send to every executor."""
-    limit = rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS))
-    return rows.count() <= int(limit)
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """A stored table of narrow rows, marked for broadcast if its counted size allows that."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+    return F.broadcast(rows) if rows.count() <= _broadcast_limit(rows) else rows
 
 
 def join_findings(docs: DataFrame, findings: DataFrame, key: str, keep_all: bool) -> DataFrame:
     """Join a stored table with at most one row per document, moving few texts.
 
-    While the keys of the findings fit a broadcast, only the documents that they name are shuffled.
+    The keys of the findings are hashed into a bitmap of fixed size, which is broadcast, and only
+    the documents whose bit is set are shuffled. Findings that would fill it are joined plainly.
     With ``keep_all``, documents without a finding stay, with nulls.
     """
-    keys = findings.select(key)
-    if not fits_broadcast(keys):
-        return docs.join(findings, key, "left" if keep_all else "inner")
-    named = docs.join(F.broadcast(keys), key, "left_semi").join(findings, key)
+    how, words = "left" if keep_all else "inner", _broadcast_limit(findings)
+    if findings.count() >= 64 * words:
+        return docs.join(findings, key, how)
+    word_name, bits_name = unused_name(docs, "word"), unused_name(docs, "bits")
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(words))
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
+    bitmap = findings.groupBy(word.alias(word_name)).agg(F.bit_or(bit).alias(bits_name))
+    bitmap = F.broadcast(bitmap)
+    is_set = (word == F.col(word_name)) & (bit.bitwiseAND(F.col(bits_name)) != 0)
+    joined = docs.join(bitmap, is_set, "left_semi").join(findings, key, how)
     if not keep_all:
-        return named
-    others = docs.join(F.broadcast(keys), key, "left_anti")
-    return named.unionByName(others, allowMissingColumns=True)
+        return joined
+    return joined.unionByName(docs.join(bitmap, is_set, "left_anti"), allowMissingColumns=True)
+
+
+def without_documents(docs: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """The documents whose ``key`` is not in a stored table of distinct keys."""
+    if unwanted.count() <= _broadcast_limit(unwanted):
+        return docs.join(F.broadcast(unwanted.select(key)), key, "left_anti")
+    flag = unused_name(docs, "unwanted")
+    flagged = join_findings(docs, unwanted.select(key, F.lit(True).alias(flag)), key, keep_all=True)
+    return flagged.where(F.isnull(flag)).drop(flag)

@@ -17,6 +17,7 @@ from truecurve.llm.corpus import (
     document_key,
     text_or_empty,
     unused_name,
+    without_documents,
 )
 from truecurve.llm.expressions import WORD, let, words_of
 from truecurve.session import materialize_table
@@ -226,5 +227,6 @@ def keep_good(
     """The rows that :func:`judge_quality` keeps, unchanged and with all their columns."""
     key = unused_name(docs, "key")
     judged = _judged(docs, labels, stratum, risk)
-    rejected = materialize_table(judged.where(~F.col("kept")).select(F.col("key").alias(key)))
-    return docs.join(broadcast_if_small(rejected), _identity(stratum) == F.col(key), "left_anti")
+    rejected = judged.where(~F.col("kept")).select(F.col("key").alias(key)).distinct()
+    keyed = docs.withColumn(key, _identity(stratum))
+    return without_documents(keyed, materialize_table(rejected), key).drop(key)
