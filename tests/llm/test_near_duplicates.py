@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import AWKWARD_TEXTS, bag, documents, edited, prose
+from truecurve.llm import near_duplicates
 from truecurve.llm.arrays import Texts
 from truecurve.llm.components import connected_components
 from truecurve.llm.linking import first_connected
@@ -70,6 +71,21 @@ def test_groups_that_outgrow_a_block_lose_no_link(shuffling_spark):
     assert bag(found, *RESULT) == brute_force(dict(enumerate(texts)), 3, 85)
 
 
+def test_pages_on_one_template_are_not_probed_against_each_other(spark, monkeypatch):
+    """Every page is like the bare template, which comes last, and like no other page."""
+    texts = [*(f"{prose(1, 200)} {prose(10 + n, 25)}" for n in range(40)), prose(1, 200)]
+    screen, probed = near_duplicates._worth_probing, []
+
+    def watched(members, similarity):
+        probed.append(screen(members, similarity))
+        return probed[-1]
+
+    monkeypatch.setattr(near_duplicates, "_worth_probing", watched)
+    found = near_duplicate_groups(documents(spark, texts), Similarity(3, 85), block=4)
+    assert bag(found, "component_id") == {(0,): 41}
+    assert [probes.count() for probes in probed] == [1]
+
+
 def test_the_report_equals_brute_force_on_the_sample(spark, sample_dir, sample_texts):
     found = near_duplicate_report(spark, sample_dir)
     assert bag(found, *RESULT) == brute_force(sample_texts, 3, 85)

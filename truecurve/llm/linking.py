@@ -20,6 +20,9 @@ from truecurve.session import materialize_table
 # From the items of a tile and a number n: which of the first n are linked to which of them all.
 Judge = Callable[[pa.Array, int], np.ndarray]
 
+# From whole groups with their ``loose`` flags: members that touch every link of a loose one.
+Screen = Callable[[DataFrame], DataFrame]
+
 
 def first_connected(linked: np.ndarray) -> np.ndarray:
     """For every column of a judge's matrix, the first item that it is connected with."""
@@ -68,12 +71,31 @@ def _all_blocks(blocks: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)
 
 
-def link_groups(members: DataFrame, judge: Judge) -> DataFrame:
+def _tiles(members: DataFrame, probes: DataFrame) -> DataFrame:
+    """Every block of a group's probes beside every block of all its members."""
+    probes = members.join(probes, ["group", "node"], "left_semi")
+    open_groups = materialize_table(
+        probes.groupBy("group").agg(F.ceil(F.sum("load")).alias("probe_blocks"))
+    )
+    asking = (
+        probes.join(open_groups, "group")
+        .withColumns({"probe": F.lit(True), "probe_block": _own_block("probe_blocks")})
+        .withColumn("block", F.explode(_all_blocks("blocks")))
+    )
+    asked = (
+        members.join(open_groups, "group")
+        .withColumns({"probe": F.lit(False), "block": _own_block("blocks")})
+        .withColumn("probe_block", F.explode(_all_blocks("probe_blocks")))
+    )
+    return asking.unionByName(asked).withColumn("split", F.lit(False))
+
+
+def link_groups(members: DataFrame, judge: Judge, screen: Screen | None = None) -> DataFrame:
     """Links (``node``, ``root``) that connect exactly what ``judge`` connects within each group.
 
     A member has a ``group``, a ``node`` that is unique there, the ``item`` to judge, its ``load``
     as a share of a block, and a ``rank``. The least rank leads; the more central that member is,
-    the less work remains.
+    the less work remains. A ``screen`` can name fewer members to probe with than all loose ones.
     """
     members = materialize_table(members)
     groups = members.groupBy("group").agg(
@@ -87,23 +109,12 @@ def link_groups(members: DataFrame, judge: Judge) -> DataFrame:
         {"probe_block": F.lit(0), "probe": F.lit(True), "split": F.col("blocks") > 1}
     ).withColumn("block", F.explode(blocks.otherwise(F.array(_own_block("blocks")))))
     within_blocks = materialize_table(_link_tiles(blocked, judge))
-    loose = within_blocks.where("loose").select("group", "node")
-    if loose.isEmpty():
+    probes = within_blocks.where("loose").select("group", "node", "loose")
+    if screen and not probes.isEmpty():
+        unsettled = members.join(materialize_table(probes.select("group").distinct()), "group")
+        flagged = unsettled.join(probes, ["group", "node"], "left").fillna({"loose": False})
+        probes = materialize_table(screen(flagged).select("group", "node"))
+    if probes.isEmpty():
         return within_blocks.select("node", "root")
-
-    loose = members.join(loose, ["group", "node"], "left_semi")
-    open_groups = materialize_table(
-        loose.groupBy("group").agg(F.ceil(F.sum("load")).alias("probe_blocks"))
-    )
-    probes = (
-        loose.join(open_groups, "group")
-        .withColumns({"probe": F.lit(True), "probe_block": _own_block("probe_blocks")})
-        .withColumn("block", F.explode(_all_blocks("blocks")))
-    )
-    targets = (
-        members.join(open_groups, "group")
-        .withColumns({"probe": F.lit(False), "block": _own_block("blocks")})
-        .withColumn("probe_block", F.explode(_all_blocks("probe_blocks")))
-    )
-    across = _link_tiles(probes.unionByName(targets).withColumn("split", F.lit(False)), judge)
+    across = _link_tiles(_tiles(members, probes), judge)
     return within_blocks.unionByName(across).select("node", "root")

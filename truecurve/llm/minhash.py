@@ -45,7 +45,7 @@ def _word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return mix(hashes), np.searchsorted(starts, texts.offsets)
 
 
-def _shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct shingle hashes of all texts, and the offsets of the texts among them."""
     words, word_offsets = _word_hashes(texts)
     counts = np.diff(word_offsets)
@@ -134,7 +134,7 @@ class Similarity:
 
     def signatures(self, texts: Texts) -> list[pa.Array]:
         """The columns :data:`SIGNATURE_FIELDS`. Texts with equal sets have the same ``set_key``."""
-        shingles, offsets = _shingle_sets(texts, self.shingle_words)
+        shingles, offsets = shingle_sets(texts, self.shingle_words)
         set_keys = [xxh3_128_digest(own) for own in np.split(shingles, offsets[1:-1])]
         samples = _samples(shingles, offsets)
         bands, width = self.banding

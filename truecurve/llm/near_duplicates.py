@@ -8,9 +8,14 @@
 Both comparisons use :func:`link_groups`, so no bucket or cluster is capped or listed by pairs.
 """
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from truecurve.llm.arrays import Texts
 from truecurve.llm.components import connected_components
 from truecurve.llm.corpus import (
     broadcast_if_small,
@@ -18,10 +23,12 @@ from truecurve.llm.corpus import (
     document_key,
     join_findings,
     unused_name,
+    without_documents,
 )
 from truecurve.llm.linking import link_groups
-from truecurve.llm.minhash import SIGNATURE_FIELDS, Similarity
+from truecurve.llm.minhash import SIGNATURE_FIELDS, Similarity, shingle_sets
 from truecurve.llm.tasks import derive_from_text, readable_text
+from truecurve.operators.joins import lookup
 from truecurve.session import materialize_table
 
 # How many texts a task compares at once. It takes four times as many sketches.
@@ -75,6 +82,52 @@ def _suspects(nodes: DataFrame, similarity: Similarity, block: int) -> DataFrame
     return _with_roots(connected_components(link_groups(sketched, similarity.may_link)))
 
 
+def _private_shingles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each ``node`` that has any, how many of its shingles no other in its group has."""
+
+    def list_shingles(texts: Texts) -> list[pa.Array]:
+        shingles, offsets = shingle_sets(texts, similarity.shingle_words)
+        return [pa.ListArray.from_arrays(offsets.astype(np.int32), shingles.view(np.int64))]
+
+    texts = members.select("group", "node", F.col("item").alias("text"))
+    return (
+        derive_from_text(texts, list_shingles, "shingles array<long>")
+        .select("group", "node", F.explode("shingles").alias("shingle"))
+        .groupBy("group", "shingle")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
+        .where(F.col("holders") == 1)
+        .groupBy("node")
+        .agg(F.count("*").alias("private"))
+    )
+
+
+def _worth_probing(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Few members that between them touch every link of a loose one.
+
+    The private shingles of both texts lie outside a pair's intersection. So one end of each link is
+    central: it could be linked with a text that has as many private shingles as it has itself. And
+    a loose member needs to be central, or within reach of the best member tied to the leader. The
+    smaller of these two sets is taken. For pages on one template, it is all but empty.
+    """
+
+    def could_link(partners_private: str) -> Column:
+        most_common = F.col("n_shingles") - F.col("private")
+        least_union = F.col("n_shingles") + F.col(partners_private)
+        return 100 * most_common >= similarity.percent * least_union
+
+    counted = materialize_table(
+        members.select("group", "node", "n_shingles", "loose")
+        .join(_private_shingles(members, similarity), "node", "left")
+        .fillna({"private": 0})
+    )
+    tied = counted.where(~F.col("loose")).groupBy("group").agg(F.min("private").alias("fewest"))
+    rated = lookup(counted, tied, ["group"])
+    central = could_link("private")
+    hopeful = F.col("loose") & (central | could_link("fewest"))
+    choice = rated.groupBy("group").agg((F.count_if(central) < F.count_if(hopeful)).alias("hubs"))
+    return lookup(rated, choice, ["group"]).where(F.when(F.col("hubs"), central).otherwise(hopeful))
+
+
 def _confirmed(
     docs: DataFrame, suspects: DataFrame, similarity: Similarity, block: int
 ) -> DataFrame:
@@ -83,6 +136,7 @@ def _confirmed(
     wanted = suspects.select(
         "key",
         "node",
+        "n_shingles",
         F.col("root").alias("group"),
         F.least(load, F.lit(0.5)).alias("load"),
         # An original tends to have the most exact copies and to come first.
@@ -90,7 +144,8 @@ def _confirmed(
     )
     texts = docs.select(document_key().alias("key"), readable_text().cast("binary").alias("item"))
     members = join_findings(texts, materialize_table(wanted), "key", keep_all=False)
-    links = link_groups(members.dropDuplicates(["key"]), similarity.links)
+    screen = partial(_worth_probing, similarity=similarity)
+    links = link_groups(members.dropDuplicates(["key"]), similarity.links, screen)
     return _with_roots(connected_components(links))
 
 
@@ -106,7 +161,7 @@ def _components(docs: DataFrame, similarity: Similarity, block: int) -> DataFram
     sets = sets.select("set_key", "key", F.coalesce("root", "node").alias("root"))
     first = F.min(F.struct(F.col("key.id").isNull(), "key"))["key"]
     firsts = sets.groupBy("root").agg(first.alias("first"))
-    named = materialize_table(sets.join(firsts, "root").select("set_key", "first"))
+    named = materialize_table(lookup(sets, firsts, ["root"]).select("set_key", "first"))
     return signed.join(broadcast_if_small(named), "set_key", "left").select(
         "key", "n_shingles", F.coalesce("first", "key").alias("first")
     )
@@ -152,7 +207,7 @@ def drop_near_duplicates(
     )
     affected = materialize_table(affected)
     keyed = docs.withColumn(key, document_key())
-    single = keyed.join(broadcast_if_small(affected), key, "left_anti").drop(key)
+    single = without_documents(keyed, affected, key).drop(key)
     repeated = affected.where(F.col(stays))
     if repeated.isEmpty():
         return single
