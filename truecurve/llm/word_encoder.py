@@ -1,23 +1,23 @@
 """Tokenizing a corpus word by word, so that the library merges each distinct word only once."""
 
-import json
 import os
 from collections.abc import Callable
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from truecurve.llm.arrays import Texts, is_space, offsets_of
+from truecurve.llm.arrays import Texts, is_space
 
 ID = np.dtype("<u4")
 
 # Larger blocks repeat more of their words; this size keeps a task's arrays near 100 MB.
 WORD_BLOCK_BYTES = 4 << 20
 
+_IS_SENTENCE_MARK = bytes(chr(byte) in ".,;:!?" for byte in range(256))
+
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer's file in ``folder``, by default the one in ``TOKENIZER_DIR``."""
@@ -32,7 +32,7 @@ class WordMemo:
 
     _LONGEST_WORD = 64
 
-    def __init__(self, compute: Callable[[list[bytes]], list], capacity: int = 250_000):
+    def __init__(self, compute: Callable[[list[bytes]], list], capacity: int = 500_000):
         self._compute, self._capacity = compute, capacity
         self._recent, self._older = {}, {}
 
@@ -55,15 +55,18 @@ class WordMemo:
 
 
 def word_edges(texts: Texts) -> np.ndarray:
-    """The edges of the texts, and the places where ASCII white space follows a visible character.
+    """The edges of the texts, and the places where a word surely ends.
 
-    Characters that share a lead byte with Unicode's other white space are not taken for visible.
+    Those are ASCII white space after a visible character, and a sentence mark after an ASCII
+    letter. What shares a lead byte with Unicode's other white space does not count as visible.
     """
     data = texts.data
     edge = np.zeros(len(data) + 1, bool)
     edge[1:-1] = is_space(data[1:]) & (data[:-1] > 32)
     edge[2:-1] &= data[:-2] != 0xC2
     edge[3:-1] &= data[:-3] - np.uint8(0xE1) > 2
+    is_mark = np.frombuffer(data[1:].tobytes().translate(_IS_SENTENCE_MARK), bool)
+    edge[1:-1] |= is_mark & ((data[:-1] | 32) - np.uint8(ord("a")) < 26)
     edge[texts.offsets] = True
     return np.flatnonzero(edge)
 
@@ -80,10 +83,11 @@ class WordEncoder:
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
-        by_words = self.encode(Texts.of([self._PROBE])).data.view(ID).tolist()
-        added = json.loads(self._definition)["added_tokens"]
-        if by_words != self.tokenizer.encode(self._PROBE, add_special_tokens=False).ids or any(
-            token["rstrip"] or token["content"].split() != [token["content"]] for token in added
+        by_words = self.encode(Texts.of([self._PROBE])).data.view(ID)
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        if not np.array_equal(by_words, self._library_ids(self._PROBE.encode())) or any(
+            token.lstrip or token.rstrip or len(word_edges(Texts.of([token.content]))) > 2
+            for token in added
         ):
             raise ValueError(f"the tokens of {path} depend on text beyond their word")
 
@@ -103,14 +107,23 @@ class WordEncoder:
     def _memo(self) -> WordMemo:
         return WordMemo(self._merge)
 
-    def _merge(self, words: list[bytes], at_once: int = 5_000) -> list[bytes]:
+    def _library_ids(self, text: bytes) -> np.ndarray:
+        [encoded] = self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(encoded.ids, ID)
+
+    def _merge(self, words: list[bytes], at_once: int = 500) -> list[bytes]:
+        """A call costs the library more than a word does, so many share one, parted by a token."""
+        special = next(iter(self.tokenizer.get_added_tokens_decoder().items()), None)
         merged = []
-        for first in range(0, len(words), at_once):
-            texts = [word.decode() for word in words[first : first + at_once]]
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            flat = np.fromiter(chain.from_iterable(ids), ID).view(np.uint8)
-            sizes = ID.itemsize * np.fromiter(map(len, ids), np.int64)
-            merged += Texts(flat, offsets_of(sizes)).to_arrow().to_numpy(False).tolist()
+        for some in (words[first : first + at_once] for first in range(0, len(words), at_once)):
+            if special:
+                ids = self._library_ids(special[1].content.encode().join(some))
+                gaps = ID.itemsize * np.flatnonzero(ids == special[0])
+            if special and len(gaps) == len(some) - 1:
+                starts, raw = [0, *(gaps + ID.itemsize).tolist()], ids.tobytes()
+                merged += [raw[start:end] for start, end in zip(starts, [*gaps.tolist(), None])]
+            else:
+                merged += [self._library_ids(word).tobytes() for word in some]
         return merged
 
     def encode(self, texts: Texts) -> Texts:
