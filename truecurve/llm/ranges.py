@@ -39,8 +39,9 @@ def range_starts(rows: DataFrame, key: Column) -> list[str]:
     if not count:
         return [""]
     share = min(1.0, _SAMPLES_PER_RANGE * _RANGES_PER_PARTITION * partitions / count)
-    sample = keys.sample(share, seed=1).toArrow()["key"].sort()
-    return sorted({least, *sample[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE].to_pylist()})
+    sample = F.sort_array(F.collect_list("key"))
+    spaced = F.filter(sample, lambda _, at: (at + 1) % _SAMPLES_PER_RANGE == 0)
+    return sorted({least, *keys.sample(share, seed=1).agg(spaced).first()[0]})
 
 
 def range_of(key: Column, starts: list[str]) -> Column:
