@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from truecurve.llm.arrays import whole_groups
 from truecurve.llm.tasks import Batches, map_batches
+from truecurve.operators.joins import lookup
 from truecurve.session import materialize_table
 
 # From the items of a tile and a number n: which of the first n are linked to which of them all.
@@ -67,25 +68,20 @@ def _own_block(blocks: str) -> Column:
     return F.pmod(F.xxhash64("node"), F.col(blocks))
 
 
-def _all_blocks(blocks: str) -> Column:
-    return F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)
-
-
-def _tiles(members: DataFrame, probes: DataFrame) -> DataFrame:
+def _tiles(members: DataFrame, blocks: DataFrame, probes: DataFrame) -> DataFrame:
     """Every block of a group's probes beside every block of all its members."""
-    probes = members.join(probes, ["group", "node"], "left_semi")
+    probes = members.join(probes, ["group", "node"], "left_semi").drop("block")
     open_groups = materialize_table(
         probes.groupBy("group").agg(F.ceil(F.sum("load")).alias("probe_blocks"))
     )
     asking = (
         probes.join(open_groups, "group")
         .withColumns({"probe": F.lit(True), "probe_block": _own_block("probe_blocks")})
-        .withColumn("block", F.explode(_all_blocks("blocks")))
+        .join(blocks, "group")
     )
-    asked = (
-        members.join(open_groups, "group")
-        .withColumns({"probe": F.lit(False), "block": _own_block("blocks")})
-        .withColumn("probe_block", F.explode(_all_blocks("probe_blocks")))
+    every_probe_block = F.explode(F.sequence(F.lit(0), F.col("probe_blocks") - 1))
+    asked = members.join(open_groups, "group").withColumns(
+        {"probe": F.lit(False), "probe_block": every_probe_block}
     )
     return asking.unionByName(asked).withColumn("split", F.lit(False))
 
@@ -102,12 +98,15 @@ def link_groups(members: DataFrame, judge: Judge, screen: Screen | None = None)
         F.ceil(F.sum("load")).alias("blocks"),
         F.min(F.struct("rank", "node"))["node"].alias("leader"),
     )
-    members = members.join(materialize_table(groups), "group")
-
-    blocks = F.when(F.col("node") == F.col("leader"), _all_blocks("blocks"))
-    blocked = members.withColumns(
-        {"probe_block": F.lit(0), "probe": F.lit(True), "split": F.col("blocks") > 1}
-    ).withColumn("block", F.explode(blocks.otherwise(F.array(_own_block("blocks")))))
+    members = members.join(materialize_table(groups), "group").withColumns(
+        {"block": _own_block("blocks"), "split": F.col("blocks") > 1}
+    )
+    # A leader reaches its group's blocks by a join, so that no one task makes all its copies.
+    blocks = materialize_table(members.where("split").select("group", "block").distinct())
+    is_shared = F.col("split") & (F.col("node") == F.col("leader"))
+    visits = lookup(blocks, members.where(is_shared).drop("block"), ["group"])
+    blocked = members.where(~is_shared).unionByName(visits)
+    blocked = blocked.withColumns({"probe_block": F.lit(0), "probe": F.lit(True)})
     within_blocks = materialize_table(_link_tiles(blocked, judge))
     probes = within_blocks.where("loose").select("group", "node", "loose")
     if screen and not probes.isEmpty():
@@ -116,5 +115,5 @@ def link_groups(members: DataFrame, judge: Judge, screen: Screen | None = None)
         probes = materialize_table(screen(flagged).select("group", "node"))
     if probes.isEmpty():
         return within_blocks.select("node", "root")
-    across = _link_tiles(_tiles(members, probes), judge)
+    across = _link_tiles(_tiles(members, blocks, probes), judge)
     return within_blocks.unionByName(across).select("node", "root")
