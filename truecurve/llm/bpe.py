@@ -23,6 +23,7 @@ from xxhash import xxh3_128_digest
 
 from truecurve.llm.arrays import Texts, eight_bytes, offsets_of
 from truecurve.llm.corpus import document_key, other_columns
+from truecurve.llm.expressions import with_substrings
 from truecurve.llm.tasks import (
     Batches,
     Derived,
@@ -192,11 +193,12 @@ def shared_chunk_ids(
             yield pa.record_batch({"digest": digests, "ids": ids})
 
     chosen = _most_copied(materialize_table(repeated_chunks(docs, chunk_bytes)), shared_bytes)
-    chunk = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("length"))
+    places = chosen.groupBy("owner").agg(F.collect_list(F.struct("start", "length")).alias("at"))
     chunks = (
         _owned_texts(docs)
-        .join(F.broadcast(chosen.select("owner", "start", "length")), "owner")
-        .select(F.make_valid_utf8(chunk.cast("string")).alias("chunk"))
+        .join(F.broadcast(places), "owner")
+        .select(F.inline(with_substrings(F.col("text").cast("binary"), F.col("at"))))
+        .select(F.make_valid_utf8(F.col("bytes").cast("string")).alias("chunk"))
         .distinct()
     )
     encoded = map_batches(chunks, encode_once, "digest binary, ids binary").toArrow()

@@ -32,3 +32,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     be computed again for every element.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def with_substrings(data: Column, places: Column) -> Column:
+    """Add to structs of a ``start`` and a ``length`` those ``bytes`` of data that is read once."""
+
+    def cut(whole: Column) -> Column:
+        return F.transform(
+            places, lambda p: p.withField("bytes", F.substring(whole, p["start"] + 1, p["length"]))
+        )
+
+    return let(data, cut)

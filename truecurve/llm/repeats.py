@@ -30,6 +30,7 @@ from truecurve.llm.corpus import (
     unused_name,
     with_text,
 )
+from truecurve.llm.expressions import with_substrings
 from truecurve.llm.run_length_index import RunLengthIndex
 from truecurve.llm.tasks import Batches, map_batches, text_blocks
 from truecurve.session import materialize_table
@@ -76,9 +77,7 @@ def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch the ``bytes`` of pieces, reading each document once for all of its pieces."""
     piece = F.struct("start", "length", "anchor", "anchor_bytes")
     wanted = materialize_table(pieces.groupBy("key").agg(F.collect_list(piece).alias("pieces")))
-    fetched = F.transform(
-        "pieces", lambda p: p.withField("bytes", F.substring("bytes", p["start"] + 1, p["length"]))
-    )
+    fetched = with_substrings(F.col("bytes"), F.col("pieces"))
     return join_findings(texts, wanted, "key", keep_all=False).select("key", F.inline(fetched))
 
 
