@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+# For Java, white space is the space and the five characters from tab to carriage return.
+WORD = r"\S+"
 
 
 def words_of(text: Column) -> Column:

@@ -1,33 +1,34 @@
 """Document fingerprints by improved consistent weighted sampling (Ioffe, 2010).
 
-A text is a bag of lower-cased words, each weighing its count. For every sample, a word draws two
-Gamma(2, 1) numbers r and c and a uniform b from its own hash, and bids
+A text is a bag of lower-cased words, each weighing its count. For every sample, a word draws four
+uniform numbers from its own hash. They give the method's two Gamma(2, 1) numbers r = -log(u1 u2)
+and c = -log(u3 u4), and b = -log(u1) / r, which is uniform and independent of both. The word bids
 
-    log c - r * (step - b + 1),  where  step = floor(log(weight) / r + b).
+    c / exp(r (step - b + 1))  =  c u2 (u1 u2)^step,  where  step = floor(log(weight) / r + b).
 
 The lowest bid wins, and the sample is that word with its step. Two texts have the same sample with
 a probability equal to their generalised Jaccard similarity: the sum of the smaller weights over the
 sum of the larger ones. Everything is computed by Spark's own functions.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from truecurve.llm.corpus import document_key, text_or_empty
 from truecurve.llm.expressions import let, words_of
-from truecurve.llm.ranges import document_order, hex_digits, range_of, range_starts
+from truecurve.llm.ranges import hex_digits
 
 SAMPLES = 64
 
 # A bid and the hash of its sample share one long, so that a plain minimum finds the winner.
 _SAMPLE_DIGITS = 7
 _SAMPLE_BITS = 4 * _SAMPLE_DIGITS
-_BID_SCALE = float(1 << 28)
+_BID_SCALE, _HIGHEST_BID = 2.0**28, 2.0**6
 
-# The winning bid is the log of an exponential number whose rate is the text's total weight. A word
-# that provably bids over this many times its mean is spared the logarithms. That changes fewer than
-# one sample in e**12, and the same ones for equal texts.
-_HOPELESS = 12.0
+# The winning bid is exponential, with the text's total weight as its rate. A word that provably
+# bids over this many times the mean is spared the logarithms. That changes fewer than one sample
+# in e**9, and the same ones for equal texts.
+_HOPELESS = 9.0
 
 
 def _weighted_terms(text: Column) -> Column:
@@ -71,25 +72,25 @@ def sign_texts(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> Dat
     draw = F.xxhash64("term", "sample")
     u1, u2 = _uniforms(draw)
     u3, u4 = _uniforms(F.xxhash64(draw))
-    b = _uniforms(F.xxhash64(draw, F.lit(1)))[0]
-    terms = texts.select(*keys, F.inline_outer(_weighted_terms(F.col("text")))).select(
+    terms = texts.select(*keys, F.posexplode_outer(_weighted_terms(F.col("text")))).select(
         *keys,
         # A text without words is a bag of one word that no other text has.
-        F.coalesce("term", F.lit(0)).alias("term"),
-        F.log(F.coalesce("weight", F.lit(1))).alias("log_weight"),
-        F.coalesce(_HOPELESS * F.col("weight") / F.col("total"), F.lit(1.0)).alias("reach"),
+        *(F.coalesce(f"col.{name}", F.lit(1)).alias(name) for name in ("term", "weight", "total")),
+        # One word always bids, so that every sample has a winner.
+        F.when(F.col("pos") > 0, _HOPELESS / F.col("col.total")).otherwise(1.0).alias("reach"),
     )
-    bid = F.log(-F.log(u3 * u4)) - F.col("r") * (F.col("step") - F.col("b") + 1)
+    weight, shrink = F.col("weight"), u1 * u2
+    stays = u2 * weight < 1
+    least_bid = (1 - u3 * u4) * F.when(stays, u2).otherwise(shrink / weight)
+    step = F.when(stays, 0).otherwise(F.floor(F.log(u2 * weight) / -F.log(shrink)) + 1)
+    bid = -F.log(u3 * u4) * u2 * F.pow(shrink, "step")
     sample_mask = F.lit((1 << _SAMPLE_BITS) - 1)
-    ticket = F.shiftleft(F.floor(bid * _BID_SCALE), _SAMPLE_BITS).bitwiseOR(
-        F.xxhash64("term", "step").bitwiseAND(sample_mask)
-    )
+    rounded = F.floor(F.least(bid * F.col("total"), F.lit(_HIGHEST_BID)) * _BID_SCALE)
+    ticket = F.shiftleft(rounded, _SAMPLE_BITS) + F.xxhash64("term", "step").bitwiseAND(sample_mask)
     winners = (
         terms.withColumn("sample", F.explode(F.sequence(F.lit(1), F.lit(samples))))
-        # exp(bid) * weight is at least c * exp(-r), and c is at least 1 - exp(-c).
-        .where(u1 * u2 * (1 - u3 * u4) < F.col("reach"))
-        .withColumns({"r": -F.log(u1 * u2), "b": b})
-        .withColumn("step", F.floor(F.col("log_weight") / F.col("r") + F.col("b")))
+        .where(least_bid < F.col("reach"))
+        .withColumn("step", step)
         .groupBy(*keys, "sample")
         .agg(F.min(ticket).bitwiseAND(sample_mask).alias("winner"))
     )
