@@ -69,7 +69,7 @@ def fit(
     labels: np.ndarray,
     lengths: np.ndarray,
     shape: tuple[int, int],
-    rounds: int = 60,
+    passes: int = 60,
     penalty: float = 0.05,
     rate: float = 0.6,
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -88,7 +88,7 @@ def fit(
     parameters = np.zeros((sum(shape), shape[1]))
     weights, transitions = parameters[: shape[0]], parameters[shape[0] :]
     squares = np.ones_like(parameters)
-    for _ in range(rounds):
+    for _ in range(passes):
         scores = sum(weights[slot] for slot in features.T)
         chances, expected_moves = marginals(scores, transitions, steps)
         gradient = -penalty * parameters
