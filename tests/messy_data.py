@@ -91,7 +91,7 @@ class _Exchange:
     def __init__(self, seed):
         self.random = random.Random(seed)
         self.events = [f"X{stem}{n:02d}-{i}" for stem in _STEMS for n in range(2) for i in range(4)]
-        days = [*range(12), *range(20, 26), 60, 61, 130, 300, 320]
+        days = [*range(12), *range(20, 26), 60, 61, 210, 300, 320]
         self.loads = [_FIRST_LOAD + timedelta(days=d, hours=h) for d in days for h in (0, 9)]
 
     def mostly(self, usual, odd, share=0.12):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import by_key, frame, values
 from truecurve.operators.chains import reachable
-from truecurve.operators.joins import lookup, with_keys_in, without_keys_in
+from truecurve.operators.joins import key_filter, lookup, with_keys_in, without_keys_in
 from truecurve.operators.ordered import (
     OrderedGroups,
     following,
@@ -19,6 +19,7 @@ from truecurve.operators.ordered import (
     total_before,
 )
 from truecurve.operators.versions import last_per_key
+from truecurve.session import materialize_table
 
 
 @pytest.fixture
@@ -131,3 +132,35 @@ def test_a_hot_key_is_split_in_a_lookup_against_fresh_versions(sliced_spark):
     sizes = values(tasks, "rows")
     assert sum(sizes) == 120_000
     assert max(sizes) < 120_000 / 10
+
+
+def test_a_long_chain_is_walked_in_one_go(spark):
+    """Searching all links at every step would take hours here."""
+    links = spark.range(300_000).selectExpr("0 AS chain", "string(id) node", "string(id + 1) next")
+    assert reachable(links, "0", short_links=300_000).count() == 300_001
+
+
+def test_a_wide_column_orders_a_hot_tie_without_being_sampled(sliced_spark, monkeypatch):
+    rng, sampled = random.Random(0), []
+    rows = [("hot", n % 2, rng.choice(["copy", f"text {rng.random()}"])) for n in range(3000)]
+    table = frame(sliced_spark, "key string, load int, text string", rows)
+    by_range = type(table).repartitionByRange
+
+    def watched(self, count, *columns):
+        sampled.extend(columns)
+        return by_range(self, count, *columns)
+
+    monkeypatch.setattr(type(table), "repartitionByRange", watched)
+    groups = OrderedGroups.of(table, ["key"], ["load"], wide="text")
+    ranked = groups.looking(rank=running_total(F.lit(1))).rows
+    assert [row[1:] for row in values(ranked, "rank", "key", "load", "text")] == sorted(rows)
+    assert "load" in sampled and "text" not in sampled
+    assert max(values(groups.hot.groupBy("_slice").count(), "count")) < len(rows) / 5
+
+
+def test_few_keys_are_pushed_down_to_the_files(spark, capsys):
+    stored = materialize_table(frame(spark, "key string", [("a",), ("b",), ("c",), (None,)]))
+    found = key_filter(frame(spark, "key string", [("a",), ("z",), (None,)]), "key")(stored)
+    found.explain("formatted")
+    assert "PushedFilters: [Or(In(key" in capsys.readouterr().out
+    assert values(found, "key") == [None, "a"]

@@ -67,6 +67,8 @@ def merge_latest(warehouse: Warehouse, feed: Feed, new_raw: DataFrame) -> DataFr
         stored = table.replace(latest_versions(new_raw, feed))
         return stored.select(feed.key, F.lit("inserted").alias("merge_action"))
 
+    if new_raw.isEmpty():
+        return empty_frame(warehouse.spark, f"{feed.key} string, merge_action string")
     incoming = materialize_table(latest_versions(new_raw, feed))
     actions = _merge_actions(incoming, table.read(), feed.key)
     winners = actions.where(F.col("merge_action") != "kept")

@@ -43,8 +43,8 @@ def without_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> D
 
 def key_filter(other: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """:func:`with_keys_in` for stored tables: few keys are pushed down to the files."""
-    found = {row[0] for row in other.select(key).take(FEW_KEYS + 1)}
+    found = [row[0] for row in other.select(key).take(FEW_KEYS + 1)]
     if len(found) > FEW_KEYS:
         return lambda rows: with_keys_in(rows, other, [key])
-    is_wanted = F.col(key).isin(found - {None})
+    is_wanted = F.col(key).isin({*found} - {None})
     return lambda rows: rows.where(is_wanted | F.isnull(key) if None in found else is_wanted)
