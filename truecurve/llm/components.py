@@ -1,12 +1,13 @@
 """Connected components by large and small stars (Kiveris et al., 2014).
 
-Every step is a partial aggregation and a join, so a node with very many neighbours is never
-gathered in one task. The links are stored after each round, which keeps the plans short.
+Every step is a partial aggregation and a join that Spark can split, so a node with very many
+neighbours is never gathered in one task. The links are stored after each pass to keep plans short.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from truecurve.operators.joins import lookup
 from truecurve.session import materialize_table
 
 
@@ -16,14 +17,14 @@ def _least_neighbours(links: DataFrame, name: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the larger neighbours of every node on to its least neighbour."""
-    moved = links.join(_least_neighbours(links, "root"), "root", "left")
+    moved = lookup(links, _least_neighbours(links, "root"), ["root"])
     return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the least of them."""
     end = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    with_least = links.join(_least_neighbours(links, "node"), "node")
+    with_least = lookup(links, _least_neighbours(links, "node"), ["node"])
     return with_least.select(end.alias("node"), F.col("least").alias("root")).distinct()
 
 
