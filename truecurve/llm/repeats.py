@@ -33,6 +33,7 @@ from truecurve.llm.corpus import (
 from truecurve.llm.expressions import with_substrings
 from truecurve.llm.run_length_index import RunLengthIndex
 from truecurve.llm.tasks import Batches, map_batches, text_blocks
+from truecurve.operators.joins import lookup, with_keys_in
 from truecurve.session import materialize_table
 
 MIN_LENGTH = 400
@@ -62,7 +63,7 @@ def _with_shared_anchor(pieces: DataFrame) -> DataFrame:
     """The pieces that can hold a repeat: their anchor occurs again, elsewhere or within them."""
     pieces = materialize_table(pieces)
     uses = pieces.groupBy("anchor").agg(F.sum(1 + F.col("periodic").cast("int")).alias("uses"))
-    return materialize_table(pieces.join(uses.where(F.col("uses") > 1), "anchor", "left_semi"))
+    return materialize_table(with_keys_in(pieces, uses.where(F.col("uses") > 1), ["anchor"]))
 
 
 def _undecided(variants: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def _undecided(variants: DataFrame) -> DataFrame:
     anchors = variants.groupBy("anchor").agg(
         F.sum(F.col("length") + 1).alias("anchor_bytes"), F.min("copies").alias("fewest")
     )
-    return variants.join(anchors.where(F.col("fewest") == 1), "anchor")
+    return lookup(variants, anchors.where(F.col("fewest") == 1), ["anchor"], "inner")
 
 
 def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
