@@ -47,7 +47,7 @@ def test_a_new_warehouse_from_files_to_export(command, tmp_path):
     assert "stg_markets" in command("build", "--strict")[1]
     assert "Politics" in command("report", "--only", "brier_decomposition")[1]
     assert "0.26" in command("sql", "SELECT round(brier, 2) FROM brier_decomposition")[1]
-    assert "mart_calibration/00000001-full/rows" in command("superseded")[1]
+    assert "mart_calibration/00000001-full-1/rows" in command("superseded")[1]
 
 
 def test_stored_models_are_applied_to_later_loads(command, tmp_path):
