@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from truecurve.llm.arrays import whole_groups
 from truecurve.llm.tasks import Batches, map_batches
-from truecurve.operators.joins import lookup
+from truecurve.operators.frames import union_all
+from truecurve.operators.joins import lookup, with_keys_in
 from truecurve.session import materialize_table
 
 # From the items of a tile and a number n: which of the first n are linked to which of them all.
@@ -101,19 +102,20 @@ def link_groups(members: DataFrame, judge: Judge, screen: Screen | None = None)
     members = members.join(materialize_table(groups), "group").withColumns(
         {"block": _own_block("blocks"), "split": F.col("blocks") > 1}
     )
+    whole, split = members.where(~F.col("split")), materialize_table(members.where("split"))
     # A leader reaches its group's blocks by a join, so that no one task makes all its copies.
-    blocks = materialize_table(members.where("split").select("group", "block").distinct())
-    is_shared = F.col("split") & (F.col("node") == F.col("leader"))
-    visits = lookup(blocks, members.where(is_shared).drop("block"), ["group"])
-    blocked = members.where(~is_shared).unionByName(visits)
+    blocks, leads = split.select("group", "block").distinct(), F.col("node") == F.col("leader")
+    visits = lookup(blocks, split.where(leads).drop("block"), ["group"])
+    blocked = union_all([whole, split.where(~leads), visits])
     blocked = blocked.withColumns({"probe_block": F.lit(0), "probe": F.lit(True)})
     within_blocks = materialize_table(_link_tiles(blocked, judge))
+
     probes = within_blocks.where("loose").select("group", "node", "loose")
     if screen and not probes.isEmpty():
-        unsettled = members.join(materialize_table(probes.select("group").distinct()), "group")
+        unsettled = with_keys_in(split, probes.select("group").distinct(), ["group"])
         flagged = unsettled.join(probes, ["group", "node"], "left").fillna({"loose": False})
         probes = materialize_table(screen(flagged).select("group", "node"))
     if probes.isEmpty():
         return within_blocks.select("node", "root")
-    across = _link_tiles(_tiles(members, blocks, probes), judge)
+    across = _link_tiles(_tiles(split, blocks, probes), judge)
     return within_blocks.unionByName(across).select("node", "root")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from truecurve.llm.arrays import Texts
+from truecurve.llm.arrays import mix
 from truecurve.llm.components import connected_components
 from truecurve.llm.corpus import (
     broadcast_if_small,
@@ -27,7 +27,7 @@ from truecurve.llm.corpus import (
 )
 from truecurve.llm.linking import link_groups
 from truecurve.llm.minhash import SIGNATURE_FIELDS, Similarity, shingle_sets
-from truecurve.llm.tasks import derive_from_text, readable_text
+from truecurve.llm.tasks import Batches, derive_from_text, map_batches, readable_text, text_blocks
 from truecurve.operators.joins import lookup
 from truecurve.session import materialize_table
 
@@ -85,16 +85,19 @@ def _suspects(nodes: DataFrame, similarity: Similarity, block: int) -> DataFrame
 def _private_shingles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """For each ``node`` that has any, how many of its shingles no other in its group has."""
 
-    def list_shingles(texts: Texts) -> list[pa.Array]:
-        shingles, offsets = shingle_sets(texts, similarity.shingle_words)
-        return [pa.ListArray.from_arrays(offsets.astype(np.int32), shingles.view(np.int64))]
+    def count_holders(batches: Batches) -> Batches:
+        for rows, texts in text_blocks(batches, "item"):
+            shingles, offsets = shingle_sets(texts, similarity.shingle_words)
+            groups, nodes = (np.repeat(rows[name], np.diff(offsets)) for name in ("group", "node"))
+            in_group = (shingles ^ mix(groups.view(np.uint64))).view(np.int64)
+            distinct, first, holders = np.unique(in_group, return_index=True, return_counts=True)
+            yield pa.record_batch({"shingle": distinct, "node": nodes[first], "holders": holders})
 
-    texts = members.select("group", "node", F.col("item").alias("text"))
+    texts = members.select("group", "node", "item")
     return (
-        derive_from_text(texts, list_shingles, "shingles array<long>")
-        .select("group", "node", F.explode("shingles").alias("shingle"))
-        .groupBy("group", "shingle")
-        .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
+        map_batches(texts, count_holders, "shingle long, node long, holders long")
+        .groupBy("shingle")
+        .agg(F.sum("holders").alias("holders"), F.min("node").alias("node"))
         .where(F.col("holders") == 1)
         .groupBy("node")
         .agg(F.count("*").alias("private"))
