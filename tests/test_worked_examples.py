@@ -357,7 +357,7 @@ example(
 
 
 @pytest.fixture(scope="module")
-def results(spark, tmp_path_factory):
+def outcomes(spark, tmp_path_factory):
     """Start all examples at once, because most of a small job's time is spent waiting."""
 
     def run(job, folder):
@@ -370,7 +370,7 @@ def results(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("job", EXAMPLES)
-def test_job_gives_the_rows_worked_out_by_hand(results, job):
-    found = results[job].result()
+def test_job_gives_the_rows_worked_out_by_hand(outcomes, job):
+    found = outcomes[job].result()
     assert found
     assert_same_rows(found, [dict(zip(found[0], row, strict=True)) for row in EXAMPLES[job][0]])
