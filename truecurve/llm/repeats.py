@@ -117,7 +117,8 @@ def repeated_spans(
             .agg(F.count("*").alias("copies"), F.min(F.struct("key", "start")).alias("place"))
             .select(*_CONTENT, "copies", "place.*")
         )
-        copied = pieces.join(variants.where(F.col("copies") > 1), _CONTENT, "left_semi")
+        # Joined by place and not by content, of which one may stand in a third of the documents.
+        copied = pieces.join(variants.where(F.col("copies") == 1), ["key", "start"], "left_anti")
         undecided = materialize_table(_undecided(variants))
         is_hot = (F.col("anchor_bytes") > shard_bytes) & F.lit(choices > 1)
         indexed = _with_bytes(undecided.where(~is_hot), texts)
