@@ -22,7 +22,7 @@ def plan_of(capsys):
 
 def test_the_curve_parses_each_feed_once_and_reduces_before_it_shuffles(spark, messy_dir, plan_of):
     plan = plan_of(marts.calibration_curve(marts.read_details(spark, messy_dir)))
-    rereads_for_numbers = plan.count("THEN from_json(")
+    rereads_for_numbers = plan.count("transform(array(from_json(")
     assert plan.count("from_json(") - rereads_for_numbers == 2 == rereads_for_numbers
     assert len(re.findall(r"WindowGroupLimit.*Partial", plan)) == 2
     assert "partial_sum" in plan

@@ -10,7 +10,7 @@ in marked strings, and the marks are taken out of the result.
 """
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,25 +49,27 @@ def _parse_wrapped(text: str, value_type: str) -> str:
     return f"from_json({wrapped}, 'wrapped array<{sealed_type}>, error string', {_STANDARD_SYNTAX})"
 
 
-def _only_value(parsed: str, value_type: str) -> str:
-    second = f"get({parsed}.wrapped, 1)"
+def _only_value(parsed: str, value_type: str, mend: Callable[[str], str] = str) -> str:
+    first, second = f"{parsed}.wrapped[0]", f"get({parsed}.wrapped, 1)"
     seal = f"try_variant_get({second}, '$._seal')" if value_type == "variant" else f"{second}._seal"
     return f"""CASE
-        WHEN {parsed}.error IS NULL AND string({seal}) = '{_SEAL}' THEN {parsed}.wrapped[0]
+        WHEN {parsed}.error IS NULL AND string({seal}) = '{_SEAL}' THEN {mend(first)}
     END"""
 
 
-def document_selections(text: str, value_type: str) -> Selections:
+def document_selections(text: str, value_type: str, mend: Callable[[str], str] = str) -> Selections:
     """What adds the column ``document``: ``text`` read as ``value_type``, or null if it is not one.
 
     A struct type takes JSON objects and skips the fields it does not name, which is the cheapest
     way through a document. The value comes out of a generator because Catalyst would otherwise
-    copy the parse into every filter on it, and so read each document several times.
+    copy the parse into every filter on it, and so read each document several times. ``mend`` turns
+    the SQL of the parsed value into that of the value to give out.
     """
-    value = _only_value("_parsed", value_type)
     return [
         ["*", f"{_parse_wrapped(text, value_type)} AS _parsed"],
-        ["* EXCEPT (_parsed)", f"explode(array({value})) AS {DOCUMENT}"],
+        # A projection is compiled even where a generator's argument would be interpreted.
+        ["* EXCEPT (_parsed)", f"{_only_value('_parsed', value_type, mend)} AS _value"],
+        ["* EXCEPT (_value)", f"explode(array(_value)) AS {DOCUMENT}"],
     ]
 
 

@@ -5,6 +5,7 @@ is parsed once, for those fields only. Superseded versions are dropped before va
 """
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ VERSION_ORDER = ("ingested_at", "batch_id", "fetch_order", "raw_json")
 LOAD_STAMPS = ("ingested_at", "batch_id")
 
 _TIE_BREAKING_TEXT = "if(fetch_order IS NULL, raw_json, null)"
+_PRINTED_DOUBLE = r'\A(?:-?\d+\.\d|"-?Infinity|[\[{].*(?:\d\.\d|Infinity))'
 
 Columns = Iterable[str] | None
 
@@ -60,31 +62,43 @@ def unconvertible_values(feed: Feed, columns: Iterable[str]) -> Column:
 def _went_through_double(value: str, column_type: str) -> str:
     """Whether a parsed field may hold a number that is no longer as it was written."""
     if parsed_type(column_type) == "string":
-        return rf"""{value} RLIKE r'\A(?:-?\d+\.\d|"-?Infinity|[\[{{].*(?:\d\.\d|Infinity))'"""
+        may_match = f"contains({value}, '.') OR contains({value}, 'Infinity')"
+        return f"({may_match}) AND {value} RLIKE r'{_PRINTED_DOUBLE}'"
     # Any number makes a flag, so there only the numbers within other values are ever shown.
     doubles = "%<%DOUBLE%" if column_type == FLAG else "%DOUBLE%"
     return f"schema_of_variant({value}) LIKE '{doubles}'"
 
 
-def _parsing(feed: Feed, columns: list[str], fetch_order: str, kept_text: str) -> Selections:
-    """Each document is parsed once, and a second time only if a wanted number was altered."""
-    fields = [(column, feed.field_of(column), feed.columns[column]) for column in columns]
-    types = ", ".join(f"{field}: {parsed_type(kind)}" for _, field, kind in fields)
-    texts = ", ".join(f"{field} string" for _, field, _ in fields)
-    altered = {name: _went_through_double(f"{DOCUMENT}.{name}", kind) for _, name, kind in fields}
+def _as_written(fields: dict[str, str], parsed: str) -> str:
+    """A parsed document, read a second time only if a number in one of its fields was altered.
+
+    The repair stands in a lambda, which Spark interprets, so it adds nothing to the generated code
+    that all other documents run through.
+    """
+    altered = {name: _went_through_double(f"{parsed}.{name}", fields[name]) for name in fields}
+    texts = ", ".join(f"{name} string" for name in fields)
+    mended = ", ".join(
+        f"""'{name}', if(
+            written IS NOT NULL AND {altered[name]},
+            CAST({unmark_numbers(f"written.{name}")} AS {parsed_type(kind)}),
+            {parsed}.{name}
+        )"""
+        for name, kind in fields.items()
+    )
     reread = f"from_json({mark_numbers('raw_json')}, '{texts}')"
-    values = [
-        f"""if(
-            _written IS NOT NULL AND {altered[field]},
-            CAST({unmark_numbers(f"_written.{field}")} AS {parsed_type(kind)}),
-            {DOCUMENT}.{field}
-        ) AS {column}"""
-        for column, field, kind in fields
-    ]
-    written = f"CASE WHEN {' OR '.join(altered.values())} THEN {reread} END"
+    return f"""if(
+        {" OR ".join(altered.values())},
+        transform(array({reread}), written -> named_struct('_seal', string(null), {mended}))[0],
+        {parsed}
+    )"""
+
+
+def _parsing(feed: Feed, columns: list[str], fetch_order: str, kept_text: str) -> Selections:
+    fields = {feed.field_of(column): feed.columns[column] for column in columns}
+    types = ", ".join(f"{name}: {parsed_type(kind)}" for name, kind in fields.items())
+    values = [f"{DOCUMENT}.{feed.field_of(column)} AS {column}" for column in columns]
     return [
-        *document_selections("raw_json", f"struct<{types}>"),
-        ["*", f"explode(array({written})) AS _written"],
+        *document_selections("raw_json", f"struct<{types}>", partial(_as_written, fields)),
         [*values, *LOAD_STAMPS, f"{fetch_order} AS fetch_order", f"{kept_text} AS raw_json"],
     ]
 
