@@ -22,6 +22,7 @@ from tests.support import (
 from truecurve.ingest.files import load_files
 from truecurve.models import marts
 from truecurve.schemas import INPUT_SCHEMAS
+from truecurve.sources.folders import Folders
 from truecurve.sources.inputs import read_input, stream_input
 from truecurve.sources.warehouse import Warehouse
 from truecurve.streaming import monitors
@@ -122,6 +123,15 @@ def test_repeats_are_looked_for_only_in_the_batches_of_their_files(spark, wareho
     assert values(searched, "file_name") == ["b"]
 
 
+def test_a_batch_lists_the_finished_loads_once(spark, warehouse, monkeypatch):
+    lines = input_frame(spark, "landing_lines", [("a", n, "events", day(0), "{}") for n in (1, 2)])
+    append_new_lines(warehouse, lines.where("line_no = 1"))
+    listed, commits = [], Folders.commits
+    monkeypatch.setattr(Folders, "commits", lambda self: listed.append(self) or commits(self))
+    append_new_lines(warehouse, lines)
+    assert listed == [warehouse.loads]
+
+
 def test_a_running_stream_keeps_its_table_readable(spark, warehouse, tmp_path):
     monitor = monitors.DAILY_LOAD_QUALITY
     deliver(tmp_path, "raw_markets", [])

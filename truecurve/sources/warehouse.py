@@ -1,7 +1,7 @@
 """The folder in which the jobs keep their tables."""
 
 import json
-from collections.abc import Container
+from collections.abc import Container, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -14,7 +14,14 @@ from truecurve.schemas import FEEDS, INPUT_SCHEMAS, RAW_SCHEMA, Feed
 from truecurve.session import concurrently, scratch_path
 from truecurve.sources import data_folder
 from truecurve.sources.folders import Commit, Folders
-from truecurve.sources.paths import create_file, full_path, matching_paths, parquet_sql, read_file
+from truecurve.sources.paths import (
+    create_file,
+    exists,
+    full_path,
+    matching_paths,
+    parquet_sql,
+    read_file,
+)
 from truecurve.sources.tables import KeyedTable, Table, parts_sql, read_parts
 
 QUARANTINE = "quarantine"
@@ -170,19 +177,26 @@ class Warehouse:
         loads = [c for c in self.loads.commits_with(part) if numbers is None or c.number in numbers]
         return read_parts(self.spark, loads, part, _LOADED_ROWS)
 
-    def streamed_lines(self, files: DataFrame) -> DataFrame:
+    def streamed_lines(self, files: DataFrame, loads: Sequence[Commit] | None = None) -> DataFrame:
         """``file_name`` and ``line_no`` of the streamed batches that drew on any of ``files``.
 
         Each batch lists its files, so the cost follows ``files`` and not the size of the history.
+        A caller that has listed the ``loads`` already can pass them.
         """
-        numbers = set()
-        if batches := [commit for commit in self.loads.commits() if commit.kind == STREAM_LOAD]:
+        loads, numbers = self.loads.commits() if loads is None else loads, set()
+        if batches := [commit for commit in loads if commit.kind == STREAM_LOAD]:
             listed = read_parts(self.spark, batches, "files", "file_name string")
             number = F.regexp_extract("_metadata.file_path", r"/(\d+)-[^/]+/files/[^/]+$", 1)
             drawing = listed.withColumn("number", number).join(files, "file_name", "left_semi")
             numbers = {int(row.number) for row in drawing.select("number").distinct().collect()}
-        rows = union_all(self.loaded(destination, numbers) for destination in DESTINATIONS)
-        return rows.select("file_name", "line_no")
+        drawn = [commit for commit in batches if commit.number in numbers]
+
+        def lines_of(destination: str) -> DataFrame:
+            part = f"rows/destination={destination}"
+            holders = [commit for commit in drawn if exists(self.spark, f"{commit.path}/{part}")]
+            return read_parts(self.spark, holders, part, "file_name string, line_no bigint")
+
+        return union_all(map(lines_of, DESTINATIONS))
 
     def raw(self, feed: Feed) -> DataFrame:
         """A feed's whole raw table."""
@@ -220,8 +234,8 @@ class Warehouse:
         schema = f"feed string, {RAW_SCHEMA}, fetch_order bigint"
         return read_parts(self.spark, self.withdrawals.commits(), "documents", schema)
 
-    def load_history(self, kinds: tuple[str, ...] = (FILE_LOAD, STREAM_LOAD)) -> DataFrame:
-        """The files that loads have taken. A stream may list a file once per batch."""
-        loads = [commit for commit in self.loads.commits() if commit.kind in kinds]
+    def load_history(self, loads: Sequence[Commit] | None = None) -> DataFrame:
+        """The files taken earlier and by all or these ``loads``. A stream lists them per batch."""
+        loads = self.loads.commits() if loads is None else loads
         recorded = read_parts(self.spark, loads, "files", INPUT_SCHEMAS["load_history"])
         return self.inherited("load_history").unionByName(recorded)

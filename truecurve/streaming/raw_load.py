@@ -28,9 +28,11 @@ def append_new_lines(warehouse: Warehouse, lines: DataFrame, label: str = "") ->
 
     Files that a file load has taken are skipped, and later file loads skip the files seen here.
     """
-    waiting = not_yet_loaded(lines, warehouse.load_history((FILE_LOAD,))).distinct()
+    loads = warehouse.loads.commits()
+    whole_files = warehouse.load_history([load for load in loads if load.kind == FILE_LOAD])
+    waiting = not_yet_loaded(lines, whole_files).distinct()
     arrived = materialize(classify_lines(waiting).where(F.col("kind") != "blank"))
-    seen = warehouse.streamed_lines(arrived.select("file_name").distinct())
+    seen = warehouse.streamed_lines(arrived.select("file_name").distinct(), loads)
     new = arrived.join(seen, _LINE, "left_anti")
     if new.isEmpty():
         return
