@@ -1,11 +1,12 @@
 import math
+import re
 from collections import Counter
 from fractions import Fraction
 
 import pytest
 
 from tests.llm.support import AWKWARD_TEXTS, bag, documents, prose, words_in
-from truecurve.llm.corpus import read_table
+from truecurve.llm.corpus import BROADCAST_ROWS_SETTING, read_table
 from truecurve.llm.quality import BASE_COUNTS, judge_quality, keep_good, tolerated_rejections
 from truecurve.llm.queries import quality_report
 
@@ -95,3 +96,27 @@ def test_odd_rows_labels_and_columns(spark):
     assert left.columns == docs.columns
     assert bag(left, "doc_id", "text") == {(1, good): 100, (None, good): 1, (2, junk): 1}
     assert keep_good(documents(spark, [], lang="en"), known).isEmpty()
+
+
+@pytest.mark.parametrize("limit", [0, 4], ids=["no bitmap", "crowded bitmap"])
+def test_unlabelled_documents_meet_the_cutoff_of_the_labelled(sliced_spark, limit):
+    sliced_spark.conf.set(BROADCAST_ROWS_SETTING, limit)
+    texts = [with_symbols(doc, 0 if doc % 5 else 40) for doc in range(300)]
+    docs = documents(sliced_spark, [*texts, None], lang="en", row="r", cutoff="c", **{"a.b": "x"})
+    known = labels(sliced_spark, ((doc, min(1, doc % 5)) for doc in range(100)))
+    left = keep_good(docs, known.withColumn("doc_id", known["doc_id"].cast("int")))
+    assert left.dtypes == docs.dtypes
+    assert bag(left, "*") == bag(docs.where("doc_id % 5 > 0"), "*")
+
+
+def test_no_text_is_shuffled_when_the_rejected_are_too_many_to_broadcast(
+    sliced_spark, tmp_path, capsys
+):
+    sliced_spark.conf.set(BROADCAST_ROWS_SETTING, 4)
+    path = str(tmp_path / "documents")
+    documents(sliced_spark, [prose(0, 50), *["short"] * 300], lang="en").write.parquet(path)
+    left = keep_good(sliced_spark.read.parquet(path), labels(sliced_spark, [(0, 1)]))
+    left.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert shuffled and not re.search("text#|row#", " ".join(shuffled))
+    assert bag(left, "doc_id") == {(0,): 1}

@@ -67,26 +67,33 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= _broadcast_limit(rows) else rows
 
 
-def join_findings(docs: DataFrame, findings: DataFrame, key: str, keep_all: bool) -> DataFrame:
-    """Join a stored table with at most one row per document, moving few texts.
+def split_by_keys(docs: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The documents whose ``key`` may be in a stored table, and those whose key surely is not.
 
-    The keys of the findings are hashed into a bitmap of fixed size, which is broadcast, and only
-    the documents whose bit is set are shuffled. Findings that would fill it are joined plainly.
-    With ``keep_all``, documents without a finding stay, with nulls.
+    The keys are hashed into a bitmap of fixed size, which is broadcast, so no document moves. Keys
+    that would fill it rule nothing out.
     """
-    how, words = "left" if keep_all else "inner", _broadcast_limit(findings)
-    if findings.count() >= 64 * words:
-        return docs.join(findings, key, how)
+    words = _broadcast_limit(keys)
+    if keys.count() >= 64 * words:
+        return docs, docs.where(F.lit(False))
     word_name, bits_name = unused_name(docs, "word"), unused_name(docs, "bits")
     word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(words))
     bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
-    bitmap = findings.groupBy(word.alias(word_name)).agg(F.bit_or(bit).alias(bits_name))
-    bitmap = F.broadcast(bitmap)
+    bitmap = F.broadcast(keys.groupBy(word.alias(word_name)).agg(F.bit_or(bit).alias(bits_name)))
     is_set = (word == F.col(word_name)) & (bit.bitwiseAND(F.col(bits_name)) != 0)
-    joined = docs.join(bitmap, is_set, "left_semi").join(findings, key, how)
+    return docs.join(bitmap, is_set, "left_semi"), docs.join(bitmap, is_set, "left_anti")
+
+
+def join_findings(docs: DataFrame, findings: DataFrame, key: str, keep_all: bool) -> DataFrame:
+    """Join a stored table with at most one row per document, moving few texts.
+
+    Only the documents that :func:`split_by_keys` cannot rule out are shuffled. With ``keep_all``,
+    documents without a finding stay, with nulls.
+    """
+    possible, others = split_by_keys(docs, findings, key)
     if not keep_all:
-        return joined
-    return joined.unionByName(docs.join(bitmap, is_set, "left_anti"), allowMissingColumns=True)
+        return possible.join(findings, key)
+    return possible.join(findings, key, "left").unionByName(others, allowMissingColumns=True)
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:

@@ -6,6 +6,7 @@ an exact binomial test certifies the cutoffs that reject few enough good documen
 one with the fewest errors is used. Everything is computed by Spark's own functions.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,7 @@ from truecurve.llm.corpus import (
     broadcast_if_small,
     column,
     document_key,
+    split_by_keys,
     text_or_empty,
     unused_name,
     without_documents,
@@ -105,9 +107,10 @@ def _identity(stratum: str) -> Column:
     return document_key().withField("stratum", F.xxhash64(column(stratum)))
 
 
-def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
+def measure(docs: DataFrame, stratum: str = "lang", carry: Sequence[Column] = ()) -> DataFrame:
     """Each row's counts, whether it fails the base rules, its ``worst_rule`` and ``suspicion``."""
     counted = docs.select(
+        *carry,
         _identity(stratum).alias("key"),
         column(stratum).alias("stratum"),
         F.inline(text_counts(text_or_empty())),
@@ -193,9 +196,11 @@ def calibrate(measured: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> Da
     )
 
 
-def _judged(docs: DataFrame, labels: DataFrame, stratum: str, risk: Risk) -> DataFrame:
-    measured = materialize_table(measure(docs, stratum))
-    cutoffs = broadcast_if_small(materialize_table(calibrate(measured, labels, risk)))
+def _stored_cutoffs(measured: DataFrame, labels: DataFrame, risk: Risk) -> DataFrame:
+    return broadcast_if_small(materialize_table(calibrate(measured, labels, risk)))
+
+
+def _judged(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
     passes = F.coalesce(F.col("suspicion") <= F.col("cutoff"), F.lit(True))
     judged = measured.join(cutoffs, F.col("key.stratum") == F.col("id"), "left")
     return judged.withColumn("kept", ~F.col("base_failed") & passes)
@@ -216,7 +221,8 @@ def judge_quality(
     Other columns are ignored, and either table may be empty.
     """
     reasons = ["stratum", "worst_rule", "suspicion", "cutoff"]
-    return _judged(docs, labels, stratum, risk).select(
+    measured = materialize_table(measure(docs, stratum))
+    return _judged(measured, _stored_cutoffs(measured, labels, risk)).select(
         F.col("key.id").alias("doc_id"), *BASE_COUNTS, "base_failed", "kept", *reasons
     )
 
@@ -224,9 +230,22 @@ def judge_quality(
 def keep_good(
     docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: Risk = Risk()
 ) -> DataFrame:
-    """The rows that :func:`judge_quality` keeps, unchanged and with all their columns."""
+    """The rows that :func:`judge_quality` keeps, unchanged and with all their columns.
+
+    The cutoffs depend on the labelled documents alone, so those are measured first. All others are
+    then measured and judged as they are read, and are not shuffled however many are rejected.
+    """
     key = unused_name(docs, "key")
-    judged = _judged(docs, labels, stratum, risk)
-    rejected = judged.where(~F.col("kept")).select(F.col("key").alias(key)).distinct()
-    keyed = docs.withColumn(key, _identity(stratum))
-    return without_documents(keyed, materialize_table(rejected), key).drop(key)
+    id_as_key = F.col("doc_id").cast("long").alias(key)
+    parts = split_by_keys(docs.select("*", id_as_key), labels.select(id_as_key), key)
+    holdout, unlabelled = (part.drop(key) for part in parts)
+
+    measured = materialize_table(measure(holdout, stratum))
+    cutoffs = _stored_cutoffs(measured, labels, risk)
+    rejected = _judged(measured, cutoffs).where("NOT kept").select(F.col("key").alias(key))
+    keyed = holdout.withColumn(key, _identity(stratum))
+    good_holdout = without_documents(keyed, materialize_table(rejected.distinct()), key).drop(key)
+
+    whole_row = F.struct(*map(column, docs.columns)).alias("row")
+    in_passing = _judged(measure(unlabelled, stratum, [whole_row]), cutoffs)
+    return in_passing.where("kept").select("row.*").union(good_holdout)
