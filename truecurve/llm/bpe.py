@@ -173,8 +173,9 @@ def _owned_texts(docs: DataFrame) -> DataFrame:
 def _most_copied(chunks: DataFrame, budget: int) -> DataFrame:
     """Those of the chunks that save the most work and together cost at most ``budget``."""
     rank = F.col("copies") * _LOTS + F.pmod(F.xxhash64("digest"), F.lit(_LOTS))
-    lots = chunks.groupBy(rank).agg(F.sum(F.col("length") + _ENTRY_BYTES)).collect()
-    for lot, cost in sorted(lots, reverse=True):
+    lots = chunks.groupBy(rank.alias("lot")).agg(F.sum(F.col("length") + _ENTRY_BYTES))
+    # Each lot costs more than an entry, so this many of them are sure to use up the budget.
+    for lot, cost in lots.orderBy(F.desc("lot")).take(max(0, budget) // _ENTRY_BYTES + 1):
         budget -= cost
         if budget < 0:
             return chunks.where(rank > lot)
