@@ -4,10 +4,11 @@ from functools import cache
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 from tokenizers import Tokenizer
 
 from tests.llm.support import AWKWARD_TEXTS, bag, documents, prose
-from truecurve.llm.packing import Piece, harmonic_sequences, pack, piece_lengths
+from truecurve.llm.packing import Piece, harmonic_sequences, pack, padded_sequences, piece_lengths
 from truecurve.llm.queries import packing_plan
 from truecurve.llm.word_encoder import vocabulary_file
 
@@ -78,3 +79,20 @@ def test_odd_rows_are_each_packed(spark):
 def test_sequences_stay_apart_when_partitions_are_merged_afterwards(spark):
     pieces = pack(documents(spark, ["a b"] * 9, partitions=3), vocabulary_file(VOCABULARY))
     assert sum(sequence_lengths(pieces.coalesce(1).collect())) == 27
+
+
+def test_padded_sequences_hold_their_pieces_in_order(spark):
+    rows = [(None, None), *((doc, prose(doc, 5 * doc)) for doc in range(20))]
+    pieces = pack(documents(spark, rows), vocabulary_file(VOCABULARY), capacity=50)
+    expected = defaultdict(list)
+    for piece in pieces.collect():
+        expected[piece.sequence_id].append(piece)
+    for row in padded_sequences(pieces.repartition(5), capacity=50, pad_id=258).collect():
+        own = expected.pop(row.sequence_id)
+        assert list(zip(row.doc_ids, row.lengths)) == [(p.doc_id, p.length) for p in own]
+        padding = np.full(50 - row.n_tokens, 258, "<u4").tobytes()
+        assert row.ids == b"".join(piece.ids for piece in own) + padding
+    assert not expected
+    assert padded_sequences(pieces.where("false")).isEmpty()
+    with pytest.raises(SparkRuntimeException, match="more than 10 tokens"):
+        padded_sequences(pieces, capacity=10).collect()

@@ -127,3 +127,28 @@ def pack(
         F.spark_partition_id().alias("part"),
     ).sortWithinPartitions("doc_id", "text")
     return map_batches(ordered, work, "".join(f"{name} long, " for name in _NUMBERS) + "ids binary")
+
+
+def padded_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
+    """The pieces of :func:`pack` as a trainer reads them, one row per ``sequence_id``.
+
+    ``ids`` holds exactly ``capacity`` ids, of which those after the first ``n_tokens`` are padding.
+    ``doc_ids`` and ``lengths`` list the pieces in order, which is what an attention mask needs. A
+    sequence longer than ``capacity`` fails the query. A null ``doc_id`` is listed as null, other
+    columns are ignored, and no pieces give no sequences.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
+    padded = F.rpad(joined, capacity * ID.itemsize, F.lit(pad_id.to_bytes(ID.itemsize, "little")))
+    overflow = F.raise_error(f"the pieces were packed for more than {capacity} tokens")
+    return (
+        pieces.groupBy("sequence_id")
+        .agg(in_order.alias("pieces"), F.sum("length").alias("n_tokens"))
+        .select(
+            "sequence_id",
+            F.when(F.col("n_tokens") <= capacity, padded).otherwise(overflow).alias("ids"),
+            "n_tokens",
+            F.col("pieces.doc_id").alias("doc_ids"),
+            F.col("pieces.length").alias("lengths"),
+        )
+    )
