@@ -2,19 +2,26 @@
 
 Each stage takes the documents that the stage before it left. Its result is written to the shared
 folder and read back, so a lost executor costs part of one stage and never the stages before.
+
+    python corpus_pipeline.py DATA_DIR WORK_DIR OUTPUT_DIR
 """
 
+import argparse
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from truecurve.llm.corpus import read_table
 from truecurve.llm.near_duplicates import drop_near_duplicates
-from truecurve.llm.packing import pack
+from truecurve.llm.packing import pack, padded_sequences
 from truecurve.llm.pii import redact_pii, train_tagger
 from truecurve.llm.pii_examples import made_up_examples
 from truecurve.llm.quality import keep_good
 from truecurve.llm.repeats import remove_repeats
 from truecurve.llm.word_encoder import vocabulary_file
-from truecurve.session import scratch_path, temporary_results
+from truecurve.session import build_session, scratch_path, temporary_results
+from truecurve.sources.paths import full_path
+from truecurve.sources.tables import Table
 
 # About fifty tokens, and hardly any passage of fifty words is shorter.
 PASSAGE_BYTES = 200
@@ -54,15 +61,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply all stages to the table ``documents`` in ``sf_dir`` and return the packed pieces.
 
-    A stage's working tables are removed as soon as its result is written.
+    The stages' results are kept in ``work_dir``, by default a new folder in the shared one. A run
+    with the same two folders goes on after the last stage that finished, so changed tables need a
+    new ``work_dir``. A stage's working tables are removed as soon as its result is written.
     """
+    work_dir = work_dir or scratch_path(spark, "pipeline")
+    source = hashlib.sha256(full_path(spark, sf_dir).encode()).hexdigest()[:16]
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = scratch_path(spark, name)
-        with temporary_results(spark):
-            stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        result = Table(spark, f"{work_dir}/{source}/{name}")
+        if not result.commits():
+            with temporary_results(spark):
+                result.replace(stage(spark, docs, sf_dir))
+        docs = result.read()
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline and write its padded sequences."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("data_dir", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("work_dir", help="keeps each stage's result, for a stopped run to go on")
+    parser.add_argument("output_dir", help="a new folder for the sequences, as Parquet")
+    options = parser.parse_args(arguments)
+    pieces = run(build_session(), options.data_dir, options.work_dir)
+    padded_sequences(pieces).write.parquet(options.output_dir)
+
+
+if __name__ == "__main__":
+    main()

@@ -68,3 +68,27 @@ def test_quality_shards_and_fingerprints_run_no_python(spark, capsys):
     for result in (measure(docs), assign_shards(docs, 2), fingerprint(docs)):
         result.explain()
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", capsys.readouterr().out)
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started = []
+
+    def shout(spark, docs, folder):
+        started.append(folder)
+        return docs.withColumn("text", F.upper("text"))
+
+    def fail(spark, docs, folder):
+        return docs.withColumn("text", F.raise_error("stopped").cast("string"))
+
+    folder, other = (data_folder(spark, tmp_path / text, [(1, text)], []) for text in "ab")
+    work_dir, output = str(tmp_path / "work"), str(tmp_path / "output")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("shout", shout), ("packing", fail)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, folder, work_dir)
+    corpus_pipeline.STAGES[1] = "packing", corpus_pipeline.pack_sequences
+    corpus_pipeline.main([folder, work_dir, output])
+    (sequence,) = spark.read.parquet(output).collect()
+    assert (sequence.doc_ids, sequence.n_tokens, len(sequence.ids)) == ([1], 2, 4 * 1024)
+    assert unpacked(corpus_pipeline.run(spark, other, work_dir)) == {1: "B"}
+    assert unpacked(corpus_pipeline.run(spark, folder, work_dir)) == {1: "A"}
+    assert started == [folder, other]
