@@ -81,6 +81,13 @@ def select_in_turn(rows: DataFrame, selections: Selections) -> DataFrame:
     return rows
 
 
+def select_in_turn_sql(table: str, selections: Selections) -> str:
+    """What :func:`select_in_turn` gives, as a table in SQL."""
+    for expressions in selections:
+        table = f"(SELECT {', '.join(expressions)} FROM {table})"
+    return table
+
+
 def with_document(rows: DataFrame, text: str, value_type: str) -> DataFrame:
     """Add the column ``document``; see :func:`document_selections`."""
     return select_in_turn(rows, document_selections(text, value_type))

@@ -17,6 +17,7 @@ from truecurve.functions.documents import (
     document_selections,
     mark_numbers,
     select_in_turn,
+    select_in_turn_sql,
     unmark_numbers,
 )
 from truecurve.operators.frames import union_all
@@ -93,16 +94,25 @@ def _as_written(fields: dict[str, str], parsed: str) -> str:
     )"""
 
 
-def _parsing(feed: Feed, columns: list[str], fetch_order: str, kept_text: str) -> Selections:
+def _parsing(
+    feed: Feed, columns: list[str], fetch_order: str, kept_text: str, carried: Iterable[str] = ()
+) -> Selections:
     fields = {feed.field_of(column): feed.columns[column] for column in columns}
     types = ", ".join(f"{name}: {parsed_type(kind)}" for name, kind in fields.items())
     values = [f"{DOCUMENT}.{feed.field_of(column)} AS {column}" for column in columns]
+    order = [*LOAD_STAMPS, f"{fetch_order} AS fetch_order", f"{kept_text} AS raw_json"]
     return [
         *document_selections("raw_json", f"struct<{types}>", partial(_as_written, fields)),
-        [*values, *LOAD_STAMPS, f"{fetch_order} AS fetch_order", f"{kept_text} AS raw_json"],
+        [*carried, *values, *order],
     ]
 
 
+def _parsing_after_key(feed: Feed, columns: Iterable[str]) -> Selections:
+    """What turns keyed documents into parsed versions."""
+    others = [column for column in columns if column != feed.key]
+    return _parsing(feed, others, "fetch_order", _TIE_BREAKING_TEXT, [feed.key])
+
+
 def _parse(raw: DataFrame, feed: Feed, columns: list[str], kept_text: str) -> DataFrame:
     fetch_order = "fetch_order" if "fetch_order" in raw.columns else "bigint(null)"
     return select_in_turn(raw, _parsing(feed, columns, fetch_order, kept_text))
@@ -177,18 +187,13 @@ def ticker_versions(raw_events: DataFrame, raw_markets: DataFrame) -> DataFrame:
 
 def staging_sql(raw_table: str, feed: Feed) -> str:
     """:func:`stage` as a query over a raw table with a ``fetch_order``, for a lasting view."""
-    source = raw_table
-    for expressions in _parsing(feed, list(feed.columns), "fetch_order", _TIE_BREAKING_TEXT):
-        source = f"(SELECT {', '.join(expressions)} FROM {source})"
-    typed = [f"{convert(name, kind)} AS {name}" for name, kind in feed.columns.items()]
+    keyed = select_in_turn_sql(raw_table, _parsing(feed, [feed.key], "fetch_order", "raw_json"))
     newest_first = ", ".join(f"{column} DESC" for column in VERSION_ORDER)
-    return f"""
-        SELECT {", ".join([*typed, *LOAD_STAMPS])}
-        FROM (
-            SELECT *, row_number() OVER (PARTITION BY {feed.key} ORDER BY {newest_first}) AS recency
-            FROM {source}
-        )
-        WHERE recency = 1"""
+    recency = f"row_number() OVER (PARTITION BY {feed.key} ORDER BY {newest_first})"
+    last = f"(SELECT * FROM (SELECT *, {recency} AS recency FROM {keyed}) WHERE recency = 1)"
+    parsed = select_in_turn_sql(last, _parsing_after_key(feed, feed.columns))
+    typed = [f"{convert(name, kind)} AS {name}" for name, kind in feed.columns.items()]
+    return f"SELECT {', '.join([*typed, *LOAD_STAMPS])} FROM {parsed}"
 
 
 def latest_table(warehouse: Warehouse, feed: Feed) -> KeyedTable:

@@ -17,8 +17,9 @@ from truecurve.sources.paths import locate
 
 # These settings change the speed of the jobs and never their results.
 TUNING = {
-    # JSON text compresses about tenfold and is costly to parse, so scans are cut finer than usual.
-    "spark.sql.files.maxPartitionBytes": "64m",
+    # JSON text compresses about tenfold and a task sorts all that it has scanned, so scans are cut
+    # into pieces that still fit a core's memory once they are unpacked.
+    "spark.sql.files.maxPartitionBytes": "16m",
     "spark.sql.files.openCostInBytes": "512k",
     # A hot join key is split even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
