@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from truecurve.models.staging import VERSION_ORDER, staging_sql
+from truecurve.models.staging import VERSION_ORDER, staging_sql, stg_markets
 from truecurve.schemas import MARKETS
 from truecurve.sources.inputs import read_raw
 from truecurve.sources.warehouse import Warehouse
@@ -53,3 +53,7 @@ def test_a_scan_task_takes_no_more_rows_when_the_history_triples(spark, tmp_path
         tasks = read_raw(session, str(folder), MARKETS).selectExpr("spark_partition_id() AS task")
         largest.append(max(row["count"] for row in tasks.groupBy("task").count().collect()))
     assert largest[1] <= largest[0]
+
+
+def test_staging_all_columns_sorts_no_parsed_fields(spark, messy_dir, sorts_of):
+    assert sorts_of(stg_markets(spark, messy_dir)) == SORTS_OF_KEY_AND_TEXT

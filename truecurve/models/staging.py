@@ -1,7 +1,8 @@
 """Staging: raw JSON documents become typed columns, and each ticker keeps its last version.
 
-Parsing is the main cost of every job here, so callers name the columns they need and each document
-is parsed once, for those fields only. Superseded versions are dropped before values are converted.
+Parsing is the main cost of every job here, so callers name the columns they need and only those
+fields are parsed. A few are parsed together with the key. Many would double what a task sorts, so
+they are read from the winning texts alone. Superseded versions are never converted.
 """
 
 from collections.abc import Iterable
@@ -33,6 +34,9 @@ from truecurve.sources.warehouse import Warehouse
 VERSION_ORDER = ("ingested_at", "batch_id", "fetch_order", "raw_json")
 LOAD_STAMPS = ("ingested_at", "batch_id")
 
+# Up to this many columns add little to the text that a version is sorted with.
+_FEW_COLUMNS = 8
+
 _TIE_BREAKING_TEXT = "if(fetch_order IS NULL, raw_json, null)"
 _PRINTED_DOUBLE = r'\A(?:-?\d+\.\d|"-?Infinity|[\[{].*(?:\d\.\d|Infinity))'
 
@@ -155,9 +159,16 @@ def typed_versions(raw: DataFrame, feed: Feed, columns: Columns = None) -> DataF
 def latest_versions(
     raw: DataFrame, feed: Feed, columns: Columns = None, strict: bool = False
 ) -> DataFrame:
-    """The last typed version of each ticker, with its ``VERSION_ORDER`` columns."""
-    parsed = parsed_versions(raw, feed, columns, strict)
-    return converted(last_per_key(parsed, [feed.key], VERSION_ORDER), feed)
+    """The last typed version of each ticker, with its ``VERSION_ORDER`` columns.
+
+    ``strict`` checks superseded versions too, so it has to parse them before they are dropped.
+    """
+    columns = staged_columns(feed, columns)
+    if strict or len(columns) <= _FEW_COLUMNS:
+        parsed = parsed_versions(raw, feed, columns, strict)
+        return converted(last_per_key(parsed, [feed.key], VERSION_ORDER), feed)
+    last = last_per_key(keyed_documents(raw, feed), [feed.key], VERSION_ORDER)
+    return converted(select_in_turn(last, _parsing_after_key(feed, columns)), feed)
 
 
 def stage(raw: DataFrame, feed: Feed, columns: Columns = None, strict: bool = False) -> DataFrame:
