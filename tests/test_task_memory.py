@@ -6,9 +6,11 @@ import re
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from truecurve.models.incremental import apply_new_versions
 from truecurve.models.staging import VERSION_ORDER, staging_sql, stg_markets
-from truecurve.schemas import MARKETS
+from truecurve.schemas import FEEDS, MARKETS
 from truecurve.sources.inputs import read_raw
 from truecurve.sources.warehouse import Warehouse
 
@@ -30,6 +32,20 @@ def sorts_of(capsys):
     return sorts
 
 
+@pytest.fixture
+def written_sorts(monkeypatch, sorts_of):
+    """Those sorts, of every write of typed markets with their texts."""
+    found, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **kwargs):
+        if {"last_price", "raw_json"} <= set(writer._df.columns):
+            found.append(sorts_of(writer._df))
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return found
+
+
 @pytest.fixture
 def history(spark, tmp_path, messy_dir):
     return Warehouse(spark, str(tmp_path / "warehouse"), messy_dir, schema=None)
@@ -55,5 +71,10 @@ def test_a_scan_task_takes_no_more_rows_when_the_history_triples(spark, tmp_path
     assert largest[1] <= largest[0]
 
 
+def test_applying_versions_sorts_no_parsed_fields(history, written_sorts):
+    apply_new_versions(history, *map(history.raw, FEEDS))
+    assert written_sorts == [SORTS_OF_KEY_AND_TEXT]
+
+
 def test_staging_all_columns_sorts_no_parsed_fields(spark, messy_dir, sorts_of):
     assert sorts_of(stg_markets(spark, messy_dir)) == SORTS_OF_KEY_AND_TEXT

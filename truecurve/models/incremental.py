@@ -6,6 +6,7 @@ compares with what is stored before it writes, so repeating a stopped run is alw
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,15 @@ def _merge_actions(incoming: DataFrame, stored: DataFrame, key: str) -> DataFram
     return decided.unionByName(by_text.fillna({"merge_action": "kept"}))
 
 
+def _store_latest(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> DataFrame:
+    """Replace a feed's latest versions by those of ``raw``, and return them as stored.
+
+    Picking them leaves them in key order, so a task need not hold them for a second sort.
+    """
+    table = replace(latest_table(warehouse, feed), presorted=True)
+    return table.replace(latest_versions(raw, feed))
+
+
 def merge_latest(warehouse: Warehouse, feed: Feed, new_raw: DataFrame) -> DataFrame:
     """Merge raw rows into a feed's latest versions; a version replaces only an earlier one.
 
@@ -64,7 +74,7 @@ def merge_latest(warehouse: Warehouse, feed: Feed, new_raw: DataFrame) -> DataFr
     """
     table = latest_table(warehouse, feed)
     if not table.commits():
-        stored = table.replace(latest_versions(new_raw, feed))
+        stored = _store_latest(warehouse, feed, new_raw)
         return stored.select(feed.key, F.lit("inserted").alias("merge_action"))
 
     if new_raw.isEmpty():

@@ -111,10 +111,12 @@ class KeyedTable(Table):
     An upsert writes the changed rows only, so it costs what the change costs and not what the table
     does. Readers lay the pending changes over the last full write, and every
     ``MAX_PENDING_UPSERTS`` upserts they are folded together. Only changes that have grown to
-    ``REWRITE_SHARE`` of the table lead to a new full write.
+    ``REWRITE_SHARE`` of the table lead to a new full write. With ``presorted``, each task's rows
+    are taken to be in key order already; the order only speeds up lookups.
     """
 
     keys: tuple[str, ...] = ()
+    presorted: bool = False
 
     def upsert(self, rows: DataFrame, label: str = "", **notes: DataFrame) -> Commit:
         """Store one new row per key. A row whose ``is_deleted`` is true removes its key."""
@@ -165,7 +167,8 @@ class KeyedTable(Table):
             "parquet.bloom.filter.adaptive.enabled": True,
             **{f"parquet.bloom.filter.enabled#{key}": True for key in self.keys},
         }
-        return rows.sortWithinPartitions(*self.keys).write.options(**options)
+        ordered = rows if self.presorted else rows.sortWithinPartitions(*self.keys)
+        return ordered.write.options(**options)
 
     def _pending(self, current: Sequence[Commit], base: DataFrame) -> DataFrame:
         schema = f"{base.schema.toDDL()}, {DELETED} boolean, _commit bigint"
