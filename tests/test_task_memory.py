@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from truecurve.learning.outcome_forecast import FORECAST_INPUTS
 from truecurve.models.incremental import apply_new_versions
+from truecurve.models.marts import read_details
 from truecurve.models.staging import VERSION_ORDER, staging_sql, stg_markets
 from truecurve.schemas import FEEDS, MARKETS
 from truecurve.sources.inputs import read_raw
@@ -78,3 +80,8 @@ def test_applying_versions_sorts_no_parsed_fields(history, written_sorts):
 
 def test_staging_all_columns_sorts_no_parsed_fields(spark, messy_dir, sorts_of):
     assert sorts_of(stg_markets(spark, messy_dir)) == SORTS_OF_KEY_AND_TEXT
+
+
+def test_the_inputs_of_the_forecast_are_parsed_after_the_sort(spark, messy_dir, sorts_of):
+    details = read_details(spark, messy_dir, *FORECAST_INPUTS)
+    assert sorts_of(details) == SORTS_OF_KEY_AND_TEXT
