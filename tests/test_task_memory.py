@@ -2,6 +2,7 @@
 
 import random
 import re
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from truecurve.learning.outcome_forecast import FORECAST_INPUTS
-from truecurve.models.incremental import apply_new_versions
+from truecurve.models.incremental import apply_new_versions, refresh_models
 from truecurve.models.marts import read_details
 from truecurve.models.staging import VERSION_ORDER, staging_sql, stg_markets
 from truecurve.schemas import FEEDS, MARKETS
@@ -73,6 +74,14 @@ def test_a_scan_task_takes_no_more_rows_when_the_history_triples(spark, tmp_path
     assert largest[1] <= largest[0]
 
 
+def test_a_first_refresh_sorts_no_parsed_fields_and_stores_in_key_order(history, written_sorts):
+    refresh_models(history)
+    assert written_sorts == [SORTS_OF_KEY_AND_TEXT]
+    files = Path(history.root, "latest_markets").rglob("*.parquet")
+    stored = [pq.read_table(file)[MARKETS.key].drop_null().to_pylist() for file in files]
+    assert any(stored) and stored == [*map(sorted, stored)]
+
+
 def test_applying_versions_sorts_no_parsed_fields(history, written_sorts):
     apply_new_versions(history, *map(history.raw, FEEDS))
     assert written_sorts == [SORTS_OF_KEY_AND_TEXT]

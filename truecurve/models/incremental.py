@@ -180,7 +180,7 @@ def _restate(warehouse: Warehouse) -> DataFrame:
     """Replace the latest versions and the marts from the whole raw history."""
 
     def store_latest(feed: Feed) -> None:
-        latest_table(warehouse, feed).replace(latest_versions(warehouse.raw(feed), feed))
+        _store_latest(warehouse, feed, warehouse.raw(feed))
 
     concurrently(warehouse.spark, *(partial(store_latest, feed) for feed in FEEDS))
     return _score_all(warehouse)
