@@ -16,6 +16,7 @@ from truecurve.models.staging import VERSION_ORDER, staging_sql, stg_markets
 from truecurve.schemas import FEEDS, MARKETS
 from truecurve.sources.inputs import read_raw
 from truecurve.sources.warehouse import Warehouse
+from truecurve.streaming.live_marts import stream_calibration_buckets
 
 # One sort on either side of the shuffle, and no further column in either.
 SORTS_OF_KEY_AND_TEXT = [set(), set()]
@@ -91,6 +92,11 @@ def test_staging_all_columns_sorts_no_parsed_fields(spark, messy_dir, sorts_of):
     assert sorts_of(stg_markets(spark, messy_dir)) == SORTS_OF_KEY_AND_TEXT
 
 
+def test_a_streamed_batch_sorts_no_parsed_fields(spark, messy_dir, written_sorts):
+    stream_calibration_buckets(spark, messy_dir)
+    assert written_sorts == [SORTS_OF_KEY_AND_TEXT]
+
+
 def test_the_inputs_of_the_forecast_are_parsed_after_the_sort(spark, messy_dir, sorts_of):
     details = read_details(spark, messy_dir, *FORECAST_INPUTS)
     assert sorts_of(details) == SORTS_OF_KEY_AND_TEXT
