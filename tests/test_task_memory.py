@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from truecurve.learning.outcome_forecast import FORECAST_INPUTS
-from truecurve.models.incremental import apply_new_versions, refresh_models
+from truecurve.models.incremental import apply_new_versions, merge_latest, refresh_models
 from truecurve.models.marts import read_details
 from truecurve.models.staging import VERSION_ORDER, staging_sql, stg_markets
 from truecurve.schemas import FEEDS, MARKETS
@@ -97,6 +97,12 @@ def test_a_streamed_batch_sorts_no_parsed_fields(spark, messy_dir, written_sorts
     assert written_sorts == [SORTS_OF_KEY_AND_TEXT]
 
 
+def test_merging_into_stored_versions_sorts_no_parsed_fields(history, written_sorts):
+    for _ in range(2):
+        merge_latest(history, MARKETS, history.raw(MARKETS))
+    assert written_sorts == [SORTS_OF_KEY_AND_TEXT] * 2
+
+
 def test_the_inputs_of_the_forecast_are_parsed_after_the_sort(spark, messy_dir, sorts_of):
     details = read_details(spark, messy_dir, *FORECAST_INPUTS)
     assert sorts_of(details) == SORTS_OF_KEY_AND_TEXT
