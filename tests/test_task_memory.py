@@ -13,6 +13,7 @@ from truecurve.learning.outcome_forecast import FORECAST_INPUTS
 from truecurve.models.incremental import apply_new_versions, merge_latest, refresh_models
 from truecurve.models.marts import read_details
 from truecurve.models.staging import VERSION_ORDER, staging_sql, stg_markets
+from truecurve.plans.repairs import withdraw
 from truecurve.schemas import FEEDS, MARKETS
 from truecurve.sources.inputs import read_raw
 from truecurve.sources.warehouse import Warehouse
@@ -103,6 +104,11 @@ def test_merging_into_stored_versions_sorts_no_parsed_fields(history, written_so
     assert written_sorts == [SORTS_OF_KEY_AND_TEXT] * 2
 
 
+def test_restating_after_a_withdrawal_sorts_no_parsed_fields(history, written_sorts):
+    withdraw(history, {MARKETS: history.raw(MARKETS).selectExpr("min(batch_id) AS batch_id")})
+    assert written_sorts == [SORTS_OF_KEY_AND_TEXT]
+
+
 def test_the_inputs_of_the_forecast_are_parsed_after_the_sort(spark, messy_dir, sorts_of):
     details = read_details(spark, messy_dir, *FORECAST_INPUTS)
     assert sorts_of(details) == SORTS_OF_KEY_AND_TEXT
