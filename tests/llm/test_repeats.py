@@ -55,10 +55,31 @@ def test_hot_anchors_are_split_without_losing_a_match(shuffling_spark):
 
 def test_the_report_equals_brute_force_on_the_sample(spark, sample_dir, sample_texts):
     expected = brute_force(sample_texts.items(), 400)
-    digested = Counter((*counts, hashlib.sha256(kept).hexdigest()) for *counts, kept in expected)
+    repeated = {doc: size for doc, _, size, *_ in brute_force(sample_texts.items(), 200)}
+    digested = Counter(
+        (doc, *counts, hashlib.sha256(kept).hexdigest(), repeated[doc])
+        for doc, *counts, kept in expected
+    )
     assert bag(repeat_report(spark, sample_dir), "*") == digested
 
 
+def test_passages_too_short_to_cut_are_counted_and_change_no_cut(shuffling_spark):
+    passage = " ".join(f"w{n:03}" for n in range(51))
+    rows = [(-1, f"<{passage}>"), (-2, f"[{passage}]"), *[(None, prose(6, 100))] * 2]
+    rows += enumerate(repetitive_corpus())
+    docs = documents(shuffling_spark, rows, n_repeated="n")
+    found = bag(cut_repeats(docs, shard_bytes=1500, count_from=200), *RESULT, "n_repeated")
+    expected = zip(brute_force(rows, 400), brute_force(rows, 200))
+    assert found == Counter((*cut, size) for cut, (_, _, size, *_) in expected)
+    assert (-1, 256, 0, 0, f"<{passage}>".encode(), 254) in found
+
+
+def test_counting_cannot_start_above_the_length_that_is_cut(spark):
+    assert cut_repeats(documents(spark, []), count_from=400).isEmpty()
+    with pytest.raises(ValueError, match="count_from"):
+        cut_repeats(documents(spark, []), count_from=401)
+
+
 def test_the_length_is_exact_in_long_texts_and_no_match_crosses_documents(spark):
     draw = random.Random(1)
     long = "".join(draw.choices("abcdefgh", k=600_000))

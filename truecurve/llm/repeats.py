@@ -12,6 +12,7 @@ pieces (:mod:`truecurve.llm.anchors`), so that all occurrences of a window meet
 """
 
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,9 @@ SHARD_BYTES = 1 << 19
 
 _CUT_BLOCK_BYTES = 1 << 17
 _CONTENT = ["anchor", "digest_high", "digest_low", "length"]
-_PLACE = "key struct<id: long, text_hash: long>, start long, length long"
+_KEY = "key struct<id: long, text_hash: long>"
+_PLACE = f"{_KEY}, start long, length long"
+_RUNS = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
 _CUT_FIELDS = "n_bytes long, n_removed long, n_spans long, kept binary"
 
 
@@ -102,14 +105,31 @@ def _long_matches(pieces: DataFrame, window: int, shard_bytes: int) -> DataFrame
     return map_batches(shards.sortWithinPartitions("anchor"), work, _PLACE)
 
 
+def _stretches(texts: DataFrame, within: DataFrame | None, window: int) -> DataFrame:
+    """What has to be searched: the whole texts, or those of their runs that can hold a window."""
+    if within is None:
+        return texts.withColumn("start", F.lit(0).cast("long"))
+    long_runs = F.filter("runs", lambda run: run["length"] >= window)
+    wanted = within.select("key", long_runs.alias("runs")).where(F.size("runs") > 0)
+    fetched = with_substrings(F.col("bytes"), F.col("runs"))
+    return join_findings(texts, wanted, "key", keep_all=False).select("key", F.inline(fetched))
+
+
 def repeated_spans(
-    docs: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    min_length: int = MIN_LENGTH,
+    shard_bytes: int = SHARD_BYTES,
+    within: DataFrame | None = None,
 ) -> DataFrame:
-    """Overlapping spans (``key``, ``start``, ``length``) that cover exactly the repeated bytes."""
+    """Overlapping spans (``key``, ``start``, ``length``) that cover exactly the repeated bytes.
+
+    ``within`` is a stored table of the maximal ``runs`` that shorter repeats cover, by ``key``.
+    Every longer repeat lies in one of them, so the rest of the texts is not searched again.
+    """
     if not (1 <= min_length <= 1 << 16 and 1 <= shard_bytes <= 1 << 20):
         raise ValueError("min_length must be from 1 to 2**16, and shard_bytes from 1 to 2**20")
     texts = docs.select(document_key().alias("key"), text_or_empty().cast("binary").alias("bytes"))
-    stretches, found = texts.withColumn("start", F.lit(0).cast("long")), []
+    stretches, found = _stretches(texts, within, min_length), []
     for choices in sorted({1 + 3 * min_length // 4, 1 + min_length // 25, 1}, reverse=True):
         pieces = _with_shared_anchor(_pieces(stretches, min_length, min_length - choices + 1))
         variants = materialize_table(
@@ -136,23 +156,63 @@ def _gaps(spans: np.ndarray, size: int) -> list[tuple[int, int]]:
     return [(0, starts[0]), *zip(reach[apart], starts[apart + 1]), (reach[-1], size)]
 
 
+def _by_document(spans: DataFrame) -> DataFrame:
+    """Each document's ``spans``, packed and sorted for :func:`_gaps`."""
+    span = F.shiftleft("start", 32) + F.col("start") + F.col("length")
+    packed = spans.select("key", span.alias("span"))
+    return packed.groupBy("key").agg(F.sort_array(F.collect_set("span")).alias("spans"))
+
+
+def _covered_runs(spans: DataFrame) -> DataFrame:
+    """Per document, the maximal ``runs`` that its spans cover and their ``n_repeated`` bytes."""
+
+    def merged(packed: np.ndarray) -> list[tuple[int, int]]:
+        return [(start, end - start) for (_, start), (end, _) in pairwise(_gaps(packed, 0))]
+
+    def work(batches: Batches) -> Batches:
+        for rows in filter(len, batches):
+            runs = [merged(packed) for packed in rows["spans"].to_numpy(False)]
+            sizes = [sum(length for _, length in own) for own in runs]
+            yield pa.record_batch(
+                {"key": rows["key"], "runs": pa.array(runs, _RUNS), "n_repeated": sizes}
+            )
+
+    schema = f"{_KEY}, runs array<struct<start: long, length: long>>, n_repeated long"
+    return materialize_table(map_batches(_by_document(spans), work, schema))
+
+
+def _findings(
+    docs: DataFrame, min_length: int, shard_bytes: int, count_from: int | None
+) -> DataFrame:
+    """The documents with ``spans`` to cut or, given ``count_from``, with ``n_repeated`` bytes."""
+    if count_from is None:
+        return _by_document(repeated_spans(docs, min_length, shard_bytes))
+    if not 1 <= count_from <= min_length:
+        raise ValueError("count_from must be from 1 to min_length")
+    shorter = _covered_runs(repeated_spans(docs, count_from, shard_bytes))
+    longer = _by_document(repeated_spans(docs, min_length, shard_bytes, within=shorter))
+    return shorter.drop("runs").join(longer, "key", "full")
+
+
 def _cut(
     docs: DataFrame,
     carried: list[Column],
     whole_characters: bool,
     min_length: int,
     shard_bytes: int,
+    count_from: int | None = None,
 ) -> DataFrame:
     """A struct of the ``carried`` columns, and the counts and bytes left by cutting the repeats."""
-    span = F.shiftleft("start", 32) + F.col("start") + F.col("length")
-    spans = repeated_spans(docs, min_length, shard_bytes).select("key", span.alias("span"))
-    findings = spans.groupBy("key").agg(F.sort_array(F.collect_set("span")).alias("spans"))
+    findings = _findings(docs, min_length, shard_bytes, count_from)
     texts = docs.select(
         document_key().alias("key"),
         F.struct(*carried).alias("carried"),
         text_or_empty().cast("binary").alias("bytes"),
     )
     marked = join_findings(texts, materialize_table(findings), "key", keep_all=True).drop("key")
+    if count_from is not None:
+        counted = F.col("carried").withField("n_repeated", F.zeroifnull("n_repeated"))
+        marked = marked.withColumn("carried", counted).drop("n_repeated")
     schema = StructType([marked.schema["carried"], *StructType.fromDDL(_CUT_FIELDS)])
 
     def cut(text: bytes, spans: np.ndarray | None) -> tuple[bytes, int]:
@@ -174,7 +234,10 @@ def _cut(
 
 
 def cut_repeats(
-    docs: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    min_length: int = MIN_LENGTH,
+    shard_bytes: int = SHARD_BYTES,
+    count_from: int | None = None,
 ) -> DataFrame:
     """Replace ``text`` by ``n_bytes``, ``n_removed``, ``n_spans`` and the UTF-8 bytes ``kept``.
 
@@ -182,13 +245,18 @@ def cut_repeats(
     in the input, in the same document or another. Every occurrence goes, and no match crosses
     documents. ``shard_bytes`` changes the work and never the result.
 
+    With ``count_from``, a last column ``n_repeated`` counts the bytes in repeats of at least that
+    length, cut or not. It shows the passages that are too short to go, and changes no cut.
+
     A null or empty text has no bytes; long texts are searched whole. A repeated row is a copy like
     any other, so all its occurrences are cut. Ids may be null or shared. All rows are kept, and
     all other columns unless a result has their name. An empty table stays empty.
     """
     added = StructType.fromDDL(_CUT_FIELDS).names
-    carried = other_columns(docs, "text", *added)
-    return _cut(docs, carried, False, min_length, shard_bytes).select("carried.*", *added)
+    counted = [] if count_from is None else ["n_repeated"]
+    carried = other_columns(docs, "text", *added, *counted)
+    cut = _cut(docs, carried, False, min_length, shard_bytes, count_from)
+    return cut.select("carried.*", *added).select(*carried, *added, *counted)
 
 
 def remove_repeats(
