Share one staging pass between the steps of backfill_run

Symptom: backfill_run scanned and parsed raw_markets four times and raw_events three times.
Evidence: On 0.10 GB it read 4,786,131 rows; its four costliest stages each parsed the whole market history and shuffled 116 to 139 MB.
Fix: Stage each feed once and checkpoint the last versions. Both audits read those, and the rebuild merges in only the newly loaded documents.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1396 -> 1096 s, shuffle 6.52 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 1.88 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5900 -> 4225 s, shuffle 40.49 -> 29.34 GB, spill 0.49 -> 0.49 GB, read 21.28 -> 11.29 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 1578 -> 1578 MB; with hot keys, at 1 GB of input CPU 1257 -> 1163 s, shuffle 6.51 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 1.89 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -1,5 +1,7 @@
 """Full builds of the models: staging views first, then the marts."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,18 @@ from truecurve.models.publishing import publish
 from truecurve.models.staging import current_staging, stage
 from truecurve.operators.frames import named, union_all
 from truecurve.quality.column_tests import failing_rows, passes_error_tests, tested_models
-from truecurve.schemas import EVENTS, FEEDS, MARKETS
+from truecurve.schemas import EVENTS, FEEDS, MARKETS, Feed
 from truecurve.session import materialize, materialize_all
 from truecurve.sources.warehouse import Warehouse
 
 QUARANTINED_ROWS = "quarantined_rows"
 
+# The staged columns of each feed that a build reads beside the key.
+BUILD_INPUTS = {MARKETS: marts.MART_INPUTS, EVENTS: ("category",)}
+
+# Each feed's last versions, with at least its key and ``BUILD_INPUTS``.
+Staged = Mapping[Feed, DataFrame]
+
 
 def register_views(warehouse: Warehouse) -> None:
     """Make the two staging models and the three stored marts readable by name in this session."""
@@ -32,29 +40,35 @@ def _store_marts(
     register_views(warehouse)
 
 
-def _mart_inputs(warehouse: Warehouse, strict: bool) -> tuple[DataFrame, DataFrame]:
+def _mart_inputs(
+    warehouse: Warehouse, strict: bool, staged: Staged | None = None
+) -> list[DataFrame]:
     """Staged markets and events. A strict build reads every column in order to check it."""
-    market_columns, event_columns = (None, None) if strict else (marts.MART_INPUTS, ["category"])
-    markets = stage(warehouse.raw(MARKETS), MARKETS, market_columns, strict)
-    events = stage(warehouse.raw(EVENTS), EVENTS, event_columns, strict)
-    return markets.select(MARKETS.key, *marts.MART_INPUTS), events.select(EVENTS.key, "category")
+    staged = staged or {
+        feed: stage(warehouse.raw(feed), feed, None if strict else columns, strict)
+        for feed, columns in BUILD_INPUTS.items()
+    }
+    return [staged[feed].select(feed.key, *BUILD_INPUTS[feed]) for feed in (MARKETS, EVENTS)]
 
 
-def rebuild_models(warehouse: Warehouse, strict: bool = False) -> None:
+def rebuild_models(
+    warehouse: Warehouse, strict: bool = False, staged: Staged | None = None
+) -> None:
     """Replace the marts from the whole raw history and register all five models.
 
     With ``strict``, a value that misfits its column fails the build and leaves the former marts.
+    A caller that has ``staged`` the whole history already can pass that, to be taken as it is.
     """
-    _store_marts(warehouse, *_mart_inputs(warehouse, strict))
+    _store_marts(warehouse, *_mart_inputs(warehouse, strict, staged))
 
 
-def update_models(warehouse: Warehouse, incremental: bool) -> None:
-    """Bring all models up to the raw tables, by a refresh or else by a full build."""
+def update_models(warehouse: Warehouse, incremental: bool, staged: Staged | None = None) -> None:
+    """Bring all models up to the raw tables, by a refresh or else by :func:`rebuild_models`."""
     if incremental:
         refresh_models(warehouse)
         register_views(warehouse)
     else:
-        rebuild_models(warehouse)
+        rebuild_models(warehouse, staged=staged)
 
 
 def rebuild_and_report(warehouse: Warehouse, strict: bool = False) -> DataFrame:

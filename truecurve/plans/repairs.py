@@ -12,14 +12,22 @@ from truecurve.ingest.pages import page_documents
 from truecurve.ingest.state import read_state
 from truecurve.models import marts
 from truecurve.models.incremental import refresh_models
-from truecurve.models.staging import LOAD_STAMPS, current_staging, ticker_versions
+from truecurve.models.staging import (
+    LOAD_STAMPS,
+    VERSION_ORDER,
+    current_staging,
+    latest_versions,
+    ticker_versions,
+    typed_versions,
+)
 from truecurve.operators.frames import as_rows, union_all
 from truecurve.operators.joins import lookup, with_keys_in
 from truecurve.operators.versions import last_per_key
-from truecurve.plans.build import update_models
+from truecurve.plans.build import BUILD_INPUTS, Staged, update_models
 from truecurve.quality.market_audits import find_orphan_events, find_unsettled
 from truecurve.schemas import EVENTS, FEEDS, MARKETS, SNAPSHOT_CLOCK, Feed
-from truecurve.session import materialize_table
+from truecurve.session import materialize_all, materialize_table
+from truecurve.sources.folders import Commit
 from truecurve.sources.inputs import read_input, read_raw
 from truecurve.sources.warehouse import Warehouse
 
@@ -29,12 +37,40 @@ _TICKER = ["feed", "ticker"]
 _FETCH_ORDER = ["fetched_at", "page_id", "doc_no"]
 
 
-def overdue_tickers(warehouse: Warehouse) -> DataFrame:
-    """By ``feed`` and ``ticker``: markets that the mark passed unsettled, and missing events."""
-    raw = warehouse.raw(MARKETS)
+def _stage_before_load(warehouse: Warehouse, batch_id: str) -> Staged:
+    """Each feed's last versions, parsed once for several readers.
+
+    A text only breaks ties within a batch, so it is kept just for the batch about to be loaded.
+    """
+    text = F.when(F.col("batch_id") == batch_id, F.col("raw_json"))
+    latest = (
+        latest_versions(warehouse.raw(feed), feed, BUILD_INPUTS[feed]).withColumn("raw_json", text)
+        for feed in FEEDS
+    )
+    return dict(zip(FEEDS, materialize_all(*latest)))
+
+
+def _stage_after_load(warehouse: Warehouse, before: Staged, load: Commit) -> Staged:
+    """The last versions once ``load`` is added to those ``before`` it. Only the load is parsed."""
+
+    def merged(feed: Feed) -> DataFrame:
+        raw = warehouse.without_withdrawn(warehouse.loaded(feed.raw_table, [load.number]), feed)
+        versions = before[feed].unionByName(typed_versions(raw, feed, BUILD_INPUTS[feed]))
+        return last_per_key(versions, [feed.key], VERSION_ORDER)
+
+    return {feed: merged(feed) for feed in FEEDS}
+
+
+def overdue_tickers(warehouse: Warehouse, staged: Staged | None = None) -> DataFrame:
+    """By ``feed`` and ``ticker``: markets that the mark passed unsettled, and missing events.
+
+    The history is not read if its last versions come ``staged``, with their ``VERSION_ORDER``.
+    """
+    markets = staged[MARKETS] if staged else warehouse.raw(MARKETS)
+    events = staged[EVENTS] if staged else current_staging(warehouse, EVENTS, [])
     overdue = {
-        MARKETS: find_unsettled(raw, read_state(warehouse)),
-        EVENTS: find_orphan_events(raw, current_staging(warehouse, EVENTS, [])),
+        MARKETS: find_unsettled(markets, read_state(warehouse)),
+        EVENTS: find_orphan_events(markets, events),
     }
     return union_all(
         rows.select(F.lit(feed.name).alias("feed"), F.col(feed.key).alias("ticker"))
@@ -51,7 +87,10 @@ def backfill(
     Both feeds go in as one commit and the marks stay. A second run with the same ``clock`` loads
     nothing and finishes the models.
     """
-    overdue = materialize_table(overdue_tickers(warehouse))
+    batch_id = clock.isoformat()
+    # A full build needs the same last versions as the audits. A refresh has its own in store.
+    staged = None if incremental else _stage_before_load(warehouse, batch_id)
+    overdue = materialize_table(overdue_tickers(warehouse, staged))
     candidates = lookup(page_documents(pages), overdue, _TICKER, "left_semi")
     found = materialize_table(last_per_key(candidates, _TICKER, _FETCH_ORDER))
     label = f"backfill-{clock:%Y%m%dT%H%M%S.%f}"
@@ -59,14 +98,16 @@ def backfill(
         stamped = found.select(
             F.concat("feed", F.lit(f"/{label}")).alias("file_name"),
             "feed",
-            F.lit(clock.isoformat()).alias("batch_id"),
+            F.lit(batch_id).alias("batch_id"),
             time_literal(clock).alias("ingested_at"),
             F.col("document").alias("raw_json"),
         )
         rows = stamped.withColumn("destination", raw_table_of_feed()).drop("feed")
         files = stamped.drop("raw_json").withColumnRenamed("ingested_at", "loaded_at").distinct()
-        warehouse.append_load(rows, files, label)
-    update_models(warehouse, incremental)
+        load = warehouse.append_load(rows, files, label)
+        if staged:
+            staged = _stage_after_load(warehouse, staged, load)
+    update_models(warehouse, incremental, staged)
     return lookup(overdue, found.select(*_TICKER, "page_id", "doc_no"), _TICKER)
 
 

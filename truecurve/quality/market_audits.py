@@ -14,9 +14,18 @@ from truecurve.schemas import CENTS, EVENTS, FULL_MARKETS, MARKETS, PRICE_COLUMN
 from truecurve.sources.inputs import read_input, read_raw
 
 
+def _versions(markets: DataFrame, columns: list[str]) -> DataFrame:
+    """Raw rows as typed versions. Those that are typed already are not parsed again."""
+    is_typed = {MARKETS.key, *columns, *VERSION_ORDER} <= set(markets.columns)
+    return markets if is_typed else typed_versions(markets, MARKETS, columns)
+
+
 def find_orphan_events(raw_markets: DataFrame, events: DataFrame) -> DataFrame:
-    """The events that staged markets name but that were never loaded, with what depends on each."""
-    versions = typed_versions(raw_markets, MARKETS, ["event_ticker", "volume", *SCORE_INPUTS])
+    """The events that staged markets name but that were never loaded, with what depends on each.
+
+    Typed versions may stand in for ``raw_markets``. Only ``waiting_since`` needs superseded ones.
+    """
+    versions = _versions(raw_markets, ["event_ticker", "volume", *SCORE_INPUTS])
     version = F.struct(*VERSION_ORDER, "event_ticker", "volume", is_scorable().alias("is_scored"))
     # Each version counts under its market, to find the last, and under its event, to find when that
     # was first named. Grouping both ways at once parses the history only once.
@@ -43,9 +52,12 @@ def find_orphan_events(raw_markets: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def find_unsettled(raw_markets: DataFrame, state: DataFrame) -> DataFrame:
-    """Markets that closed before the mark and are not settled. No extract will bring them again."""
+    """Markets that closed before the mark and are not settled. No extract will bring them again.
+
+    Typed versions may stand in for ``raw_markets``. Only ``was_settled`` needs superseded ones.
+    """
     columns = ["event_ticker", "status", "close_time"]
-    versions = typed_versions(raw_markets, MARKETS, columns).where(F.isnotnull(MARKETS.key))
+    versions = _versions(raw_markets, columns).where(F.isnotnull(MARKETS.key))
     markets = last_with_summary(
         versions, [MARKETS.key], VERSION_ORDER, columns, was_settled=F.bool_or(is_settled())
     )
