@@ -2,6 +2,7 @@
 
 import json
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -19,11 +20,12 @@ from tests.support import (
     write_tables,
 )
 from truecurve.models import marts
-from truecurve.plans.repairs import backfill, backfill_run, withdraw
+from truecurve.plans.repairs import backfill, backfill_run, withdraw, withdraw_batches
 from truecurve.schemas import FEEDS, MARKETS
 from truecurve.sources.warehouse import Warehouse
 
 MARKS = [("markets", day(5), None, None, None)]
+JANUARY = day(0).date()
 
 
 def pages_of(**documents):
@@ -121,3 +123,37 @@ def test_a_backfill_into_a_withdrawn_batch_stays_out_of_the_marts(spark, tmp_pat
     backfill(warehouse, pages, day(10), incremental)
     assert warehouse.loaded(MARKETS.raw_table).count() == 1
     assert values(marts.read_mart(warehouse, marts.DETAILS), MARKETS.key) == ["good"]
+
+
+def test_a_withdrawal_reads_the_texts_to_quarantine_to_restate_and_to_compare(raw_scans):
+    for scans in raw_scans(partial(withdraw_batches, month=JANUARY)):
+        assert ["raw_json" in columns for columns in scans] == [False, True, True, True]
+
+
+def test_a_withdrawal_takes_nulls_and_repeated_rows(spark, tmp_path):
+    # Made up for the test: rows without a stamp or a ticker, and texts that are no documents.
+    raw_markets = [
+        raw_row(market_document("reverted", status="open"), day(-5), "early"),
+        *(raw_row(market_document(t), day(1), "bad") for t in ("reverted", "kept", "unstamped")),
+        raw_row(market_document("removed"), day(40), "bad"),
+        raw_row(market_document("kept"), day(40), "late"),
+        raw_row(market_document("untouched", event_ticker=None), day(40), "late"),
+        (None, "early", json.dumps(market_document("unstamped"))),
+        (day(1), None, json.dumps(market_document("no batch"))),
+        raw_row(market_document(None), day(-5), "early"),
+        *((day(1), "bad", text) for text in (None, "", "{")),
+    ]
+    raw_events = [
+        raw_row(event_document("EV", "Climate"), day(-5), "bad"),
+        raw_row(event_document("EV", "Sports"), day(1), "late"),
+    ]
+    data = write_tables(tmp_path, raw_markets=raw_markets * 2, raw_events=raw_events)
+    effects = withdraw_batches(spark, data, JANUARY)
+    assert values(effects, *effects.columns) == [
+        ("events", "EV", 1, "reverted", "bad", 5, 3, "Sports", "Climate"),
+        ("markets", None, 6, "reverted", "early", 0, 1, None, "Climate"),
+        ("markets", "kept", 2, "kept", "late", 1, 1, "Sports", "Climate"),
+        ("markets", "removed", 2, "removed", None, 1, 0, "Sports", None),
+        ("markets", "reverted", 2, "reverted", "early", 1, 0, "Sports", None),
+        ("markets", "unstamped", 2, "reverted", "early", 1, 1, "Sports", "Climate"),
+    ]

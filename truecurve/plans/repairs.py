@@ -117,20 +117,38 @@ def withdraw(warehouse: Warehouse, batches: Mapping[Feed, DataFrame]) -> DataFra
     The rows move to the quarantine in one commit, and earlier versions take over. A withdrawn batch
     stays out for good. Withdrawing it again writes nothing, unless a stopped run left marts behind.
     """
+    # Stored, the list has a known size. Else the whole history is shuffled to meet a few batches.
+    ids = (batches[feed].select(F.lit(feed.name).alias("feed"), "batch_id") for feed in batches)
+    listed = materialize_table(union_all(ids).distinct())
 
     def rows_of(feed: Feed) -> DataFrame:
         raw = warehouse.raw(feed).withColumn("feed", F.lit(feed.name))
-        return with_keys_in(raw, batches[feed].select("batch_id").distinct(), ["batch_id"])
+        return with_keys_in(raw, listed.where(F.col("feed") == feed.name), ["batch_id"])
 
-    rows = union_all(map(rows_of, batches))
+    rows = materialize_table(union_all(map(rows_of, batches)))
     if not rows.isEmpty():
         with warehouse.withdrawals.commit("withdrawal") as commit:
             rows.write.parquet(f"{commit.path}/documents")
-            stored = warehouse.spark.read.parquet(f"{commit.path}/documents")
-            stored.select("feed", "batch_id").distinct().write.parquet(f"{commit.path}/batches")
+            rows.select("feed", "batch_id").distinct().write.parquet(f"{commit.path}/batches")
     return refresh_models(warehouse)
 
 
+def _withdrawn_and_current(warehouse: Warehouse) -> DataFrame:
+    """The versions that decide a withdrawal's effects: those taken out, and each ticker's last.
+
+    A withdrawal has stored both, so the history is not parsed again.
+    """
+    quarantine = warehouse.withdrawn_rows()
+    withdrawn = ticker_versions(*(quarantine.where(F.col("feed") == feed.name) for feed in FEEDS))
+    current = (
+        current_staging(warehouse, feed, []).select(
+            F.lit(feed.name).alias("feed"), F.col(feed.key).alias("ticker"), *LOAD_STAMPS
+        )
+        for feed in FEEDS
+    )
+    return union_all([withdrawn.select(*_TICKER, *LOAD_STAMPS), *current])
+
+
 def withdrawal_effects(versions: DataFrame, withdrawn: DataFrame) -> DataFrame:
     """Per ticker with withdrawn rows: whether it is ``removed``, ``reverted`` or ``kept``."""
     batches = withdrawn.select("feed", "batch_id", F.lit(True).alias("withdrawn")).distinct()
@@ -182,6 +200,6 @@ def withdraw_batches(
     warehouse = Warehouse.scratch(spark, data_dir)
     raw = {feed: read_raw(spark, data_dir, feed) for feed in FEEDS}
     withdraw(warehouse, {feed: raw[feed].where(month_of("ingested_at") == month) for feed in FEEDS})
-    effects = withdrawal_effects(ticker_versions(*raw.values()), warehouse.withdrawn_rows())
+    effects = withdrawal_effects(_withdrawn_and_current(warehouse), warehouse.withdrawn_batches())
     after = marts.read_mart(warehouse, marts.DETAILS)
     return with_scored_markets(effects, marts.read_details(spark, data_dir), after)

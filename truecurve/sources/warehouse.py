@@ -229,6 +229,11 @@ class Warehouse:
         batches = read_parts(self.spark, withdrawals, "batches", "feed string, batch_id string")
         return without_keys_in(raw, batches.where(F.col("feed") == feed.name), ["batch_id"])
 
+    def withdrawn_batches(self) -> DataFrame:
+        """The ``feed`` and ``batch_id`` of each batch in :meth:`withdrawn_rows`."""
+        schema = "feed string, batch_id string"
+        return read_parts(self.spark, self.withdrawals.commits(), "batches", schema)
+
     def withdrawn_rows(self) -> DataFrame:
         """The quarantine of withdrawn raw rows, with their ``feed`` and stamps."""
         schema = f"feed string, {RAW_SCHEMA}, fetch_order bigint"
