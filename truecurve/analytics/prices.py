Keep market texts out of the shuffle of calibration_by_horizon

Symptom: calibration_by_horizon wrote and read 313 MB of shuffle for 85 MB of input.
Evidence: One exchange took 217 MB. It carried the JSON text of 810,816 market versions, which only breaks ties within a load.
Fix: Each scan task ranks its own rows and passes on a position instead of the text. Texts are read again only where versions of one load lie in several tasks and disagree. Prices too late for every horizon are dropped before they are grouped.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 536 -> 592 s, shuffle 3.69 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 1.66 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 172 -> 160 MB; at 6 GB of input CPU 2284 -> 2054 s, shuffle 22.06 -> 6.55 GB, spill 0.00 -> 0.00 GB, read 5.12 -> 9.99 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 618 -> 594 s, shuffle 3.68 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 1.67 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 210 -> 160 MB.

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from truecurve.functions.scoring import exact_price, exact_prob, has_book, is_uncertain, squared
 from truecurve.models.marts import read_details, read_scores, score_markets, with_category
-from truecurve.models.staging import VERSION_ORDER, read_staged, typed_versions
-from truecurve.operators.joins import lookup
+from truecurve.models.staging import VERSION_ORDER, keyed_documents, read_staged, typed_versions
+from truecurve.operators.frames import union_all
+from truecurve.operators.joins import lookup, with_keys_in, without_keys_in
 from truecurve.operators.versions import last_per_key
 from truecurve.schemas import EVENTS, MARKETS
-from truecurve.session import materialize
+from truecurve.session import materialize, materialize_table
 from truecurve.sources.inputs import read_raw
 
 HORIZON_DAYS = (1, 7, 30)
@@ -19,41 +20,97 @@ HORIZON_DAYS = (1, 7, 30)
 # The staged prices that can stand in for the last one as a forecast.
 PRICE_SOURCES = ("previous_price", "yes_bid", "yes_ask")
 
+_HORIZON_INPUTS = ("event_ticker", "status", "result", "last_price", "close_time")
+_LOAD = (MARKETS.key, "ingested_at")
+_LAST_POSITION = 2**63 - 1
+
 
 def _brier_of(cents: Column) -> Column:
     return squared(cents.cast("double") / 100 - F.col("actual_outcome"))
 
 
-def score_by_horizon(
-    raw_markets: DataFrame, events: DataFrame, horizons: Sequence[int] = HORIZON_DAYS
-) -> DataFrame:
-    """Score the last price that was known some days before each scored market closed."""
-    key, columns = [MARKETS.key], ["event_ticker", "status", "result", "last_price", "close_time"]
-    versions = typed_versions(raw_markets, MARKETS, columns).where(F.isnotnull(MARKETS.key))
+def _varies(value: Column | str) -> Column:
+    return F.min(value) != F.max(value)
+
+
+def _horizon_versions(raw_markets: DataFrame) -> DataFrame:
+    return typed_versions(raw_markets, MARKETS, _HORIZON_INPUTS).where(F.isnotnull(MARKETS.key))
+
+
+def _numbered_versions(raw_markets: DataFrame) -> DataFrame:
+    """Versions without their text, but with their scan ``task`` and ``position`` in its order."""
+    order = [MARKETS.key, *VERSION_ORDER, *_HORIZON_INPUTS]
+    ordered = _horizon_versions(raw_markets).sortWithinPartitions(*order)
+    origin = {"task": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    return materialize(ordered.select(*_LOAD, *_HORIZON_INPUTS).withColumns(origin))
+
+
+def _disputed_loads(versions: DataFrame, split: DataFrame) -> DataFrame:
+    """Those tickers and load times of ``split`` whose versions disagree."""
+    rivals = with_keys_in(versions, materialize_table(split.select(*_LOAD)), _LOAD)
+    compared = rivals.groupBy(*_LOAD).agg(_varies(F.struct(*_HORIZON_INPUTS)).alias("disagree"))
+    return materialize_table(compared.where("disagree").select(*_LOAD))
+
+
+def _decide_by_text(raw_markets: DataFrame, disputed: DataFrame) -> DataFrame:
+    """Per ``disputed`` ticker and load time: the last version, and the last ``known_price``."""
+    times = materialize_table(disputed.select("ingested_at").distinct())
+    documents = keyed_documents(with_keys_in(raw_markets, times, ["ingested_at"]), MARKETS)
     # A version competes either with the priced or with the unpriced, so its text is shuffled once.
-    version = F.struct(*VERSION_ORDER[1:], *columns)
+    version = F.struct(*VERSION_ORDER[1:], *_HORIZON_INPUTS)
     priced = F.max(F.when(F.isnotnull("last_price"), version))
     unpriced = F.max(F.when(F.isnull("last_price"), version))
-    loads = materialize(
-        versions.groupBy(*key, "ingested_at")
+    return materialize(
+        _horizon_versions(with_keys_in(documents, disputed, _LOAD))
+        .groupBy(*_LOAD)
         .agg(F.greatest(priced, unpriced).alias("last"), priced["last_price"].alias("known_price"))
-        .select(*key, "ingested_at", *(f"last.{column}" for column in columns), "known_price")
+        .select(*_LOAD, *(f"last.{column}" for column in _HORIZON_INPUTS), "known_price")
     )
-    scored = score_markets(last_per_key(loads, key, ["ingested_at"]))
-    finals = with_category(scored, events).select(
+
+
+def _markets_and_prices(raw_markets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ticker's last version, and its last ``known_price`` of each load time that has one.
+
+    Texts would be most of a shuffle and only break ties, so each task ranks its own rows by them.
+    They are read again only where versions of one load time lie in several tasks and disagree.
+    """
+    versions = _numbered_versions(raw_markets)
+    price = F.max_by("last_price", F.when(F.isnotnull("last_price"), F.col("position")))
+    loads = materialize(
+        versions.groupBy(*_LOAD).agg(price.alias("known_price"), _varies("task").alias("is_split"))
+    )
+    disputed = _disputed_loads(versions, loads.where("is_split"))
+    decided = _decide_by_text(raw_markets, disputed)
+
+    candidates = union_all([versions, decided.withColumn("position", F.lit(_LAST_POSITION))])
+    markets = last_per_key(candidates, [MARKETS.key], ["ingested_at", "position"])
+    prices = union_all([without_keys_in(loads, disputed, _LOAD), decided])
+    return (
+        markets.select(MARKETS.key, *_HORIZON_INPUTS),
+        prices.where(F.isnotnull("known_price")).select(*_LOAD, "known_price"),
+    )
+
+
+def score_by_horizon(
+    raw_markets: DataFrame, events: DataFrame, horizons: Sequence[int] = HORIZON_DAYS
+) -> DataFrame:
+    """Score the last price that was known some days before each scored market closed."""
+    key = [MARKETS.key]
+    markets, prices = _markets_and_prices(raw_markets)
+    finals = with_category(score_markets(markets), events).select(
         *key, "category", "close_time", "actual_outcome", "brier_score"
     )
-    prices = loads.where(F.isnotnull("known_price")).select(*key, "ingested_at", "known_price")
+
+    def is_known(days: int) -> Column:
+        return F.col("ingested_at") <= F.col("close_time") - F.make_dt_interval(F.lit(days))
 
     def price_before(days: int) -> Column:
-        cutoff = F.col("close_time") - F.make_dt_interval(F.lit(days))
-        price = F.max_by(
-            "known_price", F.when(F.col("ingested_at") <= cutoff, F.col("ingested_at"))
-        )
+        price = F.max_by("known_price", F.when(is_known(days), F.col("ingested_at")))
         return F.struct(F.lit(days).alias("horizon_days"), price.alias("early_price"))
 
     return (
         lookup(prices, finals, key, "inner")
+        .where(is_known(min(horizons)))
         .groupBy(*key, "category", "actual_outcome", "brier_score")
         .agg(F.array(*map(price_before, horizons)).alias("early"))
         .select("*", F.inline("early"))
